@@ -1,0 +1,87 @@
+"""Running the stream jobs over archived tables.
+
+The archive is copied to the job's inbox in order of arrival, a part at a time, and the job resumes
+from its checkpoint after each part. Afterwards the same job can go on watching that inbox live.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from textmood.operators.frames import empty_table, spread
+from textmood.plans.corpus import Corpus
+from textmood.sources.csv_files import watch_upload_folder, write_upload_folder
+from textmood.sources.models import load_model, save_model
+from textmood.sources.scratch import output_folder
+from textmood.streaming.job import StreamJob
+from textmood.streaming.posts import (
+    HourlySentiment,
+    ModelUpdater,
+    PostClassifier,
+    PostScorer,
+    WordCounter,
+    watch_posts,
+)
+from textmood.streaming.uploads import UploadSummary
+
+DELIVERIES = 3
+
+
+def in_arrival_order(archive: DataFrame, arrived: str, parts: int = DELIVERIES) -> Iterator[DataFrame]:
+    """Split a table into consecutive parts of about equal size by a timestamp that is never null."""
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = archive.agg(F.percentile_approx(F.unix_micros(arrived), fractions, 100)).first()[0]
+    for cut in sorted(set(cuts or ())):
+        is_earlier = F.col(arrived) <= F.timestamp_micros(F.lit(cut))
+        yield archive.where(is_earlier)
+        archive = archive.where(~is_earlier)
+    yield archive
+
+
+def replay_posts(job: StreamJob) -> DataFrame:
+    """Stream the archived posts through a job and return its result."""
+    inbox = f"{job.output}/inbox"
+    for delivery in in_arrival_order(job.corpus.tables["posts"], "received_at"):
+        delivery.write.parquet(inbox, mode="append")
+        job.catch_up(watch_posts(job.spark, inbox))
+    return job.result()
+
+
+def stream_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the uploads as CSV files, keeping each dataset's size and class shares current."""
+    job = UploadSummary(Corpus(spark, data_dir), output_folder(spark, output))
+    inbox = f"{job.output}/inbox"
+    for delivery in in_arrival_order(job.corpus.tables["csv_files"], "uploaded_at"):
+        write_upload_folder(spread(delivery), inbox)
+        job.catch_up(watch_upload_folder(spark, inbox))
+    return job.result()
+
+
+def stream_score_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the posts, appending each one's cleaned text and scores to a table exactly once."""
+    return replay_posts(PostScorer(Corpus(spark, data_dir), output_folder(spark, output)))
+
+
+def stream_hourly_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the posts, keeping class counts and mean polarity per dataset and hour of posting."""
+    return replay_posts(HourlySentiment(Corpus(spark, data_dir), output_folder(spark, output)))
+
+
+def stream_word_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the posts, keeping lemma counts per class over the distinct texts."""
+    return replay_posts(WordCounter(Corpus(spark, data_dir), output_folder(spark, output)))
+
+
+def stream_classify_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and store the classifier, then stream the posts and append its verdict on each."""
+    corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
+    if not corpus.model.is_trained:
+        return empty_table(spark, PostClassifier.schema)
+    save_model(corpus.model, output)
+    return replay_posts(PostClassifier(corpus, output, load_model(spark, output)))
+
+
+def stream_update_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the posts, training the stored classifier further with every batch."""
+    return replay_posts(ModelUpdater(Corpus(spark, data_dir), output_folder(spark, output)))
