@@ -32,8 +32,8 @@ _HITS = "array_remove(transform(entries, (entry, pos) -> if(entry IS NULL, -1, p
 _NEGATED = """
     transform(_hits, (pos, hit) -> array_contains(_negations, get(tokens,
         CASE WHEN length(get(tokens, pos - 1)) > 1 THEN pos - 1
-             ELSE array_max(filter(sequence(coalesce(get(_hits, hit - 1), -1), pos - 1),
-                                   (earlier, step) -> step = 0 OR length(tokens[earlier]) > 1))
+             ELSE array_max(filter(sequence(coalesce(get(_hits, hit - 1), -1), pos - 1), (earlier, step) ->
+                 step = 0 OR length(tokens[earlier]) > 1 OR array_contains(_negations, tokens[earlier])))
         END)) IS TRUE)
 """
 _MODIFIED = """

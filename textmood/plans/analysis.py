@@ -14,8 +14,7 @@ from textmood.operators.records import preview
 from textmood.operators.scoring import SCORE_COLUMNS, score_documents
 from textmood.operators.uploads import ingest
 from textmood.plans.corpus import Corpus
-from textmood.plans.ingest import load_uploads
-from textmood.sources.csv_files import read_text_csv
+from textmood.sources.csv_files import load_uploads, read_text_csv
 from textmood.sources.models import save_model
 from textmood.sources.results import publish_reports, write_result, write_results
 from textmood.sources.scratch import materialize, output_folder
@@ -44,7 +43,7 @@ def analyze_csv_datasets(
     datasets are processed together, so their number does not add to the number of Spark jobs.
     """
     corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
-    uploads = load_uploads(spark, data_dir, upload_dir)
+    uploads = load_uploads(corpus.tables, upload_dir)
     records = ingest(uploads).distinct().select(fingerprint("*").alias("record_id"), "dataset", "text")
     scored = write_result(score_documents(records, corpus.lexicon), output, "scored_records")
     _show_stages(scored)
@@ -53,7 +52,7 @@ def analyze_csv_datasets(
     every_dataset = uploads.select("dataset").distinct().join(analysis.summary, "dataset", "left")
     summary = materialize(every_dataset.fillna(0, ["total_rows", "trained_words"]))
     save_model(analysis.model, output)
-    publish_reports({**analysis.reports, **analysis.evaluation, "summary": summary}, output)
+    publish_reports({**analysis.reports, **analysis.evaluation, "summary": summary}, output, "reports")
     return summary
 
 

@@ -21,7 +21,7 @@ def publish_shares(corpus: Corpus, posts: DataFrame, output: str, run: int, keep
     """Publish the class shares of the datasets in ``posts``, stamped with the number of the run."""
     scored = score_documents(dedup_records(posts, corpus.tables["datasets"]), corpus.lexicon, "words")
     report = class_distribution(sentiment_counts(scored, ["dataset"]), ["dataset"])
-    publish_reports({"class_shares": report.withColumn("run", F.lit(run))}, output, keep_others)
+    publish_reports({"class_shares": report.withColumn("run", F.lit(run))}, output, "sentiment_report", keep_others)
 
 
 def refresh_shares(corpus: Corpus, output: str, since: str, run: int) -> None:
@@ -32,6 +32,12 @@ def refresh_shares(corpus: Corpus, output: str, since: str, run: int) -> None:
     publish_shares(corpus, affected, output, run, keep_others=True)
 
 
+def published_shares(spark: SparkSession, output: str) -> DataFrame:
+    """What the datasets' folders hold, with the run that last wrote each."""
+    schema = "sentiment string, n bigint, pct double, run int"
+    return read_report(spark, output, "sentiment_report", "class_shares", schema)
+
+
 def republish_results(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2025-04-27T00:00:00Z"
 ) -> DataFrame:
@@ -40,7 +46,7 @@ def republish_results(
     earlier = corpus.tables["posts"].where(~_received_since(since))
     publish_shares(corpus, earlier, output, run=1, keep_others=False)
     refresh_shares(corpus, output, since, run=2)
-    return read_report(spark, output, "class_shares", "sentiment string, n bigint, pct double, run int")
+    return published_shares(spark, output)
 
 
 def merge_new_posts(

@@ -6,32 +6,27 @@ from pyspark.sql import functions as F
 from textmood.operators import uploads
 from textmood.operators.diagnostics import funnel
 from textmood.plans.corpus import Corpus
-from textmood.sources.csv_files import read_upload_folder
+from textmood.sources.csv_files import load_uploads
 from textmood.sources.results import write_result
 from textmood.sources.scratch import output_folder
 from textmood.sources.tables import Tables
 
 
-def load_uploads(spark: SparkSession, data_dir: str, upload_dir: str | None) -> DataFrame:
-    """The CSV files in ``upload_dir/DATASET/`` if that is given, and else the ``csv_files`` table."""
-    return read_upload_folder(spark, upload_dir) if upload_dir else Tables(spark, data_dir)["csv_files"]
-
-
 def ingest_csv_files(spark: SparkSession, data_dir: str, upload_dir: str | None = None) -> DataFrame:
     """Each dataset's distinct records from its uploaded CSV files; malformed files give none."""
-    return uploads.ingest(load_uploads(spark, data_dir, upload_dir)).distinct()
+    return uploads.ingest(load_uploads(Tables(spark, data_dir), upload_dir)).distinct()
 
 
 def ingest_csv_by_line(spark: SparkSession, data_dir: str, upload_dir: str | None = None) -> DataFrame:
     """Each dataset's distinct records from its uploads, read leniently with one record per line."""
-    return uploads.ingest_by_line(load_uploads(spark, data_dir, upload_dir)).distinct()
+    return uploads.ingest_by_line(load_uploads(Tables(spark, data_dir), upload_dir)).distinct()
 
 
 def validate_csv_files(
     spark: SparkSession, data_dir: str, output: str | None = None, upload_dir: str | None = None
 ) -> DataFrame:
     """Report every upload's defects, and copy malformed and empty ones to ``output/quarantined_files``."""
-    files = load_uploads(spark, data_dir, upload_dir)
+    files = load_uploads(Tables(spark, data_dir), upload_dir)
     unreadable = uploads.with_status(files).where(F.col("status") != uploads.OK)
     write_result(unreadable, output_folder(spark, output), "quarantined_files")
     return uploads.inspect_files(files)

@@ -17,7 +17,7 @@ def sentiment_report(spark: SparkSession, data_dir: str, output: str | None = No
     """Publish each dataset's class counts and shares to its own folder, and return them."""
     counts = shares.sentiment_counts(Corpus(spark, data_dir).scored, ["dataset"])
     report = materialize(shares.class_distribution(counts, ["dataset"]))
-    publish_reports({"class_shares": report}, output_folder(spark, output))
+    publish_reports({"class_shares": report}, output_folder(spark, output), "sentiment_report")
     return report
 
 

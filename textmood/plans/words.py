@@ -28,7 +28,7 @@ def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each dataset's ten most frequent lemmas to its own folder, and return them."""
     report = materialize(words.top_words(_lemmas_per_dataset(Corpus(spark, data_dir)), _BY_DATASET))
-    publish_reports({"top_words": report}, output_folder(spark, output))
+    publish_reports({"top_words": report}, output_folder(spark, output), "top_words_report")
     return report
 
 

@@ -13,11 +13,17 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression doubles the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. Master and resources come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.records import bind_text_column, drop_header_rows, drop_null_text
+from textmood.sources.tables import Tables
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
@@ -34,6 +35,11 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_uploads(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
 
 
+def load_uploads(tables: Tables, folder: str | None = None) -> DataFrame:
+    """The files of an upload folder if one is given, and else the ``csv_files`` table."""
+    return read_upload_folder(tables.spark, folder) if folder else tables["csv_files"]
+
+
 def watch_upload_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The rows of :func:`read_upload_folder` as a stream. ``options`` go to Spark's file source."""
     return _as_uploads(spark.readStream.options(**_WHOLE_FILES, **options).format("text").load(folder))

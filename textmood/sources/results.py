@@ -44,26 +44,26 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
         write_table(df.hint("rebalance", *by), path, by)
 
 
-def publish_reports(reports: Mapping[str, DataFrame], output: str, keep_others: bool = False) -> None:
-    """Write each dataset's rows of each report to ``output/reports/dataset=D/report=R`` as JSON lines.
+def publish_reports(reports: Mapping[str, DataFrame], output: str, name: str, keep_others: bool = False) -> None:
+    """Write each dataset's rows of each report to ``output/name/dataset=D/report=R`` as JSON lines.
 
-    All earlier reports are replaced. With ``keep_others``, only the folders that get rows are.
+    All earlier reports under ``name`` are replaced. With ``keep_others``, only the folders that get rows are.
     """
-    named = [df.withColumn("report", F.lit(name)) for name, df in reports.items()]
+    named = [df.withColumn("report", F.lit(report)) for report, df in reports.items()]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
     writer = rows.hint("rebalance", "dataset", "report").write.partitionBy("dataset", "report")
     writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
     with session_settings(rows.sparkSession, _MANY_FOLDERS):
-        writer.json(f"{output}/reports", mode="overwrite", ignoreNullFields=True)
+        writer.json(f"{output}/{name}", mode="overwrite", ignoreNullFields=True)
 
 
-def read_report(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
-    """One published report of all datasets: ``dataset`` and the columns of ``schema``."""
-    rows = spark.read.schema(f"{schema}, dataset string, report string").json(f"{output}/reports")
-    report = rows.where(F.col("report") == name)
+def read_report(spark: SparkSession, output: str, name: str, report: str, schema: str) -> DataFrame:
+    """One report of all datasets under ``output/name``: ``dataset`` and the columns of ``schema``."""
+    published = spark.read.schema(f"{schema}, dataset string, report string").json(f"{output}/{name}")
+    rows = published.where(F.col("report") == report)
     # Spark stores an empty folder name as null.
     dataset = F.coalesce("dataset", F.lit("")).alias("dataset")
-    return report.select(dataset, *report.drop("dataset", "report").columns)
+    return rows.select(dataset, *rows.drop("dataset", "report").columns)
 
 
 def write_class_texts(scored: DataFrame, output: str) -> None:

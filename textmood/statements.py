@@ -5,6 +5,7 @@ share no logic with the Spark code, so the tests use them to check it.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 from string import Template
 
 from textmood.functions.stop_words import STOP_WORDS
@@ -27,12 +28,21 @@ _FRAGMENTS = {
 }
 
 
+def _source(name: str) -> Traversable | None:
+    candidates = (files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((candidate for candidate in candidates if candidate.is_file()), None)
+
+
+def has_statement(name: str) -> bool:
+    """Whether a job's result is stated in SQL. Estimates and iterative fits are not."""
+    return _source(name) is not None
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query over the input tables."""
-    for package in _PACKAGES:
-        source = files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            template = Template(source.read_text(encoding="utf-8"))
-            parts = {key: _FRAGMENTS.get(key) or f"(\n{statement(key)})" for key in template.get_identifiers()}
-            return template.substitute(parts)
-    raise KeyError(f"no statement is named {name!r}")
+    source = _source(name)
+    if source is None:
+        raise KeyError(f"no statement is named {name!r}")
+    template = Template(source.read_text(encoding="utf-8"))
+    parts = {key: _FRAGMENTS.get(key) or f"(\n{statement(key)})" for key in template.get_identifiers()}
+    return template.substitute(parts)
