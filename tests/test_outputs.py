@@ -128,10 +128,10 @@ def test_refresh_leaves_the_folders_of_other_datasets_alone(spark, tmp_path, out
     posts = [post(1, "good", "quiet"), post(2, "good", "busy"), post(3, "bad", "busy", late), post(4, "bad", "new", late)]
     data_dir = write_tables(tmp_path / "in", posts=posts, sentiment_lexicon=SMALL_LEXICON)
     first = tuples(incremental.republish_results(spark, data_dir, output, late.isoformat()))
-    untouched = sorted(Path(output).glob("reports/dataset=quiet/*/*"))
+    untouched = sorted(Path(output).glob("sentiment_report/dataset=quiet/*/*"))
 
     incremental.refresh_shares(Corpus(spark, data_dir), output, late.isoformat(), run=2)
-    assert sorted(Path(output).glob("reports/dataset=quiet/*/*")) == untouched != []
+    assert sorted(Path(output).glob("sentiment_report/dataset=quiet/*/*")) == untouched != []
     assert_same_rows(incremental.published_shares(spark, output), first)
     assert {(row[0], row[-1]) for row in first} == {("quiet", 1), ("busy", 2), ("new", 2)}
 
