@@ -8,7 +8,10 @@ from tests import brute_force
 from tests.support import MOMENT, assert_same_rows, frame, tuples
 from textmood.operators.uploads import ingest, ingest_by_line, inspect_files
 from textmood.plans.ingest import ingest_csv_by_line, ingest_csv_files, validate_csv_files
+from textmood.sources import csv_files
 from textmood.sources.csv_files import read_text_csv
+from textmood.sources.files import is_complete
+from textmood.sources.tables import Tables
 
 EXPORT = 'body\nalpha\nalpha\nbody\n"body"\n\n""\nAlpha\n"x, y"\nleft,right\n"say ""hi"" now"\n"two\nlines"\n'
 BY_LINE = ["alpha", "Alpha", "x, y", "left", '"say ""hi"" now"', "two", 'lines"']
@@ -56,6 +59,15 @@ def test_folder_of_uploads_read_by_line(spark, empty_dir, upload_dir):
     assert ingest_csv_by_line(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_uploads_written_as_files_read_back_the_same(spark, odd_dir, output, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(csv_files, "mounted_path", lambda spark, path: None)
+    csv_files.write_upload_folder(Tables(spark, odd_dir)["csv_files"], output)
+    assert is_complete(spark, output)
+    assert_same_rows(ingest_csv_files(spark, odd_dir, output), ingest_csv_files(spark, odd_dir))
+
+
 def test_unreadable_files_are_quarantined_whole(spark, empty_dir, upload_dir, output):
     validate_csv_files(spark, empty_dir, output, upload_dir)
     quarantine = spark.read.parquet(f"{output}/quarantined_files")

@@ -44,7 +44,7 @@ def test_frequent_words(spark, data_dir):
 def test_frequent_words_among_more_rare_ones_than_the_sketch_holds(spark):
     number = F.col("id")
     lemma = F.when(number % 1000 == 0, "edge").when(number % 7 == 0, "hot").otherwise(number.cast("string"))
-    rows = spark.range(400_000).select(F.array(lemma).alias("lemmas"))
+    rows = spark.range(400_000).select(lemma.alias("lemma"))
     exact = Counter("edge" if at % 1000 == 0 else "hot" if at % 7 == 0 else str(at) for at in range(400_000))
     assert_frequent(tuples(frequent_lemmas(rows)), exact)
 

@@ -3,10 +3,13 @@
 from datetime import UTC, date, datetime
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from textmood.functions import numbers, tokens, utc
+from textmood.functions.binding import let
+from textmood.functions.cleaning import clean_text
 from textmood.functions.sentiment import sentiment_label
 from textmood.functions.stop_words import STOP_WORDS
 
@@ -39,6 +42,16 @@ def test_terms_are_runs_of_two_or_more_word_characters(spark):
     assert evaluate(spark, tokens.terms, ["A b2 __ é Éé İst", ""]) == [["b2", "__", "éé", "st"], []]
 
 
+@pytest.mark.parametrize("split", [tokens.terms, tokens.plain_tokens])
+def test_reusing_tokens_changes_nothing_for_any_character(spark, split):
+    def both_ways(text):
+        return let(clean_text(text), lambda clean: F.array(split(clean), split(clean, tokens.lower_tokens(clean))))
+
+    characters = [chr(code) for code in range(0x1F000) if not 0xD800 <= code < 0xE000]
+    for anew, reused in evaluate(spark, both_ways, [f"{character} ΑΣ{character}b" for character in characters]):
+        assert anew == reused
+
+
 def test_tally_counts_each_value(spark):
     found = evaluate(spark, tokens.tally, [["b", "a", "b"], []], "array<string>")
     assert found == [[{"value": "a", "n": 1}, {"value": "b", "n": 2}], []]

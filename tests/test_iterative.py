@@ -73,9 +73,9 @@ def test_few_distinct_vectors_fill_as_many_clusters_as_they_can(spark, distinct)
 def test_planted_topics_are_recovered(spark):
     rng = random.Random(9)
     themes = {name: [f"{name}{letter}" for letter in "abcdefghij"] for name in ("rail", "food")}
-    rows = [(at, name, "Negative", rng.choices(themes[name], k=8)) for at, name in enumerate(["rail", "food"] * 150)]
-    rows.append((-1, "silent", "Positive", []))
-    df = frame(spark, rows, "post_id bigint, dataset string, sentiment string, subjects array<string>")
+    records = enumerate(["rail", "food"] * 150)
+    rows = [(at, name, "Negative", lemma) for at, name in records for lemma in rng.choices(themes[name], k=8)]
+    df = frame(spark, rows, "post_id bigint, dataset string, sentiment string, lemma string")
     leading = {row["dataset"]: row["lemmas"] for row in discover_topics(df, k=2).collect() if row["share"] > 0.8}
     assert {name: sorted(lemmas.split()) for name, lemmas in leading.items()} == themes
 

@@ -11,7 +11,7 @@ from tests.support import MOMENT, SMALL_LEXICON, assert_same_rows, frame, post,
 from textmood.operators.scoring import Lexicon
 from textmood.session import run_together
 from textmood.sources.files import exists
-from textmood.sources.keyed_table import KeyedTable
+from textmood.sources.keyed_table import KeyedTable, TotalsTable
 from textmood.sources.record_store import RecordStore
 from textmood.sources.scratch import checkpoint_root, materialize, scratch_scope
 
@@ -37,8 +37,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_upserts_replace_by_key_and_keep_earlier_versions(spark, output):
-    table = keyed(spark, output)
+@pytest.mark.parametrize("compact_after", [1, 16])
+def test_upserts_replace_by_key_and_keep_earlier_versions(spark, output, compact_after):
+    table = keyed(spark, output, compact_after=compact_after)
     assert table.read().isEmpty()
     for rows in ([("a", 1), ("b", 1)], [("b", 2), ("c", 2)], [], [("b", 3)]):
         table.upsert(frame(spark, rows, SCHEMA))
@@ -59,9 +60,9 @@ def test_a_half_written_version_is_invisible_and_can_be_written_again(spark, out
 
 
 def test_adding_a_version_twice_counts_once_also_when_it_compacts(spark, output):
-    table = keyed(spark, output, compact_after=1)
+    table = TotalsTable(spark, output, SCHEMA, ["key"], compact_after=1)
     for version in (0, 0, 1, 1, 2, 2, 3):
-        table.add(frame(spark, [("all", 1), (str(version), 1)], SCHEMA), version)
+        table.upsert(frame(spark, [("all", 1), (str(version), 1)], SCHEMA), version)
     assert_same_rows(table.read(), [("all", 4), ("0", 1), ("1", 1), ("2", 1), ("3", 1)])
 
 

@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, frame, tuples
 from textmood.operators.language import explode_trigrams
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.ranking import number_rows
+from textmood.operators.records import with_words
 from textmood.operators.words import top_words, word_counts
 from textmood.session import session_settings
 
@@ -27,7 +28,20 @@ def test_shortest_known_candidate_wins_and_exceptions_replace_the_swaps(spark):
     exceptions = [("axes", "axis"), ("axes", "axle"), ("axes", "axle"), ("news", "missing")]
     nouns = lemmatizer(spark, ["glass", "glasses", "ax", "axis", "axle", "new", "die", "dy", "wolf"], exceptions)
     text = frame(spark, [("glasses axes news dies wolves unknowns",)], "clean_text string")
-    assert tuples(nouns.lemmatize(text).select("lemmas")) == [(["glass", "axis", "news", "dy", "wolf", "unknowns"],)]
+    lemmas = [lemma for _, _, lemma in sorted(tuples(nouns.lemmatize(with_words(text), [])))]
+    assert lemmas == ["glass", "axis", "news", "dy", "wolf", "unknowns"]
+
+
+def test_a_row_holds_each_lemma_once_in_whatever_forms(spark):
+    exceptions = [("kine", "cow"), ("kyne", "cow"), ("specs", "glasses")]
+    nouns = lemmatizer(spark, ["cow", "glass", "glasses"], exceptions)
+    lemmas = dict.fromkeys(["cow", "cows", "kine", "kyne"], "cow") | {"glasses": "glass", "specs": "glasses", "x": "x"}
+    rng = random.Random(11)
+    rows = [(at, rng.choices(list(lemmas), k=rng.randint(0, 5))) for at in range(300)]
+    found = nouns.occurrences(frame(spark, rows, "id int, words array<string>"), ["id"])
+    expected = [(at, lemmas[word]) for at, words in rows for word in words]
+    assert_same_rows(found.drop("is_first"), expected)
+    assert_same_rows(found.where("is_first").drop("is_first"), list(set(expected)))
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark):

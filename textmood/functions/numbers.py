@@ -13,6 +13,11 @@ def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def exact_sum(value: Column) -> Column:
+    """The sum of doubles between -128 and 128, the same to the last bit in any row order."""
+    return F.sum((value * 2.0**56).cast("long").cast("decimal(20,0)")).cast("double") / 2.0**56
+
+
 def percentage(part: Column, whole: Column, decimals: int = 1) -> Column:
     """One count as a percentage of another, exact halves going to the even digit; null of nothing.
 

@@ -1,6 +1,7 @@
 """Splitting cleaned text into tokens, countable words, classifier terms and tags."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+@lru_cache(maxsize=16)
+def _literals(words: tuple[str, ...]) -> list[Column]:
+    return [F.lit(word) for word in words]
+
+
 def strip_punctuation(text: Column) -> Column:
     """Delete ASCII punctuation from any text. Cleaned text has none left but underscores."""
     return F.regexp_replace(text, r"\p{Punct}", "")
@@ -42,7 +48,7 @@ def tokenize(text: Column) -> Column:
 
 def is_stop_word(token: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
     """Whether a lower-case token is on the stop list."""
-    return token.isin(*stop_words)
+    return token.isin(*_literals(tuple(stop_words)))
 
 
 def remove_stopwords(tokens: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
@@ -50,24 +56,35 @@ def remove_stopwords(tokens: Column, stop_words: Sequence[str] = STOP_WORDS) ->
     return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
 
 
-def plain_tokens(clean_text: Column) -> Column:
-    """The lower-case tokens of a cleaned text, without underscores."""
-    return tokenize(lowercase(F.replace(clean_text, F.lit("_"))))
+def lower_tokens(text: Column) -> Column:
+    """The lower-case tokens of a text."""
+    return tokenize(lowercase(text))
 
 
-def content_words(clean_text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """The words of a cleaned text that word counts are made of."""
-    return remove_stopwords(plain_tokens(clean_text), stop_words)
+def plain_tokens(clean_text: Column, tokens: Column | None = None) -> Column:
+    """The lower-case tokens of a cleaned text without its underscores.
+
+    Passing the text's :func:`lower_tokens`, if they are at hand, saves splitting most texts again.
+    """
+    split_anew = lower_tokens(F.replace(clean_text, F.lit("_")))
+    return split_anew if tokens is None else F.when(clean_text.contains("_"), split_anew).otherwise(tokens)
 
 
 def format_text(clean_text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """The content words joined by single spaces."""
-    return F.array_join(content_words(clean_text, stop_words), " ")
+    """The content words of a cleaned text, its plain tokens that are no stop words, joined by spaces."""
+    return F.array_join(remove_stopwords(plain_tokens(clean_text), stop_words), " ")
+
 
+def terms(clean_text: Column, tokens: Column | None = None) -> Column:
+    """The classifier's features: lower-case runs of two or more word characters.
 
-def terms(clean_text: Column) -> Column:
-    """The classifier's features: lower-case runs of two or more word characters."""
-    return _matches(lowercase(clean_text), f"[{WORD}]{{2,}}")
+    Passing the text's :func:`lower_tokens`, if they are at hand, saves splitting most texts again.
+    """
+    split_anew = _matches(lowercase(clean_text), f"[{WORD}]{{2,}}")
+    if tokens is None:
+        return split_anew
+    # The dotted capital I is the one word character whose lower case includes another kind, a mark.
+    return F.when(clean_text.contains("İ"), split_anew).otherwise(F.filter(tokens, lambda token: F.length(token) > 1))
 
 
 def tally(values: Column) -> Column:

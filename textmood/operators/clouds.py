@@ -7,9 +7,10 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmood.functions.tokens import is_stop_word, lowercase, tokenize
+from textmood.functions.tokens import is_stop_word
 from textmood.operators.frames import fits_broadcast, lookup_join, stack_rows, unnest, with_totals
 from textmood.operators.ranking import top_k
+from textmood.operators.records import with_tokens
 from textmood.operators.scoring import drop_neutral
 from textmood.sources.scratch import materialize
 
@@ -23,8 +24,8 @@ def class_term_weights(scored: DataFrame, by: Sequence[str] = (), k: int = CLOUD
     Stop words are left out, and a plural in ``s`` counts under its singular if that occurs too.
     """
     cloud = [*by, "sentiment"]
-    words = unnest(drop_neutral(scored), cloud, _tokens(), "word").where(~is_stop_word(F.col("word")))
-    counts = words.groupBy(*cloud, "word").agg(F.count("*").alias("n"))
+    words = unnest(with_tokens(drop_neutral(scored)), cloud, F.col("tokens"), "word")
+    counts = words.where(~is_stop_word(F.col("word"))).groupBy(*cloud, "word").agg(F.count("*").alias("n"))
     return _weigh(_with_term(counts, cloud), cloud, ["term"], k)
 
 
@@ -78,10 +79,6 @@ def log_likelihood_ratio(both: Column, first: Column, second: Column, total: Col
     return F.when(neither >= 0, 2 * reduce(add, parts))
 
 
-def _tokens() -> Column:
-    return tokenize(lowercase(F.col("clean_text")))
-
-
 def _with_term(counts: DataFrame, cloud: Sequence[str]) -> DataFrame:
     """Add the ``term`` that each word counts under. A window holds a word and at most one plural."""
     word = F.col("word")
@@ -101,7 +98,7 @@ def _words_and_phrases(
     scored: DataFrame, cloud: Sequence[str], threshold: float
 ) -> tuple[DataFrame, DataFrame]:
     """Count words and pairs in one pass over the texts; a word with no partner pairs with null."""
-    tokenized = drop_neutral(scored).select(*cloud, _tokens().alias("word"))
+    tokenized = with_tokens(drop_neutral(scored)).select(*cloud, F.col("tokens").alias("word"))
     neighbours = F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))
     partner = F.when(~is_stop_word(F.col("next")), F.col("next"))
     pairs = materialize(

@@ -2,6 +2,9 @@
 
 Unlike MLlib's, it starts from a hash of each vector, so the clusters do not depend on partitioning
 or row order, and it leaves no cluster empty while there are distinct vectors to fill it.
+
+A set of centres is a matrix with a row per cluster: the centre, followed by its squared length. An
+empty cluster has a row of zeros, and a matrix of zeros stands for the start by hash.
 """
 
 import numpy as np
@@ -29,45 +32,50 @@ def cluster_vectors(vectors: DataFrame, dimension: int, k: int = CLUSTERS) -> Da
         return empty_table(vectors.sparkSession, SCHEMA)
 
     with SparseMatrix(nonzero.withColumn("start", F.pmod(F.xxhash64("indices"), F.lit(k)))) as matrix:
-        # `means` always belong to the assignment that `centres` make. An empty cluster is a zero row.
-        centres = None
-        means, _ = _next_means(matrix, None, None, (k, dimension))
+        # Throughout, `means` are those of the clusters that form around `centres`.
+        centres = np.zeros((k, dimension + 1))
+        means, _ = _next_means(matrix, centres, centres)
         for _ in range(MAX_ITERATIONS):
             proposal = _fill_empty(matrix, means)
-            next_means, moved = _next_means(matrix, proposal, centres, means.shape)
-            if centres is not None and proposal is means and moved <= SETTLED_SHARE:
+            next_means, moved = _next_means(matrix, proposal, centres)
+            if centres.any() and proposal is means and moved <= SETTLED_SHARE:
                 break
             centres, means = proposal, next_means
     return map_blocks(nonzero, _describe, (centres, means), SCHEMA)
 
 
+def _in_use(centres: np.ndarray) -> np.ndarray:
+    return centres[:, -1] > 0
+
+
 def _distances(block: Block, centres: np.ndarray) -> np.ndarray:
     """Squared distances with a row per centre; infinite from the centre of an empty cluster."""
-    squares = np.einsum("ij,ij->i", centres, centres)
-    offsets = np.where(squares > 0, 1 + squares, np.inf)
+    offsets = np.where(_in_use(centres), 1 + centres[:, -1], np.inf)
     return offsets[:, None] - 2 * np.stack([block.dot(centre) for centre in centres])
 
 
-def _assign(block: Block, centres: np.ndarray | None) -> np.ndarray:
-    if centres is None:
+def _assign(block: Block, centres: np.ndarray) -> np.ndarray:
+    if not _in_use(centres).any():
         return block.fields["start"]
     return _distances(block, centres).round(DECIMALS).argmin(axis=0)
 
 
-def _next_means(
-    matrix: SparseMatrix, centres: np.ndarray | None, earlier: np.ndarray | None, shape: tuple[int, int]
-) -> tuple[np.ndarray, float]:
+def _next_means(matrix: SparseMatrix, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
     """The means of the clusters around ``centres``, and the share of rows that ``earlier`` put elsewhere."""
+    k, width = centres.shape
 
-    def add_members(block: Block, both: tuple, totals: np.ndarray) -> None:
+    def add_members(block: Block, both: np.ndarray, totals: np.ndarray) -> None:
+        """Per cluster: the sum of its vectors, its size, and how many of its members are new to it."""
         cluster, before = (_assign(block, choice) for choice in both)
-        np.add.at(totals.ravel(), cluster[block.row] * totals.shape[1] + block.column, block.value)
-        totals[:, -2] += np.bincount(cluster, minlength=len(totals))
-        totals[0, -1] += np.count_nonzero(cluster != before)
+        np.add.at(totals.ravel(), cluster[block.row] * (width + 1) + block.column, block.value)
+        totals[:, -2] += np.bincount(cluster, minlength=k)
+        totals[:, -1] += np.bincount(cluster[cluster != before], minlength=k)
 
-    totals = matrix.total(add_members, (centres, earlier), (shape[0], shape[1] + 2))
-    sums, sizes, moved = totals[:, :-2], totals[:, -2], totals[0, -1]
-    return sums / np.maximum(sizes, 1)[:, None], moved / sizes.sum()
+    totals = matrix.total(add_members, np.stack([centres, earlier]), (k, width + 1))
+    sizes, newcomers = totals[:, -2], totals[:, -1]
+    means = totals[:, :-1] / np.maximum(sizes, 1)[:, None]
+    means[:, -1] = np.einsum("ij,ij->i", means[:, :-1], means[:, :-1])
+    return means, newcomers.sum() / sizes.sum()
 
 
 def _fill_empty(matrix: SparseMatrix, centres: np.ndarray) -> np.ndarray:
@@ -79,19 +87,19 @@ def _fill_empty(matrix: SparseMatrix, centres: np.ndarray) -> np.ndarray:
         entries = block.row == row
         return gaps[row], block.fields["post_id"][row], block.column[entries], block.value[entries]
 
-    for empty in np.flatnonzero(~centres.any(axis=1)):
+    for empty in np.flatnonzero(~_in_use(centres)):
         gap, _, columns, values = matrix.highest(farthest, centres)
         if gap <= 0:
             break
         centres = centres.copy()
-        centres[empty, columns] = values
+        centres[empty, columns], centres[empty, -1] = values, 1.0
     return centres
 
 
 def _describe(block: Block, fitted: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
     centres, means = fitted
     cluster = _assign(block, centres)
-    gapless_number = np.cumsum(means.any(axis=1), dtype=np.int32) - 1
+    gapless_number = np.cumsum(_in_use(means), dtype=np.int32) - 1
     distance = _distances(block, means)[cluster, np.arange(block.size)]
     return {
         "post_id": block.fields["post_id"],

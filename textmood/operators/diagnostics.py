@@ -72,8 +72,8 @@ def profile_shift(records: DataFrame, lexicon: Lexicon) -> DataFrame:
     text = F.col("text")
     both = records.select(clean_text(text).alias("classic"), clean_text(text, "tidy").alias("tidy"))
     both = both.withColumn("changed", F.col("classic") != F.col("tidy"))
-    scored = lexicon.score(both, "classic", prefix="classic_")
-    scored = lexicon.score(scored, F.when(F.col("changed"), F.col("tidy")), prefix="tidy_")
+    scored = lexicon.score_text(both, F.col("classic"), prefix="classic_")
+    scored = lexicon.score_text(scored, F.when(F.col("changed"), F.col("tidy")), prefix="tidy_")
     scored = scored.withColumn("tidy_sentiment", F.coalesce("tidy_sentiment", "classic_sentiment"))
 
     def cell(classic: str, tidy: str) -> dict:

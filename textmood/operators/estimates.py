@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.sentiment import class_total
 from textmood.functions.tokens import terms
 from textmood.operators.frames import stack_rows, unnest
 from textmood.operators.shares import per_class, sentiment_counts
+from textmood.session import session_settings
+from textmood.sources.scratch import materialize
 
 # 2**15 registers give a standard error of 0.6%.
 HLL_PRECISION = 15
+
+# Spark holds 128 sketches per task by default and sorts the remaining input. These take 64 MB at most.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 PERCENTILES = (5, 25, 50, 75, 95)
 SAMPLE_FRACTION = 0.1
 Z_95 = 1.96
@@ -26,10 +32,12 @@ def distinct_sizes(cleaned: DataFrame) -> DataFrame:
         .groupBy("dataset", (F.col("pos") == 0).alias("is_text"))
         .agg(F.hll_sketch_agg(F.xxhash64("item"), HLL_PRECISION).alias("sketch"))
     )
+    with session_settings(cleaned.sparkSession, _MANY_SKETCHES):
+        sketches = materialize(sketches)
     levels = [{"level": "dataset", "name": F.col("dataset")}, {"level": "all", "name": "all"}]
     overall = cleaned.sparkSession.range(1).select(stack_rows(levels[1:]))
 
-    def estimate(wanted):
+    def estimate(wanted: Column) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(F.when(wanted, F.col("sketch"))))
 
     return (
@@ -40,16 +48,14 @@ def distinct_sizes(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def frequent_lemmas(lemmatized: DataFrame, one_in: int = 1000) -> DataFrame:
+def frequent_lemmas(words: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every lemma that makes up at least one in ``one_in`` words, and perhaps a few just below.
 
     A frequent-items sketch never counts too few, and at this size too many by at most a tenth of the
     threshold, so its leading ``2 * one_in`` items include all that qualify.
     """
     sketch = F.call_function("approx_top_k", F.col("lemma"), F.lit(2 * one_in), F.lit(40 * one_in))
-    summary = unnest(lemmatized, [], F.col("lemmas"), "lemma").agg(
-        sketch.alias("leading"), F.count("*").alias("total")
-    )
+    summary = words.agg(sketch.alias("leading"), F.count("*").alias("total"))
     leading = summary.select(F.inline("leading").alias("lemma", "n"), "total")
     return leading.where(F.col("n") * one_in >= F.col("total"))
 

@@ -16,6 +16,7 @@ from textmood.operators.frames import (
     with_totals,
 )
 from textmood.operators.ranking import number_rows
+from textmood.operators.records import tokens_at_hand
 from textmood.operators.scoring import drop_neutral
 
 # A classifier is only trained on more labelled records than this.
@@ -48,7 +49,7 @@ def split_train_test(
 
 def with_terms(cleaned: DataFrame) -> DataFrame:
     """Add ``terms``, the classifier's features of ``clean_text``."""
-    return cleaned.withColumn("terms", terms(F.col("clean_text")))
+    return cleaned.withColumn("terms", terms(F.col("clean_text"), tokens_at_hand(cleaned)))
 
 
 def number_labels(df: DataFrame, column: str = "label") -> DataFrame:

@@ -19,15 +19,25 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table against the broadcast limit. This runs it, so pass one that is cheap to read."""
-    row_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(df.columns)).cast("long")
+def row_bytes(df: DataFrame) -> Column:
+    """The space that each row takes in a broadcast."""
+    size = F.lit(_FIELD_OVERHEAD_BYTES * len(df.columns)).cast("long")
     for field in df.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
+            size += F.zeroifnull(F.octet_length(field.name))
         elif not isinstance(field.dataType, AtomicType):
-            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size
+
+
+def within_broadcast_limit(size: float) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return size <= BROADCAST_LIMIT_BYTES
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a table against the broadcast limit. This runs it, so pass one that is cheap to read."""
+    return within_broadcast_limit(df.agg(F.sum(row_bytes(df))).first()[0] or 0)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -35,18 +45,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str], fits: bool) -> DataFrame:
-    """Inner-join exploded tokens to a table; ``fits`` is its verdict from :func:`fits_broadcast`.
+def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str], fits: bool, how: str = "inner") -> DataFrame:
+    """Join exploded tokens to a table; ``fits`` is its verdict from :func:`fits_broadcast`.
 
     A broadcast table is probed by a 64-bit hash, which Spark does several times faster than by
     string. The keys are still compared, in a way that does not make them join keys again.
     """
     if not fits:
-        return df.join(table, list(on))
+        return df.join(table, list(on), how)
     keys = {name: f"_{name}" for name in on}
     same = [F.xxhash64(*keys) == F.xxhash64(*keys.values())]
     same += [F.col(name).between(F.col(other), F.col(other)) for name, other in keys.items()]
-    return df.join(F.broadcast(table.withColumnsRenamed(keys)), same).drop(*keys.values())
+    return df.join(F.broadcast(table.withColumnsRenamed(keys)), same, how).drop(*keys.values())
 
 
 def with_totals(df: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -29,20 +29,16 @@ def sentiment_by_tag(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_subjects(cleaned: DataFrame, lemmatizer: Lemmatizer, lexicon: Lexicon) -> DataFrame:
-    """Add ``subjects``, the lemmas of those content words that are not opinion words themselves."""
-    marked = lexicon.dictionary.look_up(lemmatizer.lemmatize(cleaned), F.col("words"), "entries")
-    subjects = F.zip_with("lemmas", "entries", lambda lemma, entry: F.when(entry.isNull(), lemma))
-    return marked.select(*cleaned.columns, F.array_compact(subjects).alias("subjects"))
+def without_opinion_words(worded: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Take the lexicon's words out of ``words``, which leaves what the opinions are about."""
+    marked = lexicon.dictionary.look_up(worded, F.col("words"), "entries")
+    return marked.withColumn("words", F.filter("words", lambda _, pos: F.get("entries", pos).isNull())).drop("entries")
 
 
-def sentiment_by_subject(scored: DataFrame) -> DataFrame:
-    """Class counts and mean polarity per dataset of the records that mention each of ``subjects``."""
-    return (
-        unnest(scored, ["dataset", "sentiment", "polarity"], F.array_distinct("subjects"), "lemma")
-        .groupBy("dataset", "lemma")
-        .agg(*class_counts(), mean_polarity())
-    )
+def sentiment_by_lemma(worded: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:
+    """Class counts and mean polarity per dataset of the scored records that mention each lemma."""
+    mentioned = lemmatizer.occurrences(worded, ["dataset", "sentiment", "polarity"]).where("is_first")
+    return mentioned.groupBy("dataset", "lemma").agg(*class_counts(), mean_polarity())
 
 
 def leading_phrases(cleaned: DataFrame, lexicon: Lexicon, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import is_held_out
-from textmood.functions.tokens import lowercase, tokenize
+from textmood.functions.tokens import lower_tokens
 from textmood.operators.frames import fits_broadcast, lookup_join, unnest, with_totals
 from textmood.operators.records import with_clean_text
 from textmood.sources.scratch import materialize
@@ -34,7 +34,7 @@ def explode_trigrams(tokens: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _explode_tokens(cleaned: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return unnest(cleaned, keep, tokenize(lowercase(F.col("clean_text"))), "token")
+    return unnest(cleaned, keep, lower_tokens(F.col("clean_text")), "token")
 
 
 class LanguageDetector:
@@ -70,7 +70,7 @@ class LanguageDetector:
         scores = {lang: f"score_{index}" for index, lang in enumerate(masses)}
         weights = self._weights(masses, scores)
         # The blank token's one trigram is in the table, so a row with no known trigram still appears.
-        tokens = F.array_append(tokenize(lowercase(F.col("clean_text"))), " ")
+        tokens = F.array_append(lower_tokens(F.col("clean_text")), " ")
         trigrams = explode_trigrams(unnest(cleaned, keep, tokens, "token"), keep)
         totals = (
             lookup_join(trigrams, weights, ["trigram"], fits_broadcast(weights))

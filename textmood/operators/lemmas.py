@@ -1,12 +1,13 @@
 """Dictionary forms of words, with every word treated as a noun (Miller, "WordNet", CACM 1995)."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmood.functions.tokens import content_words
-from textmood.operators.dictionary import TokenDictionary
+from textmood.operators.frames import fits_broadcast, lookup_join, unnest, unnest_occurrences
+from textmood.sources.scratch import materialize
 
 # English plural endings, each with the singular ending that it stands for.
 ENDING_SWAPS = (
@@ -23,7 +24,7 @@ ENDING_SWAPS = (
 
 
 def lemma_table(noun_lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """One ``(word, lemma)`` row for every word that is not its own lemma.
+    """One ``(word, lemma)`` row for every word that has a candidate in the dictionary.
 
     A word's candidates are itself and either its listed exceptions or its ending swaps; the shortest
     one in the dictionary wins. The swaps are run backwards over the dictionary, once, so that the
@@ -45,7 +46,7 @@ def lemma_table(noun_lemmas: DataFrame, exceptions: DataFrame) -> DataFrame:
         .unionByName(regular.join(irregular, "word", "left_anti"))
     )
     shortest = F.min(F.struct(F.length(lemma), lemma))["lemma"]
-    return candidates.groupBy("word").agg(shortest.alias("lemma")).where(F.col("word") != lemma)
+    return candidates.groupBy("word").agg(shortest.alias("lemma"))
 
 
 class Lemmatizer:
@@ -53,19 +54,39 @@ class Lemmatizer:
 
     def __init__(self, noun_lemmas: DataFrame, exceptions: DataFrame) -> None:
         self._table = lemma_table(noun_lemmas, exceptions)
-        self._dictionary = TokenDictionary(self._table, F.col("word"), F.col("lemma"))
 
-    def lemmatize(self, cleaned: DataFrame) -> DataFrame:
-        """Add the content ``words`` of ``clean_text`` and their ``lemmas``, both in text order."""
-        worded = cleaned.withColumn("words", content_words(F.col("clean_text")))
-        found = self._dictionary.look_up(worded, F.col("words"), "lemmas")
-        lemmas = F.zip_with("lemmas", "words", lambda lemma, word: F.coalesce(lemma, word))
-        return found.withColumn("lemmas", lemmas)
+    def lemmatize(self, worded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The bag of words: one row ``(*keep, pos, word, lemma)`` per element of ``words``."""
+        return self._join(unnest(worded, keep, F.col("words"), "word")).select(*keep, "pos", "word", "lemma")
+
+    def occurrences(self, worded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """One row ``(*keep, lemma, is_first)`` per element of ``words``.
+
+        ``is_first`` holds once per lemma and input row: for the first use of the highest-ranking form
+        that the row has. So the rows that hold a lemma can be counted without shuffling their ids.
+        """
+        with_set = worded.withColumn("held", F.array_distinct("words"))
+        found = self._join(unnest_occurrences(with_set, [*keep, "held"], F.col("words"), "word"))
+        outranked = F.arrays_overlap("higher_forms", "held").eqNullSafe(True)
+        return found.select(*keep, "lemma", (F.col("is_first") & ~outranked).alias("is_first"))
 
     def merge_counts(self, word_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Turn ``(*by, word, n)`` into ``(*by, lemma, n)``, far cheaper than lemmatising each text."""
-        return (
-            word_counts.join(self._table, "word", "left")
-            .groupBy(*by, F.coalesce("lemma", "word").alias("lemma"))
-            .agg(F.sum("n").alias("n"))
-        )
+        """Turn ``(*by, word, n)`` into ``(*by, lemma, n)``, cheaper than lemmatising each occurrence."""
+        found = word_counts.join(self._table.where(_is_inflected()), "word", "left")
+        return found.groupBy(*by, F.coalesce("lemma", "word").alias("lemma")).agg(F.sum("n").alias("n"))
+
+    @cached_property
+    def _inflections(self) -> tuple[DataFrame, bool]:
+        """The inflected words, each with its lemma's forms that rank above it; the lemma ranks first."""
+        ranked = Window.partitionBy("lemma").orderBy(_is_inflected(), "word")
+        higher_forms = F.collect_list("word").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
+        table = materialize(self._table.withColumn("higher_forms", higher_forms).where(_is_inflected()))
+        return table, fits_broadcast(table)
+
+    def _join(self, words: DataFrame) -> DataFrame:
+        table, fits = self._inflections
+        return lookup_join(words, table, ["word"], fits, "left").withColumn("lemma", F.coalesce("lemma", "word"))
+
+
+def _is_inflected() -> Column:
+    return F.col("word") != F.col("lemma")

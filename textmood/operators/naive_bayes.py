@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from textmood.functions.numbers import exact_sum
 from textmood.operators.features import (
     INTERCEPT,
     MAX_TERMS,
@@ -20,7 +21,7 @@ from textmood.operators.features import (
     is_intercept,
     limit_vocabulary,
 )
-from textmood.operators.frames import fits_broadcast, lookup_join, stack_rows, unnest, with_totals
+from textmood.operators.frames import lookup_join, row_bytes, stack_rows, unnest, with_totals, within_broadcast_limit
 from textmood.sources.scratch import materialize
 
 # A class must lead by more than this to beat one with a smaller number.
@@ -87,11 +88,10 @@ class NaiveBayes:
         """The rows of the table that belong to real terms."""
         return self.table.where(~is_intercept())
 
-    @cached_property
+    @property
     def class_sizes(self) -> list[int]:
         """The training rows of each class, over all groups."""
-        sizes = [F.zeroifnull(F.sum(name)) for name in class_columns(self.table)]
-        return list(self.table.where(is_intercept()).agg(*sizes).first())
+        return self._measures["class_sizes"]
 
     @property
     def is_trained(self) -> bool:
@@ -123,6 +123,13 @@ class NaiveBayes:
         decisions = [{"alpha": float(alpha)} | self._decision(at) for at, alpha in enumerate(alphas)]
         return self._scores(rows, keep, alphas).select(*keep, stack_rows(decisions))
 
+    @cached_property
+    def _measures(self) -> Row:
+        """The class sizes and the bytes of the counts, which have the same rows and keys as the weights."""
+        sizes = [F.zeroifnull(F.sum(F.when(is_intercept(), F.col(name)))) for name in class_columns(self.table)]
+        size = F.zeroifnull(F.sum(row_bytes(self.counts)))
+        return self.counts.agg(F.array(*sizes).alias("class_sizes"), size.alias("bytes")).first()
+
     def _weights(self, alphas: Sequence[Column | float]) -> DataFrame:
         """What holding each term adds to each class's log score, for each smoothing.
 
@@ -133,10 +140,9 @@ class NaiveBayes:
             for target in self.targets:
                 name, chance = f"score_{variant}_{target}", _likelihood(target, alpha)
                 presence.append((F.log(chance) - F.log1p(-chance)).alias(name))
-                # A decimal sum comes out the same in any order, so predictions repeat to the last bit.
-                lacking = F.when(is_intercept(), 0.0).otherwise(F.log1p(-chance)).cast("decimal(28,20)")
+                lacking = exact_sum(F.when(is_intercept(), 0.0).otherwise(F.log1p(-chance)))
                 log_prior = F.coalesce(F.log(F.max(f"prior_{target}")), F.lit(float("-inf")))
-                absence.append((log_prior + F.sum(lacking).cast("double")).alias(name))
+                absence.append((log_prior + lacking).alias(name))
         intercepts = self.table.groupBy(*self.by, F.lit(INTERCEPT).alias("term")).agg(*absence)
         return self.vocabulary.select(*self.by, "term", *presence).unionByName(intercepts)
 
@@ -145,8 +151,9 @@ class NaiveBayes:
         carried = list(dict.fromkeys([*keep, *self.by]))
         held = unnest(rows, carried, F.array_append(F.array_distinct("terms"), INTERCEPT), "term")
         sums = [F.sum(name).alias(name) for name in weights.columns if name.startswith("score_")]
+        fits = within_broadcast_limit(self._measures["bytes"] * max(1, len(weights.columns) / len(self.counts.columns)))
         return (
-            lookup_join(held, weights, [*self.by, "term"], fits_broadcast(weights))
+            lookup_join(held, weights, [*self.by, "term"], fits)
             .groupBy(*keep)
             .agg((F.count("*") - 1).alias("known_terms"), *sums)
         )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import snap_to_zero
-from textmood.functions.tokens import content_words
 from textmood.operators.frames import fits_broadcast, lookup_join, unnest
+from textmood.operators.records import with_words
 from textmood.operators.scoring import Lexicon
 from textmood.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def propagate_polarity(cleaned: DataFrame, lexicon: Lexicon, iterations: int = I
 
 def _links(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per record: its ``unknown`` words, and of all its words the ``size`` and the fixed ``known_sum``."""
-    worded = cleaned.withColumn("words", F.array_distinct(content_words(F.col("clean_text"))))
+    worded = with_words(cleaned).withColumn("words", F.array_distinct("words"))
     known_sum = F.aggregate("entries.polarity", F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
     return lexicon.dictionary.look_up(worded, F.col("words"), "entries").select(
         "post_id",

@@ -1,11 +1,13 @@
 """From raw rows to records: the distinct, usable texts that everything else analyses."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.cleaning import CLASSIC_RULES, Rule, clean_text
+from textmood.functions.tokens import lower_tokens, plain_tokens, remove_stopwords
 from textmood.operators.frames import stack_rows
 
 
@@ -53,9 +55,35 @@ def dedup_records(posts: DataFrame, datasets: DataFrame) -> DataFrame:
     return usable_posts(records, datasets).select(*columns)
 
 
+# Nearly every plan holds these two expressions, and building them takes many calls into the JVM.
+@cache
+def _cleaning(profile: str) -> Column:
+    return clean_text(F.col("text"), profile)
+
+
+@cache
+def _splitting() -> Column:
+    return lower_tokens(F.col("clean_text"))
+
+
 def with_clean_text(df: DataFrame, profile: str = "classic") -> DataFrame:
     """Add ``clean_text``, the ``text`` after a profile's cleaning rules."""
-    return df.withColumn("clean_text", clean_text(F.col("text"), profile))
+    return df.withColumn("clean_text", _cleaning(profile))
+
+
+def with_tokens(cleaned: DataFrame) -> DataFrame:
+    """Add ``tokens``, the lower-case tokens of ``clean_text``, unless an earlier step already has."""
+    return cleaned if "tokens" in cleaned.columns else cleaned.withColumn("tokens", _splitting())
+
+
+def tokens_at_hand(cleaned: DataFrame) -> Column | None:
+    """The column of :func:`with_tokens`, if the table has it."""
+    return F.col("tokens") if "tokens" in cleaned.columns else None
+
+
+def with_words(cleaned: DataFrame) -> DataFrame:
+    """Add ``words``, the content words of ``clean_text`` in their order."""
+    return cleaned.withColumn("words", remove_stopwords(plain_tokens(F.col("clean_text"), tokens_at_hand(cleaned))))
 
 
 def preview(df: DataFrame, n: int = 5, order: str = "post_id") -> DataFrame:

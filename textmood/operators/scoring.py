@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmood.functions.tokens import lowercase, tokenize
+from textmood.functions.tokens import lower_tokens
 from textmood.operators.dictionary import TokenDictionary
 from textmood.operators.frames import unnest
 from textmood.operators.phrases import NEGATIONS, with_phrases, with_scores
-from textmood.operators.records import with_clean_text
+from textmood.operators.records import with_clean_text, with_tokens
 
 ENTRY_COLUMNS = ("polarity", "subjectivity", "intensity", "is_modifier")
 SCORE_COLUMNS = ("polarity", "subjectivity", "sentiment")
@@ -26,20 +26,18 @@ class Lexicon:
         self.table = table
         self.dictionary = TokenDictionary(table, F.col("word"), F.struct(*ENTRY_COLUMNS))
 
-    def annotate(self, df: DataFrame, text: Column | str = "clean_text") -> DataFrame:
-        """Add a text's lower-case ``tokens`` and their lexicon ``entries``, null where unknown."""
-        tokenized = df.withColumn("tokens", tokenize(lowercase(text)))
-        return self.dictionary.look_up(tokenized, F.col("tokens"), "entries")
-
-    def score(
-        self,
-        df: DataFrame,
-        text: Column | str = "clean_text",
-        negations: Sequence[str] = NEGATIONS,
-        prefix: str = "",
-    ) -> DataFrame:
-        """Add ``polarity``, ``subjectivity`` and ``sentiment``, null only for a null text."""
-        return with_scores(self.annotate(df, text), negations, prefix).drop("tokens", "entries")
+    def annotate(self, cleaned: DataFrame) -> DataFrame:
+        """Add the ``tokens`` of ``clean_text`` and their lexicon ``entries``, null where unknown."""
+        return self.dictionary.look_up(with_tokens(cleaned), F.col("tokens"), "entries")
+
+    def score(self, cleaned: DataFrame, negations: Sequence[str] = NEGATIONS) -> DataFrame:
+        """Add the ``polarity``, ``subjectivity`` and ``sentiment`` of ``clean_text``, null only if that is."""
+        return with_scores(self.annotate(cleaned), negations).select(*cleaned.columns, *SCORE_COLUMNS)
+
+    def score_text(self, df: DataFrame, text: Column, prefix: str = "") -> DataFrame:
+        """Like :meth:`score` for any other text, with a prefix to the names of the new columns."""
+        scored = with_scores(self.annotate(df.withColumn("tokens", lower_tokens(text))), prefix=prefix)
+        return scored.drop("tokens", "entries")
 
     def explain(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row ``(*keep, pos, words, negated, polarity, subjectivity)`` per scored phrase."""

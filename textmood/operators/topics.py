@@ -25,14 +25,14 @@ RECORDS_PER_PARTITION = 500_000
 SCHEMA = "dataset string, sentiment string, topic int, lemmas string, records double, share double"
 
 
-def discover_topics(subjects: DataFrame, k: int = TOPICS) -> DataFrame:
-    """From ``(post_id, dataset, sentiment, subjects)`` to the topic mix of each dataset and class.
+def discover_topics(words: DataFrame, k: int = TOPICS) -> DataFrame:
+    """From ``(post_id, dataset, sentiment, lemma)`` rows to the topic mix of each dataset and class.
 
     ``lemmas`` are the topic's leading words. A record can belong to several topics in part, so
     ``records`` is fractional; ``share`` adds up to 1 within a dataset and class. Records without
     any word of the model's vocabulary say nothing about topics and are not counted.
     """
-    stored = materialize(subjects.select("post_id", "dataset", "sentiment", "subjects"))
+    stored = materialize(words.groupBy("post_id", "dataset", "sentiment").agg(F.collect_list("lemma").alias("subjects")))
     holders = unnest(stored, [], F.array_distinct("subjects"), "lemma").groupBy("lemma").count()
     vocabulary = [row["lemma"] for row in holders.orderBy(F.desc("count"), "lemma").take(VOCABULARY_SIZE)]
     if not vocabulary:

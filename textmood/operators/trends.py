@@ -9,6 +9,7 @@ from textmood.functions.utc import utc_day, utc_week
 from textmood.operators.frames import unnest, with_totals
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.ranking import top_k
+from textmood.operators.records import with_words
 from textmood.operators.scoring import filter_sentiment
 from textmood.sources.scratch import materialize
 
@@ -71,15 +72,10 @@ def spikes(scored: DataFrame, days: int = WEEK_DAYS, threshold: float = SPIKE_Z)
 def rising_words(scored: DataFrame, lemmatizer: Lemmatizer, k: int = 20) -> DataFrame:
     """Per week, the ``k`` lemmas whose Negative records grew most against the week before."""
     negative = filter_sentiment(_dated(scored), NEGATIVE)
-    lemmatized = lemmatizer.lemmatize(negative).withColumn("week", utc_week(F.col("posted_at")))
-
-    # Every record also holds the empty lemma, so a week shows up even if its records have no words.
-    held = F.array_append(F.array_distinct("lemmas"), "")
-    counts = materialize(
-        unnest(lemmatized, ["week"], held, "lemma")
-        .groupBy("week", "lemma")
-        .agg(F.count("*").alias("records"))
-    )
+    # Every record is also given the empty word, so a week shows up even if its records have no others.
+    weekly = {"week": utc_week(F.col("posted_at")), "words": F.array_append("words", "")}
+    held = lemmatizer.occurrences(with_words(negative).withColumns(weekly), ["week"]).where("is_first")
+    counts = materialize(held.groupBy("week", "lemma").agg(F.count("*").alias("records")))
     is_marker = F.col("lemma") == ""
     comparable_weeks = counts.where(is_marker).select(F.date_add("week", WEEK_DAYS).alias("week"))
 

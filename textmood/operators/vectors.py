@@ -4,7 +4,6 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -19,6 +18,9 @@ from textmood.sources.scratch import materialize
 # How many partial results one task combines.
 FAN_IN = 8
 
+# An array on its way between machines: its shape, and the flat positions and values of its non-zeros.
+Packed = tuple[tuple[int, ...], np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Block:
@@ -96,32 +98,52 @@ class SparseMatrix:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def total(self, kernel: Callable[[Block, Any, np.ndarray], None], parameters: Any, shape: tuple) -> np.ndarray:
+    def total(
+        self, kernel: Callable[[Block, np.ndarray, np.ndarray], None], parameters: np.ndarray, shape: tuple[int, ...]
+    ) -> np.ndarray:
         """The array that ``kernel(block, parameters, totals)`` adds up over all blocks."""
 
-        def of_partition(blocks: Iterable[Block], values: Any) -> np.ndarray:
+        def of_partition(blocks: Iterable[Block], values: np.ndarray) -> Packed:
             totals = np.zeros(shape)
             for block in blocks:
                 kernel(block, values, totals)
-            return totals
+            return _pack(totals)
 
-        return self._reduce(of_partition, parameters, np.add)
+        return _unpack(self._reduce(of_partition, parameters, _add_packed))
 
-    def highest(self, kernel: Callable[[Block, Any], tuple], parameters: Any) -> tuple:
+    def highest(self, kernel: Callable[[Block, np.ndarray], tuple], parameters: np.ndarray) -> tuple:
         """The largest tuple that ``kernel(block, parameters)`` returns for any block."""
 
-        def of_partition(blocks: Iterable[Block], values: Any) -> tuple:
-            return reduce(max, (kernel(block, values) for block in blocks), ())
+        def of_partition(blocks: Iterable[Block], values: np.ndarray) -> tuple:
+            return max((kernel(block, values) for block in blocks), default=())
 
         return self._reduce(of_partition, parameters, max)
 
-    def _reduce(self, of_partition: Callable, parameters: Any, combine: Callable) -> Any:
-        shared = self._blocks.context.broadcast(parameters)
+    def _reduce(self, of_partition: Callable, parameters: np.ndarray, combine: Callable) -> Any:
+        shared = self._blocks.context.broadcast(_pack(parameters))
         partials = self._blocks.mapPartitions(
-            lambda blocks: [of_partition((Block(**block) for block in blocks), shared.value)]
+            lambda blocks: [of_partition((Block(**block) for block in blocks), _unpack(shared.value))]
         )
         depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), FAN_IN))
         try:
             return partials.treeReduce(combine, depth)
         finally:
             shared.destroy()
+
+
+def _pack(array: np.ndarray) -> Packed:
+    positions = np.flatnonzero(array != 0).astype(np.int32)
+    return array.shape, positions, array.ravel()[positions]
+
+
+def _unpack(packed: Packed) -> np.ndarray:
+    shape, positions, values = packed
+    array = np.zeros(shape)
+    array.ravel()[positions] = values
+    return array
+
+
+def _add_packed(left: Packed, right: Packed) -> Packed:
+    total, (_, positions, values) = _unpack(left), right
+    total.ravel()[positions] += values
+    return _pack(total)

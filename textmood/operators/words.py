@@ -9,19 +9,14 @@ from textmood.functions.stop_words import STOP_WORDS
 from textmood.functions.tokens import is_stop_word, normalize_typed, plain_tokens
 from textmood.operators.frames import unnest, unnest_occurrences, with_totals
 from textmood.operators.ranking import number_rows, top_k
+from textmood.operators.records import tokens_at_hand
 from textmood.sources.scratch import materialize
 
 TOP_WORDS = 10
 
 
-def explode_words(lemmatized: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The bag of words: one row ``(*keep, pos, word, lemma)`` per occurrence."""
-    pairs = F.arrays_zip(F.col("words").alias("word"), F.col("lemmas").alias("lemma"))
-    return unnest(lemmatized, keep, pairs, "pair").select(*keep, "pos", "pair.*")
-
-
 def _token_counts(cleaned: DataFrame, by: Sequence[str]) -> DataFrame:
-    tokens = unnest(cleaned, by, plain_tokens(F.col("clean_text")), "word")
+    tokens = unnest(cleaned, by, plain_tokens(F.col("clean_text"), tokens_at_hand(cleaned)), "word")
     return tokens.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
@@ -51,13 +46,9 @@ def top_words(lemma_counts: DataFrame, by: Sequence[str] = (), k: int = TOP_WORD
     return top_k(lemma_counts, by, [F.desc("n"), "lemma"], k).select(*by, "place", "lemma", "n")
 
 
-def rank_lemmas(lemmatized: DataFrame) -> DataFrame:
-    """Every lemma with its occurrences ``n``, the ``records`` holding it and its ``place`` from 1."""
-    counts = (
-        unnest_occurrences(lemmatized, [], F.col("lemmas"), "lemma")
-        .groupBy("lemma")
-        .agg(F.count("*").alias("n"), F.count_if("is_first").alias("records"))
-    )
+def rank_lemmas(occurrences: DataFrame) -> DataFrame:
+    """From ``(lemma, is_first)`` rows to each lemma's count ``n``, its ``records`` and its ``place`` from 1."""
+    counts = occurrences.groupBy("lemma").agg(F.count("*").alias("n"), F.count_if("is_first").alias("records"))
     return number_rows(counts, [F.desc("n"), "lemma"], "place").withColumn("place", F.col("place") + 1)
 
 

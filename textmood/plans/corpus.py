@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textmood.operators.language import LanguageDetector
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.naive_bayes import NaiveBayes
-from textmood.operators.records import dedup_records, usable_posts, with_clean_text
+from textmood.operators.records import dedup_records, usable_posts, with_clean_text, with_tokens
 from textmood.operators.scoring import Lexicon
 from textmood.operators.training import examples, fit_gated, held_out_side
 from textmood.operators.translation import Glossary
@@ -62,8 +62,8 @@ class Corpus:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The cleaned records with their scores and class."""
-        return self.lexicon.score(self.cleaned)
+        """The cleaned records with their scores and class, and their tokens for later steps to reuse."""
+        return self.lexicon.score(with_tokens(self.cleaned))
 
     @cached_property
     def examples(self) -> DataFrame:

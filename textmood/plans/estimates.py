@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textmood.operators import estimates
-from textmood.operators.records import with_clean_text
+from textmood.operators.records import with_clean_text, with_words
 from textmood.operators.scoring import score_documents
 from textmood.plans.corpus import Corpus
 
@@ -16,7 +16,7 @@ def approx_corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas that make up a thousandth of the corpus or more, without counting every word."""
     corpus = Corpus(spark, data_dir)
-    return estimates.frequent_lemmas(corpus.lemmatizer.lemmatize(corpus.cleaned))
+    return estimates.frequent_lemmas(corpus.lemmatizer.lemmatize(with_words(corpus.cleaned), []))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from textmood.operators import features
 from textmood.operators.clustering import cluster_vectors
 from textmood.operators.frames import empty_table
-from textmood.operators.highlights import with_subjects
+from textmood.operators.highlights import without_opinion_words
 from textmood.operators.logistic import fit_logistic, predict_logistic
+from textmood.operators.records import with_words
 from textmood.operators.scoring import drop_neutral
 from textmood.operators.topics import discover_topics
 from textmood.operators.training import examples, gated, held_out_side, training_side
@@ -64,4 +65,5 @@ def cluster_negative_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def opinion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten topics of the Positive and Negative records, and their share in each dataset and class."""
     corpus = Corpus(spark, data_dir)
-    return discover_topics(with_subjects(drop_neutral(corpus.scored), corpus.lemmatizer, corpus.lexicon))
+    subjects = without_opinion_words(with_words(drop_neutral(corpus.scored)), corpus.lexicon)
+    return discover_topics(corpus.lemmatizer.lemmatize(subjects, ["post_id", "dataset", "sentiment"]))

@@ -52,7 +52,7 @@ def multilingual_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     translated = corpus.glossary.translate_text(located, "lang")
 
     changed_text = F.when(F.col("replaced") > 0, F.col("translated_text"))
-    rescored = corpus.lexicon.score(translated, changed_text, prefix="new_")
+    rescored = corpus.lexicon.score_text(translated, changed_text, prefix="new_")
     before, after = F.col("sentiment"), F.coalesce("new_sentiment", "sentiment")
     counts = stack_rows(
         {"sentiment": label, "n_before": F.count_if(before == label), "n_after": F.count_if(after == label)}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textmood.operators import highlights, shares, trends
+from textmood.operators.records import with_words
 from textmood.plans.corpus import Corpus
 from textmood.sources.results import publish_reports
 from textmood.sources.scratch import materialize, output_folder
@@ -40,8 +41,8 @@ def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemma_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each dataset praises and blames: the sentiment around every word that is not an opinion."""
     corpus = Corpus(spark, data_dir)
-    subjects = highlights.with_subjects(corpus.scored, corpus.lemmatizer, corpus.lexicon)
-    return highlights.sentiment_by_subject(subjects)
+    subjects = highlights.without_opinion_words(with_words(corpus.scored), corpus.lexicon)
+    return highlights.sentiment_by_lemma(subjects, corpus.lemmatizer)
 
 
 def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

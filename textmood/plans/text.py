@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.tokens import plain_tokens, remove_stopwords
 from textmood.operators.diagnostics import profile_shift
-from textmood.operators.records import rule_impact, with_clean_text
-from textmood.operators.words import explode_words
+from textmood.operators.records import rule_impact, with_clean_text, with_words
 from textmood.plans.corpus import Corpus
 
 
@@ -41,4 +40,4 @@ def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def lemmatize_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every content word of every record, with its position and its dictionary form as a noun."""
     corpus = Corpus(spark, data_dir)
-    return explode_words(corpus.lemmatizer.lemmatize(corpus.cleaned), ["post_id"])
+    return corpus.lemmatizer.lemmatize(with_words(corpus.cleaned), ["post_id"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textmood.operators import clouds, words
+from textmood.operators.records import with_words
 from textmood.plans.corpus import Corpus
 from textmood.sources.results import publish_reports
 from textmood.sources.scratch import materialize, output_folder
@@ -17,7 +18,7 @@ def _lemmas_per_dataset(corpus: Corpus) -> DataFrame:
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lemma of the corpus with its occurrences, its records and its rank."""
     corpus = Corpus(spark, data_dir)
-    return words.rank_lemmas(corpus.lemmatizer.lemmatize(corpus.cleaned))
+    return words.rank_lemmas(corpus.lemmatizer.occurrences(with_words(corpus.cleaned), []))
 
 
 def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

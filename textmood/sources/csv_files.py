@@ -1,9 +1,14 @@
 """CSV files as input: large uniform exports, and folders of small uploads that all differ."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from pathlib import Path
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.records import bind_text_column, drop_header_rows, drop_null_text
+from textmood.sources.files import SUCCESS_MARKER, batched_listing, folder_writer, mounted_path
 from textmood.sources.tables import Tables
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -32,7 +37,8 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole, so use :func:`read_text_csv` for exports of many megabytes. As always in
     Spark, files of no bytes and names that start with a dot or an underscore are not seen.
     """
-    return _as_uploads(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
+    with batched_listing(spark):
+        return _as_uploads(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
 
 
 def load_uploads(tables: Tables, folder: str | None = None) -> DataFrame:
@@ -46,14 +52,34 @@ def watch_upload_folder(spark: SparkSession, folder: str, **options: object) ->
 
 
 def write_upload_folder(uploads: DataFrame, folder: str) -> None:
-    """Add each upload to its dataset's folder as a file of its own."""
+    """Add each upload to ``folder/dataset=NAME`` as a file of its own, then mark the folder complete."""
+    if (mount := mounted_path(uploads.sparkSession, folder)) is not None:
+        _write_to_mount(uploads, mount)
+        return
     # The writer ends every file with a separator. CRLF cannot merge with a last lone CR, as LF would.
-    writer = uploads.select("dataset", "content").write.option("maxRecordsPerFile", 1)
-    writer.mode("append").partitionBy("dataset").text(folder, lineSep="\r\n")
+    with folder_writer(uploads.select("dataset", "content"), ["dataset"]) as writer:
+        writer.option("maxRecordsPerFile", 1).mode("append").text(folder, lineSep="\r\n")
+
+
+def _write_to_mount(uploads: DataFrame, root: Path) -> None:
+    """Write from the tasks directly, since Hadoop may start two processes for each file on a mount.
+
+    A task that is retried writes the same bytes to the same names.
+    """
+
+    def write(files: Iterable[Row]) -> None:
+        for file_id, dataset, content in files:
+            parent = root / f"dataset={quote(dataset, safe='')}"
+            parent.mkdir(exist_ok=True)
+            (parent / f"{file_id}.csv").write_bytes((content or "").encode())
+
+    root.mkdir(parents=True, exist_ok=True)
+    uploads.select("file_id", "dataset", "content").foreachPartition(write)
+    (root / SUCCESS_MARKER).touch()
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
-    def unescape(name):
+    def unescape(name: Column) -> Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
     path = F.col("_metadata.file_path")

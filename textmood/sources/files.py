@@ -1,11 +1,18 @@
 """Parquet folders that are either complete or absent, and the file-system calls behind them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from textmood.session import session_settings
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Stated on every write, because a cluster's defaults may say otherwise.
+_WHOLE_TABLE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+
 
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path object, which PySpark has no wrapper for."""
@@ -27,11 +34,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(df: DataFrame, path: str, **options: object) -> None:
     """Write a Parquet table in place of any earlier one, and mark it complete at the very end."""
-    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    df.write.options(**_WHOLE_TABLE, **options).parquet(path, mode="overwrite")
+
+
+@contextmanager
+def folder_writer(df: DataFrame, by: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """A writer of one folder per group. Small groups get one file; a very large one is split up."""
+    # Many small folders are slow because of their number, so they must not all be merged into one task.
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        yield df.hint("rebalance", *by).write.options(**_WHOLE_TABLE).partitionBy(*by)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, list many paths with a task per core instead of a task per path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The operating system's name for a path on a mounted file system; ``None`` for HDFS and the like."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

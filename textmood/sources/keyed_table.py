@@ -1,13 +1,14 @@
-"""A Parquet table that takes upserts."""
+"""Parquet tables that take upserts and additions."""
 
 import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.frames import broadcast_if_small, empty_table
+from textmood.operators.ranking import top_k
 from textmood.sources.files import OwnFolders, is_complete, list_names, write_table
 from textmood.sources.scratch import materialize
 
@@ -47,18 +48,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a version."""
-        versions = self._live_versions(before)
-        if not versions:
-            return self._empty
-        full, *changes = [self._scan(*version) for version in versions]
-        if not changes:
-            return full
-        numbered = [part.withColumn("_age", F.lit(age)) for age, part in enumerate(reversed(changes))]
-        rank = F.row_number().over(Window.partitionBy(*self._keys).orderBy("_age"))
-        changed = reduce(DataFrame.union, numbered)
-        latest = changed.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        unchanged = full.join(changed, self._keys, "left_anti")
-        return unchanged.select(*full.columns).union(latest.select(*full.columns))
+        full, *changes = [self._scan(*version) for version in self._live_versions(before)] or [self._empty]
+        return self._combine(full, changes) if changes else full
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that share a key with a stored table. If that is small, this one is not shuffled."""
@@ -83,17 +74,17 @@ class KeyedTable:
         elif len(earlier) <= self._compact_after:
             self._write(rows, version, _CHANGES)
         else:
-            changed = materialize(rows.select(*self._empty.columns))
-            kept = self.read(version).join(changed, self._keys, "left_anti")
-            self.replace(kept.unionByName(changed), version)
-
-    def add(self, amounts: DataFrame, version: int) -> None:
-        """Add rows with unique keys to the table as it was before ``version``, column by column."""
-        if self._live_versions(version):
-            amounts = materialize(amounts)
-            sums = [F.sum(name).alias(name) for name in self._empty.columns if name not in self._keys]
-            amounts = amounts.unionByName(self.matching(amounts, version)).groupBy(*self._keys).agg(*sums)
-        self.upsert(amounts, version)
+            self.replace(self._combine(self.read(version), [self._reusable(rows.to(self._empty.schema))]), version)
+
+    def _combine(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+        """The last row of each key. Only the changes are sorted; the full table is just filtered."""
+        changed = reduce(DataFrame.union, [part.withColumn("_part", F.lit(at)) for at, part in enumerate(changes)])
+        latest = top_k(changed, self._keys, [F.desc("_part")], 1)
+        return full.join(changed, self._keys, "left_anti").select(*full.columns).union(latest.select(*full.columns))
+
+    def _reusable(self, rows: DataFrame) -> DataFrame:
+        """The rows in a form that :meth:`_combine` can read without computing them twice."""
+        return materialize(rows)
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self._path}/{version:08d}-{kind}"
@@ -118,3 +109,14 @@ class KeyedTable:
                 if kind == _FULL:
                     break
         return live[::-1]
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table of running totals: an upsert adds its numbers to those of the same key."""
+
+    def _combine(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in full.columns if name not in self._keys]
+        return reduce(DataFrame.union, changes, full).groupBy(*self._keys).agg(*sums).select(*full.columns)
+
+    def _reusable(self, rows: DataFrame) -> DataFrame:
+        return rows

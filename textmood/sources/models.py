@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from textmood.operators.naive_bayes import NaiveBayes
 from textmood.session import session_settings
-from textmood.sources.files import is_complete, list_names, write_table
-from textmood.sources.results import write_partitioned
+from textmood.sources.files import folder_writer, is_complete, list_names, write_table
 
 FITTED, LOADED = "fitted", "loaded"
 
@@ -16,7 +15,8 @@ FITTED, LOADED = "fitted", "loaded"
 def save_model(model: NaiveBayes, output: str) -> None:
     """Replace ``output/model``. Models of several groups each get a folder named after their group."""
     if model.by:
-        write_partitioned(model.table, f"{output}/model", model.by)
+        with folder_writer(model.table, model.by) as writer:
+            writer.parquet(f"{output}/model", mode="overwrite")
     else:
         write_table(model.table, f"{output}/model")
 

@@ -51,7 +51,7 @@ class RecordStore:
         stored = self._records.matching(fresh).drop("dataset", "text")
         joined = arrivals.join(stored.select("record_key", F.struct("*").alias("known")), "record_key", "left")
         unknown_text = F.when(F.col("known").isNull(), F.col("text"))
-        merged = lexicon.score(joined, clean_text(unknown_text, "words")).withColumns(
+        merged = lexicon.score_text(joined, clean_text(unknown_text, "words")).withColumns(
             {
                 "post_id": F.least("post_id", "known.post_id"),
                 "copies": F.col("copies") + F.zeroifnull("known.copies"),

@@ -3,18 +3,14 @@
 Everything is written to fixed names beneath the given folder, never over that folder itself.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.session import run_together, session_settings
-from textmood.sources.files import write_table
-
-# Writing many small folders is slow because of their number, not their bytes. This keeps adaptive
-# execution from merging them into one task, while it still splits a very large one among several.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+from textmood.session import run_together
+from textmood.sources.files import batched_listing, folder_writer, write_table
 
 # With these, Spark's CSV writer and reader keep every character of a value.
 _EXACT_CSV = {
@@ -38,12 +34,6 @@ def write_results(spark: SparkSession, tables: Mapping[str, DataFrame], output:
     run_together(spark, [partial(write_table, df, f"{output}/{name}") for name, df in tables.items()])
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace a Parquet table that has a folder per group, with few files in each."""
-    with session_settings(df.sparkSession, _MANY_FOLDERS):
-        write_table(df.hint("rebalance", *by), path, by)
-
-
 def publish_reports(reports: Mapping[str, DataFrame], output: str, name: str, keep_others: bool = False) -> None:
     """Write each dataset's rows of each report to ``output/name/dataset=D/report=R`` as JSON lines.
 
@@ -51,15 +41,16 @@ def publish_reports(reports: Mapping[str, DataFrame], output: str, name: str, ke
     """
     named = [df.withColumn("report", F.lit(report)) for report, df in reports.items()]
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    writer = rows.hint("rebalance", "dataset", "report").write.partitionBy("dataset", "report")
-    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-    with session_settings(rows.sparkSession, _MANY_FOLDERS):
+    with folder_writer(rows, ["dataset", "report"]) as writer:
+        if keep_others:
+            writer.option("partitionOverwriteMode", "dynamic")
         writer.json(f"{output}/{name}", mode="overwrite", ignoreNullFields=True)
 
 
 def read_report(spark: SparkSession, output: str, name: str, report: str, schema: str) -> DataFrame:
     """One report of all datasets under ``output/name``: ``dataset`` and the columns of ``schema``."""
-    published = spark.read.schema(f"{schema}, dataset string, report string").json(f"{output}/{name}")
+    with batched_listing(spark):
+        published = spark.read.schema(f"{schema}, dataset string, report string").json(f"{output}/{name}")
     rows = published.where(F.col("report") == report)
     # Spark stores an empty folder name as null.
     dataset = F.coalesce("dataset", F.lit("")).alias("dataset")

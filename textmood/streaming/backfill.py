@@ -1,17 +1,19 @@
 """Running the stream jobs over archived tables.
 
-The archive is copied to the job's inbox in order of arrival, a part at a time, and the job resumes
-from its checkpoint after each part. Afterwards the same job can go on watching that inbox live.
+The archive is copied to the job's inbox once and streamed from there in several batches. A rerun with
+the same output folder resumes where the last one stopped, and the same job can then go on watching
+that inbox live.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from textmood.operators.frames import empty_table, spread
+from textmood.operators.frames import empty_table
 from textmood.plans.corpus import Corpus
 from textmood.sources.csv_files import watch_upload_folder, write_upload_folder
+from textmood.sources.files import batched_listing, is_complete, write_table
 from textmood.sources.models import load_model, save_model
 from textmood.sources.scratch import output_folder
 from textmood.streaming.job import StreamJob
@@ -25,37 +27,36 @@ from textmood.streaming.posts import (
 )
 from textmood.streaming.uploads import UploadSummary
 
-DELIVERIES = 3
+BATCHES = 3
 
 
-def in_arrival_order(archive: DataFrame, arrived: str, parts: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Split a table into consecutive parts of about equal size by a timestamp that is never null."""
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = archive.agg(F.percentile_approx(F.unix_micros(arrived), fractions, 100)).first()[0]
-    for cut in sorted(set(cuts or ())):
-        is_earlier = F.col(arrived) <= F.timestamp_micros(F.lit(cut))
-        yield archive.where(is_earlier)
-        archive = archive.where(~is_earlier)
-    yield archive
+def replay_posts(job: StreamJob, batches: int = BATCHES) -> DataFrame:
+    """Stream the archived posts through a job and return its result."""
+    inbox, archive = f"{job.output}/inbox", job.corpus.tables["posts"]
+    if not is_complete(job.spark, inbox):
+        files = batches * job.spark.sparkContext.defaultParallelism
+        write_table(archive, inbox, maxRecordsPerFile=math.ceil(archive.count() / files))
+    delivered = job.spark.read.schema(archive.schema).parquet(inbox).inputFiles()
+    return _work_off(job, watch_posts, inbox, len(delivered) / batches)
 
 
-def replay_posts(job: StreamJob) -> DataFrame:
-    """Stream the archived posts through a job and return its result."""
-    inbox = f"{job.output}/inbox"
-    for delivery in in_arrival_order(job.corpus.tables["posts"], "received_at"):
-        delivery.write.parquet(inbox, mode="append")
-        job.catch_up(watch_posts(job.spark, inbox))
+def replay_uploads(job: StreamJob, batches: int = BATCHES) -> DataFrame:
+    """Stream the archived uploads through a job as CSV files and return its result."""
+    inbox, archive = f"{job.output}/inbox", job.corpus.tables["csv_files"]
+    if not is_complete(job.spark, inbox):
+        write_upload_folder(archive, inbox)
+    return _work_off(job, watch_upload_folder, inbox, archive.count() / batches)
+
+
+def _work_off(job: StreamJob, watch: Callable[..., DataFrame], inbox: str, files_per_batch: float) -> DataFrame:
+    with batched_listing(job.spark):
+        job.catch_up(watch(job.spark, inbox, maxFilesPerTrigger=max(math.ceil(files_per_batch), 1)))
     return job.result()
 
 
 def stream_csv_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the uploads as CSV files, keeping each dataset's size and class shares current."""
-    job = UploadSummary(Corpus(spark, data_dir), output_folder(spark, output))
-    inbox = f"{job.output}/inbox"
-    for delivery in in_arrival_order(job.corpus.tables["csv_files"], "uploaded_at"):
-        write_upload_folder(spread(delivery), inbox)
-        job.catch_up(watch_upload_folder(spark, inbox))
-    return job.result()
+    return replay_uploads(UploadSummary(Corpus(spark, data_dir), output_folder(spark, output)))
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,12 +17,14 @@ from textmood.plans.corpus import Corpus
 from textmood.session import session_settings
 from textmood.sources.scratch import scratch_scope
 
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Arriving files tend to be tiny, and by default no task reads more than 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
 
@@ -71,7 +73,7 @@ class StreamJob(ABC):
         partitions = partitions or self.spark.sparkContext.defaultParallelism
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.select_new(stream).writeStream.foreachBatch(self._apply_in_scope).trigger(**trigger)
-        with session_settings(self.spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with session_settings(self.spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:

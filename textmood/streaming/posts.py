@@ -18,9 +18,8 @@ from textmood.operators.training import examples, training_side
 from textmood.operators.words import word_counts
 from textmood.plans.corpus import Corpus
 from textmood.sources.files import OwnFolders, complete_folders, list_names, write_table
-from textmood.sources.keyed_table import KeyedTable
+from textmood.sources.keyed_table import TotalsTable
 from textmood.sources.models import load_model, save_model
-from textmood.sources.scratch import materialize
 from textmood.sources.tables import SCHEMAS
 from textmood.streaming.job import StreamJob, first_arrivals
 
@@ -89,12 +88,12 @@ class HourlySentiment(StreamJob):
     """Keeps class counts and mean polarity per dataset and hour of posting; late posts amend their hour."""
 
     @cached_property
-    def _hours(self) -> KeyedTable:
+    def _hours(self) -> TotalsTable:
         schema = (
             "dataset string, hour_start timestamp, "
             "positive bigint, neutral bigint, negative bigint, polarity_sum double"
         )
-        return KeyedTable(self.spark, f"{self.output}/hours", schema, ["dataset", "hour_start"])
+        return TotalsTable(self.spark, f"{self.output}/hours", schema, ["dataset", "hour_start"])
 
     def select_new(self, stream: DataFrame) -> DataFrame:
         return _new_posts(stream.where(F.col("posted_at").isNotNull()), self.corpus)
@@ -102,7 +101,7 @@ class HourlySentiment(StreamJob):
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         scored = score_documents(batch, self.corpus.lexicon, "words")
         hours = scored.groupBy("dataset", utc_hour(F.col("posted_at")).alias("hour_start"))
-        self._hours.add(hours.agg(*class_counts(), F.sum("polarity").alias("polarity_sum")), number)
+        self._hours.upsert(hours.agg(*class_counts(), F.sum("polarity").alias("polarity_sum")), number)
 
     def result(self) -> DataFrame:
         mean = snap_to_zero(F.col("polarity_sum") / class_total())
@@ -113,16 +112,16 @@ class WordCounter(StreamJob):
     """Keeps lemma counts per class, counting each distinct text of a dataset once."""
 
     @cached_property
-    def _counts(self) -> KeyedTable:
+    def _counts(self) -> TotalsTable:
         schema = "sentiment string, lemma string, n bigint"
-        return KeyedTable(self.spark, f"{self.output}/counts", schema, ["sentiment", "lemma"])
+        return TotalsTable(self.spark, f"{self.output}/counts", schema, ["sentiment", "lemma"])
 
     def select_new(self, stream: DataFrame) -> DataFrame:
         return _new_records(stream, self.corpus)
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         words = word_counts(score_documents(batch, self.corpus.lexicon, "words"), ["sentiment"])
-        self._counts.add(self.corpus.lemmatizer.merge_counts(words, ["sentiment"]), number)
+        self._counts.upsert(self.corpus.lemmatizer.merge_counts(words, ["sentiment"]), number)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -136,9 +135,9 @@ class ModelUpdater(StreamJob):
     """
 
     @cached_property
-    def _counts(self) -> KeyedTable:
+    def _counts(self) -> TotalsTable:
         schema = "is_test boolean, term string, n bigint, records_0 bigint, records_1 bigint"
-        return KeyedTable(self.spark, f"{self.output}/counts", schema, ["is_test", "term"])
+        return TotalsTable(self.spark, f"{self.output}/counts", schema, ["is_test", "term"], compact_after=0)
 
     def select_new(self, stream: DataFrame) -> DataFrame:
         return _new_records(stream, self.corpus)
@@ -147,11 +146,11 @@ class ModelUpdater(StreamJob):
         rows = examples(score_documents(batch, self.corpus.lexicon, "words"))
         # Held-out records count towards the gate, through the intercept, but teach no terms.
         taught = rows.withColumn("terms", F.when(F.col("is_test"), F.array()).otherwise(F.col("terms")))
-        self._counts.add(count_terms(taught, ["is_test"]), number)
+        self._counts.upsert(count_terms(taught, ["is_test"]), number)
 
         counts = self._counts.read()
         if (counts.where(is_intercept()).agg(F.sum("n")).first()[0] or 0) > TRAINING_GATE:
-            learned = materialize(training_side(counts).drop("is_test"))
+            learned = training_side(counts).drop("is_test")
             self._store(NaiveBayes.from_counts(limit_vocabulary(learned)), number)
 
     def model(self) -> NaiveBayes | None:

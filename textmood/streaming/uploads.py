@@ -8,7 +8,7 @@ from textmood.functions.numbers import fingerprint
 from textmood.operators.scoring import score_documents
 from textmood.operators.shares import sentiment_counts, sentiment_shares
 from textmood.operators.uploads import ingest
-from textmood.sources.keyed_table import KeyedTable
+from textmood.sources.keyed_table import TotalsTable
 from textmood.streaming.job import StreamJob, first_arrivals
 
 
@@ -16,16 +16,16 @@ class UploadSummary(StreamJob):
     """Keeps each dataset's size and class shares. A record counts once, in whichever files it comes."""
 
     @cached_property
-    def _counts(self) -> KeyedTable:
+    def _counts(self) -> TotalsTable:
         schema = "dataset string, positive bigint, neutral bigint, negative bigint"
-        return KeyedTable(self.spark, f"{self.output}/summary", schema, ["dataset"])
+        return TotalsTable(self.spark, f"{self.output}/summary", schema, ["dataset"], compact_after=0)
 
     def select_new(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(ingest(stream).select(fingerprint("*").alias("key"), "dataset", "text"), "key")
 
     def apply_batch(self, batch: DataFrame, number: int) -> None:
         scored = score_documents(batch, self.corpus.lexicon, "words")
-        self._counts.add(sentiment_counts(scored, ["dataset"]), number)
+        self._counts.upsert(sentiment_counts(scored, ["dataset"]), number)
 
     def result(self) -> DataFrame:
         return sentiment_shares(self._counts.read(), ["dataset"])
