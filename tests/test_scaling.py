@@ -1,10 +1,12 @@
 """Plans have the shape that large inputs need, and the paths for large dictionaries give the same rows."""
 
 import re
+import threading
 
 import pytest
 
-from tests.support import assert_same_rows, frame, stated
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, frame, post, stated, write_tables
 from textmood.cli import jobs
 from textmood.operators import dictionary, frames
 from textmood.operators.training import held_out_side
@@ -56,6 +58,21 @@ def test_the_hold_out_is_chosen_before_deduplication(spark, odd_dir, plan):
     assert text.index("md5(") < text.index(") Exchange")
 
 
+@pytest.mark.parametrize(
+    "name", ["lemma_sentiment", "lexicon_coverage", "sentiment_drivers", "class_collocations", "translate_records"]
+)
+def test_a_very_long_text_takes_linear_time(spark, tmp_path, name):
+    """Any step that were repeated for every token of the text would take many minutes."""
+    posts = [post(1, "Not very good cats, a cat and some mice. " * 20_000)]
+    data_dir = write_tables(tmp_path, **odd_tables() | {"posts": posts})
+    watchdog = threading.Timer(90, spark.sparkContext.cancelAllJobs)
+    watchdog.start()
+    try:
+        assert_same_rows(jobs()[name](spark, data_dir), stated(name, data_dir))
+    finally:
+        watchdog.cancel()
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 1000)
     assert frames.fits_broadcast(frame(spark, [("x" * 900,), (None,)], "word string"))

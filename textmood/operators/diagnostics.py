@@ -9,6 +9,7 @@ from textmood.functions.binding import let
 from textmood.functions.cleaning import clean_text, contains_any
 from textmood.functions.sentiment import NEUTRAL, SENTIMENTS
 from textmood.functions.tokens import lowercase
+from textmood.operators.dictionary import found_keys
 from textmood.operators.features import TRAINING_GATE
 from textmood.operators.frames import stack_rows
 from textmood.operators.phrases import NEGATIONS, with_scores
@@ -47,7 +48,7 @@ def funnel(posts: DataFrame, datasets: DataFrame, lexicon: Lexicon) -> DataFrame
 
 def coverage(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per dataset, how much text the lexicon knows and why its Neutral records are Neutral."""
-    hit_words = F.filter("tokens", lambda _, pos: F.get("entries", pos).isNotNull())
+    hit_words = found_keys("tokens", "entries")
     records = with_scores(lexicon.annotate(cleaned)).select(
         "dataset", "sentiment", F.size("tokens").alias("length"), hit_words.alias("words")
     )

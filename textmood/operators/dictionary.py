@@ -75,5 +75,11 @@ class TokenDictionary:
         return joined.select(*df.columns, F.coalesce(into, no_entries).alias(into))
 
 
+def found_keys(keys: Column | str, entries: Column | str, found: bool = True) -> Column:
+    """The keys that a lookup found, or else those that it did not, in their order."""
+    # Indexing `entries` inside a lambda would let Spark inline the lookup there, once per element.
+    return F.array_compact(F.zip_with(keys, entries, lambda key, entry: F.when(entry.isNotNull() == found, key)))
+
+
 def _repeated(key: str) -> ValueError:
     return ValueError(f"the dictionary lists {key!r} more than once")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.sentiment import class_counts, mean_polarity
 from textmood.functions.tokens import hashtags, mentions
+from textmood.operators.dictionary import found_keys
 from textmood.operators.frames import unnest, unnest_occurrences
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.phrases import with_phrases
@@ -32,7 +33,7 @@ def sentiment_by_tag(scored: DataFrame) -> DataFrame:
 def without_opinion_words(worded: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Take the lexicon's words out of ``words``, which leaves what the opinions are about."""
     marked = lexicon.dictionary.look_up(worded, F.col("words"), "entries")
-    return marked.withColumn("words", F.filter("words", lambda _, pos: F.get("entries", pos).isNull())).drop("entries")
+    return marked.withColumn("words", found_keys("words", "entries", found=False)).drop("entries")
 
 
 def sentiment_by_lemma(worded: DataFrame, lemmatizer: Lemmatizer) -> DataFrame:

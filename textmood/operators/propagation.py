@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import snap_to_zero
+from textmood.operators.dictionary import found_keys
 from textmood.operators.frames import fits_broadcast, lookup_join, unnest
 from textmood.operators.records import with_words
 from textmood.operators.scoring import Lexicon
@@ -42,7 +43,7 @@ def _links(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
     known_sum = F.aggregate("entries.polarity", F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
     return lexicon.dictionary.look_up(worded, F.col("words"), "entries").select(
         "post_id",
-        F.filter("words", lambda _, pos: F.get("entries", pos).isNull()).alias("unknown"),
+        found_keys("words", "entries", found=False).alias("unknown"),
         F.size("words").alias("size"),
         known_sum.alias("known_sum"),
     )
