@@ -26,14 +26,15 @@ def phrases(text, lexicon, negations=("no", "not", "never")):
         positions, words, negated = zip(*group)
         factor = entries[words[-2]][2] ** (-1 if negated[-2] else 1) if len(group) > 1 else 1
         polarity, subjectivity = (max(-1.0, min(1.0, value * factor)) for value in entries[words[-1]][:2])
-        found.append((positions[0], " ".join(words), any(negated), polarity * (-0.5 if any(negated) else 1), subjectivity))
+        sign = -0.5 if any(negated) else 1
+        found.append((positions[0], " ".join(words), any(negated), polarity * sign, subjectivity))
     return found
 
 
 def csv_records(content):
     """The fields of each record, read character by character; ``None`` if quotes are misused."""
     records, fields, field, state = [], [], "", "start"
-    for character in content.removeprefix("﻿").replace("\r\n", "\n") + "\n":
+    for character in content.removeprefix("\ufeff").replace("\r\n", "\n") + "\n":
         if state == "quoted":
             state, field = ("closed", field) if character == '"' else (state, field + character)
         elif character == '"' and state != "bare":

@@ -31,12 +31,14 @@ WORDS = [word for word, *_ in LEXICON] + (
     "axes men news dies Ünï ΔΑΘΟ жук chat chien GOOD Bad soooo 𝒜𝒜𝒜b"
 ).split()
 NOISE = (
-    "RT R1T R#T R'T START 𝒜RT RTRT @fan_1 a@b.example #Tag #Ünï ## 24x7 ٣ x² a/b/c a_b_c a1/2b _ / ! ... 😀 é "
-    "​ \" http:// https://example.com/good/news ht1tp://x.example HTTP://X <b> , \\"
+    "RT R1T R#T R'T START 𝒜RT RTRT @fan_1 a@b.example #Tag #Ünï ## 24x7 ٣ x² a/b/c a_b_c a1/2b _ / ! ... 😀 e\u0301 "
+    "\u200b \" http:// https://example.com/good/news ht1tp://x.example HTTP://X <b> , \\"
 ).split(" ")
-SPACES = [" "] * 24 + ["", "  ", "\t", " \t", "\n", "\r", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", " ", "　"]
+SPACES = [" "] * 24 + ["", "  ", "\t", " \t", "\n", "\r", "\r\n", "\x0b", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"]
 DATASETS = ["shop"] * 6 + ["a/b %41+=é"] * 5 + ["007", "", "Shop", "unlisted"]
 HOT_TEXT = "RT @fan: not very good #again"
+BEFORE_EPOCH = datetime(1969, 12, 31, 23, tzinfo=UTC)
+NOUNS = "cat box mouse glass glasses wolf ax axe axis man men new dy die it".split()
 
 
 def noisy_text(rng, length=12):
@@ -52,7 +54,7 @@ def _posts(rng):
     for post_id in rng.sample(range(-20, 5000), 2100):
         text = HOT_TEXT if rng.random() < 1 / 3 else rng.choice(special) if rng.random() < 0.05 else noisy_text(rng)
         received = MOMENT + timedelta(minutes=rng.randrange(56 * 24 * 60))
-        posted = rng.choice([received] * 8 + [None, received - timedelta(days=6), datetime(1969, 12, 31, 23, tzinfo=UTC)])
+        posted = rng.choice([received] * 8 + [None, received - timedelta(days=6), BEFORE_EPOCH])
         rows.append((post_id, rng.choice(DATASETS), text, rng.choice(["en", "fr", "fr", "el", None]), posted, received))
     rows.append((9001, "early", "good", None, MOMENT, MOMENT))
     rows.append((9002, "only nulls", None, None, None, MOMENT + timedelta(days=60)))
@@ -68,12 +70,12 @@ def _csv_file(rng, records):
     content = io.StringIO()
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(content, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n", "\n\n"])).writerows(rows)
-    return rng.choice(["", "﻿"]) + content.getvalue()
+    return rng.choice(["", "\ufeff"]) + content.getvalue()
 
 
 def _csv_files(rng):
     files = [(rng.choice(DATASETS), _csv_file(rng, rng.randint(0, 90))) for _ in range(26)]
-    files += [("broken", content) for content in (None, "", "﻿", "\n\r\n", "text", 'text\n"open', 'text\nst"ray')]
+    files += [("broken", content) for content in (None, "", "\ufeff", "\n\r\n", "text", 'text\n"open', 'text\nst"ray')]
     files += [("007", "text\nends in a return\r"), ("007", '""\n""\n \n,'), files[0]]
     return [(at, name, "export.csv", MOMENT + timedelta(hours=at % 7), body) for at, (name, body) in enumerate(files)]
 
@@ -108,15 +110,20 @@ def odd_tables():
         "posts": posts + [(9003, "007", "zzz", None, None, MOMENT)],
         "csv_files": _csv_files(rng),
         "post_labels": [
-            (label_id, rng.choice(rated), rng.randrange(3), rng.choice(labels), MOMENT + timedelta(days=rng.randrange(2)))
-            for label_id in range(1500)
+            (at, rng.choice(rated), rng.randrange(3), rng.choice(labels), MOMENT + timedelta(days=rng.randrange(2)))
+            for at in range(1500)
         ],
         "language_samples": [(at, lang, text) for at, (lang, text) in enumerate(samples)],
         "documents": [(at, text, lang, "web") for at, (lang, text) in enumerate(samples * 2)],
-        "datasets": [("shop", "body", "review"), ("007", None, "comment"), ("", "", "review"), ("idle", "text", "comment")],
+        "datasets": [
+            ("shop", "body", "review"),
+            ("007", None, "comment"),
+            ("", "", "review"),
+            ("idle", "text", "comment"),
+        ],
         "sentiment_lexicon": LEXICON,
         "lexicon_edits": _lexicon_edits(rng),
-        "noun_lemmas": [(lemma,) for lemma in "cat box mouse glass glasses wolf ax axe axis man men new dy die it".split()],
+        "noun_lemmas": [(lemma,) for lemma in NOUNS],
         "lemma_exceptions": [("mice", "mouse"), ("mice", "mouse"), ("axes", "axis"), ("axes", "axe"), ("news", "gone")],
         "glossary": [
             (1, "fr", "chat", None),

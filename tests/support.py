@@ -80,6 +80,10 @@ def _order(row):
     return repr(exact), [round(value, 6) for value in row if type(value) is float]
 
 
+def _sorted(rows):
+    return sorted(rows if isinstance(rows, list) else tuples(rows), key=_order)
+
+
 def _same(left, right):
     if type(left) is float and type(right) is float:
         return math.isclose(left, right, rel_tol=1e-8, abs_tol=1e-10)
@@ -88,7 +92,7 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected):
     """Compare two tables or lists of tuples in any order, allowing for floating-point residue."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else tuples(rows), key=_order) for rows in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     for left, right in zip(actual, expected):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left!r} != {right!r}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

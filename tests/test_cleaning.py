@@ -55,8 +55,8 @@ SINGLE_RULES = [
     (cleaning.strip_retweet_marks, "RT\xa0 x rt y RT", "x rt y RT"),
     (cleaning.strip_urls, "http://a\xa0b https:// HTTP://c", "\xa0b https:// HTTP://c"),
     (cleaning.flatten_newlines, "a\r\nb", "a\r b"),
-    (cleaning.strip_symbols, "a-b_é́!", "ab_é"),
-    (cleaning.normalize_whitespace, "\x1f a\tb 　c\x85", "ab c"),
+    (cleaning.strip_symbols, "a-b_é\u0301!", "ab_é"),
+    (cleaning.normalize_whitespace, "\x1f a\tb \u3000c\x85", "ab c"),
 ]
 
 

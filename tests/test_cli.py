@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import SMALL_LEXICON, tuples, write_tables
+from tests.support import SMALL_LEXICON, assert_same_rows, tuples, write_tables
 from textmood import cli
+from textmood.sources.tables import Tables
 
 
 @pytest.fixture(autouse=True)
@@ -20,6 +21,34 @@ def test_one_csv_export_is_analysed_and_saved(spark, tmp_path, output):
     assert spark.read.parquet(f"{output}/scored_records").count() == 4
 
 
+def test_published_dictionaries_become_tables(spark, tmp_path):
+    # Entries and scores made up for the test, in the formats of the published files.
+    (tmp_path / "senses.xml").write_text(
+        """<?xml version="1.0" encoding="utf-8"?>
+        <sentiment language="en">
+          <word form="terrible" pos="JJ" sense="one" polarity="-1.0" subjectivity="1.0" intensity="1.0" />
+          <word form="terrible" pos="JJ" sense="two" polarity="-0.5" subjectivity="0.5" intensity="1.0" />
+          <word form="pretty" pos="JJ" polarity="0.5" subjectivity="1.0" intensity="1.0" />
+          <word form="pretty" pos="RB" intensity="2.0" />
+        </sentiment>"""
+    )
+    (tmp_path / "index.noun").write_text("  1 licence text\naxis n 1 0 1 0 00000001\nice_cream n 1 0 1 0 00000002\n")
+    (tmp_path / "noun.exc").write_text("axes ax axis\nmice mouse\n")
+    options = ["--lexicon-xml", str(tmp_path / "senses.xml"), "--wordnet-dir", str(tmp_path)]
+    cli.main(["import_dictionaries", str(tmp_path / "tables"), *options])
+
+    tables = Tables(spark, str(tmp_path / "tables"))
+    words = [
+        ("terrible", -0.75, 0.75, 1.0, False),
+        ("terribly", -0.75, 0.75, 1.0, True),
+        ("pretty", 0.25, 0.5, 1.5, True),
+        ("prettily", 0.5, 1.0, 1.0, True),
+    ]
+    assert_same_rows(tables["sentiment_lexicon"], words)
+    assert_same_rows(tables["noun_lemmas"], [("axis",), ("ice_cream",)])
+    assert_same_rows(tables["lemma_exceptions"], [("axes", "ax"), ("axes", "axis"), ("mice", "mouse")])
+
+
 def test_result_is_shown_by_default(odd_dir, capsys):
     cli.main(["sentiment_distribution", odd_dir])
     assert "Neutral" in capsys.readouterr().out

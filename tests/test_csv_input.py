@@ -19,7 +19,8 @@ BY_RECORD = ["alpha", "Alpha", "x, y", "left", 'say "hi" now', "two\nlines"]
 
 
 def uploads(spark, contents):
-    return frame(spark, [(at, str(at), "export.csv", MOMENT, content) for at, content in enumerate(contents)], "csv_files")
+    files = [(at, str(at), "export.csv", MOMENT, content) for at, content in enumerate(contents)]
+    return frame(spark, files, "csv_files")
 
 
 @pytest.fixture
@@ -76,7 +77,7 @@ def test_unreadable_files_are_quarantined_whole(spark, empty_dir, upload_dir, ou
 
 def test_strict_reading_equals_a_reader_of_single_characters(spark):
     rng = random.Random(3)
-    pieces = ["a", "a", "b", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', '"a,\n""b"', " ", "\\", "﻿"]
+    pieces = ["a", "a", "b", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', '"a,\n""b"', " ", "\\", "\ufeff"]
     contents = ["".join(rng.choices(pieces, k=rng.randint(0, 10))) for _ in range(6000)]
 
     statuses, records = [], []
@@ -92,7 +93,7 @@ def test_strict_reading_equals_a_reader_of_single_characters(spark):
     assert_same_rows(ingest(uploads(spark, contents)), records)
 
 
-@pytest.mark.parametrize("header", ["text", '﻿"a,""b",c', "text,one,two"])
+@pytest.mark.parametrize("header", ["text", '\ufeff"a,""b",c', "text,one,two"])
 def test_lenient_reading_equals_sparks_csv_reader(spark, tmp_path, header):
     rng = random.Random(4)
     pieces = ["a", "b", "text", ",", ",", "\n", "\r\n", "\r", '"', '""', " ", "\t", "\\", "#"]

@@ -15,7 +15,7 @@ from textmood.functions.stop_words import STOP_WORDS
 
 
 def test_tokenize_splits_like_python(spark):
-    texts = ["", " ", "a", " a  b ", "a\xa0b\x1fc d", "é b​c", "é, b\tc", "a\n"]
+    texts = ["", " ", "a", " a  b ", "a\xa0b\x1fc d", "é b\u200bc", "é, b\tc", "a\n"]
     assert evaluate(spark, tokens.tokenize, [*texts, None]) == [*map(str.split, texts), None]
 
 
@@ -81,7 +81,8 @@ def test_fingerprints_tell_similar_rows_apart(spark):
 
 
 def test_labels_follow_the_sign(spark):
-    found = evaluate(spark, lambda value: sentiment_label(numbers.snap_to_zero(value)), [1e-6, 1e-9, -0.1, None], "double")
+    values = [1e-6, 1e-9, -0.1, None]
+    found = evaluate(spark, lambda value: sentiment_label(numbers.snap_to_zero(value)), values, "double")
     assert found == ["Positive", "Neutral", "Negative", None]
 
 

@@ -30,7 +30,8 @@ def test_logistic_regression_reaches_the_optimum(spark, odd_dir):
     split, weights = (tuples(stated(name, odd_dir)) for name in ("weak_label_split", "tfidf_weights"))
     training, test = ({row[0]: row[2] for row in sorted(split) if row[3] == side} for side in (False, True))
     matrix = brute_force.dense_vectors([*training, *test], weights)
-    ideal = brute_force.logistic_probabilities(matrix[: len(training)], list(training.values()), matrix[len(training) :])
+    seen, unseen = np.split(matrix, [len(training)])
+    ideal = brute_force.logistic_probabilities(seen, list(training.values()), unseen)
 
     found = sorted(tuples(logistic_classifier(spark, odd_dir)))
     assert [row[:2] for row in found] == list(test.items())
@@ -89,6 +90,8 @@ def test_topic_shares_add_up_and_leave_out_opinion_words(spark, odd_dir):
     assert list(totals.values()) == pytest.approx([1.0] * len(totals))
 
 
-@pytest.mark.parametrize("job", [propagate_word_polarity, logistic_classifier, cluster_negative_records, opinion_topics])
+@pytest.mark.parametrize(
+    "job", [propagate_word_polarity, logistic_classifier, cluster_negative_records, opinion_topics]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

@@ -49,7 +49,8 @@ def test_idf_and_weights(spark):
     rows = examples(spark, TRAINING)
     vocabulary = fit_idf(NaiveBayes.fit(rows).counts)
     idf = dict(tuples(vocabulary.select("term", "idf")))
-    assert idf == pytest.approx({"bad": 1.916291, "film": 1.223144, "fine": 1.916291, "good": 1.510826, "plot": 1.916291})
+    expected = {"bad": 1.916291, "film": 1.223144, "fine": 1.916291, "good": 1.510826, "plot": 1.916291}
+    assert idf == pytest.approx(expected)
     second = tfidf(rows, vocabulary, ["post_id"]).where("post_id = 1").select("term", "weight")
     assert dict(tuples(second)) == pytest.approx({"good": 0.844493, "plot": 0.535566})
 

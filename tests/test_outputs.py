@@ -9,6 +9,7 @@ import pytest
 
 from tests.odd_tables import LEXICON, odd_tables
 from tests.support import MOMENT, SMALL_LEXICON, assert_same_rows, post, spelled, stated, tuples, write_tables
+from textmood.operators.analysis import Settings, analyze
 from textmood.operators.features import vocabulary_size
 from textmood.plans import analysis, classifier, incremental, lexicon, reports, scores, words
 from textmood.plans.corpus import Corpus
@@ -22,7 +23,8 @@ def opinions(count):
 
 
 def tables_of(folder, texts):
-    return write_tables(folder, posts=[post(at, text) for at, text in enumerate(texts)], sentiment_lexicon=SMALL_LEXICON)
+    posts = [post(at, text) for at, text in enumerate(texts)]
+    return write_tables(folder, posts=posts, sentiment_lexicon=SMALL_LEXICON)
 
 
 def published(output, dataset, report):
@@ -51,7 +53,8 @@ def test_corpus_analysis_stores_every_result_and_a_rerun_replaces_them(spark, od
     summary = analysis.analyze_corpus(spark, tables_of(tmp_path / "small", ["good!", "good?", "", "bad"]), output)
     assert tuples(summary) == [(4, 50.0, 25.0, 0)]
     assert load_model(spark, output) is None
-    assert all(spark.read.parquet(f"{output}/{name}").isEmpty() for name in ("confusion_cells", "roc_points", "roc_auc"))
+    for table in ("confusion_cells", "roc_points", "roc_auc"):
+        assert spark.read.parquet(f"{output}/{table}").isEmpty()
 
 
 def test_dataset_analysis_fills_a_folder_per_dataset_and_a_rerun_replaces_them(spark, tmp_path, output):
@@ -82,6 +85,16 @@ def test_dataset_analysis_fills_a_folder_per_dataset_and_a_rerun_replaces_them(s
     assert load_model(spark, output, ("dataset",)) is None
 
 
+def test_analysis_follows_its_settings(spark, tmp_path):
+    corpus = Corpus(spark, tables_of(tmp_path, opinions(30)))
+    settings = Settings(stop_words=["good"], top_words=1, cloud_size=2, training_gate=29, test_fraction=0, max_terms=3)
+    found = analyze(corpus.scored, corpus.lemmatizer, "post_id", settings=settings)
+    assert tuples(found.reports["top_words"]) == [(1, "bad", 10)]
+    assert found.reports["cloud_terms"].count() == 4
+    assert found.model.class_sizes == [10, 20]
+    assert tuples(found.summary) == [(30, 66.7, 33.3, 3)]
+
+
 def test_dataset_analysis_shows_five_rows_of_three_stages(spark, odd_dir, capsys):
     analysis.analyze_csv_datasets(spark, odd_dir)
     shown = capsys.readouterr()
@@ -119,13 +132,15 @@ def test_each_large_dataset_has_its_model_stored_under_its_name(spark, odd_dir,
 
 def test_two_reports_can_share_one_output(spark, odd_dir, output):
     shares, top = reports.sentiment_report(spark, odd_dir, output), words.top_words_report(spark, odd_dir, output)
-    for name, report, expected in [("sentiment_report", "class_shares", shares), ("top_words_report", "top_words", top)]:
+    cases = [("sentiment_report", "class_shares", shares), ("top_words_report", "top_words", top)]
+    for name, report, expected in cases:
         assert_same_rows(read_report(spark, output, name, report, expected.drop("dataset").schema.toDDL()), expected)
 
 
 def test_refresh_leaves_the_folders_of_other_datasets_alone(spark, tmp_path, output):
     late = MOMENT + timedelta(days=9)
-    posts = [post(1, "good", "quiet"), post(2, "good", "busy"), post(3, "bad", "busy", late), post(4, "bad", "new", late)]
+    posts = [post(1, "good", "quiet"), post(2, "good", "busy")]
+    posts += [post(3, "bad", "busy", late), post(4, "bad", "new", late)]
     data_dir = write_tables(tmp_path / "in", posts=posts, sentiment_lexicon=SMALL_LEXICON)
     first = tuples(incremental.republish_results(spark, data_dir, output, late.isoformat()))
     untouched = sorted(Path(output).glob("sentiment_report/dataset=quiet/*/*"))
@@ -155,5 +170,6 @@ def test_updated_scores_equal_a_full_rescoring(spark, odd_dir, tmp_path, output)
     lexicon.rescore_after_edits(spark, odd_dir, output)
     edited = [row[:5] for row in tuples(stated("merge_lexicon_edits", odd_dir))]
     assert sorted(edited) != sorted(LEXICON)
-    expected = stated("score_records", write_tables(tmp_path / "edited", **odd_tables() | {"sentiment_lexicon": edited}))
+    edited_dir = write_tables(tmp_path / "edited", **odd_tables() | {"sentiment_lexicon": edited})
+    expected = stated("score_records", edited_dir)
     assert_same_rows(KeyedTable(spark, f"{output}/scores", lexicon.SCORED_SCHEMA, ["post_id"]).read(), expected)

@@ -39,12 +39,16 @@ def test_filters_on_scores_do_not_repeat_the_cleaning(spark, odd_dir, plan, name
     assert plan(jobs()[name](spark, odd_dir)).count("https?://") == 1
 
 
-@pytest.mark.parametrize("name", ["extreme_records", "sentiment_drivers", "top_words_custom_stops", "translation_trial"])
+@pytest.mark.parametrize(
+    "name", ["extreme_records", "sentiment_drivers", "top_words_custom_stops", "translation_trial"]
+)
 def test_top_lists_are_cut_before_their_shuffle(spark, odd_dir, plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(jobs()[name](spark, odd_dir)))
 
 
-@pytest.mark.parametrize("name", ["dataset_keywords", "predict_test_records", "repeat_weighted_shares", "detect_language"])
+@pytest.mark.parametrize(
+    "name", ["dataset_keywords", "predict_test_records", "repeat_weighted_shares", "detect_language"]
+)
 def test_no_join_pairs_all_rows(spark, odd_dir, plan, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan(jobs()[name](spark, odd_dir))))
 

@@ -14,7 +14,8 @@ from textmood.session import session_settings
 
 
 def lemmatizer(spark, nouns, exceptions):
-    return Lemmatizer(frame(spark, [(noun,) for noun in nouns], "noun_lemmas"), frame(spark, exceptions, "lemma_exceptions"))
+    lemmas = frame(spark, [(noun,) for noun in nouns], "noun_lemmas")
+    return Lemmatizer(lemmas, frame(spark, exceptions, "lemma_exceptions"))
 
 
 def test_top_words_count_lemmas_without_stop_words(spark):
@@ -55,6 +56,7 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 def test_tokens_of_any_length_give_all_their_trigrams(spark):
     rng = random.Random(5)
-    tokens = {size: "".join(rng.choices("abé𝒜", k=size)) for size in [1, 2, 130, *range(253, 261), *range(509, 516), 3000]}
+    sizes = [1, 2, 130, *range(253, 261), *range(509, 516), 3000]
+    tokens = {size: "".join(rng.choices("abé𝒜", k=size)) for size in sizes}
     found = explode_trigrams(frame(spark, list(tokens.items()), "size int, token string"), ["size"])
     assert_same_rows(found, [(size, f" {token} "[at : at + 3]) for size, token in tokens.items() for at in range(size)])

@@ -46,6 +46,8 @@ _OPTION_HELP = {
     "output": "folder for what the job stores; without it, nothing is kept",
     "upload_dir": "folder with a subfolder of CSV files per dataset, read instead of the csv_files table",
     "csv": "the CSV file, or a folder of files that share one header",
+    "lexicon_xml": "XML file of scored word senses, such as en-sentiment.xml",
+    "wordnet_dir": "WordNet database folder that holds index.noun and noun.exc",
     "since": "the instant from which posts count as new, such as 2025-04-27T00:00:00Z",
 }
 

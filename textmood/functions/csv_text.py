@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textmood.functions.binding import let
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'

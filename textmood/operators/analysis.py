@@ -1,23 +1,40 @@
 """The whole analysis of scored records: reports, top words, a classifier and a summary."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmood.operators.clouds import class_term_weights
+from textmood.functions.numbers import SPLIT_SEED, TEST_FRACTION
+from textmood.functions.stop_words import STOP_WORDS
+from textmood.operators.clouds import CLOUD_SIZE, class_term_weights
 from textmood.operators.evaluation import confusion_matrix, roc_auc, roc_curve
-from textmood.operators.features import is_intercept, vocabulary_size
+from textmood.operators.features import MAX_TERMS, TRAINING_GATE, is_intercept, vocabulary_size
 from textmood.operators.frames import with_totals
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.naive_bayes import NaiveBayes
 from textmood.operators.shares import class_distribution, score_points, sentiment_counts, sentiment_shares
 from textmood.operators.training import examples, fit_gated, held_out_side
-from textmood.operators.words import top_words, word_counts
+from textmood.operators.words import TOP_WORDS, top_words, word_counts
 from textmood.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Settings:
+    """The choices that shape an analysis."""
+
+    stop_words: Sequence[str] = STOP_WORDS
+    top_words: int = TOP_WORDS
+    cloud_size: int = CLOUD_SIZE
+    training_gate: int = TRAINING_GATE
+    test_fraction: float = TEST_FRACTION
+    seed: int = SPLIT_SEED
+    max_terms: int = MAX_TERMS
+    alpha: float = 1.0
+
+
 class Analysis(NamedTuple):
     """Result tables by name. The model and its evaluation have no rows for groups too small to train."""
 
@@ -27,17 +44,20 @@ class Analysis(NamedTuple):
     summary: DataFrame
 
 
-def analyze(scored: DataFrame, lemmatizer: Lemmatizer, id_column: str, by: Sequence[str] = ()) -> Analysis:
+def analyze(
+    scored: DataFrame, lemmatizer: Lemmatizer, id_column: str, by: Sequence[str] = (), settings: Settings = Settings()
+) -> Analysis:
     """Analyse each group of a scored table. It is read several times, so it should be a stored one."""
     counts = sentiment_counts(scored, by)
+    lemma_counts = lemmatizer.merge_counts(word_counts(scored, by, settings.stop_words), by)
     reports = {
         "class_shares": class_distribution(counts, by),
         "score_points": score_points(scored, by),
-        "top_words": top_words(lemmatizer.merge_counts(word_counts(scored, by), by), by),
-        "cloud_terms": class_term_weights(scored, by),
+        "top_words": top_words(lemma_counts, by, settings.top_words),
+        "cloud_terms": class_term_weights(scored, by, settings.cloud_size, settings.stop_words),
     }
-    rows = examples(scored)
-    model = fit_gated(rows, by)
+    rows = examples(scored, settings.test_fraction, settings.seed)
+    model = fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms)
     predictions = materialize(model.predict(held_out_side(rows), [id_column, *by, "target"]))
     return Analysis(reports, model, evaluation_tables(model, predictions), run_summary(counts, model))
 

@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from textmood.functions.stop_words import STOP_WORDS
 from textmood.functions.tokens import is_stop_word
 from textmood.operators.frames import fits_broadcast, lookup_join, stack_rows, unnest, with_totals
 from textmood.operators.ranking import top_k
@@ -18,14 +19,17 @@ CLOUD_SIZE = 200
 COLLOCATION_THRESHOLD = 30.0
 
 
-def class_term_weights(scored: DataFrame, by: Sequence[str] = (), k: int = CLOUD_SIZE) -> DataFrame:
+def class_term_weights(
+    scored: DataFrame, by: Sequence[str] = (), k: int = CLOUD_SIZE, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """Each class's ``k`` most frequent words as ``(*by, sentiment, term, n, weight)``.
 
     Stop words are left out, and a plural in ``s`` counts under its singular if that occurs too.
     """
     cloud = [*by, "sentiment"]
     words = unnest(with_tokens(drop_neutral(scored)), cloud, F.col("tokens"), "word")
-    counts = words.where(~is_stop_word(F.col("word"))).groupBy(*cloud, "word").agg(F.count("*").alias("n"))
+    content = words.where(~is_stop_word(F.col("word"), stop_words))
+    counts = content.groupBy(*cloud, "word").agg(F.count("*").alias("n"))
     return _weigh(_with_term(counts, cloud), cloud, ["term"], k)
 
 

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -39,16 +39,16 @@ class TokenDictionary:
     @cached_property
     def _buckets(self) -> tuple[Column, int] | None:
         """The table as many small maps chosen by hash, since Spark searches a map linearly."""
-        rows = self._table.limit(INLINE_LIMIT_ROWS + 1).withColumn("hash", F.hash("key")).toArrow()
+        rows = self._table.withColumn("hash", F.hash("key")).take(INLINE_LIMIT_ROWS + 1)
         if len(rows) > INLINE_LIMIT_ROWS:
             return None
         mask = 2 ** (len(rows) // 2).bit_length() - 1
         maps = [{} for _ in range(mask + 1)]
-        for row in rows.to_pylist():
-            bucket = maps[row["hash"] & mask]
-            if row["key"] in bucket:
-                raise _repeated(row["key"])
-            bucket[row["key"]] = row["entry"]
+        for key, entry, key_hash in rows:
+            bucket = maps[key_hash & mask]
+            if key in bucket:
+                raise _repeated(key)
+            bucket[key] = entry.asDict() if isinstance(entry, Row) else entry
         map_type = MapType(StringType(), self._table.schema["entry"].dataType)
         return constant([bucket or None for bucket in maps], ArrayType(map_type)), mask
 

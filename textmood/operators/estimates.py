@@ -18,6 +18,7 @@ HLL_PRECISION = 15
 # Spark holds 128 sketches per task by default and sorts the remaining input. These take 64 MB at most.
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
 
+MERGE_GROUPS = 256
 PERCENTILES = (5, 25, 50, 75, 95)
 SAMPLE_FRACTION = 0.1
 Z_95 = 1.96
@@ -54,9 +55,17 @@ def frequent_lemmas(words: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items sketch never counts too few, and at this size too many by at most a tenth of the
     threshold, so its leading ``2 * one_in`` items include all that qualify.
     """
-    sketch = F.call_function("approx_top_k", F.col("lemma"), F.lit(2 * one_in), F.lit(40 * one_in))
-    summary = words.agg(sketch.alias("leading"), F.count("*").alias("total"))
-    leading = summary.select(F.inline("leading").alias("lemma", "n"), "total")
+    tracked = F.lit(40 * one_in)
+    # Merging in two steps spares one task from reading the sketch of every partition.
+    sketches = words.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", F.col("lemma"), tracked).alias("sketch"), F.count("*").alias("total")
+    )
+    # Without a key, Spark would also merge empty partitions, and it fails on a merge of no sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
+    )
+    items = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    leading = merged.select(F.inline(items).alias("lemma", "n"), "total")
     return leading.where(F.col("n") * one_in >= F.col("total"))
 
 

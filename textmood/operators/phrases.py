@@ -75,6 +75,7 @@ def _mean(expression: str) -> str:
 
 
 def _with_spans(annotated: DataFrame, negations: Sequence[str]) -> DataFrame:
+    """Each of these arrays is used more than once, which keeps Spark from inlining it into a lambda."""
     return (
         annotated.withColumns({"_hits": F.expr(_HITS), "_negations": F.lit(list(negations))})
         .withColumns({"_negated": F.expr(_NEGATED), "_modified": F.expr(_MODIFIED)})

@@ -21,9 +21,9 @@ def propagate_polarity(cleaned: DataFrame, lexicon: Lexicon, iterations: int = I
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    stored = materialize(_links(cleaned, lexicon))
     # Cached in record order, so that iterations shuffle word totals only. A lost block is rebuilt.
-    links = materialize(_links(cleaned, lexicon)).repartition("post_id").sortWithinPartitions("post_id")
-    links.persist()
+    links = stored.repartition(stored.rdd.getNumPartitions(), "post_id").sortWithinPartitions("post_id").persist()
     try:
         words = _word_means(links.withColumn("unknown_sum", F.lit(0.0)))
         fits = fits_broadcast(words)

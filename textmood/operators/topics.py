@@ -1,8 +1,10 @@
 """Topics of opinionated records, by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,12 +15,12 @@ from textmood.sources.scratch import materialize
 
 TOPICS = 10
 LEADING_LEMMAS = 10
-VOCABULARY_SIZE = 10_000
-ITERATIONS = 20
+VOCABULARY_SIZE = 5_000
 SEED = 1
 
-# Online LDA learns from a random batch of records per iteration: this share, but at least this many.
-BATCH_SHARE = 1 / ITERATIONS
+# Online LDA learns from one random batch per iteration. Together they amount to the whole corpus, or
+# to several times a small one.
+ITERATIONS = 20
 MIN_BATCH_RECORDS = 4_000
 RECORDS_PER_PARTITION = 500_000
 
@@ -32,33 +34,38 @@ def discover_topics(words: DataFrame, k: int = TOPICS) -> DataFrame:
     ``records`` is fractional; ``share`` adds up to 1 within a dataset and class. Records without
     any word of the model's vocabulary say nothing about topics and are not counted.
     """
-    stored = materialize(words.groupBy("post_id", "dataset", "sentiment").agg(F.collect_list("lemma").alias("subjects")))
-    holders = unnest(stored, [], F.array_distinct("subjects"), "lemma").groupBy("lemma").count()
+    bags = materialize(words.groupBy("post_id", "dataset", "sentiment").agg(F.collect_list("lemma").alias("bag")))
+    holders = unnest(bags, [], F.array_distinct("bag"), "lemma").groupBy("lemma").count()
     vocabulary = [row["lemma"] for row in holders.orderBy(F.desc("count"), "lemma").take(VOCABULARY_SIZE)]
     if not vocabulary:
-        return empty_table(stored.sparkSession, SCHEMA)
+        return empty_table(words.sparkSession, SCHEMA)
 
-    size = stored.count()
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    partitions = max(cores, math.ceil(size / RECORDS_PER_PARTITION))
-    # A fixed row order makes the seeded batches, and so the topics, repeatable.
-    ordered = stored.repartition(partitions, "post_id").sortWithinPartitions("post_id")
-    bags = CountVectorizerModel.from_vocabulary(vocabulary, "subjects", "features").transform(ordered)
-    rate = min(1.0, max(BATCH_SHARE, MIN_BATCH_RECORDS / size))
-    model = LDA(k=k, maxIter=ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=SEED).fit(bags)
-
-    captions = {
-        row["topic"]: " ".join(vocabulary[index] for index in row["termIndices"])
-        for row in model.describeTopics(LEADING_LEMMAS).collect()
-    }
-    mixes = with_fields(model.transform(bags), F.struct(vector_to_array("topicDistribution").alias("mix")))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
+    model = _fit(bags, counter, k)
+    mix = F.struct(vector_to_array("topicDistribution").alias("mix"))
+    mixes = with_fields(model.transform(counter.transform(bags)), mix).where(F.array_max("mix") > 0)
+    parts = [F.col("mix")[topic] for topic in range(k)]
     rows = stack_rows(
-        {
-            "topic": topic,
-            "lemmas": caption,
-            "records": F.sum(F.col("mix")[topic]),
-            "share": F.avg(F.col("mix")[topic]),
-        }
-        for topic, caption in captions.items()
+        {"topic": topic, "lemmas": caption, "records": F.sum(parts[topic]), "share": F.avg(parts[topic])}
+        for topic, caption in enumerate(_captions(model, vocabulary))
     )
-    return mixes.where(F.array_max("mix") > 0).groupBy("dataset", "sentiment").agg(rows)
+    return mixes.groupBy("dataset", "sentiment").agg(rows)
+
+
+def _fit(bags: DataFrame, counter: CountVectorizerModel, k: int) -> LDAModel:
+    size = bags.count()
+    partitions = max(bags.sparkSession.sparkContext.defaultParallelism, math.ceil(size / RECORDS_PER_PARTITION))
+    # A fixed row order makes the seeded batches, and so the topics, repeatable.
+    ordered = bags.repartition(partitions, "post_id").sortWithinPartitions("post_id")
+    rate = min(1.0, max(1 / ITERATIONS, MIN_BATCH_RECORDS / size))
+    trainer = LDA(k=k, maxIter=ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=SEED)
+    return trainer.fit(counter.transform(ordered))
+
+
+def _captions(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
+    """Each topic's leading words: likely in it, and likelier than in the others, so no mere filler."""
+    weights = model.topicsMatrix().toArray()
+    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1) / weights.sum()
+    distinctness = in_topic * np.log(in_topic / overall[:, None])
+    leading = np.argsort(-distinctness, axis=0, kind="stable")[:LEADING_LEMMAS]
+    return [" ".join(vocabulary[index] for index in topic) for topic in leading.T]

@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmood.functions.numbers import text_draw
+from textmood.functions.numbers import SPLIT_SEED, TEST_FRACTION, text_draw
 from textmood.operators.evaluation import is_correct
 from textmood.operators.features import (
+    MAX_TERMS,
     TRAINING_GATE,
     add_counts,
     class_columns,
@@ -32,9 +33,9 @@ FOLDS = 5
 ADOPTED_SCHEMA = "post_id bigint, adopted_in int, target int, probability double"
 
 
-def examples(scored: DataFrame) -> DataFrame:
+def examples(scored: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SPLIT_SEED) -> DataFrame:
     """The non-neutral records with their ``target``, ``terms`` and ``is_test``."""
-    return with_terms(split_train_test(weak_labels(scored)))
+    return with_terms(split_train_test(weak_labels(scored), test_fraction, seed))
 
 
 def training_side(rows: DataFrame) -> DataFrame:
@@ -53,12 +54,14 @@ def gated(rows: DataFrame, gate: int = TRAINING_GATE) -> DataFrame:
     return stored if stored.count() > gate else stored.limit(0)
 
 
-def fit_gated(rows: DataFrame, by: Sequence[str] = (), gate: int = TRAINING_GATE) -> NaiveBayes:
+def fit_gated(
+    rows: DataFrame, by: Sequence[str] = (), gate: int = TRAINING_GATE, alpha: float = 1.0, max_terms: int = MAX_TERMS
+) -> NaiveBayes:
     """Fit on the training side of each group that has more than ``gate`` examples on both together."""
     if by:
         large = rows.groupBy(*by).count().where(F.col("count") > gate).select(*by)
-        return NaiveBayes.fit(with_totals(training_side(rows), large, by), by)
-    model = NaiveBayes.fit(training_side(rows))
+        return NaiveBayes.fit(with_totals(training_side(rows), large, by), by, alpha=alpha, max_terms=max_terms)
+    model = NaiveBayes.fit(training_side(rows), alpha=alpha, max_terms=max_terms)
     # The training side alone settles the matter for all but tiny corpora, which spares a pass.
     if sum(model.class_sizes) > gate or rows.count() > gate:
         return model

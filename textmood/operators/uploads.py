@@ -1,5 +1,7 @@
 """From uploaded CSV files, one ``(file_id, dataset, content)`` row each, to records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def inspect_files(uploads: DataFrame) -> DataFrame:
     files = _split_files(uploads).withColumn("rows", F.transform(_body(), csv_text.split_fields))
     header = F.col("names")
 
-    def rows_where(defect) -> Column:
+    def rows_where(defect: Callable[[Column], Column]) -> Column:
         return F.size(F.filter("rows", defect)).cast("long")
 
     findings = {

@@ -1,5 +1,7 @@
 """TF-IDF vectors as a distributed sparse matrix, for algorithms that pass over them many times."""
 
+from __future__ import annotations
+
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -33,7 +35,7 @@ class Block:
     fields: Mapping[str, np.ndarray]
 
     @classmethod
-    def from_arrow(cls, batch: pa.RecordBatch) -> "Block":
+    def from_arrow(cls, batch: pa.RecordBatch) -> Block:
         """Flatten the ``indices`` and ``weights`` arrays of a batch."""
         others = batch.drop_columns(["indices", "weights"])
         return cls(

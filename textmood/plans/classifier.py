@@ -1,5 +1,7 @@
 """Jobs that train, store, evaluate and apply the Naive Bayes classifier."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def load_or_fit_model(spark: SparkSession, data_dir: str, output: str | None = N
     corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
     held_out = materialize(training.held_out_side(corpus.examples).select("post_id", "terms"))
 
-    def run(number: int, fit) -> DataFrame:
+    def run(number: int, fit: Callable[[], NaiveBayes]) -> DataFrame:
         model, source = load_or_fit(spark, output, fit)
         return model.predict(held_out, ["post_id"]).select(
             F.lit(number).alias("run"),
@@ -78,6 +80,11 @@ def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curve(Corpus(spark, data_dir).predictions)
 
 
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area under the ROC curve of the hard predictions, and under that of the probabilities."""
+    return evaluation.roc_auc(roc_points(spark, data_dir))
+
+
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of each class on the hold-out."""
     return evaluation.classification_report(Corpus(spark, data_dir).predictions)

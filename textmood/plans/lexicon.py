@@ -8,6 +8,7 @@ from textmood.operators.propagation import propagate_polarity
 from textmood.operators.scoring import SCORE_COLUMNS, SCORED_SCHEMA
 from textmood.plans.corpus import Corpus
 from textmood.plans.scores import score_records
+from textmood.sources.dictionaries import read_sense_lexicon, read_wordnet_exceptions, read_wordnet_nouns
 from textmood.sources.keyed_table import KeyedTable
 from textmood.sources.results import write_result
 from textmood.sources.scratch import materialize, output_folder
@@ -16,6 +17,18 @@ from textmood.sources.tables import Tables
 NOTABLE_CHANGE = 1e-6
 
 
+def import_dictionaries(spark: SparkSession, data_dir: str, lexicon_xml: str, wordnet_dir: str) -> DataFrame:
+    """Create the lexicon and lemma tables in ``data_dir`` from published files, and return the lexicon.
+
+    Tables that exist already are not replaced; the job fails instead.
+    """
+    tables = Tables(spark, data_dir)
+    read_sense_lexicon(spark, lexicon_xml).write.parquet(tables.path("sentiment_lexicon"))
+    read_wordnet_nouns(spark, wordnet_dir).write.parquet(tables.path("noun_lemmas"))
+    read_wordnet_exceptions(spark, wordnet_dir).write.parquet(tables.path("lemma_exceptions"))
+    return tables["sentiment_lexicon"]
+
+
 def validate_lexicon_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every edit a verdict, and copy the rejected ones to ``output/quarantined_edits``."""
     reviewed = review_edits(Tables(spark, data_dir)["lexicon_edits"])

@@ -9,6 +9,11 @@ from textmood.sources.results import publish_reports
 from textmood.sources.scratch import materialize, output_folder
 
 
+def corpus_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records the corpus has, and how many of them lean one way and so can train a classifier."""
+    return shares.corpus_size(Corpus(spark, data_dir).scored)
+
+
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of all records are Positive, Neutral and Negative, and what share each class has."""
     return shares.class_distribution(shares.sentiment_counts(Corpus(spark, data_dir).scored))

@@ -7,5 +7,6 @@ WITH counts AS (
 ), scored AS (
     SELECT *, n * ln(n / expected) AS score FROM compared WHERE n > expected
 )
-SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY round(score, 6) DESC, lemma)::INT AS place, lemma, n, score
+SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY round(score, 6) DESC, lemma)::INT AS place,
+    lemma, n, score
 FROM scored QUALIFY place <= 10

@@ -1,6 +1,7 @@
 -- Posts by hand label and lexicon class.
 WITH raw_texts AS (
-    SELECT DISTINCT post_id, text, hand_label FROM posts JOIN $resolve_hand_labels USING (post_id) WHERE text IS NOT NULL
+    SELECT DISTINCT post_id, text, hand_label FROM posts JOIN $resolve_hand_labels USING (post_id)
+    WHERE text IS NOT NULL
 )
 SELECT hand_label, classes.sentiment, count(*) FILTER (scored.sentiment = classes.sentiment) AS n,
     n / nullif(count(post_id), 0) AS share

@@ -1,6 +1,7 @@
 -- Class shares by distinct text and by posting volume, at three levels.
 WITH grouped AS (
-    SELECT unnest(['dataset', 'channel', 'all']) AS level, unnest([dataset, coalesce(channel, 'unknown'), 'all']) AS name,
+    SELECT unnest(['dataset', 'channel', 'all']) AS level,
+        unnest([dataset, coalesce(channel, 'unknown'), 'all']) AS name,
         sentiment AS own, copies
     FROM $scored_records LEFT JOIN datasets USING (dataset)
 )

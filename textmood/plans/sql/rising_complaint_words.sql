@@ -3,7 +3,8 @@ WITH complaints AS (
     SELECT post_id, date_trunc('week', posted_at AT TIME ZONE 'UTC')::DATE AS week
     FROM $scored_records WHERE sentiment = 'Negative' AND posted_at IS NOT NULL
 ), counts AS (
-    SELECT week, lemma, count(DISTINCT post_id) AS records FROM complaints JOIN $lemmatize_words USING (post_id) GROUP BY ALL
+    SELECT week, lemma, count(DISTINCT post_id) AS records
+    FROM complaints JOIN $lemmatize_words USING (post_id) GROUP BY ALL
 ), compared AS (
     SELECT counts.*, coalesce(earlier.records, 0) AS previous, (counts.records + 1) / (previous + 1) AS growth
     FROM counts LEFT JOIN counts AS earlier ON earlier.lemma = counts.lemma AND earlier.week = counts.week - 7

@@ -17,7 +17,8 @@ WITH texts AS (
         count(*) FILTER (modified IS NOT TRUE) OVER (PARTITION BY text_id ORDER BY pos) AS phrase
     FROM in_context WHERE word IS NOT NULL
 ), scaled AS (
-    SELECT *, lag(if(is_negated, 1 / intensity, intensity), 1, 1) OVER (PARTITION BY text_id, phrase ORDER BY pos) AS factor
+    SELECT *, lag(if(is_negated, 1 / intensity, intensity), 1, 1)
+        OVER (PARTITION BY text_id, phrase ORDER BY pos) AS factor
     FROM hits
 )
 SELECT text_id, min(pos)::INT AS pos, string_agg(token, ' ' ORDER BY pos) AS words, bool_or(is_negated) AS negated,

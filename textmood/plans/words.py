@@ -26,6 +26,12 @@ def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_stop_words(Corpus(spark, data_dir).cleaned)
 
 
+def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent lemmas of the whole corpus."""
+    corpus = Corpus(spark, data_dir)
+    return words.top_words(corpus.lemmatizer.merge_counts(words.word_counts(corpus.cleaned)))
+
+
 def top_words_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each dataset's ten most frequent lemmas to its own folder, and return them."""
     report = materialize(words.top_words(_lemmas_per_dataset(Corpus(spark, data_dir)), _BY_DATASET))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from textmood.operators.frames import broadcast_if_small, empty_table
 from textmood.operators.ranking import top_k
 from textmood.sources.files import OwnFolders, is_complete, list_names, write_table
-from textmood.sources.scratch import materialize
 
 COMPACT_AFTER = 16
 
@@ -19,11 +18,12 @@ _VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})")
 
 
 class KeyedTable:
-    """One row per key, kept as numbered folders that are never changed once complete.
+    """One row per key, kept as numbered folders.
 
     A folder holds either the full table or just the rows changed since the folder before it. So an
     upsert costs what the change costs, readers never see half of one, and a writer that was stopped
-    can write the same number again. There must be one writer at a time.
+    can write the same number again. When more than ``compact_after`` sets of changes have piled up,
+    they are folded into a new full table. There must be one writer at a time.
     """
 
     def __init__(
@@ -69,12 +69,9 @@ class KeyedTable:
         """Insert rows with unique keys, in place of any with the same key."""
         version = self.next_version() if version is None else version
         earlier = self._live_versions(version)
-        if not earlier:
-            self.replace(rows, version)
-        elif len(earlier) <= self._compact_after:
-            self._write(rows, version, _CHANGES)
-        else:
-            self.replace(self._combine(self.read(version), [self._reusable(rows.to(self._empty.schema))]), version)
+        self._write(rows, version, _CHANGES if earlier else _FULL)
+        if len(earlier) > self._compact_after:
+            self.replace(self._combine(self.read(version), [self._scan(version, _CHANGES)]), version)
 
     def _combine(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         """The last row of each key. Only the changes are sorted; the full table is just filtered."""
@@ -82,10 +79,6 @@ class KeyedTable:
         latest = top_k(changed, self._keys, [F.desc("_part")], 1)
         return full.join(changed, self._keys, "left_anti").select(*full.columns).union(latest.select(*full.columns))
 
-    def _reusable(self, rows: DataFrame) -> DataFrame:
-        """The rows in a form that :meth:`_combine` can read without computing them twice."""
-        return materialize(rows)
-
     def _folder(self, version: int, kind: str) -> str:
         return f"{self._path}/{version:08d}-{kind}"
 
@@ -117,6 +110,3 @@ class TotalsTable(KeyedTable):
     def _combine(self, full: DataFrame, changes: Sequence[DataFrame]) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in full.columns if name not in self._keys]
         return reduce(DataFrame.union, changes, full).groupBy(*self._keys).agg(*sums).select(*full.columns)
-
-    def _reusable(self, rows: DataFrame) -> DataFrame:
-        return rows
