@@ -18,9 +18,7 @@ def shared_spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # The tests run thousands of tiny queries, so planning and compiling are what takes time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.ui.explainMode": "simple",
         # An offset of 5:45 exposes any date or hour that depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One analysis or stream batch generates more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
