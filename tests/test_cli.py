@@ -1,8 +1,9 @@
 """The command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import SMALL_LEXICON, assert_same_rows, tuples, write_tables
+from tests.support import SMALL_LEXICON, arrow_table, assert_same_rows, post, tuples, write_tables
 from textmood import cli
 from textmood.sources.tables import Tables
 
@@ -49,6 +50,18 @@ def test_published_dictionaries_become_tables(spark, tmp_path):
     assert_same_rows(tables["lemma_exceptions"], [("axes", "ax"), ("axes", "axis"), ("mice", "mouse")])
 
 
+@pytest.mark.parametrize(("job", "option"), [("merge_delivery", "--delivery"), ("stream_score_posts", "--inbox")])
+def test_scheduled_runs_add_what_has_arrived_since(spark, tmp_path, output, job, option):
+    data_dir = write_tables(tmp_path / "tables", sentiment_lexicon=SMALL_LEXICON)
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    for post_id, text in enumerate(["good", "bad"]):
+        pq.write_table(arrow_table([post(post_id, text)], "posts"), arrivals / f"{text}.parquet")
+        cli.main([job, data_dir, option, str(arrivals), "--output", output, "--save", str(tmp_path / text)])
+    saved = spark.read.parquet(str(tmp_path / "bad")).select("post_id", "sentiment")
+    assert_same_rows(saved, [(0, "Positive"), (1, "Negative")])
+
+
 def test_result_is_shown_by_default(odd_dir, capsys):
     cli.main(["sentiment_distribution", odd_dir])
     assert "Neutral" in capsys.readouterr().out

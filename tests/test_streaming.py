@@ -12,6 +12,7 @@ from tests.support import SMALL_LEXICON, arrow_table, assert_same_rows, post, sp
 from textmood.plans.corpus import Corpus
 from textmood.sources.csv_files import watch_upload_folder
 from textmood.streaming.posts import HourlySentiment, ModelUpdater, PostClassifier, PostScorer, WordCounter, watch_posts
+from textmood.streaming.runs import stream_score_posts
 from textmood.streaming.uploads import UploadSummary
 
 JOBS = {
@@ -81,6 +82,15 @@ def test_model_appears_once_the_gate_is_passed_and_includes_earlier_posts(spark,
     assert_same_rows(job.result(), stated("fit_naive_bayes", everything))
 
 
+def test_backfill_keeps_what_is_in_the_inbox_and_a_rerun_adds_nothing(spark, tmp_path, inbox):
+    deliver(inbox, [post(1, "good")])
+    data_dir = write_tables(tmp_path / "tables", posts=[post(2, "bad"), post(3, "")], sentiment_lexicon=SMALL_LEXICON)
+    for _ in range(2):
+        found = stream_score_posts(spark, data_dir, str(tmp_path)).select("post_id", "sentiment")
+        assert_same_rows(found, [(1, "Positive"), (2, "Negative"), (3, "Neutral")])
+    assert len(os.listdir(tmp_path / "table")) == 3
+
+
 def test_a_running_job_follows_a_folder_past_broken_files(spark, small_corpus, inbox, output):
     # Uploads made up for the test; the second is cut off on purpose.
     contents = ["text\ngood\ngood\n", 'text\n"bad', "\n", "body\r\ngood\r\nbad\r\n"]

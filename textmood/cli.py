@@ -23,7 +23,7 @@ from textmood.plans import (
 )
 from textmood.session import build_session
 from textmood.sources.scratch import scratch_scope
-from textmood.streaming import backfill
+from textmood.streaming import runs
 
 JOB_MODULES = (
     analysis,
@@ -39,12 +39,14 @@ JOB_MODULES = (
     lexicon,
     incremental,
     estimates,
-    backfill,
+    runs,
 )
 
 _OPTION_HELP = {
     "output": "folder for what the job stores; without it, nothing is kept",
     "upload_dir": "folder with a subfolder of CSV files per dataset, read instead of the csv_files table",
+    "inbox": "folder of newly arrived files, streamed instead of the archived table",
+    "delivery": "Parquet file or folder of newly received posts",
     "csv": "the CSV file, or a folder of files that share one header",
     "lexicon_xml": "XML file of scored word senses, such as en-sentiment.xml",
     "wordnet_dir": "WordNet database folder that holds index.noun and noun.exc",

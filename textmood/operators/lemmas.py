@@ -77,7 +77,10 @@ class Lemmatizer:
 
     @cached_property
     def _inflections(self) -> tuple[DataFrame, bool]:
-        """The inflected words, each with its lemma's forms that rank above it; the lemma ranks first."""
+        """The inflected words, each with its lemma's forms that rank above it; the lemma ranks first.
+
+        These lists come from the dictionary alone and hold a noun's few plurals, whatever the corpus.
+        """
         ranked = Window.partitionBy("lemma").orderBy(_is_inflected(), "word")
         higher_forms = F.collect_list("word").over(ranked.rowsBetween(Window.unboundedPreceding, -1))
         table = materialize(self._table.withColumn("higher_forms", higher_forms).where(_is_inflected()))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.characters import WORD
-from textmood.functions.tokens import lower_tokens, normalize_typed
+from textmood.functions.tokens import normalize_typed
 from textmood.operators.dictionary import TokenDictionary
 from textmood.operators.frames import with_fields
+from textmood.operators.records import with_tokens
 from textmood.operators.scoring import ENTRY_COLUMNS, SCORE_COLUMNS, Lexicon
 
 PUT, REMOVE = "put", "remove"
@@ -64,7 +65,9 @@ def changed_words(old: DataFrame, new: DataFrame) -> DataFrame:
 def rescore(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Score again just the rows that hold a changed word. Their former scores get the prefix ``old_``."""
     changed = TokenDictionary(changed_words(old, new), F.col("word"), F.lit(True))
-    marked = changed.look_up(scored, lower_tokens(F.col("clean_text")), "_changed")
+    tokenized = with_tokens(scored)
+    marked = changed.look_up(tokenized, F.col("tokens"), "_changed")
     flagged = with_fields(marked, F.struct(F.array_contains("_changed", True).alias("_affected")))
-    affected = flagged.where("_affected").select(*scored.columns)
-    return Lexicon(new).score(affected.withColumnsRenamed({name: f"old_{name}" for name in SCORE_COLUMNS}))
+    affected = flagged.where("_affected").select(*tokenized.columns)
+    unscored = affected.withColumnsRenamed({name: f"old_{name}" for name in SCORE_COLUMNS})
+    return Lexicon(new).score(unscored).drop("tokens")

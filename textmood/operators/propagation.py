@@ -22,7 +22,8 @@ def propagate_polarity(cleaned: DataFrame, lexicon: Lexicon, iterations: int = I
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     stored = materialize(_links(cleaned, lexicon))
-    # Cached in record order, so that iterations shuffle word totals only. A lost block is rebuilt.
+    # Cached in record order, so that iterations shuffle only word totals while the words fit a broadcast.
+    # Beyond that, adaptive execution splits the join on frequent words. A lost block is rebuilt.
     links = stored.repartition(stored.rdd.getNumPartitions(), "post_id").sortWithinPartitions("post_id").persist()
     try:
         words = _word_means(links.withColumn("unknown_sum", F.lit(0.0)))

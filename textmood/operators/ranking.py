@@ -18,6 +18,9 @@ def top_k(df: DataFrame, by: Sequence[str], order: Order, k: int) -> DataFrame:
     For ``k`` up to 1,000 Spark cuts every partition to ``k`` rows per group before the shuffle.
     Use :func:`number_rows` for longer lists.
     """
+    if not by:
+        leading = df.orderBy(*order).limit(k).coalesce(1)
+        return leading.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)
 

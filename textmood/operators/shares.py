@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import equal_width_bin, percentage
@@ -36,10 +36,15 @@ def sentiment_shares(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def class_distribution(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From class counts to three rows ``(*by, sentiment, n, pct, place)`` per group."""
-    rows = per_class(lambda name: {"n": F.col(name), "pct": percentage(F.col(name), class_total())})
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc("n"), "sentiment"))
-    return counts.select(*by, rows).withColumn("place", place)
+    """From class counts to three rows ``(*by, sentiment, n, pct, place)`` per group, ties alphabetically."""
+
+    def describe(name: str) -> dict[str, Column]:
+        n = F.col(name)
+        rivals = [label.lower() for label in SENTIMENTS if label.lower() != name]
+        ahead = [(F.col(rival) >= n if rival < name else F.col(rival) > n).cast("int") for rival in rivals]
+        return {"n": n, "pct": percentage(n, class_total()), "place": 1 + sum(ahead)}
+
+    return counts.select(*by, per_class(describe))
 
 
 def score_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from textmood.operators.frames import spread
 from textmood.operators.language import LanguageDetector
 from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.naive_bayes import NaiveBayes
@@ -38,7 +39,7 @@ class Corpus:
     @cached_property
     def detector(self) -> LanguageDetector:
         """The language detector learned from the labelled samples."""
-        return LanguageDetector.fit(self.tables["language_samples"])
+        return LanguageDetector.fit(spread(self.tables["language_samples"]))
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.frames import broadcast_if_small
-from textmood.operators.records import dedup_records
+from textmood.operators.records import dedup_records, usable_posts
 from textmood.operators.scoring import score_documents
 from textmood.operators.shares import class_distribution, sentiment_counts
 from textmood.plans.corpus import Corpus
 from textmood.sources.record_store import RecordStore
 from textmood.sources.results import publish_reports, read_report
 from textmood.sources.scratch import materialize, output_folder
+from textmood.sources.tables import SCHEMAS
 
 
 def _received_since(instant: str) -> Column:
@@ -49,6 +50,15 @@ def republish_results(
     return published_shares(spark, output)
 
 
+def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, output: str) -> DataFrame:
+    """Upsert one delivery of posts into the scored records stored in ``output``, and return them all."""
+    corpus = Corpus(spark, data_dir)
+    store = RecordStore(spark, output)
+    posts = spark.read.schema(SCHEMAS["posts"]).parquet(delivery)
+    store.merge(usable_posts(posts, corpus.tables["datasets"]), corpus.lexicon)
+    return store.read()
+
+
 def merge_new_posts(
     spark: SparkSession, data_dir: str, output: str | None = None, since: str = "2025-04-21T00:00:00Z"
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from textmood.operators.frames import spread
 from textmood.operators.records import bind_text_column, drop_header_rows, drop_null_text
-from textmood.sources.files import SUCCESS_MARKER, batched_listing, folder_writer, mounted_path
+from textmood.sources.files import SUCCESS_MARKER, folder_writer, many_small_files, mounted_path
 from textmood.sources.tables import Tables
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -37,13 +38,13 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole, so use :func:`read_text_csv` for exports of many megabytes. As always in
     Spark, files of no bytes and names that start with a dot or an underscore are not seen.
     """
-    with batched_listing(spark):
+    with many_small_files(spark):
         return _as_uploads(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
 
 
 def load_uploads(tables: Tables, folder: str | None = None) -> DataFrame:
     """The files of an upload folder if one is given, and else the ``csv_files`` table."""
-    return read_upload_folder(tables.spark, folder) if folder else tables["csv_files"]
+    return read_upload_folder(tables.spark, folder) if folder else spread(tables["csv_files"])
 
 
 def watch_upload_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:

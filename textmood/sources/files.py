@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from textmood.session import session_settings
@@ -14,7 +15,7 @@ SUCCESS_MARKER = "_SUCCESS"
 _WHOLE_TABLE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path object, which PySpark has no wrapper for."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -34,9 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_table(df: DataFrame, path: str, **options: object) -> None:
+def write_table(df: DataFrame, path: str) -> None:
     """Write a Parquet table in place of any earlier one, and mark it complete at the very end."""
-    df.write.options(**_WHOLE_TABLE, **options).parquet(path, mode="overwrite")
+    df.write.options(**_WHOLE_TABLE).parquet(path, mode="overwrite")
+
+
+def append_files(df: DataFrame, folder: str, rows_per_file: int) -> None:
+    """Add Parquet files to whatever a folder holds, and mark it complete at the very end."""
+    df.write.options(**_WHOLE_TABLE, maxRecordsPerFile=rows_per_file).parquet(folder, mode="append")
 
 
 @contextmanager
@@ -47,10 +53,13 @@ def folder_writer(df: DataFrame, by: Sequence[str]) -> Iterator[DataFrameWriter]
         yield df.hint("rebalance", *by).write.options(**_WHOLE_TABLE).partitionBy(*by)
 
 
-def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, list many paths with a task per core instead of a task per path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for tiny files, which by default take a task each to list and a task per 32 to read."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return session_settings(spark, settings)
 
 
 def mounted_path(spark: SparkSession, path: str) -> Path | None:

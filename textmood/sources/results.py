@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.session import run_together
-from textmood.sources.files import batched_listing, folder_writer, write_table
+from textmood.sources.files import folder_writer, many_small_files, write_table
 
 # With these, Spark's CSV writer and reader keep every character of a value.
 _EXACT_CSV = {
@@ -49,7 +49,7 @@ def publish_reports(reports: Mapping[str, DataFrame], output: str, name: str, ke
 
 def read_report(spark: SparkSession, output: str, name: str, report: str, schema: str) -> DataFrame:
     """One report of all datasets under ``output/name``: ``dataset`` and the columns of ``schema``."""
-    with batched_listing(spark):
+    with many_small_files(spark):
         published = spark.read.schema(f"{schema}, dataset string, report string").json(f"{output}/{name}")
     rows = published.where(F.col("report") == report)
     # Spark stores an empty folder name as null.

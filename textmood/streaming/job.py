@@ -23,8 +23,6 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Arriving files tend to be tiny, and by default no task reads more than 32 of them.
-    "spark.sql.files.openCostInBytes": "128k",
 }
 
 
