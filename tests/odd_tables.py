@@ -123,8 +123,16 @@ def odd_tables():
         ],
         "sentiment_lexicon": LEXICON,
         "lexicon_edits": _lexicon_edits(rng),
-        "noun_lemmas": [(lemma,) for lemma in NOUNS],
-        "lemma_exceptions": [("mice", "mouse"), ("mice", "mouse"), ("axes", "axis"), ("axes", "axe"), ("news", "gone")],
+        "noun_lemmas": [(lemma,) for lemma in [*NOUNS, ""]],
+        "lemma_exceptions": [
+            ("mice", "mouse"),
+            ("mice", "mouse"),
+            ("axes", "axis"),
+            ("axes", "axe"),
+            ("news", "gone"),
+            ("", "cat"),
+            ("chien", ""),
+        ],
         "glossary": [
             (1, "fr", "chat", None),
             (2, "fr", "chat", "Very good cat!"),

@@ -14,4 +14,4 @@ def constant(value: Any, data_type: DataType | str) -> Column:
     ``lit`` makes a call into the JVM and a plan node for every element. This is one of each, and
     the optimiser decodes it once while planning.
     """
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type, {"mode": "FAILFAST"})

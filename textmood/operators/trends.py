@@ -16,6 +16,9 @@ from textmood.sources.scratch import materialize
 WEEK_DAYS = 7
 SPIKE_Z = 3.0
 
+# Given to every record, so that a week shows up even if its records have no words. No word is white space.
+_MARKER = "\n"
+
 
 def _dated(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("posted_at").isNotNull())
@@ -72,11 +75,10 @@ def spikes(scored: DataFrame, days: int = WEEK_DAYS, threshold: float = SPIKE_Z)
 def rising_words(scored: DataFrame, lemmatizer: Lemmatizer, k: int = 20) -> DataFrame:
     """Per week, the ``k`` lemmas whose Negative records grew most against the week before."""
     negative = filter_sentiment(_dated(scored), NEGATIVE)
-    # Every record is also given the empty word, so a week shows up even if its records have no others.
-    weekly = {"week": utc_week(F.col("posted_at")), "words": F.array_append("words", "")}
+    weekly = {"week": utc_week(F.col("posted_at")), "words": F.array_append("words", _MARKER)}
     held = lemmatizer.occurrences(with_words(negative).withColumns(weekly), ["week"]).where("is_first")
     counts = materialize(held.groupBy("week", "lemma").agg(F.count("*").alias("records")))
-    is_marker = F.col("lemma") == ""
+    is_marker = F.col("lemma") == _MARKER
     comparable_weeks = counts.where(is_marker).select(F.date_add("week", WEEK_DAYS).alias("week"))
 
     by_week = Window.partitionBy("lemma").orderBy(F.unix_date("week"))
