@@ -5,6 +5,7 @@ the items. All items that score above their threshold are retrieved, and then ch
 how much of their question and answer the document holds. The index is broadcast, so nothing is shuffled.
 """
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -126,16 +127,18 @@ class ItemIndex:
         """For each text, the retrieved items that pass verification, in id order."""
         words = Words.terms_of(texts)
         leaks = [[] for _ in range(len(texts))]
+
+        @cache
+        def runs_of(text: int, length: int) -> pd.Index:
+            return pd.Index(sequence_hashes(words.hashes[words.first[text] : words.first[text + 1]], length)).unique()
+
         for (text, item), score in self.retrieve(words).items():
-            matched = self._matched_words(item, words.hashes[words.first[text] : words.first[text + 1]])
+            own = self._hashes[self._first[item] : self._first[item + 1]]
+            length = min(MATCH_WORDS, self._min_words, len(own))
+            is_shared = runs_of(text, length).get_indexer(sequence_hashes(own, length)) >= 0
+            matched = np.convolve(is_shared, np.ones(length)) > 0
             overlaps = [part.mean() if len(part) else None for part in np.split(matched, [self._question_words[item]])]
-            enough = matched.sum() >= min(self._min_words, len(matched))
+            enough = matched.sum() >= min(self._min_words, len(own))
             if enough and max(overlap or 0 for overlap in overlaps) >= self._min_overlap:
                 leaks[text].append((self._item_ids[item], score, *overlaps))
         return pa.array(leaks, pa.list_(_LEAK))
-
-    def _matched_words(self, item: int, text: np.ndarray) -> np.ndarray:
-        own = self._hashes[self._first[item] : self._first[item + 1]]
-        length = min(MATCH_WORDS, self._min_words, len(own))
-        is_shared = np.isin(sequence_hashes(own, length), sequence_hashes(text[np.isin(text, own)], length))
-        return np.convolve(is_shared, np.ones(length)) > 0
