@@ -127,11 +127,13 @@ def _nodes(
 
 
 def _best_split(features: np.ndarray, amounts: np.ndarray, names: list[str]) -> tuple[str, float] | None:
+    """The split that lowers the loss most, if it passes the Bayesian information criterion."""
+
     def worth(sums: np.ndarray) -> np.ndarray:
         return sums[..., 0] ** 2 / (sums[..., 1] + 1)
 
     total = amounts.sum(axis=0)
-    best, best_worth = None, worth(total) + 1e-6
+    best, best_worth = None, worth(total) + np.log(len(features) + 1)
     for name in names:
         thresholds, below = cut_points(features[:, FEATURES.index(name)], amounts)
         worths = (worth(below) + worth(total - below)) * (np.minimum(below, total - below)[:, 2] >= _MIN_LEAF)

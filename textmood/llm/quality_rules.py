@@ -117,16 +117,18 @@ def _grow(features: np.ndarray, is_bad: np.ndarray) -> Rule:
 
 
 def _best_condition(features: np.ndarray, is_bad: np.ndarray) -> Condition | None:
-    """The condition with the highest FOIL gain. Ties go to the earlier feature and the lower threshold."""
+    """The condition with the highest FOIL gain; of several, the one that stays farthest from any example."""
     amounts = np.column_stack([is_bad, np.ones(len(is_bad))])
-    best, best_gain = None, 1e-9
+    candidates = []
     for name, values in zip(FEATURES, features.T):
         thresholds, below = cut_points(values, amounts)
         for above, (bad, covered) in ((True, (amounts.sum(axis=0) - below).T), (False, below.T)):
             gains = bad * np.log2(np.maximum(bad, 1) / covered / is_bad.mean())
-            if gains.max(initial=0) > best_gain:
-                best, best_gain = Condition(name, above, float(thresholds[gains.argmax()])), gains.max()
-    return best
+            if gains.max(initial=0) > 1e-9:
+                threshold = float(thresholds[gains.argmax()])
+                margin = np.abs(values - threshold).min() / values.std()
+                candidates.append((gains.max(), margin, Condition(name, above, threshold)))
+    return max(candidates)[-1] if candidates else None
 
 
 def _prune(rule: Rule, features: np.ndarray, is_bad: np.ndarray) -> Rule:
