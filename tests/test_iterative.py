@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -16,6 +17,8 @@ from textmood.plans.lexicon import propagate_word_polarity
 from textmood.session import session_settings
 
 VECTOR_SCHEMA = "post_id bigint, indices array<int>, weights array<double>"
+LEMMA_SCHEMA = "post_id bigint, dataset string, sentiment string, lemma string"
+SCATTERED = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def test_propagation_equals_brute_force(spark, odd_dir):
@@ -44,10 +47,11 @@ def test_logistic_regression_needs_both_classes(spark, tmp_path):
     assert logistic_classifier(spark, write_tables(tmp_path, posts=posts, sentiment_lexicon=SMALL_LEXICON)).isEmpty()
 
 
-def test_clusters_are_a_local_optimum_whatever_the_partitioning(spark, odd_dir):
-    split, weights = (tuples(stated(name, odd_dir)) for name in ("weak_label_split", "tfidf_weights"))
+def checked_clusters(spark, data_dir):
+    """The clusters and their vectors, after making sure that there are ten and that they have settled."""
+    split, weights = (tuples(stated(name, data_dir)) for name in ("weak_label_split", "tfidf_weights"))
     ids = sorted({row[0] for row in split if row[2] == 0} & {row[0] for row in weights})
-    found = sorted(tuples(cluster_negative_records(spark, odd_dir)))
+    found = sorted(tuples(cluster_negative_records(spark, data_dir)))
     assert [row[0] for row in found] == ids
 
     matrix, clusters = brute_force.dense_vectors(ids, weights), np.array([row[1] for row in found])
@@ -56,12 +60,32 @@ def test_clusters_are_a_local_optimum_whatever_the_partitioning(spark, odd_dir):
     distances = ((matrix[:, None] - means) ** 2).sum(axis=2)
     assert [row[2] for row in found] == pytest.approx(distances[range(len(ids)), clusters], abs=1e-9)
     assert np.mean(distances.argmin(axis=1) == clusters) >= 0.95
+    return found, matrix
+
 
-    scattered = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, scattered):
+def test_clusters_are_a_local_optimum_whatever_the_partitioning(spark, odd_dir):
+    found, _ = checked_clusters(spark, odd_dir)
+    with session_settings(spark, SCATTERED):
         assert_same_rows(cluster_negative_records(spark, odd_dir), found)
 
 
+def test_templated_complaints_do_not_all_land_in_one_cluster(spark, tmp_path):
+    template = " ".join(["bad", *map(spelled, range(30))])
+    texts = [f"{template} {a} {b}" for a, b in combinations(map(spelled, range(100, 150)), 2)]
+    texts += [f"bad {spelled(word)} {copy}" for word in range(200, 260) for copy in range(100)]
+    posts = [post(at, text) for at, text in enumerate(texts)]
+    found, matrix = checked_clusters(spark, write_tables(tmp_path, posts=posts, sentiment_lexicon=SMALL_LEXICON))
+    distinct = {(vector.round(9).tobytes(), cluster) for vector, (_, cluster, _) in zip(matrix, found)}
+    assert len(distinct) == 1285
+    assert max(Counter(cluster for _, cluster in distinct).values()) <= 0.8 * 1285
+
+
+@pytest.mark.parametrize("job", [logistic_classifier, cluster_negative_records])
+def test_an_unfinished_fit_fails(spark, odd_dir, job):
+    with pytest.raises(RuntimeError, match="within 1 iterations"):
+        job(spark, odd_dir, max_iterations=1)
+
+
 @pytest.mark.parametrize("distinct", [1, 4, 10, 13])
 def test_few_distinct_vectors_fill_as_many_clusters_as_they_can(spark, distinct):
     rows = [(at, [at % distinct], [1.0]) for at in range(3 * distinct)] + [(-1, [], [])]
@@ -76,14 +100,26 @@ def test_planted_topics_are_recovered(spark):
     themes = {name: [f"{name}{letter}" for letter in "abcdefghij"] for name in ("rail", "food")}
     records = enumerate(["rail", "food"] * 150)
     rows = [(at, name, "Negative", lemma) for at, name in records for lemma in rng.choices(themes[name], k=8)]
-    df = frame(spark, rows, "post_id bigint, dataset string, sentiment string, lemma string")
+    df = frame(spark, rows, LEMMA_SCHEMA)
     leading = {row["dataset"]: row["lemmas"] for row in discover_topics(df, k=2).collect() if row["share"] > 0.8}
     assert {name: sorted(lemmas.split()) for name, lemmas in leading.items()} == themes
 
 
+def test_a_topic_of_the_rarest_words_is_found_whatever_the_partitioning(spark):
+    rare = [f"rare{letter}" for letter in "abcdefghij"]
+    rows = [(at, "long", "Negative", spelled(word)) for at in range(12) for word in range(5100)]
+    rows += [(at, "short", "Negative", lemma) for at in range(20, 30) for lemma in rare] + [(30, "short", "Negative", None)]
+    found = discover_topics(frame(spark, rows, LEMMA_SCHEMA), k=2, passes=3)
+    short = found.where("dataset = 'short'").select("lemmas", "records", "share")
+    assert_same_rows(short, [(" ".join(rare), 10, 10 / 11), ("", 1, 1 / 11)])
+    with session_settings(spark, SCATTERED):
+        assert_same_rows(discover_topics(frame(spark, rows[::-1], LEMMA_SCHEMA), k=2, passes=3), found)
+
+
 def test_topic_shares_add_up_and_leave_out_opinion_words(spark, odd_dir):
-    totals = defaultdict(float)
-    for row in opinion_topics(spark, odd_dir).collect():
+    totals, rows = defaultdict(float), opinion_topics(spark, odd_dir).collect()
+    assert sum(row["records"] for row in rows) == stated("corpus_size", odd_dir)["trainable_rows"][0].as_py()
+    for row in rows:
         totals[row["dataset"], row["sentiment"]] += row["share"]
         assert not set(row["lemmas"].split()) & {word for word, *_ in LEXICON}
     assert {sentiment for _, sentiment in totals} == {"Positive", "Negative"}

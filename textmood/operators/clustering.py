@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmood.functions.numbers import fingerprint
 from textmood.operators.frames import empty_table
 from textmood.operators.vectors import Block, SparseMatrix, map_blocks
 
@@ -21,27 +22,58 @@ SCHEMA = "post_id bigint, cluster int, distance double"
 SETTLED_SHARE = 0.02
 MAX_ITERATIONS = 100
 
+# From so many distinct vectors on, no cluster may hold more than this share of them.
+BALANCED_FROM, LARGEST_SHARE = 1000, 0.8
+
 # Distances are compared to this many decimals, so that floating-point residue decides nothing.
 DECIMALS = 9
 
 
-def cluster_vectors(vectors: DataFrame, dimension: int, k: int = CLUSTERS) -> DataFrame:
-    """Give each non-zero vector a ``cluster`` from 0 and its squared ``distance`` to that cluster's mean."""
+def cluster_vectors(
+    vectors: DataFrame, dimension: int, k: int = CLUSTERS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Give each non-zero vector a ``cluster`` from 0 and its squared ``distance`` to that cluster's mean.
+
+    Raises an error if the clusters are not both settled and balanced after ``max_iterations``.
+    """
     nonzero = vectors.select("post_id", "indices", "weights").where(F.size("indices") > 0)
     if nonzero.isEmpty():
         return empty_table(vectors.sparkSession, SCHEMA)
 
-    with SparseMatrix(nonzero.withColumn("start", F.pmod(F.xxhash64("indices"), F.lit(k)))) as matrix:
-        # Throughout, `means` are those of the clusters that form around `centres`.
+    with SparseMatrix(_with_is_first(nonzero).withColumn("start", F.pmod(F.xxhash64("indices"), F.lit(k)))) as matrix:
+        # Throughout, `means` and `distinct` describe the clusters that form around `centres`.
         centres = np.zeros((k, dimension + 1))
-        means, _ = _next_means(matrix, centres, centres)
-        for _ in range(MAX_ITERATIONS):
+        means, distinct, _ = _next_means(matrix, centres, centres)
+        for _ in range(max_iterations):
             proposal = _fill_empty(matrix, means)
-            next_means, moved = _next_means(matrix, proposal, centres)
+            next_means, next_distinct, moved = _next_means(matrix, proposal, centres)
             if centres.any() and proposal is means and moved <= SETTLED_SHARE:
-                break
-            centres, means = proposal, next_means
-    return map_blocks(nonzero, _describe, (centres, means), SCHEMA)
+                if k == 1 or distinct.sum() < BALANCED_FROM or distinct.max() <= LARGEST_SHARE * distinct.sum():
+                    return map_blocks(nonzero, _describe, (centres, means), SCHEMA)
+                proposal = _split(means, distinct.argmax())
+                next_means, next_distinct, _ = _next_means(matrix, proposal, centres)
+            centres, means, distinct = proposal, next_means, next_distinct
+    raise RuntimeError(f"the clusters are not settled and balanced within {max_iterations} iterations")
+
+
+def _with_is_first(vectors: DataFrame) -> DataFrame:
+    """Mark one of each set of equal vectors."""
+    shape = fingerprint("indices", F.transform("weights", lambda weight: F.rint(weight * 10**DECIMALS).cast("long")))
+    firsts = vectors.groupBy(shape).agg(F.min("post_id").alias("post_id"))
+    return vectors.join(firsts.select("post_id", F.lit(True).alias("is_first")), "post_id", "left").fillna(False)
+
+
+def _split(means: np.ndarray, large: int) -> np.ndarray:
+    """Cut a cluster in two through its mean. Of the others, the one closest to a neighbour makes room."""
+    gaps = means[:, -1:] + means[:, -1] - 2 * means[:, :-1] @ means[:, :-1].T + np.diag(np.full(len(means), np.inf))
+    others = np.delete(np.arange(len(means)), large)
+    freed = others[gaps[np.ix_(others, others)].round(DECIMALS).min(axis=1).argmin()]
+    mean = means[large, :-1]
+    nudge = 0.01 * mean * np.random.default_rng(freed).standard_normal(len(mean))
+    centres = means.copy()
+    for cluster, centre in ((large, mean + nudge), (freed, mean - nudge)):
+        centres[cluster] = np.append(centre, centre @ centre)
+    return centres
 
 
 def _in_use(centres: np.ndarray) -> np.ndarray:
@@ -60,22 +92,23 @@ def _assign(block: Block, centres: np.ndarray) -> np.ndarray:
     return _distances(block, centres).round(DECIMALS).argmin(axis=0)
 
 
-def _next_means(matrix: SparseMatrix, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres``, and the share of rows that ``earlier`` put elsewhere."""
+def _next_means(matrix: SparseMatrix, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The means and distinct members of the clusters around ``centres``, and the share of rows that moved."""
     k, width = centres.shape
 
     def add_members(block: Block, both: np.ndarray, totals: np.ndarray) -> None:
-        """Per cluster: the sum of its vectors, its size, and how many of its members are new to it."""
+        """Per cluster: the sum of its vectors, its size, its distinct members and those that are new to it."""
         cluster, before = (_assign(block, choice) for choice in both)
-        np.add.at(totals.ravel(), cluster[block.row] * (width + 1) + block.column, block.value)
-        totals[:, -2] += np.bincount(cluster, minlength=k)
+        np.add.at(totals.ravel(), cluster[block.row] * (width + 2) + block.column, block.value)
+        totals[:, -3] += np.bincount(cluster, minlength=k)
+        totals[:, -2] += np.bincount(cluster[block.fields["is_first"]], minlength=k)
         totals[:, -1] += np.bincount(cluster[cluster != before], minlength=k)
 
-    totals = matrix.total(add_members, np.stack([centres, earlier]), (k, width + 1))
-    sizes, newcomers = totals[:, -2], totals[:, -1]
-    means = totals[:, :-1] / np.maximum(sizes, 1)[:, None]
+    totals = matrix.total(add_members, np.stack([centres, earlier]), (k, width + 2))
+    sizes, distinct, newcomers = totals[:, -3:].T
+    means = totals[:, :-2] / np.maximum(sizes, 1)[:, None]
     means[:, -1] = np.einsum("ij,ij->i", means[:, :-1], means[:, :-1])
-    return means, newcomers.sum() / sizes.sum()
+    return means, distinct, newcomers.sum() / sizes.sum()
 
 
 def _fill_empty(matrix: SparseMatrix, centres: np.ndarray) -> np.ndarray:

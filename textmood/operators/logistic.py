@@ -5,7 +5,6 @@ penalty so ill-conditioned that a thousand iterations still miss the optimum. L-
 Nocedal, 1989) scaled by the diagonal of the Hessian reaches it in a few dozen passes.
 """
 
-import warnings
 from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -32,10 +31,13 @@ class Objective(NamedTuple):
     curvature: np.ndarray
 
 
-def fit_logistic(vectors: DataFrame, dimension: int, penalty: float = 1.0) -> np.ndarray:
+def fit_logistic(
+    vectors: DataFrame, dimension: int, penalty: float = 1.0, max_iterations: int = MAX_ITERATIONS
+) -> np.ndarray:
     """The term weights, then the bias, that minimise the log loss of ``target`` plus the penalty.
 
-    The penalty is ``penalty / 2`` times the sum of the squared term weights.
+    The penalty is ``penalty / 2`` times the sum of the squared term weights. A fit that has not
+    converged after ``max_iterations`` raises an error.
     """
     penalties = np.append(np.full(dimension, penalty), 0.0)
     with SparseMatrix(vectors.select("target", "indices", "weights")) as matrix:
@@ -45,7 +47,7 @@ def fit_logistic(vectors: DataFrame, dimension: int, penalty: float = 1.0) -> np
             pull = penalties * coefficients
             return Objective(loss[0] + pull @ coefficients / 2, gradient + pull, curvature + penalty)
 
-        return minimize(objective, np.zeros(dimension + 1), TOLERANCE * vectors.count())
+        return minimize(objective, np.zeros(dimension + 1), TOLERANCE * vectors.count(), max_iterations)
 
 
 def predict_logistic(vectors: DataFrame, coefficients: np.ndarray) -> DataFrame:
@@ -60,11 +62,13 @@ def predict_logistic(vectors: DataFrame, coefficients: np.ndarray) -> DataFrame:
     return scored.select("post_id", "target", prediction, "probability")
 
 
-def minimize(objective: Callable[[np.ndarray], Objective], start: np.ndarray, tolerance: float) -> np.ndarray:
+def minimize(
+    objective: Callable[[np.ndarray], Objective], start: np.ndarray, tolerance: float, max_iterations: int
+) -> np.ndarray:
     """Descend a smooth convex function until a step promises a gain below ``tolerance``."""
     point, here = start, objective(start)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=HISTORY)
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         step = -_inverse_hessian_times_gradient(here, history)
         if -(here.gradient @ step) < tolerance:
             return point
@@ -74,8 +78,7 @@ def minimize(objective: Callable[[np.ndarray], Objective], start: np.ndarray, to
             there = objective(point + step)
         history.append((step, there.gradient - here.gradient))
         point, here = point + step, there
-    warnings.warn(f"no convergence within {MAX_ITERATIONS} iterations", RuntimeWarning, stacklevel=2)
-    return point
+    raise RuntimeError(f"no convergence within {max_iterations} iterations")
 
 
 def _inverse_hessian_times_gradient(

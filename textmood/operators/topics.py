@@ -1,71 +1,103 @@
-"""Topics of opinionated records, by latent Dirichlet allocation (Hoffman, Blei and Bach, 2010)."""
+"""Topics of opinionated records, as a mixture of unigram models (Nigam et al., Machine Learning 2000).
+
+Short texts are mostly about one thing, so each record belongs to one topic. The weights are a table
+with a row per lemma, and a pass of expectation-maximisation is a join and two aggregations. So every
+lemma and every record takes part in every pass, and only a few totals per topic are ever collected.
+"""
 
 import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmood.operators.frames import empty_table, stack_rows, unnest, with_fields
+from textmood.operators.features import INTERCEPT
+from textmood.operators.frames import lookup_join, row_bytes, stack_rows, unnest, with_totals, within_broadcast_limit
+from textmood.operators.ranking import top_k
 from textmood.sources.scratch import materialize
 
 TOPICS = 10
+PASSES = 12
 LEADING_LEMMAS = 10
-VOCABULARY_SIZE = 5_000
-SEED = 1
-
-# Online LDA learns from one random batch per iteration. Together they amount to the whole corpus, or
-# to several times a small one.
-ITERATIONS = 20
-MIN_BATCH_RECORDS = 4_000
-RECORDS_PER_PARTITION = 500_000
+SMOOTHING = 0.1
 
-SCHEMA = "dataset string, sentiment string, topic int, lemmas string, records double, share double"
+_GROUP = ["dataset", "sentiment"]
 
 
-def discover_topics(words: DataFrame, k: int = TOPICS) -> DataFrame:
-    """From ``(post_id, dataset, sentiment, lemma)`` rows to the topic mix of each dataset and class.
+def discover_topics(words: DataFrame, k: int = TOPICS, passes: int = PASSES) -> DataFrame:
+    """From ``(post_id, dataset, sentiment, lemma)`` rows to the ``records`` of each group in each ``topic``.
 
-    ``lemmas`` are the topic's leading words. A record can belong to several topics in part, so
-    ``records`` is fractional; ``share`` adds up to 1 within a dataset and class. Records without
-    any word of the model's vocabulary say nothing about topics and are not counted.
+    ``lemmas`` are the topic's leading words, and ``share`` adds up to 1 within a dataset and class.
+    Records whose only lemma is null are counted as unassigned, with a null topic and no lemmas.
     """
-    bags = materialize(words.groupBy("post_id", "dataset", "sentiment").agg(F.collect_list("lemma").alias("bag")))
-    holders = unnest(bags, [], F.array_distinct("bag"), "lemma").groupBy("lemma").count()
-    vocabulary = [row["lemma"] for row in holders.orderBy(F.desc("count"), "lemma").take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return empty_table(words.sparkSession, SCHEMA)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "bag", "features")
-    model = _fit(bags, counter, k)
-    mix = F.struct(vector_to_array("topicDistribution").alias("mix"))
-    mixes = with_fields(model.transform(counter.transform(bags)), mix).where(F.array_max("mix") > 0)
-    parts = [F.col("mix")[topic] for topic in range(k)]
-    rows = stack_rows(
-        {"topic": topic, "lemmas": caption, "records": F.sum(parts[topic]), "share": F.avg(parts[topic])}
-        for topic, caption in enumerate(_captions(model, vocabulary))
-    )
-    return mixes.groupBy("dataset", "sentiment").agg(rows)
-
-
-def _fit(bags: DataFrame, counter: CountVectorizerModel, k: int) -> LDAModel:
-    size = bags.count()
-    partitions = max(bags.sparkSession.sparkContext.defaultParallelism, math.ceil(size / RECORDS_PER_PARTITION))
-    # A fixed row order makes the seeded batches, and so the topics, repeatable.
-    ordered = bags.repartition(partitions, "post_id").sortWithinPartitions("post_id")
-    rate = min(1.0, max(1 / ITERATIONS, MIN_BATCH_RECORDS / size))
-    trainer = LDA(k=k, maxIter=ITERATIONS, subsamplingRate=rate, learningOffset=1.0, seed=SEED)
-    return trainer.fit(counter.transform(ordered))
-
-
-def _captions(model: LDAModel, vocabulary: Sequence[str]) -> list[str]:
-    """Each topic's leading words: likely in it, and likelier than in the others, so no mere filler."""
-    weights = model.topicsMatrix().toArray()
-    in_topic, overall = weights / weights.sum(axis=0), weights.sum(axis=1) / weights.sum()
-    distinctness = in_topic * np.log(in_topic / overall[:, None])
-    leading = np.argsort(-distinctness, axis=0, kind="stable")[:LEADING_LEMMAS]
-    return [" ".join(vocabulary[index] for index in topic) for topic in leading.T]
+    # Every record holds the intercept, so its weights are the sizes of the topics.
+    bag = F.array_append(F.collect_set("lemma"), INTERCEPT).alias("bag")
+    records = materialize(words.groupBy("post_id", *_GROUP).agg(bag))
+    worded = records.where(F.size("bag") > 1)
+
+    holders = unnest(worded, [], F.col("bag"), "lemma").groupBy("lemma").count()
+    draws = [(1 + F.pmod(F.xxhash64("lemma", F.lit(topic)), F.lit(1024)) / 1024) for topic in range(k)]
+    model = _Mixture(holders, [F.col("count") * draw for draw in draws])
+    for _ in range(passes):
+        model = model.refitted(worded)
+
+    unassigned = records.where(F.size("bag") == 1).select(*_GROUP)
+    assigned = model.assign(worded).unionByName(unassigned, allowMissingColumns=True)
+    counts = materialize(assigned.groupBy(*_GROUP, "topic").agg(F.count("*").alias("records")))
+    totals = counts.groupBy(*_GROUP).agg(F.sum("records").alias("total"))
+    described = with_totals(counts, totals, _GROUP).join(model.captions(), "topic", "left").fillna("", "lemmas")
+    return described.select(*_GROUP, "topic", "lemmas", "records", (F.col("records") / F.col("total")).alias("share"))
+
+
+def _on_grid(value: Column) -> Column:
+    """A multiple of a power of two. Sums of these are exact, and so the same under any partitioning."""
+    return F.rint(value * 2**16) / 2**16
+
+
+class _Mixture:
+    """For each lemma, how many records of each topic are expected to hold it."""
+
+    def __init__(self, lemmas: DataFrame, weights: Sequence[Column]) -> None:
+        self._names = [f"topic_{topic}" for topic in range(len(weights))]
+        self._table = materialize(lemmas.select("lemma", *weights).toDF("lemma", *self._names))
+        self._is_word = F.col("lemma") != INTERCEPT
+        sums = [F.zeroifnull(F.sum(value)) for value in (row_bytes(self._table), *self._names)]
+        size, total_bytes, *totals = self._table.where(self._is_word).agg(F.count("*"), *sums).first()
+        self._masses = [total + SMOOTHING * max(size, 1) for total in totals]
+        self._fits = within_broadcast_limit(total_bytes)
+
+    def refitted(self, records: DataFrame) -> "_Mixture":
+        """The model after one pass, in which each record is shared among the topics by their chances."""
+        scored = self._scores(records, ["post_id"], F.collect_list("lemma").alias("bag"))
+        odds = scored.withColumns({name: F.exp(F.col(name) - F.col("best")) for name in self._names})
+        summed = odds.withColumn("all", sum(map(F.col, self._names)))
+        shares = summed.withColumns({name: _on_grid(F.col(name) / F.col("all")) for name in self._names})
+        held = unnest(shares, self._names, F.col("bag"), "lemma")
+        counts = held.groupBy("lemma").agg(*[F.sum(name).alias(name) for name in self._names])
+        return _Mixture(counts, list(map(F.col, self._names)))
+
+    def assign(self, records: DataFrame) -> DataFrame:
+        """Each record's group with its likeliest ``topic``; ties go to the lower number."""
+        topic = F.array_position(F.array(*self._names), F.col("best")) - 1
+        return self._scores(records, ["post_id", *_GROUP]).select(*_GROUP, topic.cast("int").alias("topic"))
+
+    def captions(self) -> DataFrame:
+        """Each topic's leading ``lemmas``: likely in it, and likelier than in the others, so no mere filler."""
+        overall = sum(F.col(name) + SMOOTHING for name in self._names) / sum(self._masses)
+        chances = [(F.col(name) + SMOOTHING) / mass for name, mass in zip(self._names, self._masses)]
+        rows = stack_rows({"topic": at, "merit": chance * F.log(chance / overall)} for at, chance in enumerate(chances))
+        merits = self._table.where(self._is_word).select("lemma", rows)
+        leading = top_k(merits, ["topic"], [F.desc("merit"), "lemma"], LEADING_LEMMAS)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "lemma")))["lemma"]
+        return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("lemmas"))
+
+    def _scores(self, records: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
+        """The log of each record's joint chance with every topic, and the ``best`` of them."""
+        logs = {
+            name: _on_grid(F.log(F.col(name) + SMOOTHING) - F.when(self._is_word, math.log(mass)).otherwise(0))
+            for name, mass in zip(self._names, self._masses)
+        }
+        held = unnest(records, keep, F.col("bag"), "lemma")
+        weighed = lookup_join(held, self._table.withColumns(logs), ["lemma"], self._fits)
+        scores = weighed.groupBy(*keep).agg(*[F.sum(name).alias(name) for name in self._names], *more)
+        return scores.withColumn("best", F.array_max(F.array(*self._names)))

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.operators import features
-from textmood.operators.clustering import cluster_vectors
+from textmood.operators import clustering, features, logistic
 from textmood.operators.frames import empty_table
 from textmood.operators.highlights import without_opinion_words
-from textmood.operators.logistic import fit_logistic, predict_logistic
 from textmood.operators.records import with_words
 from textmood.operators.scoring import drop_neutral
-from textmood.operators.topics import discover_topics
+from textmood.operators.topics import PASSES, TOPICS, discover_topics
 from textmood.operators.training import examples, gated, held_out_side, training_side
 from textmood.operators.vectors import tfidf_vectors
 from textmood.plans.corpus import Corpus
@@ -45,25 +43,33 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("post_id", "term", "is_test", "tf", "weight")
 
 
-def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_classifier(spark: SparkSession, data_dir: str, max_iterations: int = logistic.MAX_ITERATIONS) -> DataFrame:
     """Predict the held-out records by logistic regression, which unlike Naive Bayes uses the weights."""
     rows, vocabulary = _examples_and_vocabulary(Corpus(spark, data_dir))
     if training_side(rows).select("target").distinct().count() < 2:
         return empty_table(spark, "post_id bigint, target int, prediction int, probability double")
     vectors = tfidf_vectors(rows, vocabulary, _KEY)
-    coefficients = fit_logistic(training_side(vectors), vocabulary.count())
-    return predict_logistic(held_out_side(vectors), coefficients)
+    coefficients = logistic.fit_logistic(training_side(vectors), vocabulary.count(), max_iterations=max_iterations)
+    return logistic.predict_logistic(held_out_side(vectors), coefficients)
 
 
-def cluster_negative_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_negative_records(
+    spark: SparkSession, data_dir: str, max_iterations: int = clustering.MAX_ITERATIONS
+) -> DataFrame:
     """Sort complaints into themes: ten clusters of Negative records with similar wording."""
     rows, vocabulary = _examples_and_vocabulary(Corpus(spark, data_dir))
     vectors = tfidf_vectors(rows.where(F.col("target") == 0), vocabulary, ["post_id"])
-    return cluster_vectors(vectors, vocabulary.count())
+    return clustering.cluster_vectors(vectors, vocabulary.count(), max_iterations=max_iterations)
 
 
-def opinion_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten topics of the Positive and Negative records, and their share in each dataset and class."""
-    corpus = Corpus(spark, data_dir)
-    subjects = without_opinion_words(with_words(drop_neutral(corpus.scored)), corpus.lexicon)
-    return discover_topics(corpus.lemmatizer.lemmatize(subjects, ["post_id", "dataset", "sentiment"]))
+def opinion_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS, passes: int = PASSES) -> DataFrame:
+    """The topics of the Positive and Negative records, and their share in each dataset and class.
+
+    Records that have no word besides opinion and stop words are counted under a null topic.
+    """
+    corpus, key = Corpus(spark, data_dir), ["post_id", "dataset", "sentiment"]
+    opinions = with_words(drop_neutral(corpus.scored))
+    subjects = materialize(without_opinion_words(opinions, corpus.lexicon).select(*key, "words"))
+    wordless = subjects.where(F.size("words") == 0).select(*key)
+    lemmas = corpus.lemmatizer.lemmatize(subjects, key)
+    return discover_topics(lemmas.unionByName(wordless, allowMissingColumns=True), topics, passes)
