@@ -1,6 +1,7 @@
 """Reading CSV exports and uploads. The files are made up for the tests, many of them broken on purpose."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -60,10 +61,7 @@ def test_folder_of_uploads_read_by_line(spark, empty_dir, upload_dir):
     assert ingest_csv_by_line(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_uploads_written_as_files_read_back_the_same(spark, odd_dir, output, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(csv_files, "mounted_path", lambda spark, path: None)
+def test_uploads_written_as_files_read_back_the_same(spark, odd_dir, output):
     csv_files.write_upload_folder(Tables(spark, odd_dir)["csv_files"], output)
     assert is_complete(spark, output)
     assert_same_rows(ingest_csv_files(spark, odd_dir, output), ingest_csv_files(spark, odd_dir))
@@ -75,6 +73,25 @@ def test_unreadable_files_are_quarantined_whole(spark, empty_dir, upload_dir, ou
     assert tuples(quarantine.select("file_name", "content", "status")) == [("b.csv", 'body\n"cut off', "malformed")]
 
 
+def test_nested_files_keep_their_dataset(spark, empty_dir, tmp_path):
+    for dataset in ("shop", "cafe"):
+        (tmp_path / dataset / "2025").mkdir(parents=True)
+        (tmp_path / dataset / "2025" / "a.csv").write_text("text\nfine")
+    assert_same_rows(ingest_csv_files(spark, empty_dir, f"{tmp_path}/"), [("shop", "fine", []), ("cafe", "fine", [])])
+
+
+def test_a_file_of_no_bytes_is_reported_and_quarantined(spark, empty_dir, upload_dir, output):
+    Path(upload_dir, "my shop", "no bytes é.csv").touch()
+    statuses = validate_csv_files(spark, empty_dir, output, upload_dir).select("dataset", "status")
+    assert_same_rows(statuses, [("my shop", "ok"), ("my shop", "malformed"), ("my shop", "empty"), ("1+1%", "ok")])
+    assert_same_rows(spark.read.parquet(f"{output}/quarantined_files").select("file_name"), [("b.csv",), ("no bytes é.csv",)])
+
+
+def test_a_very_wide_line_is_read_beside_narrow_ones(spark):
+    found = ingest_by_line(uploads(spark, [f'"h"{",h" * 21_000}\n"wide"{",x" * 21_000}', 'text\n"narrow"']))
+    assert_same_rows(found, [("0", "wide", ["x"] * 21_000), ("1", "narrow", [])])
+
+
 def test_strict_reading_equals_a_reader_of_single_characters(spark):
     rng = random.Random(3)
     pieces = ["a", "a", "b", ",", ",", "\n", "\n", "\r\n", "\r", '"', '""', '"a,\n""b"', " ", "\\", "\ufeff"]

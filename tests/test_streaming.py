@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tests.support import SMALL_LEXICON, arrow_table, assert_same_rows, post, sp
 from textmood.plans.corpus import Corpus
 from textmood.sources.csv_files import watch_upload_folder
 from textmood.streaming.posts import HourlySentiment, ModelUpdater, PostClassifier, PostScorer, WordCounter, watch_posts
-from textmood.streaming.runs import stream_score_posts
+from textmood.streaming.runs import stream_classify_posts, stream_score_posts
 from textmood.streaming.uploads import UploadSummary
 
 JOBS = {
@@ -91,13 +92,44 @@ def test_backfill_keeps_what_is_in_the_inbox_and_a_rerun_adds_nothing(spark, tmp
     assert len(os.listdir(tmp_path / "table")) == 3
 
 
+def test_an_archive_of_several_files_is_streamed_in_place_with_the_chosen_state_size(spark, tmp_path, output):
+    small = write_tables(tmp_path / "small", sentiment_lexicon=SMALL_LEXICON)
+    archive = tmp_path / "tables" / "posts.parquet"
+    shutil.copytree(small, archive.parent, ignore=shutil.ignore_patterns(archive.name))
+    archive.mkdir()
+    for post_id in (1, 2, 1):
+        deliver(archive, [post(post_id, "good")])
+    assert stream_score_posts(spark, str(archive.parent), output, partitions=3).count() == 2
+    assert sorted(os.listdir(output)) == ["checkpoint", "table"]
+    assert len(os.listdir(f"{output}/table")) == 3
+    assert sorted(filter(str.isdigit, os.listdir(f"{output}/checkpoint/state/0"))) == ["0", "1", "2"]
+
+
+@pytest.mark.parametrize("job", [PostScorer, HourlySentiment])
+def test_redeliveries_are_dropped_without_python(spark, small_corpus, inbox, output, capsys, job):
+    job(small_corpus, output).select_new(watch_posts(spark, str(inbox))).explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan
+
+
+def test_a_resumed_classifier_keeps_its_model_when_the_archive_has_grown(spark, tmp_path, inbox, output):
+    posts = [post(at, f"{'good tea' if at % 2 else 'bad'} {spelled(at)}") for at in range(300)]
+    grown = posts + [post(at, f"bad tea {spelled(at)}") for at in range(300, 3000)]
+    for post_id, archive in enumerate([posts, grown]):
+        data_dir = write_tables(tmp_path / "tables", posts=archive, sentiment_lexicon=SMALL_LEXICON)
+        deliver(inbox, [post(post_id, "tea")])
+        found = stream_classify_posts(spark, data_dir, output, str(inbox))
+    first, second = tuples(found.select("prediction", "probability"))
+    assert first == second and first[0] == 1
+
+
 def test_a_running_job_follows_a_folder_past_broken_files(spark, small_corpus, inbox, output):
     # Uploads made up for the test; the second is cut off on purpose.
     contents = ["text\ngood\ngood\n", 'text\n"bad', "\n", "body\r\ngood\r\nbad\r\n"]
     summaries = [(1, 100.0, 0.0)] * 3 + [(2, 50.0, 50.0)]
     (inbox / "shop").mkdir()
-    job = UploadSummary(small_corpus, output)
-    query = job.start(watch_upload_folder(spark, str(inbox)), every="100 milliseconds", partitions=2)
+    job = UploadSummary(small_corpus, output, partitions=2)
+    query = job.start(watch_upload_folder(spark, str(inbox)), every="100 milliseconds")
     try:
         for number, (content, summary) in enumerate(zip(contents, summaries)):
             hidden = inbox / "shop" / f".{number}"

@@ -17,6 +17,10 @@ _FIELD = rf'(?:{_QUOTED}|[^",\n]*+)'
 _FILE = rf"\A(?:{_FIELD}[,\n])*+{_FIELD}\z"
 _RECORD = r'(?:[^"\n]++|"[^"]*+")++'
 
+# A field as Spark's reader delimits it: a backslash escapes, and the first comma after the quotes ends it.
+_LENIENT_FIELD = r'(?s)(?<![^,])(?:"(?:[^"\\]++|\\.?)*+)?[^,]*+'
+_NARROW_FIELDS = [f"field_{index}" for index in range(32)]
+
 
 def _without_mark(content: Column) -> Column:
     return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
@@ -61,16 +65,23 @@ def split_lines(content: Column) -> Column:
 
 def count_line_fields(line: Column) -> Column:
     """How many fields a physical line has. A quote left open runs to the end of the line."""
-    return F.size(F.split(F.regexp_replace(line, f"(?<![^,]){_QUOTED}?", ""), ","))
+    return F.regexp_count(line, F.lit(_LENIENT_FIELD))
 
 
-def split_line_fields(line: Column, width: int) -> Column:
-    """The leading values of a physical line, as Spark's CSV reader finds them by default.
+def split_line_fields(line: Column) -> Column:
+    """The values of a physical line, as Spark's CSV reader finds them by default, perhaps followed by nulls.
 
-    Values beyond ``width`` may be left out.
+    That reader needs a fixed number of fields, so a wide line is handed to it field by field.
     """
-    names = [f"field_{index}" for index in range(width)]
-    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in names))
-    with_quotes = let(parsed, lambda row: F.array(*[row[name] for name in names]))
-    without_quotes = F.transform(F.split(line, ","), _null_if_empty)
-    return F.when(line.contains('"'), with_quotes).otherwise(without_quotes)
+
+    def value(field: Column) -> Column:
+        unquoted = F.from_csv(field, "value string")["value"]
+        return F.when(field.startswith('"'), unquoted).otherwise(_null_if_empty(field))
+
+    parsed = F.from_csv(line, ", ".join(f"{name} string" for name in _NARROW_FIELDS))
+    at_once = let(parsed, lambda row: F.array(*[row[name] for name in _NARROW_FIELDS]))
+    return (
+        F.when(~line.contains('"'), F.transform(F.split(line, ","), _null_if_empty))
+        .when(F.size(F.split(line, ",")) <= len(_NARROW_FIELDS), at_once)
+        .otherwise(F.transform(F.regexp_extract_all(line, F.lit(_LENIENT_FIELD), 0), value))
+    )

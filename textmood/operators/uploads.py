@@ -29,10 +29,9 @@ def ingest_by_line(uploads: DataFrame) -> DataFrame:
     """
     lines = F.struct(csv_text.split_lines(F.col("content")).alias("lines"))
     first_line = F.get("lines", 0)
-    files = with_fields(uploads, lines).withColumn("width", csv_text.count_line_fields(first_line))
-    widest = max(files.agg(F.max("width")).first()[0] or 1, 1)
-    files = files.withColumn("names", csv_text.split_line_fields(first_line, widest))
-    return _usable_records(files, csv_text.split_line_fields(F.col("line"), widest))
+    header = {"names": csv_text.split_line_fields(first_line), "width": csv_text.count_line_fields(first_line)}
+    files = with_fields(uploads, lines).withColumns(header)
+    return _usable_records(files, csv_text.split_line_fields(F.col("line")))
 
 
 def with_status(uploads: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
 """CSV files as input: large uniform exports, and folders of small uploads that all differ."""
 
-from collections.abc import Iterable
-from pathlib import Path
-from urllib.parse import quote
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.frames import spread
 from textmood.operators.records import bind_text_column, drop_header_rows, drop_null_text
-from textmood.sources.files import SUCCESS_MARKER, folder_writer, many_small_files, mounted_path
+from textmood.sources.files import folder_writer, many_small_files, path_depth
 from textmood.sources.tables import Tables
 
 _WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
@@ -22,8 +19,8 @@ def read_text_csv(spark: SparkSession, path: str, column: str | None = None, **o
     """The distinct records of CSV files that share one header, all columns as strings.
 
     The first column, or the one named, becomes ``text``; rows where it is null or repeats the header
-    are dropped. Files of any size are split among tasks. ``options`` go to Spark's CSV reader: pass
-    ``multiLine=True, escape='"'`` for quoted line breaks and doubled quotes.
+    are dropped. ``options`` go to Spark's CSV reader: pass ``multiLine=True, escape='"'`` for quoted line
+    breaks and doubled quotes. A file is then streamed by one task, and otherwise split among many.
     """
     table = spark.read.options(header=True, **options).csv(path)
     if not table.columns:
@@ -33,13 +30,18 @@ def read_text_csv(spark: SparkSession, path: str, column: str | None = None, **o
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row ``(file_id, dataset, file_name, uploaded_at, content)`` per file in ``folder/DATASET/``.
+    """One row ``(file_id, dataset, file_name, uploaded_at, content)`` per file below ``folder/DATASET/``.
 
     Each file is read whole, so use :func:`read_text_csv` for exports of many megabytes. As always in
-    Spark, files of no bytes and names that start with a dot or an underscore are not seen.
+    Spark, names that start with a dot or an underscore are not seen. Spark lists files of no bytes but
+    never opens them, so these come with null ``content`` and ``uploaded_at``.
     """
     with many_small_files(spark):
-        return _as_uploads(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
+        files = _with_origin(spark.read.options(**_WHOLE_FILES).format("text").load(folder))
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    opened = _as_uploads(files, folder)
+    unopened = _as_uploads(listed, folder).join(opened, "file_id", "left_anti")
+    return opened.unionByName(unopened, allowMissingColumns=True)
 
 
 def load_uploads(tables: Tables, folder: str | None = None) -> DataFrame:
@@ -49,51 +51,38 @@ def load_uploads(tables: Tables, folder: str | None = None) -> DataFrame:
 
 def watch_upload_folder(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The rows of :func:`read_upload_folder` as a stream. ``options`` go to Spark's file source."""
-    return _as_uploads(spark.readStream.options(**_WHOLE_FILES, **options).format("text").load(folder))
+    files = spark.readStream.options(**_WHOLE_FILES, **options).format("text").load(folder)
+    return _as_uploads(_with_origin(files), folder)
 
 
 def write_upload_folder(uploads: DataFrame, folder: str) -> None:
     """Add each upload to ``folder/dataset=NAME`` as a file of its own, then mark the folder complete."""
-    if (mount := mounted_path(uploads.sparkSession, folder)) is not None:
-        _write_to_mount(uploads, mount)
-        return
     # The writer ends every file with a separator. CRLF cannot merge with a last lone CR, as LF would.
     with folder_writer(uploads.select("dataset", "content"), ["dataset"]) as writer:
         writer.option("maxRecordsPerFile", 1).mode("append").text(folder, lineSep="\r\n")
 
 
-def _write_to_mount(uploads: DataFrame, root: Path) -> None:
-    """Write from the tasks directly, since Hadoop may start two processes for each file on a mount.
-
-    A task that is retried writes the same bytes to the same names.
-    """
-
-    def write(files: Iterable[Row]) -> None:
-        for file_id, dataset, content in files:
-            parent = root / f"dataset={quote(dataset, safe='')}"
-            parent.mkdir(exist_ok=True)
-            (parent / f"{file_id}.csv").write_bytes((content or "").encode())
+def _with_origin(files: DataFrame) -> DataFrame:
+    origin = files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    return origin.toDF("path", "uploaded_at", "content")
 
-    root.mkdir(parents=True, exist_ok=True)
-    uploads.select("file_id", "dataset", "content").foreachPartition(write)
-    (root / SUCCESS_MARKER).touch()
 
+def _as_uploads(files: DataFrame, folder: str) -> DataFrame:
+    """Replace ``path`` by the file's id and name, and its dataset: the first folder below the given one."""
 
-def _as_uploads(files: DataFrame) -> DataFrame:
     def unescape(name: Column) -> Column:
         return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-    path = F.col("_metadata.file_path")
-    parent = unescape(F.element_at(F.split(path, "/"), -2))
+    names = F.split(F.regexp_replace("path", "^[^/]*(//[^/]*)?", ""), "/")
+    top = unescape(F.get(names, F.least(F.lit(path_depth(files.sparkSession, folder) + 1), F.size(names) - 2)))
     dataset = (
-        F.when(parent == f"dataset={_UNNAMED}", "")
-        .when(parent.startswith("dataset="), unescape(F.regexp_replace(parent, "^dataset=", "")))
-        .otherwise(parent)
+        F.when(top == f"dataset={_UNNAMED}", "")
+        .when(top.startswith("dataset="), unescape(F.regexp_replace(top, "^dataset=", "")))
+        .otherwise(top)
     )
     return files.select(
-        F.xxhash64(path).alias("file_id"),
+        F.xxhash64(names).alias("file_id"),
         dataset.alias("dataset"),
-        unescape(F.col("_metadata.file_name")).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("uploaded_at"),
-        F.col("value").alias("content"),
+        unescape(F.element_at(names, -1)).alias("file_name"),
+        *files.drop("path").columns,
     )

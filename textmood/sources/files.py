@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -35,9 +34,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, by: Sequence[str] | None = None) -> None:
     """Write a Parquet table in place of any earlier one, and mark it complete at the very end."""
-    df.write.options(**_WHOLE_TABLE).parquet(path, mode="overwrite")
+    df.write.options(**_WHOLE_TABLE).parquet(path, mode="overwrite", partitionBy=by)
 
 
 def append_files(df: DataFrame, folder: str, rows_per_file: int) -> None:
@@ -62,11 +61,16 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """The operating system's name for a path on a mounted file system; ``None`` for HDFS and the like."""
+def path_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
     file_system, location = _locate(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+    return file_system.makeQualified(location).depth()
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

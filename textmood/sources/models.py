@@ -1,4 +1,8 @@
-"""Storing classifiers. Vocabulary, priors, likelihoods and smoothing are one table and one commit."""
+"""Storing classifiers. Vocabulary, priors, likelihoods and smoothing are one table and one commit.
+
+``output/model`` has a few numbered slots. A save writes over the oldest and then marks it with the next
+version number, so one that fails leaves the newest model as it was, and the folder never grows.
+"""
 
 from collections.abc import Callable
 
@@ -7,43 +11,67 @@ from pyspark.sql import functions as F
 
 from textmood.operators.naive_bayes import NaiveBayes
 from textmood.session import session_settings
-from textmood.sources.files import folder_writer, is_complete, list_names, write_table
+from textmood.sources.files import folder_writer, list_names, write_marker, write_table
 
 FITTED, LOADED = "fitted", "loaded"
+KEPT_MODELS = 2
+
+_VERSION_MARKER = "_VERSION-"
 
 
-def save_model(model: NaiveBayes, output: str) -> None:
-    """Replace ``output/model``. Models of several groups each get a folder named after their group."""
+def save_model(model: NaiveBayes, output: str, keep: int = KEPT_MODELS) -> None:
+    """Store a model as the newest of at most ``keep``. Those of several groups get a folder per group."""
+    if keep < 2:
+        raise ValueError("a safe save needs room for two models")
+    spark = model.table.sparkSession
+    versions = _versions(spark, output)
+    slot = min((f"{output}/model/{number}" for number in range(keep)), key=lambda path: versions.get(path, 0))
     if model.by:
         with folder_writer(model.table, model.by) as writer:
-            writer.parquet(f"{output}/model", mode="overwrite")
+            writer.parquet(slot, mode="overwrite")
     else:
-        write_table(model.table, f"{output}/model")
+        write_table(model.table, slot)
+    write_marker(spark, f"{slot}/{_VERSION_MARKER}{max(versions.values(), default=0) + 1}")
+
+
+def model_folder(spark: SparkSession, output: str) -> str | None:
+    """Where the newest completely saved model lies."""
+    versions = _versions(spark, output)
+    return max(versions, key=versions.get, default=None)
 
 
 def load_model(spark: SparkSession, output: str, by: tuple[str, ...] = ()) -> NaiveBayes | None:
-    """The stored model, or ``None`` if it is missing, half-written or untrained.
+    """The newest completely saved model, or ``None`` if there is none or it is untrained.
 
     ``by`` names the group columns that it was saved with; they come back as strings.
     """
-    if not is_complete(spark, f"{output}/model") or (by and not _has_groups(spark, output, by[0])):
+    folder = model_folder(spark, output)
+    if folder is None or (by and not any(name.startswith(f"{by[0]}=") for name in list_names(spark, folder))):
         return None
     with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
-        table = spark.read.parquet(f"{output}/model")
+        table = spark.read.parquet(folder)
     named = table.withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in by})
     model = NaiveBayes(named, by)
     return model if model.is_trained else None
 
 
 def load_or_fit(spark: SparkSession, output: str, fit: Callable[[], NaiveBayes]) -> tuple[NaiveBayes, str]:
-    """The stored model and ``"loaded"``; without one, the result of ``fit``, stored, and ``"fitted"``."""
+    """The stored model and ``"loaded"``; without one, the result of ``fit`` as stored, and ``"fitted"``."""
     if (stored := load_model(spark, output)) is not None:
         return stored, LOADED
     model = fit()
-    if model.is_trained:
-        save_model(model, output)
-    return model, FITTED
+    if not model.is_trained:
+        return model, FITTED
+    save_model(model, output)
+    return load_model(spark, output), FITTED
 
 
-def _has_groups(spark: SparkSession, output: str, column: str) -> bool:
-    return any(name.startswith(f"{column}=") for name in list_names(spark, f"{output}/model"))
+def _versions(spark: SparkSession, output: str) -> dict[str, int]:
+    """The version number of each slot whose save ran to its end."""
+    slots = [f"{output}/model/{name}" for name in list_names(spark, f"{output}/model") if name.isdigit()]
+    return {
+        slot: int(name.removeprefix(_VERSION_MARKER))
+        for slot in slots
+        for name in list_names(spark, slot)
+        if name.startswith(_VERSION_MARKER)
+    }

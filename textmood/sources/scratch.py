@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmood.sources.files import OwnFolders
 
@@ -46,6 +47,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Give every row a number of its own. The table is stored, so a retried task cannot renumber it."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.

@@ -44,12 +44,14 @@ class StreamJob(ABC):
     """A stream that keeps tables under ``output`` current, using the dictionaries of ``corpus``.
 
     Its checkpoint lies in ``output`` too, so a new instance with the same folder resumes the work.
+    The state keeps the ``partitions`` of the first start: by default, the session's shuffle partitions.
     """
 
-    def __init__(self, corpus: Corpus, output: str) -> None:
+    def __init__(self, corpus: Corpus, output: str, partitions: int = 0) -> None:
         self.corpus = corpus
         self.spark = corpus.tables.spark
         self.output = output
+        self._sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
 
     @abstractmethod
     def select_new(self, stream: DataFrame) -> DataFrame:
@@ -63,15 +65,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else just work off what is there.
-
-        The state keeps the ``partitions`` of the first start, by default one per core.
-        """
-        partitions = partitions or self.spark.sparkContext.defaultParallelism
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else just work off what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.select_new(stream).writeStream.foreachBatch(self._apply_in_scope).trigger(**trigger)
-        with session_settings(self.spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with session_settings(self.spark, _STREAM_SETTINGS | self._sizing):
             return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:

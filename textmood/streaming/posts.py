@@ -17,9 +17,10 @@ from textmood.operators.scoring import SCORED_SCHEMA, score_documents
 from textmood.operators.training import examples, training_side
 from textmood.operators.words import word_counts
 from textmood.plans.corpus import Corpus
-from textmood.sources.files import OwnFolders, complete_folders, list_names, write_table
+from textmood.sources.files import complete_folders, write_table
 from textmood.sources.keyed_table import TotalsTable
-from textmood.sources.models import load_model, save_model
+from textmood.sources.models import KEPT_MODELS, load_model, save_model
+from textmood.sources.scratch import materialize
 from textmood.sources.tables import SCHEMAS
 from textmood.streaming.job import StreamJob, first_arrivals
 
@@ -33,7 +34,7 @@ def watch_posts(spark: SparkSession, folder: str, **options: object) -> DataFram
 
 def _new_posts(stream: DataFrame, corpus: Corpus) -> DataFrame:
     usable = usable_posts(stream, corpus.tables["datasets"])
-    return first_arrivals(usable.select("post_id", "dataset", "text", "posted_at"), "post_id")
+    return usable.select("post_id", "dataset", "text", "posted_at").dropDuplicates(["post_id"])
 
 
 def _new_records(stream: DataFrame, corpus: Corpus) -> DataFrame:
@@ -76,8 +77,8 @@ class PostClassifier(PostAppender):
 
     schema = "post_id bigint, dataset string, prediction int, probability double"
 
-    def __init__(self, corpus: Corpus, output: str, model: NaiveBayes) -> None:
-        super().__init__(corpus, output)
+    def __init__(self, corpus: Corpus, output: str, model: NaiveBayes, partitions: int = 0) -> None:
+        super().__init__(corpus, output, partitions)
         self._model = model
 
     def describe(self, posts: DataFrame) -> DataFrame:
@@ -131,13 +132,17 @@ class ModelUpdater(StreamJob):
     """Keeps training the classifier on new records, without reading earlier posts again.
 
     The counts of all terms are kept, also beyond the vocabulary cap, so a term that enters late
-    brings its history. Past the training gate, every batch leaves a model in ``output/models/N``.
+    brings its history. Past the training gate, every batch stores a model, and the newest ``keep`` stay.
     """
 
+    def __init__(self, corpus: Corpus, output: str, partitions: int = 0, keep: int = KEPT_MODELS) -> None:
+        super().__init__(corpus, output, partitions)
+        self._keep = keep
+
     @cached_property
     def _counts(self) -> TotalsTable:
         schema = "is_test boolean, term string, n bigint, records_0 bigint, records_1 bigint"
-        return TotalsTable(self.spark, f"{self.output}/counts", schema, ["is_test", "term"], compact_after=0)
+        return TotalsTable(self.spark, f"{self.output}/counts", schema, ["is_test", "term"])
 
     def select_new(self, stream: DataFrame) -> DataFrame:
         return _new_records(stream, self.corpus)
@@ -148,29 +153,15 @@ class ModelUpdater(StreamJob):
         taught = rows.withColumn("terms", F.when(F.col("is_test"), F.array()).otherwise(F.col("terms")))
         self._counts.upsert(count_terms(taught, ["is_test"]), number)
 
-        counts = self._counts.read()
+        counts = materialize(self._counts.read())
         if (counts.where(is_intercept()).agg(F.sum("n")).first()[0] or 0) > TRAINING_GATE:
             learned = training_side(counts).drop("is_test")
-            self._store(NaiveBayes.from_counts(limit_vocabulary(learned)), number)
+            save_model(NaiveBayes.from_counts(limit_vocabulary(learned)), self.output, self._keep)
 
     def model(self) -> NaiveBayes | None:
         """The newest completely stored model, if the gate has been passed."""
-        for name in reversed(list_names(self.spark, f"{self.output}/models")):
-            if (model := load_model(self.spark, f"{self.output}/models/{name}")) is not None:
-                return model
-        return None
+        return load_model(self.spark, self.output)
 
     def result(self) -> DataFrame:
         model = self.model()
         return model.likelihoods() if model else empty_table(self.spark, LIKELIHOOD_SCHEMA)
-
-    @cached_property
-    def _own_models(self) -> OwnFolders:
-        return OwnFolders(self.spark)
-
-    def _store(self, model: NaiveBayes, number: int) -> None:
-        """Write a batch's model, keeping the one before it for readers that still use it."""
-        folder, outdated = (f"{self.output}/models/{batch:08d}" for batch in (number, number - 2))
-        self._own_models.claim(folder)
-        save_model(model, folder)
-        self._own_models.release(outdated)

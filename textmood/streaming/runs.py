@@ -1,8 +1,9 @@
 """Running a stream job until it has caught up, on a folder of new files or on the archived tables.
 
 Given an ``inbox``, a run processes the files that earlier runs with the same ``output`` have not seen,
-which suits a scheduler. Without one, the archive is copied to ``output/inbox`` once and streamed from
-there in several batches. Either way a rerun resumes where the last run stopped.
+which suits a scheduler. Without one, the archive is streamed in several batches: posts that lie in
+several files from where they are, and anything else from a copy in ``output/inbox``. Either way a rerun
+resumes where the last run stopped. ``partitions`` sizes a new stream's state; 0 leaves that to the session.
 """
 
 import math
@@ -14,7 +15,7 @@ from textmood.operators.frames import empty_table
 from textmood.plans.corpus import Corpus
 from textmood.sources.csv_files import watch_upload_folder, write_upload_folder
 from textmood.sources.files import append_files, is_complete, many_small_files
-from textmood.sources.models import load_model, save_model
+from textmood.sources.models import KEPT_MODELS, load_or_fit
 from textmood.sources.scratch import output_folder
 from textmood.streaming.job import StreamJob
 from textmood.streaming.posts import (
@@ -39,6 +40,8 @@ def feed_posts(job: StreamJob, inbox: str | None = None) -> DataFrame:
         return _work_off(job, watch_posts, inbox, FILES_PER_BATCH)
     inbox, archive = f"{job.output}/inbox", job.corpus.tables["posts"]
     if not is_complete(job.spark, inbox):
+        if (archived := len(archive.inputFiles())) > 1:
+            return _work_off(job, watch_posts, job.corpus.tables.path("posts"), archived / ARCHIVE_BATCHES)
         files = ARCHIVE_BATCHES * job.spark.sparkContext.defaultParallelism
         append_files(archive, inbox, rows_per_file=math.ceil(archive.count() / files))
     delivered = job.spark.read.schema(archive.schema).parquet(inbox).inputFiles()
@@ -63,46 +66,52 @@ def _work_off(job: StreamJob, watch: Callable[..., DataFrame], inbox: str, files
 
 
 def stream_csv_uploads(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None, partitions: int = 0
 ) -> DataFrame:
     """Stream the uploads as CSV files, keeping each dataset's size and class shares current."""
-    return feed_uploads(UploadSummary(Corpus(spark, data_dir), output_folder(spark, output)), inbox)
+    return feed_uploads(UploadSummary(Corpus(spark, data_dir), output_folder(spark, output), partitions), inbox)
 
 
 def stream_score_posts(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None, partitions: int = 0
 ) -> DataFrame:
     """Stream the posts, appending each one's cleaned text and scores to a table exactly once."""
-    return feed_posts(PostScorer(Corpus(spark, data_dir), output_folder(spark, output)), inbox)
+    return feed_posts(PostScorer(Corpus(spark, data_dir), output_folder(spark, output), partitions), inbox)
 
 
 def stream_hourly_sentiment(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None, partitions: int = 0
 ) -> DataFrame:
     """Stream the posts, keeping class counts and mean polarity per dataset and hour of posting."""
-    return feed_posts(HourlySentiment(Corpus(spark, data_dir), output_folder(spark, output)), inbox)
+    return feed_posts(HourlySentiment(Corpus(spark, data_dir), output_folder(spark, output), partitions), inbox)
 
 
 def stream_word_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None, partitions: int = 0
 ) -> DataFrame:
     """Stream the posts, keeping lemma counts per class over the distinct texts."""
-    return feed_posts(WordCounter(Corpus(spark, data_dir), output_folder(spark, output)), inbox)
+    return feed_posts(WordCounter(Corpus(spark, data_dir), output_folder(spark, output), partitions), inbox)
 
 
 def stream_classify_posts(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None, partitions: int = 0
 ) -> DataFrame:
-    """Fit and store the classifier, then stream the posts and append its verdict on each."""
+    """Stream the posts and append the stored classifier's verdict on each. Only a first run fits it."""
     corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
-    if not corpus.model.is_trained:
+    model, _ = load_or_fit(spark, output, lambda: corpus.model)
+    if not model.is_trained:
         return empty_table(spark, PostClassifier.schema)
-    save_model(corpus.model, output)
-    return feed_posts(PostClassifier(corpus, output, load_model(spark, output)), inbox)
+    return feed_posts(PostClassifier(corpus, output, model, partitions), inbox)
 
 
 def stream_update_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    inbox: str | None = None,
+    partitions: int = 0,
+    keep_models: int = KEPT_MODELS,
 ) -> DataFrame:
     """Stream the posts, training the stored classifier further with every batch."""
-    return feed_posts(ModelUpdater(Corpus(spark, data_dir), output_folder(spark, output)), inbox)
+    job = ModelUpdater(Corpus(spark, data_dir), output_folder(spark, output), partitions, keep_models)
+    return feed_posts(job, inbox)
