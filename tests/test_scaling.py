@@ -2,11 +2,13 @@
 
 import re
 import threading
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, frame, post, stated, write_tables
+from tests.support import assert_same_rows, frame, post, stated, tuples, write_tables
 from textmood.cli import jobs
 from textmood.operators import dictionary, frames
 from textmood.operators.training import held_out_side
@@ -34,6 +36,23 @@ def test_deduplication_is_the_only_shuffle_of_the_texts(spark, odd_dir, plan, na
     assert not any("Python" in operator or "Arrow" in operator for operator in operators(text))
 
 
+@pytest.mark.parametrize("name", ["distinct_records", "repeat_weighted_shares"])
+def test_counting_copies_does_not_shuffle_the_texts_again(spark, odd_dir, plan, name):
+    shuffled = re.findall(r"\) Exchange\nInput([^\n]*)", plan(jobs()[name](spark, odd_dir)))
+    assert sum(bool(re.search("(text|first)#", columns)) for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("usual", [None, [], ["good"]])
+def test_a_joined_dictionary_spreads_equal_token_lists(spark, monkeypatch, usual):
+    monkeypatch.setattr(dictionary, "INLINE_LIMIT_ROWS", 0)
+    table = dictionary.TokenDictionary(frame(spark, [("good",)], "word string"), F.col("word"), F.lit(1))
+    lists = frame(spark, [(usual,)] * 2000 + [(["bad", "good"],)], "tokens array<string>")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = tuples(table.look_up(lists, F.col("tokens"), "entries").select(F.spark_partition_id(), "entries"))
+    assert max(Counter(partition for partition, _ in found).values()) < 2001 / 4
+    assert len(found) == 2001 and [None, 1] in [entries for _, entries in found]
+
+
 @pytest.mark.parametrize("name", ["extreme_records", "class_cloud_terms", "tag_sentiment", "sentiment_drivers"])
 def test_filters_on_scores_do_not_repeat_the_cleaning(spark, odd_dir, plan, name):
     assert plan(jobs()[name](spark, odd_dir)).count("https?://") == 1

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import MOMENT, SMALL_LEXICON, assert_same_rows, frame, post, tuples
@@ -72,6 +73,7 @@ def test_only_outdated_versions_of_the_same_run_are_removed(spark, output):
     for n in (1, 2, 3):
         table.replace(frame(spark, [("a", n)], SCHEMA))
     assert sorted(os.listdir(output)) == ["00000000-full", "00000002-full", "00000003-full"]
+    assert table.superseded() == [f"{output}/00000000-full"]
 
 
 def test_merge_updates_known_records_without_scoring_them_again(spark, output):
@@ -105,3 +107,15 @@ def test_merge_that_stopped_between_its_two_writes_can_be_repeated(spark, output
     store = RecordStore(spark, output)
     store.merge(delivery, lexicon)
     assert_same_rows(store.read().select("post_id", "copies"), [(1, 2), (3, 1)])
+
+
+def test_a_small_delivery_reads_only_its_own_parts_of_the_store(spark, output):
+    lexicon, store = Lexicon(frame(spark, SMALL_LEXICON, "sentiment_lexicon")), RecordStore(spark, output)
+    store.merge(frame(spark, [post(at << 20, f"good {at}") for at in range(20)], "posts"), lexicon)
+    files = Path(output).glob("*/*/part=*/*.parquet")
+    unrelated = [file for file in files if 0 not in pq.read_table(file)["post_id"].to_pylist()]
+    for file in unrelated:
+        file.write_text("spoiled on purpose, so that reading it would fail")
+    store.merge(frame(spark, [post(0, "good 0"), post(1, "good 0")], "posts"), lexicon)
+    assert len(unrelated) > 25
+    assert tuples(spark.read.parquet(f"{output}/records/00000001-changes").select("post_id", "copies")) == [(0, 2)]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from textmood.functions.literals import constant
-from textmood.functions.numbers import fingerprint
 from textmood.operators.frames import broadcast_if_small
+from textmood.sources.scratch import with_row_ids
 
 INLINE_LIMIT_ROWS = 100_000
 
@@ -60,18 +60,17 @@ class TokenDictionary:
         return broadcast_if_small(self._table)
 
     def _join(self, df: DataFrame, keys: Column, into: str) -> DataFrame:
-        keyed = df.withColumn("_keys", keys).withColumn("_text", fingerprint("_keys"))
+        """Rows are put together again by an id of their own, so equal, empty and null lists cause no skew."""
+        keyed = with_row_ids(df.withColumn("_keys", keys), "_row")
         in_order = F.sort_array(F.collect_list(F.struct("pos", "entry")))["entry"]
         found = (
-            keyed.select("_text", "_keys")
-            .distinct()
-            .select("_text", F.posexplode("_keys").alias("pos", "key"))
+            keyed.select("_row", F.posexplode("_keys").alias("pos", "key"))
             .join(self._join_side, "key", "left")
-            .groupBy("_text")
+            .groupBy("_row")
             .agg(in_order.alias(into))
         )
         no_entries = F.when(F.col("_keys").isNotNull(), F.array())
-        joined = keyed.join(found, "_text", "left")
+        joined = keyed.join(found, "_row", "left")
         return joined.select(*df.columns, F.coalesce(into, no_entries).alias(into))
 
 

@@ -14,6 +14,9 @@ from textmood.sources.scratch import materialize
 UNDETERMINED = "und"
 TIE_TOLERANCE = 1e-9
 
+# Every language takes a column of the plan. Far more codes than this point to a broken sample table.
+MAX_LANGUAGES = 500
+
 # Spark finds a substring by walking from the start, so long tokens are first cut into pieces.
 _PIECE_LENGTH = 256
 
@@ -62,7 +65,9 @@ class LanguageDetector:
 
         ``trigrams`` counts those that some language knows; without any, ``lang`` is ``und``.
         """
-        masses = dict(sorted(self._masses().collect()))
+        masses = dict(self._masses().orderBy("lang").take(MAX_LANGUAGES + 1))
+        if len(masses) > MAX_LANGUAGES:
+            raise ValueError(f"the samples name more than {MAX_LANGUAGES} languages")
         if not masses:
             unknown = {"lang": F.lit(UNDETERMINED), "trigrams": F.lit(0).cast("long")}
             return cleaned.select(*keep).withColumns(unknown)

@@ -7,9 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.cleaning import CLASSIC_RULES, Rule, clean_text
+from textmood.functions.numbers import fingerprint
 from textmood.functions.tokens import lower_tokens, plain_tokens, remove_stopwords
 from textmood.operators.frames import stack_rows
 
+_RECORD_COLUMNS = ("post_id", "dataset", "text", "app_lang", "posted_at")
+
 
 def bind_text_column(df: DataFrame, column: str | None = None) -> DataFrame:
     """Name one column ``text``, the first by default. Others of that name get their position added."""
@@ -45,14 +48,33 @@ def dedup_records(posts: DataFrame, datasets: DataFrame) -> DataFrame:
     Texts are compared before cleaning. Copies collapse ahead of the shuffle, so a text that fills
     much of the table does not overload a task, and Spark skips the aggregates a job does not read.
     """
-    records = posts.groupBy("dataset", "text").agg(
-        F.min("post_id").alias("post_id"),
-        F.min_by("app_lang", "post_id").alias("app_lang"),
-        F.min_by("posted_at", "post_id").alias("posted_at"),
-        F.count_distinct("post_id").alias("copies"),
-    )
-    columns = ["post_id", "dataset", "text", "app_lang", "posted_at", "copies"]
-    return usable_posts(records, datasets).select(*columns)
+    records = posts.groupBy("dataset", "text").agg(*_first_post())
+    return usable_posts(records, datasets).select(*_RECORD_COLUMNS)
+
+
+def records_with_copies(posts: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The rows of :func:`dedup_records` with ``copies``, the number of distinct posts of each.
+
+    The posts are counted by a digest of their text, so the texts themselves are still shuffled only once.
+    """
+    narrow = posts.select(record_key(), "post_id", "app_lang", "posted_at").distinct()
+    counted = narrow.groupBy("record_key").agg(*_first_post(), F.count("*").alias("copies"))
+    return usable_posts(keyed_texts(posts).join(counted, "record_key"), datasets).select(*_RECORD_COLUMNS, "copies")
+
+
+def record_key() -> Column:
+    """The digest that stands in for a post's dataset and text."""
+    return fingerprint("dataset", "text").alias("record_key")
+
+
+def keyed_texts(posts: DataFrame) -> DataFrame:
+    """The distinct ``(record_key, dataset, text)``, partitioned so that a join on the key does not move them."""
+    return posts.groupBy(record_key()).agg(F.first("dataset").alias("dataset"), F.first("text").alias("text"))
+
+
+def _first_post() -> list[Column]:
+    described = [F.min_by(name, "post_id").alias(name) for name in ("app_lang", "posted_at")]
+    return [F.min("post_id").alias("post_id"), *described]
 
 
 # Nearly every plan holds these two expressions, and building them takes many calls into the JVM.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textmood.operators import uploads
 from textmood.operators.diagnostics import funnel
+from textmood.operators.records import records_with_copies
 from textmood.plans.corpus import Corpus
 from textmood.sources.csv_files import load_uploads
 from textmood.sources.results import write_result
@@ -34,7 +35,8 @@ def validate_csv_files(
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records to analyse: each text once per dataset, without nulls and stray headers."""
-    return Corpus(spark, data_dir).records
+    tables = Tables(spark, data_dir)
+    return records_with_copies(tables["posts"], tables["datasets"])
 
 
 def record_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from textmood.operators import highlights, shares, trends
-from textmood.operators.records import with_words
+from textmood.operators.records import records_with_copies, with_words
+from textmood.operators.scoring import score_documents
 from textmood.plans.corpus import Corpus
 from textmood.sources.results import publish_reports
 from textmood.sources.scratch import materialize, output_folder
@@ -35,7 +36,8 @@ def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_weighted_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class shares by distinct text beside shares by posting volume, which deduplication hides."""
     corpus = Corpus(spark, data_dir)
-    return shares.shares_by_volume(corpus.scored, corpus.tables["datasets"])
+    records = records_with_copies(corpus.tables["posts"], corpus.tables["datasets"])
+    return shares.shares_by_volume(score_documents(records, corpus.lexicon, "words"), corpus.tables["datasets"])
 
 
 def tag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.functions.tokens import plain_tokens, remove_stopwords
+from textmood.functions.tokens import format_text, plain_tokens
 from textmood.operators.diagnostics import profile_shift
 from textmood.operators.records import rule_impact, with_clean_text, with_words
 from textmood.plans.corpus import Corpus
@@ -32,9 +32,8 @@ def cleaning_profile_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's lower-case tokens, and the text that is left without the stop words."""
-    tokens = plain_tokens(F.col("clean_text")).alias("tokens")
-    tokenized = Corpus(spark, data_dir).cleaned.select("post_id", tokens)
-    return tokenized.withColumn("formatted_text", F.array_join(remove_stopwords(F.col("tokens")), " "))
+    text, cleaned = F.col("clean_text"), Corpus(spark, data_dir).cleaned
+    return cleaned.select("post_id", plain_tokens(text).alias("tokens"), format_text(text).alias("formatted_text"))
 
 
 def lemmatize_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.operators.frames import broadcast_if_small, empty_table
@@ -24,6 +24,9 @@ class KeyedTable:
     upsert costs what the change costs, readers never see half of one, and a writer that was stopped
     can write the same number again. When more than ``compact_after`` sets of changes have piled up,
     they are folded into a new full table. There must be one writer at a time.
+
+    ``part`` may map each key to one of a fixed number of subfolders, so that looking up a few keys
+    reads only theirs.
     """
 
     def __init__(
@@ -33,12 +36,14 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
+        part: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._empty = empty_table(spark, schema)
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._part = part
         self._own = OwnFolders(spark)
 
     def next_version(self) -> int:
@@ -46,24 +51,30 @@ class KeyedTable:
         versions = self._live_versions(None)
         return versions[-1][0] + 1 if versions else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a version."""
-        full, *changes = [self._scan(*version) for version in self._live_versions(before)] or [self._empty]
+    def read(self, before: int | None = None, parts: Sequence[int] | None = None) -> DataFrame:
+        """The table, or some of its parts, as it is or as it was before a version."""
+        full, *changes = [self._scan(*version, parts) for version in self._live_versions(before)] or [self._empty]
         return self._combine(full, changes) if changes else full
 
     def matching(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that share a key with a stored table. If that is small, this one is not shuffled."""
-        return self.read(before).join(broadcast_if_small(rows.select(*self._keys)), self._keys, "left_semi")
+        parts = None if self._part is None else [part for (part,) in rows.select(self._part).distinct().collect()]
+        return self.read(before, parts).join(broadcast_if_small(rows.select(*self._keys)), self._keys, "left_semi")
+
+    def superseded(self) -> list[str]:
+        """The folders that neither readers nor a repeat of the last version need, and that may be deleted.
+
+        A writer deletes those that it wrote itself. Those of earlier runs are left to the table's owner.
+        """
+        needed = self._live_versions(self.next_version() - 1)
+        return [self._folder(*version) for version in self._all_versions() if needed and version < needed[0]]
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         version = self.next_version() if version is None else version
-        still_read = self._live_versions(version)
         self._write(rows, version, _FULL)
-        # What readers may be using, or a repeat of this version would need, is kept.
-        for older in self._all_versions():
-            if still_read and older < still_read[0]:
-                self._own.release(self._folder(*older))
+        for folder in self.superseded():
+            self._own.release(folder)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert rows with unique keys, in place of any with the same key."""
@@ -82,12 +93,18 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self._path}/{version:08d}-{kind}"
 
-    def _scan(self, version: int, kind: str) -> DataFrame:
-        return self._spark.read.schema(self._empty.schema).parquet(self._folder(version, kind))
+    def _scan(self, version: int, kind: str, parts: Sequence[int] | None = None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._empty.schema.toDDL()}, part int")
+        stored = reader.parquet(self._folder(version, kind))
+        return (stored if parts is None else stored.where(F.col("part").isin(parts))).drop("part")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        self._own.claim(self._folder(version, kind))
-        write_table(rows.to(self._empty.schema), self._folder(version, kind))
+        folder, rows = self._folder(version, kind), rows.to(self._empty.schema)
+        self._own.claim(folder)
+        if self._part is None:
+            write_table(rows, folder)
+        else:
+            write_table(rows.withColumn("part", self._part), folder, by=["part"])
 
     def _all_versions(self) -> list[tuple[int, str]]:
         names = (_VERSION_NAME.fullmatch(name) for name in list_names(self._spark, self._path))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.functions.cleaning import clean_text
-from textmood.functions.numbers import fingerprint
+from textmood.operators.records import keyed_texts, record_key
 from textmood.operators.scoring import SCORE_COLUMNS, Lexicon
 from textmood.sources.keyed_table import KeyedTable
-from textmood.sources.scratch import materialize
+from textmood.sources.scratch import materialize, scratch_scope
 
 RECORD_SCHEMA = (
     "record_key binary, post_id bigint, dataset string, text string, copies bigint, "
@@ -15,6 +15,10 @@ RECORD_SCHEMA = (
     "first_received timestamp, last_received timestamp"
 )
 
+# These two fix the layout of a store, so they cannot change once it has been written.
+PARTS = 32
+ID_RANGE_BITS = 20
+
 
 class RecordStore:
     """One scored row per ``(dataset, text)``, beside a ledger of the post ids already counted.
@@ -22,11 +26,16 @@ class RecordStore:
     The ids are a table of their own because a single text can have billions of them. A merge writes
     the ledger first and the records last, and only a complete version of the records counts, so a
     merge that stopped at any point can simply be run again.
+
+    The ledger is divided by ranges of ids and the records by their key, and a merge reads only the
+    parts that its delivery touches. It never reads the stored texts.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        self._records = KeyedTable(spark, f"{output}/records", RECORD_SCHEMA, ["record_key"])
-        self._ledger = KeyedTable(spark, f"{output}/counted_posts", "post_id bigint", ["post_id"])
+        by_key = F.pmod(F.hash("record_key"), F.lit(PARTS))
+        by_id = F.pmod(F.shiftright("post_id", ID_RANGE_BITS), F.lit(PARTS**2))
+        self._records = KeyedTable(spark, f"{output}/records", RECORD_SCHEMA, ["record_key"], part=by_key)
+        self._ledger = KeyedTable(spark, f"{output}/counted_posts", "post_id bigint", ["post_id"], part=by_id)
 
     def read(self) -> DataFrame:
         """All records."""
@@ -34,24 +43,28 @@ class RecordStore:
 
     def merge(self, posts: DataFrame, lexicon: Lexicon) -> None:
         """Take in usable posts. Known ids change nothing, and only unknown texts are scored."""
-        version = self._records.next_version()
-        delivery = posts.select("post_id", "dataset", "text", "received_at")
-        if version:
-            delivery = delivery.join(self._ledger.matching(delivery, version), "post_id", "left_anti")
-        fresh = materialize(delivery.distinct().withColumn("record_key", fingerprint("dataset", "text")))
-        if fresh.isEmpty():
-            return
+        with scratch_scope(posts.sparkSession):
+            version = self._records.next_version()
+            fresh = materialize(posts.select("post_id", record_key(), "received_at").distinct())
+            if version:
+                fresh = materialize(fresh.join(self._ledger.matching(fresh, version), "post_id", "left_anti"))
+            if not fresh.isEmpty():
+                self._ledger.upsert(fresh, version)
+                self._records.upsert(self._merged(fresh, keyed_texts(posts), lexicon), version)
 
-        arrivals = fresh.groupBy("record_key", "dataset", "text").agg(
+    def _merged(self, fresh: DataFrame, texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+        """The records of the fresh posts, combined with what is stored about them."""
+        arrivals = fresh.groupBy("record_key").agg(
             F.min("post_id").alias("post_id"),
             F.count("*").alias("copies"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
         stored = self._records.matching(fresh).drop("dataset", "text")
-        joined = arrivals.join(stored.select("record_key", F.struct("*").alias("known")), "record_key", "left")
+        known = stored.select("record_key", F.struct("*").alias("known"))
+        joined = texts.join(arrivals, "record_key").join(known, "record_key", "left")
         unknown_text = F.when(F.col("known").isNull(), F.col("text"))
-        merged = lexicon.score_text(joined, clean_text(unknown_text, "words")).withColumns(
+        return lexicon.score_text(joined, clean_text(unknown_text, "words")).withColumns(
             {
                 "post_id": F.least("post_id", "known.post_id"),
                 "copies": F.col("copies") + F.zeroifnull("known.copies"),
@@ -60,5 +73,3 @@ class RecordStore:
                 **{name: F.coalesce(f"known.{name}", name) for name in SCORE_COLUMNS},
             }
         )
-        self._ledger.upsert(fresh, version)
-        self._records.upsert(merged, version)
