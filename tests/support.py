@@ -69,10 +69,14 @@ def evaluate(spark, function, values, kind="string"):
 
 def stated(name, data_dir):
     """The result of a job's SQL statement, computed by DuckDB."""
+    return queried(statement(name), data_dir)
+
+
+def queried(query, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return connection.sql(statement(name)).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def _order(row):

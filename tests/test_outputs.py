@@ -2,20 +2,24 @@
 
 import json
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import LEXICON, odd_tables
 from tests.support import MOMENT, SMALL_LEXICON, assert_same_rows, post, spelled, stated, tuples, write_tables
 from textmood.operators.analysis import Settings, analyze
 from textmood.operators.features import vocabulary_size
+from textmood.operators.naive_bayes import NaiveBayes
 from textmood.plans import analysis, classifier, incremental, lexicon, reports, scores, words
 from textmood.plans.corpus import Corpus
+from textmood.sources.files import list_names
 from textmood.sources.keyed_table import KeyedTable
-from textmood.sources.models import load_model, load_or_fit
+from textmood.sources.models import load_model, load_or_fit, model_folder, save_model
 from textmood.sources.results import read_report
+from textmood.sources.scratch import checkpoint_root
 
 
 def opinions(count):
@@ -117,16 +121,52 @@ def test_a_loaded_model_predicts_the_same_bits(spark, odd_dir, output):
 
 
 def test_a_half_written_model_counts_as_absent(spark, odd_dir, output):
-    Path(output, "model").mkdir(parents=True)
-    Path(output, "model", "part-0.parquet").write_text("cut off on purpose")
+    Path(output, "model", "0").mkdir(parents=True)
+    Path(output, "model", "0", "part-0.parquet").write_text("cut off on purpose")
     assert load_or_fit(spark, output, lambda: Corpus(spark, odd_dir).model)[1] == "fitted"
     assert load_or_fit(spark, output, lambda: pytest.fail("fitted again"))[1] == "loaded"
 
 
+def test_a_failed_save_keeps_the_last_model_and_versions_do_not_pile_up(spark, odd_dir, output):
+    model = Corpus(spark, odd_dir).model
+    for alpha in (1.0, 2.0, 3.0):
+        save_model(NaiveBayes.from_counts(model.counts, alpha=alpha), output)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        save_model(NaiveBayes(model.table.withColumn("n", F.raise_error("stopped on purpose").cast("long"))), output)
+    assert load_model(spark, output).table.first()["alpha"] == 3.0
+    assert sorted(os.listdir(f"{output}/model")) == ["0", "1"]
+
+
+def test_each_weeks_model_can_be_applied_alone(spark, tmp_path, output):
+    arrivals = [MOMENT] * 201 + [MOMENT + timedelta(days=20)] * 3
+    posts = [post(at, text, received_at=arrivals[at]) for at, text in enumerate(opinions(204))]
+    weeks = classifier.retrain_model_weekly(spark, write_tables(tmp_path, posts=posts, sentiment_lexicon=SMALL_LEXICON), output)
+    assert_same_rows(weeks, [(date(2025, 3, 3), 201, 0, 0, None, None), (date(2025, 3, 17), 3, 201, 203, 3, 3)])
+
+    new = write_tables(tmp_path / "new", posts=[post(1, "Bad, bad tea"), post(1, "Bad, bad tea"), post(2, "good")])
+    found = classifier.classify_table(spark, new, f"{output}/weeks/2025-03-17")
+    assert_same_rows(found.select("known_terms", "unknown_terms", "prediction"), [(1, 1, 0), (1, 1, 0), (1, 0, 1)])
+    with pytest.raises(FileNotFoundError):
+        classifier.classify_table(spark, new, f"{output}/weeks/2025-03-03")
+
+
+def test_settings_reach_the_files_and_only_the_output_is_left(spark, tmp_path, output):
+    data_dir, scratch = tables_of(tmp_path / "in", opinions(60)), list_names(spark, checkpoint_root(spark))
+    analysis.analyze_with_settings(spark, data_dir, output)
+    (sheet,) = Path(output).glob("reports/dataset=shop/report=top_words/*.csv")
+    assert sheet.read_text().startswith('"place","lemma","n"\n"1","good","40"\n')
+    assert len(list(Path(output).glob("reports/dataset=shop/*/*.csv"))) == 8
+    assert json.loads(load_model(spark, output, ("dataset",)).table.first()["settings"])["seed"] == 7
+
+    analysis.analyze_datasets(spark, data_dir, output)
+    assert not list(Path(output).glob("reports/*/*/*.csv")) and load_model(spark, output, ("dataset",)) is None
+    assert list_names(spark, checkpoint_root(spark)) == scratch
+
+
 def test_each_large_dataset_has_its_model_stored_under_its_name(spark, odd_dir, output):
     comparison = classifier.per_dataset_models(spark, odd_dir, output).where("trained_words > 0")
     stored = vocabulary_size(load_model(spark, output, ("dataset",)).table, ["dataset"])
-    assert os.path.isdir(f"{output}/model/dataset=shop")
+    assert os.path.isdir(f"{model_folder(spark, output)}/dataset=shop")
     assert_same_rows(stored, comparison.select("dataset", "trained_words"))
 
 
@@ -150,6 +190,9 @@ def test_refresh_leaves_the_folders_of_other_datasets_alone(spark, tmp_path, out
     assert_same_rows(incremental.published_shares(spark, output), first)
     assert {(row[0], row[-1]) for row in first} == {("quiet", 1), ("busy", 2), ("new", 2)}
 
+    alone = incremental.refresh_results(spark, data_dir, output, late.isoformat())
+    assert {(row[0], row[-1]) for row in tuples(alone)} == {("quiet", 1), ("busy", 3), ("new", 3)}
+
 
 def test_export_has_headers_and_drops_a_class_that_is_gone(spark, tmp_path, output):
     scores.export_class_texts(spark, tables_of(tmp_path / "first", ["good", "bad"]), output)
@@ -173,3 +216,9 @@ def test_updated_scores_equal_a_full_rescoring(spark, odd_dir, tmp_path, output)
     edited_dir = write_tables(tmp_path / "edited", **odd_tables() | {"sentiment_lexicon": edited})
     expected = stated("score_records", edited_dir)
     assert_same_rows(KeyedTable(spark, f"{output}/scores", lexicon.SCORED_SCHEMA, ["post_id"]).read(), expected)
+
+
+def test_stored_scores_are_updated_without_the_posts(spark, odd_dir, tmp_path, output):
+    KeyedTable(spark, f"{output}/scores", lexicon.SCORED_SCHEMA, ["post_id"]).replace(scores.score_records(spark, odd_dir))
+    without_posts = write_tables(tmp_path / "dictionaries", **odd_tables() | {"posts": []})
+    assert_same_rows(lexicon.rescore_stored(spark, without_posts, output), stated("rescore_after_edits", odd_dir))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from textmood.operators.analysis import Settings
 from textmood.plans import (
     analysis,
     classifier,
@@ -51,6 +52,35 @@ _OPTION_HELP = {
     "lexicon_xml": "XML file of scored word senses, such as en-sentiment.xml",
     "wordnet_dir": "WordNet database folder that holds index.noun and noun.exc",
     "since": "the instant from which posts count as new, such as 2025-04-27T00:00:00Z",
+    "text_column": "the column that holds the texts; the first by default",
+    "separator": "the character between fields",
+    "escape": "the character that escapes a quote inside quotes; give a double quote if they are doubled",
+    "multi_line": "let quoted fields span lines",
+    "line_end": "the characters that end a record; if given, line breaks inside fields stay exactly as they are",
+    "model_dir": "the output folder of the job that stored the model",
+    "table": "the name of the table of texts in the data folder",
+    "partitions": "how many partitions a new stream keeps its state in; the session's shuffle partitions by default",
+    "keep_models": "how many of the newest models to keep, at least 2",
+    "max_iterations": "how many iterations may pass before the fit fails",
+    "topics": "how many topics to look for",
+    "passes": "how often the fit passes over all records",
+    "cleaning": "the cleaning rules: classic or tidy",
+    "stop_words": "the words to leave out of word counts, instead of the default list",
+    "top_words": "how many of the most frequent lemmas to list",
+    "cloud_size": "how many terms a word cloud has",
+    "training_gate": "a classifier is trained only on more non-neutral records than this",
+    "test_fraction": "the share of records held out to evaluate the classifier",
+    "seed": "the seed of the draw that holds records out",
+    "max_terms": "the size of the classifier's vocabulary",
+    "alpha": "the classifier's smoothing",
+    "report_format": "parquet, json or csv",
+}
+
+_OPTION_KINDS = {
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    Sequence[str]: {"nargs": "*"},
 }
 
 
@@ -67,6 +97,14 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A job's further parameters, with one for each field in place of its ``settings``."""
+    parameters = dict(inspect.signature(job).parameters)
+    if parameters.pop("settings", None):
+        parameters |= inspect.signature(Settings).parameters
+    return list(parameters.values())[2:]
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="textmood", description="Opinion analysis of large text collections.")
@@ -75,12 +113,13 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the input tables")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in _options(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
                 help=_OPTION_HELP[parameter.name],
+                **_OPTION_KINDS.get(parameter.annotation, {}),
             )
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
     return parser
@@ -90,6 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then show its first rows or save its result."""
     options = vars(build_parser().parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
+    if chosen := {field: options.pop(field) for field in inspect.signature(Settings).parameters if field in options}:
+        options["settings"] = Settings(**chosen)
     spark = build_session(f"textmood {name}")
     with scratch_scope(spark):
         result = jobs()[name](spark, **options)

@@ -18,13 +18,20 @@ from textmood.operators.naive_bayes import NaiveBayes
 from textmood.operators.shares import class_distribution, score_points, sentiment_counts, sentiment_shares
 from textmood.operators.training import examples, fit_gated, held_out_side
 from textmood.operators.words import TOP_WORDS, top_words, word_counts
+from textmood.session import run_together
+from textmood.sources.results import REPORT_FORMATS
 from textmood.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The choices that shape an analysis."""
+    """The choices that shape an analysis.
 
+    ``cleaning`` is a profile of ``clean_text``. Without a ``report_format``, a corpus gets Parquet tables,
+    and the small reports of single datasets are JSON lines.
+    """
+
+    cleaning: str = "classic"
     stop_words: Sequence[str] = STOP_WORDS
     top_words: int = TOP_WORDS
     cloud_size: int = CLOUD_SIZE
@@ -33,6 +40,11 @@ class Settings:
     seed: int = SPLIT_SEED
     max_terms: int = MAX_TERMS
     alpha: float = 1.0
+    report_format: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.report_format not in (None, *REPORT_FORMATS):
+            raise ValueError(f"unknown report format {self.report_format!r}; choose from {REPORT_FORMATS}")
 
 
 class Analysis(NamedTuple):
@@ -40,6 +52,7 @@ class Analysis(NamedTuple):
 
     reports: dict[str, DataFrame]
     model: NaiveBayes
+    predictions: DataFrame
     evaluation: dict[str, DataFrame]
     summary: DataFrame
 
@@ -48,7 +61,14 @@ def analyze(
     scored: DataFrame, lemmatizer: Lemmatizer, id_column: str, by: Sequence[str] = (), settings: Settings = Settings()
 ) -> Analysis:
     """Analyse each group of a scored table. It is read several times, so it should be a stored one."""
-    counts = sentiment_counts(scored, by)
+    rows = examples(scored, settings.test_fraction, settings.seed)
+    counts, model = run_together(
+        scored.sparkSession,
+        [
+            lambda: materialize(sentiment_counts(scored, by)),
+            lambda: fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms),
+        ],
+    )
     lemma_counts = lemmatizer.merge_counts(word_counts(scored, by, settings.stop_words), by)
     reports = {
         "class_shares": class_distribution(counts, by),
@@ -56,10 +76,8 @@ def analyze(
         "top_words": top_words(lemma_counts, by, settings.top_words),
         "cloud_terms": class_term_weights(scored, by, settings.cloud_size, settings.stop_words),
     }
-    rows = examples(scored, settings.test_fraction, settings.seed)
-    model = fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms)
     predictions = materialize(model.predict(held_out_side(rows), [id_column, *by, "target"]))
-    return Analysis(reports, model, evaluation_tables(model, predictions), run_summary(counts, model))
+    return Analysis(reports, model, predictions, evaluation_tables(model, predictions), run_summary(counts, model))
 
 
 def evaluation_tables(model: NaiveBayes, predictions: DataFrame) -> dict[str, DataFrame]:
@@ -68,7 +86,7 @@ def evaluation_tables(model: NaiveBayes, predictions: DataFrame) -> dict[str, Da
     # A row without a target counts nowhere, but gives a model with no test rows its four cells.
     placeholders = model.table.where(is_intercept()).select(*by)
     cells = confusion_matrix(predictions.unionByName(placeholders, allowMissingColumns=True), by)
-    points = roc_curve(predictions, by)
+    points = materialize(roc_curve(predictions, by))
     return {
         "confusion_cells": cells if model.is_trained else cells.limit(0),
         "roc_points": points,

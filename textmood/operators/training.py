@@ -26,7 +26,8 @@ from textmood.operators.features import (
 from textmood.operators.frames import broadcast_if_small, empty_table, stack_rows, with_totals
 from textmood.operators.naive_bayes import NaiveBayes
 from textmood.operators.ranking import top_k
-from textmood.sources.scratch import materialize
+from textmood.operators.records import with_clean_text
+from textmood.sources.scratch import materialize, with_row_ids
 
 ALPHAS = (0.01, 0.1, 1.0, 10.0)
 FOLDS = 5
@@ -59,7 +60,7 @@ def fit_gated(
 ) -> NaiveBayes:
     """Fit on the training side of each group that has more than ``gate`` examples on both together."""
     if by:
-        large = rows.groupBy(*by).count().where(F.col("count") > gate).select(*by)
+        large = materialize(rows.groupBy(*by).count().where(F.col("count") > gate).select(*by))
         return NaiveBayes.fit(with_totals(training_side(rows), large, by), by, alpha=alpha, max_terms=max_terms)
     model = NaiveBayes.fit(training_side(rows), alpha=alpha, max_terms=max_terms)
     # The training side alone settles the matter for all but tiny corpora, which spares a pass.
@@ -68,6 +69,20 @@ def fit_gated(
     return NaiveBayes(model.table.limit(0))
 
 
+def classify_texts(rows: DataFrame, model: NaiveBayes) -> DataFrame:
+    """Add to every row with a raw ``text`` its ``known_terms``, ``unknown_terms``, ``prediction`` and ``probability``.
+
+    Terms count once each. A null text is classified like an empty one, and an untrained model gives no rows.
+    """
+    numbered = with_row_ids(rows, "_row")
+    texts = numbered.select("_row", F.coalesce("text", F.lit("")).alias("text"))
+    termed = with_terms(with_clean_text(texts, "words")).withColumn("held", F.size(F.array_distinct("terms")))
+    unknown_terms = (F.col("held") - F.col("known_terms")).alias("unknown_terms")
+    predicted = model.predict(termed if model.is_trained else termed.limit(0), ["_row", "held"])
+    verdicts = predicted.select("_row", "known_terms", unknown_terms, "prediction", "probability")
+    return numbered.drop(*verdicts.columns[1:]).join(verdicts, "_row").drop("_row")
+
+
 def strongest_terms(model: NaiveBayes, lexicon: DataFrame, k: int = 50) -> DataFrame:
     """Each class's ``k`` terms that are likeliest in it against the other, marked if in the lexicon."""
 

@@ -3,66 +3,159 @@
 A rerun replaces every output, also after a stop. The summary of a corpus is written last.
 """
 
+import json
 import sys
 from contextlib import redirect_stdout
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmood.functions.numbers import fingerprint
-from textmood.operators.analysis import analyze
+from textmood.functions.stop_words import STOP_WORDS
+from textmood.operators.analysis import Analysis, Settings, analyze
+from textmood.operators.evaluation import is_correct
+from textmood.operators.features import is_intercept
 from textmood.operators.records import preview
 from textmood.operators.scoring import SCORE_COLUMNS, score_documents
 from textmood.operators.uploads import ingest
 from textmood.plans.corpus import Corpus
+from textmood.session import run_together
 from textmood.sources.csv_files import load_uploads, read_text_csv
 from textmood.sources.models import save_model
-from textmood.sources.results import publish_reports, write_result, write_results
-from textmood.sources.scratch import materialize, output_folder
-
-
-def analyze_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+from textmood.sources.results import publish_reports, write_result, write_results, write_summary_sheet
+from textmood.sources.scratch import materialize, output_folder, scratch_scope
+
+# For collections of a few hundred texts, whose reports people open in a spreadsheet.
+SMALL_COLLECTIONS = Settings(
+    cleaning="tidy",
+    stop_words=(*[word for word in STOP_WORDS if word not in ("no", "not", "but")], "new", "thanks"),
+    training_gate=50,
+    test_fraction=0.2,
+    seed=7,
+    max_terms=1000,
+    report_format="csv",
+)
+
+
+def analyze_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Analyse all posts as one corpus, write every result as a table and return the summary row."""
     corpus = Corpus(spark, data_dir)
     records = corpus.records.select("post_id", "dataset", "text")
-    return _analyze_as_one(corpus, records, "post_id", output_folder(spark, output))
-
+    return _analyze_as_one(corpus, records, "post_id", output_folder(spark, output), settings)
+
+
+def analyze_csv_export(
+    spark: SparkSession,
+    data_dir: str,
+    csv: str,
+    output: str | None = None,
+    text_column: str | None = None,
+    separator: str = ",",
+    escape: str = "\\",
+    multi_line: bool = False,
+    line_end: str | None = None,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Analyse one headed CSV export of any size as a corpus; ``data_dir`` need only hold the dictionaries.
 
-def analyze_csv_export(spark: SparkSession, data_dir: str, csv: str, output: str | None = None) -> DataFrame:
-    """Analyse one headed CSV export of any size as a corpus; ``data_dir`` need only hold the dictionaries."""
-    rows = read_text_csv(spark, csv)
-    records = rows.select(fingerprint("*").alias("record_id"), "text")
-    return _analyze_as_one(Corpus(spark, data_dir), records, "record_id", output_folder(spark, output))
+    The summary is also written for spreadsheets, as a single CSV file in ``output/summary_sheet``.
+    """
+    output = output_folder(spark, output)
+    options = {"sep": separator, "escape": escape, "multiLine": multi_line} | ({"lineSep": line_end} if line_end else {})
+    records = read_text_csv(spark, csv, text_column, **options).select(fingerprint("*").alias("record_id"), "text")
+    return write_summary_sheet(_analyze_as_one(Corpus(spark, data_dir), records, "record_id", output, settings), output)
 
 
 def analyze_csv_datasets(
-    spark: SparkSession, data_dir: str, output: str | None = None, upload_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    upload_dir: str | None = None,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Analyse each dataset's uploaded CSV files by themselves and return one summary row per dataset.
 
-    Reports go to ``output/reports/dataset=NAME`` and classifiers to ``output/model/dataset=NAME``. All
-    datasets are processed together, so their number does not add to the number of Spark jobs.
+    Reports go to ``output/reports/dataset=NAME`` and classifiers to ``output/model``. All datasets are
+    processed together, so their number does not add to the number of Spark jobs.
     """
     corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
     uploads = load_uploads(corpus.tables, upload_dir)
     records = ingest(uploads).distinct().select(fingerprint("*").alias("record_id"), "dataset", "text")
-    scored = write_result(score_documents(records, corpus.lexicon), output, "scored_records")
-    _show_stages(scored)
-
-    analysis = analyze(scored, corpus.lemmatizer, "record_id", ["dataset"])
-    every_dataset = uploads.select("dataset").distinct().join(analysis.summary, "dataset", "left")
-    summary = materialize(every_dataset.fillna(0, ["total_rows", "trained_words"]))
-    save_model(analysis.model, output)
-    publish_reports({**analysis.reports, **analysis.evaluation, "summary": summary}, output, "reports")
+    with scratch_scope(spark):
+        scored = _store_scores(corpus, records, output, settings)
+        _show_stages(scored)
+        analysis = analyze(scored, corpus.lemmatizer, "record_id", ["dataset"], settings)
+        every_dataset = uploads.select("dataset").distinct().join(analysis.summary, "dataset", "left")
+        summary = write_result(every_dataset.fillna(0, ["total_rows", "trained_words"]), output, "summary")
+        _publish(analysis._replace(summary=summary), output, settings)
     return summary
 
 
-def _analyze_as_one(corpus: Corpus, records: DataFrame, id_column: str, output: str) -> DataFrame:
-    scored = write_result(score_documents(records, corpus.lexicon), output, "scored_records")
-    analysis = analyze(scored, corpus.lemmatizer, id_column)
-    # An untrained model has no rows. Writing it all the same keeps an earlier run's from surviving.
-    save_model(analysis.model, output)
-    write_results(records.sparkSession, {**analysis.reports, **analysis.evaluation}, output)
-    return write_result(analysis.summary, output, "summary")
+def analyze_datasets(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
+    """Analyse each dataset's posts by themselves, and return its shares, top lemmas and classifier's record.
+
+    Reports go to ``output/reports/dataset=NAME``, and classifiers with their settings to ``output/model``.
+    """
+    corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
+    with scratch_scope(spark):
+        scored = _store_scores(corpus, corpus.records.select("post_id", "dataset", "text"), output, settings)
+        analysis = analyze(scored, corpus.lemmatizer, "post_id", ["dataset"], settings)
+        analysis.reports["top_words"] = materialize(analysis.reports["top_words"])
+        _publish(analysis, output, settings)
+        return write_result(_overview(analysis), output, "summary")
+
+
+def analyze_with_settings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Analyse each dataset with the settings for small collections: tidy cleaning, a low gate, CSV reports."""
+    return analyze_datasets(spark, data_dir, output, SMALL_COLLECTIONS)
+
+
+def _store_scores(corpus: Corpus, records: DataFrame, output: str, settings: Settings) -> DataFrame:
+    return write_result(score_documents(records, corpus.lexicon, settings.cleaning), output, "scored_records")
+
+
+def _store_model(analysis: Analysis, output: str, settings: Settings) -> None:
+    """An untrained model has no rows. Storing it all the same keeps an earlier run's from being loaded."""
+    described = analysis.model.table.withColumn("settings", F.lit(json.dumps(asdict(settings))))
+    save_model(replace(analysis.model, table=described), output)
+
+
+def _analyze_as_one(corpus: Corpus, records: DataFrame, id_column: str, output: str, settings: Settings) -> DataFrame:
+    spark = records.sparkSession
+    with scratch_scope(spark):
+        analysis = analyze(_store_scores(corpus, records, output, settings), corpus.lemmatizer, id_column, (), settings)
+        tables, file_format = analysis.reports | analysis.evaluation, settings.report_format or "parquet"
+        run_together(
+            spark,
+            [lambda: _store_model(analysis, output, settings), lambda: write_results(spark, tables, output, file_format)],
+        )
+        return write_result(analysis.summary, output, "summary")
+
+
+def _publish(analysis: Analysis, output: str, settings: Settings) -> None:
+    _store_model(analysis, output, settings)
+    reports = {"summary": analysis.summary, **analysis.reports, **analysis.evaluation}
+    publish_reports(reports, output, "reports", file_format=settings.report_format or "json")
+
+
+def _overview(analysis: Analysis) -> DataFrame:
+    by_place = F.sort_array(F.collect_list(F.struct("place", "lemma")))["lemma"].alias("top_lemmas")
+    tested = [F.count("*").alias("test_rows"), F.count_if(is_correct()).alias("correct")]
+    return (
+        analysis.summary.join(analysis.reports["top_words"].groupBy("dataset").agg(by_place), "dataset", "left")
+        .join(analysis.model.counts.where(is_intercept()).withColumnRenamed("n", "train_rows"), "dataset", "left")
+        .join(analysis.predictions.groupBy("dataset").agg(*tested), "dataset", "left")
+        .select(
+            *analysis.summary.drop("trained_words").columns,
+            F.coalesce("top_lemmas", F.array()).alias("top_lemmas"),
+            *[F.zeroifnull(name).alias(name) for name in ("train_rows", "test_rows", "trained_words", "correct")],
+        )
+    )
 
 
 def _show_stages(scored: DataFrame) -> None:

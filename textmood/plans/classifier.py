@@ -1,20 +1,26 @@
 """Jobs that train, store, evaluate and apply the Naive Bayes classifier."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.functions.sentiment import NEUTRAL
+from textmood.functions.utc import utc_week
 from textmood.operators import evaluation, training
 from textmood.operators.analysis import evaluation_tables
 from textmood.operators.features import split_train_test, vocabulary_size, weak_labels, with_terms
 from textmood.operators.naive_bayes import NaiveBayes
-from textmood.operators.scoring import filter_sentiment
+from textmood.operators.retraining import WeeklyModels
+from textmood.operators.scoring import filter_sentiment, score_documents
 from textmood.plans.corpus import Corpus
-from textmood.sources.models import load_or_fit, save_model
-from textmood.sources.results import write_results
-from textmood.sources.scratch import materialize, output_folder
+from textmood.plans.ingest import ingest_csv_files
+from textmood.session import run_together
+from textmood.sources.models import load_model, load_or_fit, save_model
+from textmood.sources.results import write_result, write_results
+from textmood.sources.scratch import materialize, output_folder, scratch_scope
+from textmood.sources.tables import Tables
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,12 +28,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None =
 
     With 200 or fewer non-neutral records nothing is trained or written.
     """
-    corpus = Corpus(spark, data_dir)
-    model, predictions = corpus.model, materialize(corpus.predictions)
-    if model.is_trained:
-        output = output_folder(spark, output)
-        save_model(model, output)
-        write_results(spark, evaluation_tables(model, predictions), output)
+    corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
+    with scratch_scope(spark):
+        model, predictions = corpus.model, materialize(corpus.predictions)
+        if model.is_trained:
+            save_model(model, output)
+            write_results(spark, evaluation_tables(model, predictions), output)
+        return spark.createDataFrame(_training_summary(model, predictions).toArrow())
+
+
+def _training_summary(model: NaiveBayes, predictions: DataFrame) -> DataFrame:
     return evaluation.outcome_counts(predictions).select(
         F.lit(model.is_trained).alias("trained"),
         F.lit(sum(model.class_sizes)).cast("long").alias("train_rows"),
@@ -60,6 +70,55 @@ def load_or_fit_model(spark: SparkSession, data_dir: str, output: str | None = N
     return first.unionByName(run(2, lambda: NaiveBayes.fit(corpus.examples.limit(0))))
 
 
+def classify_table(
+    spark: SparkSession, data_dir: str, model_dir: str, table: str = "posts", output: str | None = None
+) -> DataFrame:
+    """Apply the model stored in ``model_dir`` to any table with a ``text``, replacing ``output/predictions``."""
+    model = load_model(spark, model_dir)
+    if model is None:
+        raise FileNotFoundError(f"{model_dir} holds no trained model")
+    return _write_predictions(spark.read.parquet(Tables(spark, data_dir).path(table)), model, output)
+
+
+def classify_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Classify every usable post with the model in ``output``, which is fitted only if there is none."""
+    corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
+    model, _ = load_or_fit(spark, output, lambda: corpus.model)
+    posts = corpus.posts.select("post_id", "dataset", "text").distinct()
+    return _write_predictions(posts, model, output).select("post_id", "dataset", "prediction", "probability")
+
+
+def classify_new_uploads(
+    spark: SparkSession, data_dir: str, output: str | None = None, upload_dir: str | None = None
+) -> DataFrame:
+    """Classify the uploaded texts with the model in ``output``, fitted on the posts only if there is none."""
+    output = output_folder(spark, output)
+    model, _ = load_or_fit(spark, output, lambda: Corpus(spark, data_dir).model)
+    texts = ingest_csv_files(spark, data_dir, upload_dir).select("dataset", "text").distinct()
+    return _write_predictions(texts, model, output)
+
+
+def _write_predictions(texts: DataFrame, model: NaiveBayes, output: str | None) -> DataFrame:
+    output = output_folder(texts.sparkSession, output)
+    with scratch_scope(texts.sparkSession):
+        return write_result(training.classify_texts(texts, model), output, "predictions")
+
+
+def retrain_model_weekly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay a weekly retraining, and compare each week's model with the first on that week's records.
+
+    A week's model can be loaded from ``output/weeks/YYYY-MM-DD``, named after its Monday.
+    """
+    corpus, output = Corpus(spark, data_dir), output_folder(spark, output)
+    arrival = [F.min("post_id").alias("post_id"), utc_week(F.min("received_at")).alias("week")]
+    with scratch_scope(spark):
+        scored = score_documents(corpus.posts.groupBy("dataset", "text").agg(*arrival), corpus.lexicon, "words")
+        models = WeeklyModels(materialize(with_terms(weak_labels(scored)).select("post_id", "week", "terms", "target")))
+        saves = [partial(save_model, models.model_of(week), f"{output}/weeks/{week}") for week in models.weeks]
+        run_together(spark, saves)
+        return write_result(models.comparison(), output, "weekly_accuracy")
+
+
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model: each class's prior, and its smoothed chance of holding each vocabulary term."""
     return Corpus(spark, data_dir).model.likelihoods()

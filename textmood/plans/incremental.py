@@ -10,7 +10,7 @@ from textmood.operators.shares import class_distribution, sentiment_counts
 from textmood.plans.corpus import Corpus
 from textmood.sources.record_store import RecordStore
 from textmood.sources.results import publish_reports, read_report
-from textmood.sources.scratch import materialize, output_folder
+from textmood.sources.scratch import materialize, output_folder, scratch_scope
 from textmood.sources.tables import SCHEMAS
 
 
@@ -28,9 +28,10 @@ def publish_shares(corpus: Corpus, posts: DataFrame, output: str, run: int, keep
 def refresh_shares(corpus: Corpus, output: str, since: str, run: int) -> None:
     """Recompute the datasets that received any row since an instant; leave the other folders alone."""
     posts = corpus.tables["posts"]
-    touched = materialize(posts.where(_received_since(since)).select("dataset").distinct())
-    affected = posts.join(broadcast_if_small(touched), "dataset", "left_semi")
-    publish_shares(corpus, affected, output, run, keep_others=True)
+    with scratch_scope(posts.sparkSession):
+        touched = materialize(posts.where(_received_since(since)).select("dataset").distinct())
+        affected = posts.join(broadcast_if_small(touched), "dataset", "left_semi")
+        publish_shares(corpus, affected, output, run, keep_others=True)
 
 
 def published_shares(spark: SparkSession, output: str) -> DataFrame:
@@ -50,6 +51,13 @@ def republish_results(
     return published_shares(spark, output)
 
 
+def refresh_results(spark: SparkSession, data_dir: str, output: str, since: str) -> DataFrame:
+    """Refresh, in the class shares that ``output`` holds, just the datasets that grew after ``since``."""
+    last_run = published_shares(spark, output).agg(F.max("run")).first()[0] or 0
+    refresh_shares(Corpus(spark, data_dir), output, since, last_run + 1)
+    return published_shares(spark, output)
+
+
 def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, output: str) -> DataFrame:
     """Upsert one delivery of posts into the scored records stored in ``output``, and return them all."""
     corpus = Corpus(spark, data_dir)

@@ -47,9 +47,20 @@ def merge_lexicon_edits(spark: SparkSession, data_dir: str, output: str | None =
 def rescore_after_edits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the scores in ``output/scores``, update them to the edited lexicon and list what moved."""
     output = output_folder(spark, output)
-    scores = KeyedTable(spark, f"{output}/scores", SCORED_SCHEMA, ["post_id"])
-    scores.replace(score_records(spark, data_dir))
+    _stored_scores(spark, output).replace(score_records(spark, data_dir))
+    return rescore_stored(spark, data_dir, output)
 
+
+def _stored_scores(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/scores", SCORED_SCHEMA, ["post_id"])
+
+
+def rescore_stored(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Update the scores that ``output/scores`` holds to the edited lexicon, without reading the posts.
+
+    They must have been scored with the ``sentiment_lexicon`` that the edits apply to.
+    """
+    scores = _stored_scores(spark, output)
     old_lexicon = Tables(spark, data_dir)["sentiment_lexicon"]
     rescored = materialize(rescore(scores.read(), old_lexicon, merge_lexicon_edits(spark, data_dir, output)))
     scores.upsert(rescored)

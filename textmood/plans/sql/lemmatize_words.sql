@@ -1,19 +1,6 @@
--- Every content word with its lemma, found by trying each ending swap on the word.
+-- Every content word with its lemma.
 WITH occurrences AS (
     SELECT post_id, (generate_subscripts(words, 1) - 1)::INT AS pos, unnest(words) AS word
     FROM (SELECT post_id, regexp_extract_all(formatted_text, '[^ ]+') AS words FROM $format_records)
-), words AS (
-    SELECT DISTINCT word FROM occurrences
-), swaps(plural, singular) AS (
-    VALUES ('s', ''), ('ses', 's'), ('ves', 'f'), ('xes', 'x'), ('zes', 'z'),
-        ('ches', 'ch'), ('shes', 'sh'), ('men', 'man'), ('ies', 'y')
-), candidates AS (
-    SELECT word, word AS lemma FROM words
-    UNION SELECT form, lemma FROM lemma_exceptions
-    UNION SELECT word, left(word, length(word) - length(plural)) || singular
-    FROM words JOIN swaps ON ends_with(word, plural) WHERE word NOT IN (SELECT form FROM lemma_exceptions)
-), chosen AS (
-    SELECT word, first(lemma ORDER BY length(lemma), lemma) AS lemma
-    FROM candidates JOIN noun_lemmas USING (lemma) GROUP BY word
 )
-SELECT post_id, pos, word, coalesce(lemma, word) AS lemma FROM occurrences LEFT JOIN chosen USING (word)
+FROM $lemmatized_occurrences

@@ -13,7 +13,7 @@ from textmood.session import run_together
 from textmood.sources.files import folder_writer, many_small_files, write_table
 
 # With these, Spark's CSV writer and reader keep every character of a value.
-_EXACT_CSV = {
+EXACT_CSV = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -22,6 +22,17 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FORMAT_OPTIONS = {"parquet": {}, "json": {"ignoreNullFields": True}, "csv": EXACT_CSV}
+REPORT_FORMATS = tuple(_FORMAT_OPTIONS)
+
+# The columns of the summary, with their headings in a spreadsheet.
+_SHEET_HEADINGS = {
+    "total_rows": "Total Rows",
+    "positive_pct": "Positive Data",
+    "negative_pct": "Negative Data",
+    "trained_words": "Trained Words",
+}
+
 
 def write_result(df: DataFrame, output: str, name: str) -> DataFrame:
     """Replace the Parquet table ``output/name`` and return it as stored."""
@@ -29,22 +40,41 @@ def write_result(df: DataFrame, output: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{output}/{name}")
 
 
-def write_results(spark: SparkSession, tables: Mapping[str, DataFrame], output: str) -> None:
-    """Replace several Parquet tables under ``output``, side by side."""
-    run_together(spark, [partial(write_table, df, f"{output}/{name}") for name, df in tables.items()])
+def write_results(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output: str, file_format: str = "parquet"
+) -> None:
+    """Replace several tables under ``output``, side by side, in one of the ``REPORT_FORMATS``."""
+
+    def write(name: str) -> None:
+        tables[name].write.options(**_FORMAT_OPTIONS[file_format]).save(f"{output}/{name}", file_format, "overwrite")
+
+    run_together(spark, [partial(write, name) for name in tables])
+
+
+def write_summary_sheet(summary: DataFrame, output: str) -> DataFrame:
+    """Replace ``output/summary_sheet`` by a single CSV file of the one summary row, and return it as stored."""
+    path, sheet = f"{output}/summary_sheet", summary.select(*_SHEET_HEADINGS).withColumnsRenamed(_SHEET_HEADINGS)
+    sheet.coalesce(1).write.csv(path, mode="overwrite", header=True)
+    return summary.sparkSession.read.csv(path, sheet.schema, header=True).toDF(*_SHEET_HEADINGS)
 
 
-def publish_reports(reports: Mapping[str, DataFrame], output: str, name: str, keep_others: bool = False) -> None:
-    """Write each dataset's rows of each report to ``output/name/dataset=D/report=R`` as JSON lines.
+def publish_reports(
+    reports: Mapping[str, DataFrame], output: str, name: str, keep_others: bool = False, file_format: str = "json"
+) -> None:
+    """Write each dataset's rows of each report to ``output/name/dataset=D/report=R``.
 
     All earlier reports under ``name`` are replaced. With ``keep_others``, only the folders that get rows are.
     """
-    named = [df.withColumn("report", F.lit(report)) for report, df in reports.items()]
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    with folder_writer(rows, ["dataset", "report"]) as writer:
-        if keep_others:
-            writer.option("partitionOverwriteMode", "dynamic")
-        writer.json(f"{output}/{name}", mode="overwrite", ignoreNullFields=True)
+    tables = [df.withColumn("report", F.lit(report)) for report, df in reports.items()]
+    if file_format == "json":
+        # JSON lines leave out the columns that a row lacks, so all reports can share one write.
+        tables = [reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)]
+    for written, rows in enumerate(tables):
+        with folder_writer(rows, ["dataset", "report"]) as writer:
+            if keep_others:
+                writer.option("partitionOverwriteMode", "dynamic")
+            mode = "append" if written and not keep_others else "overwrite"
+            writer.options(**_FORMAT_OPTIONS[file_format]).save(f"{output}/{name}", file_format, mode)
 
 
 def read_report(spark: SparkSession, output: str, name: str, report: str, schema: str) -> DataFrame:
@@ -60,11 +90,11 @@ def read_report(spark: SparkSession, output: str, name: str, report: str, schema
 def write_class_texts(scored: DataFrame, output: str) -> None:
     """Replace ``output/class_texts`` by a folder of headed CSV files for each class in ``scored``."""
     texts = scored.select("post_id", "clean_text", "sentiment")
-    writer = texts.write.options(**_EXACT_CSV, partitionOverwriteMode="static").partitionBy("sentiment")
+    writer = texts.write.options(**EXACT_CSV, partitionOverwriteMode="static").partitionBy("sentiment")
     writer.csv(f"{output}/class_texts", mode="overwrite")
 
 
 def read_class_texts(spark: SparkSession, output: str) -> DataFrame:
     """The exported texts as ``(post_id, sentiment, clean_text)``."""
-    reader = spark.read.options(**_EXACT_CSV).schema("post_id bigint, clean_text string, sentiment string")
+    reader = spark.read.options(**EXACT_CSV).schema("post_id bigint, clean_text string, sentiment string")
     return reader.csv(f"{output}/class_texts").select("post_id", "sentiment", "clean_text")

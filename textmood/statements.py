@@ -43,6 +43,11 @@ def statement(name: str) -> str:
     source = _source(name)
     if source is None:
         raise KeyError(f"no statement is named {name!r}")
-    template = Template(source.read_text(encoding="utf-8"))
+    return expand(source.read_text(encoding="utf-8"))
+
+
+def expand(query: str) -> str:
+    """A query with every ``$name`` replaced by the statement or fragment of that name."""
+    template = Template(query)
     parts = {key: _FRAGMENTS.get(key) or f"(\n{statement(key)})" for key in template.get_identifiers()}
     return template.substitute(parts)
