@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from textmood.llm import shuffles
 from textmood.llm.shuffles import repeated_postings, salted_join
 from textmood.session import session_settings
 
@@ -27,7 +28,9 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(Counter(row[2] for row in found).values()) < 30_000 / 4
 
 
-def test_only_postings_with_repeated_keys_are_kept(spark):
+@pytest.mark.parametrize("fan_out", [4, 4096])
+def test_only_postings_with_repeated_keys_are_kept(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shuffles, "MAX_FAN_OUT", fan_out)
     keys = np.concatenate([np.random.default_rng(6).integers(-2000, 2000, 3000), np.full(3000, 7)])
 
     def postings_of(chunk):

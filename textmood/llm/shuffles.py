@@ -1,6 +1,8 @@
 """Shuffles that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,9 @@ ROWS_PER_SALT = 256
 MAX_SALTS = 2**16
 MAX_SALTED_KEYS = 100_000
 
+# More buckets than this are reached in several shuffles, so that the arrays stay long.
+MAX_FAN_OUT = 4096
+
 _POSTINGS_PER_BUCKET = 500_000
 _POSTINGS_PER_FLUSH = 1_000_000
 
@@ -60,17 +65,16 @@ def repeated_postings(
     one row per chunk and hash bucket, and only the repeated ones become rows of their own. ``expected``
     is their rough number, which sizes the buckets.
     """
-    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, expected // _POSTINGS_PER_BUCKET)
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(4 * tasks, expected // _POSTINGS_PER_BUCKET)
+    levels = math.ceil(math.log(buckets, MAX_FAN_OUT))
+    fan_out = math.ceil(buckets ** (1 / levels))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for chunk in text_chunks(batches):
-            pending.append(postings_of(chunk))
-            if sum(map(len, pending)) >= _POSTINGS_PER_FLUSH:
-                yield _packed(pa.concat_batches(pending), buckets)
-                pending = []
-        if any(map(len, pending)):
-            yield _packed(pa.concat_batches(pending), buckets)
+        return _pack_all(map(postings_of, text_chunks(batches)), fan_out)
+
+    def repack(batches: Iterator[pa.RecordBatch], finer: int) -> Iterator[pa.RecordBatch]:
+        return _pack_all((pa.record_batch({name: rows[name].flatten() for name in columns}) for rows in batches), finer)
 
     def keep_repeated(blocks: pa.Table) -> pa.Table:
         postings = pa.table({name: blocks[name].combine_chunks().flatten() for name in columns})
@@ -81,7 +85,24 @@ def repeated_postings(
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     plain = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return texts.mapInArrow(pack, f"bucket long, {arrays}").groupBy("bucket").applyInArrow(keep_repeated, plain)
+    packed, is_settled = texts.mapInArrow(pack, f"bucket long, {arrays}"), F.col("bucket") < 0
+    for level in range(2, levels + 1):
+        stored = store(packed)
+        gathered = stored.where(~is_settled).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        refined = gathered.mapInArrow(partial(repack, finer=fan_out**level), stored.schema)
+        packed = refined.unionByName(stored.where(is_settled))
+    return packed.groupBy("bucket").applyInArrow(keep_repeated, plain)
+
+
+def _pack_all(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for postings in batches:
+        pending.append(postings)
+        if sum(map(len, pending)) >= _POSTINGS_PER_FLUSH:
+            yield _packed(pa.concat_batches(pending), buckets)
+            pending = []
+    if any(map(len, pending)):
+        yield _packed(pa.concat_batches(pending), buckets)
 
 
 def _packed(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:

@@ -93,7 +93,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 13, broadcast_bytes: int
     travelling = routed.where("NOT crowded").unionByName(crowded.join(busiest, _SHARD, "left_anti"))
     staying = crowded.join(busiest, _SHARD, "left_semi")
     spans = _match_at_shards(travelling, window).unionByName(_match_by_broadcast(staying, window))
-    found = store(spans.groupBy("doc_id", "version").agg(F.collect_list(F.struct("first", "end")).alias("found")))
+    found = store(spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "end")).alias("found")))
 
     cut = chunked_udf(_without_spans, _RESULT)(text_of("row.text"), F.coalesce("found", F.array()))
     return unboxed(
