@@ -50,7 +50,9 @@ def test_thirteen_quoted_words_are_retrieved_wherever_they_stand():
     assert retrieved >= {(at, at) for at in range(120)}
 
 
-def test_leaks_are_verified_by_question_and_answer(spark):
+@pytest.mark.parametrize("index_bytes", [150, 10_000])
+def test_leaks_are_verified_by_question_and_answer(spark, monkeypatch, index_bytes):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", index_bytes)
     items = [(7, QUESTION, ANSWER), (7, QUESTION, ANSWER), (8, "Name the größte moon", None), (9, None, "?")]
     leaky = {
         f"{prose(random.Random(15), 20_000)} {QUESTION}\n{ANSWER}": [(7, 1.0, 1.0)],
@@ -70,7 +72,7 @@ def test_leaks_are_verified_by_question_and_answer(spark):
 
 
 def test_words_that_merely_come_in_the_same_order_are_no_leak():
-    scattered = " and ".join(QUESTION.split()).replace(" and ", " also ")
+    scattered = " also ".join(QUESTION.split())
     assert index_of([QUESTION]).leaks(pa.array([scattered])).to_pylist() == [[]]
 
 
@@ -79,9 +81,9 @@ def test_the_last_sentence_is_the_answer(spark):
     assert_same_rows(split_items(benchmark), [(1, "One. Two?", "\nThree."), (2, "Just 3.5 one. ", ""), (3, "", "")])
 
 
-def test_no_items_and_too_many(spark, monkeypatch):
+def test_no_items_and_one_that_is_too_large(spark, monkeypatch):
     docs = documents(spark, [(1, QUESTION)])
     assert_same_rows(find_leaks(docs, frame(spark, [], ITEMS)), [(1, QUESTION, False, [])])
-    monkeypatch.setattr(decontamination, "MAX_ITEM_BYTES", 50)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 50)
     with pytest.raises(ValueError, match="at most 50"):
         find_leaks(docs, frame(spark, [(1, QUESTION, ANSWER)], ITEMS))

@@ -5,7 +5,8 @@ the items. All items that score above their threshold are retrieved, and then ch
 how much of their question and answer the document holds. The index is broadcast, so nothing is shuffled.
 """
 
-from functools import cache
+import math
+from functools import cache, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -13,18 +14,19 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmood.llm.batches import chunked_udf, ranges, share
-from textmood.llm.rows import boxed, text_of, unboxed
+from textmood.llm.rows import boxed, text_of, unboxed, with_findings
+from textmood.llm.shuffles import store
 from textmood.llm.wand import NO_TERM, BlockMaxIndex
 from textmood.llm.words import Words, sequence_hashes
 
 # The usual BM25 constants: how fast repeats of a term saturate, and how much an item's length counts.
 K1, B = 1.2, 0.75
 
-MAX_ITEM_BYTES = 32 * 2**20
+MAX_INDEX_BYTES = 8 * 2**20
 MATCH_WORDS = 5
 
 _PASSAGE_STRIDE = 20
@@ -54,8 +56,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_words: int = 13, min_overl
 
     An item's retrieval threshold is the score of its least telling run of ``min_words`` words, so no
     document that quotes so many words in a row is missed. Null and empty texts are clean, items without
-    words never leak, and repeated items count once. Items beyond ``MAX_ITEM_BYTES`` in all raise an
-    error; check against such a collection part by part.
+    words never leak, and repeated items count once. Items beyond ``MAX_INDEX_BYTES`` in all are dealt
+    into several indexes, each with its own word statistics and its own pass over the documents.
     """
     return unboxed(
         _searched(docs, items, min_words, min_overlap), contaminated=F.size("leaks") > 0, leaks=F.col("leaks")
@@ -70,12 +72,32 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, min_words: int = 13, mi
 def _searched(docs: DataFrame, items: DataFrame, min_words: int, min_overlap: float) -> DataFrame:
     parts = [text_of(name).alias(name) for name in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items take {size} bytes, and an index is built of at most {MAX_ITEM_BYTES}")
-    index = share(docs.sparkSession, ItemIndex(items.toArrow().sort_by("item_id"), min_words, min_overlap))
-    leaks = chunked_udf(lambda texts: index.value.leaks(texts), _LEAKS)
-    return boxed(docs).select("row", leaks(text_of("row.text")).alias("leaks"))
+    rows, shares = boxed(docs), _shares_that_fit(items)
+
+    def leaks_of(some_items: DataFrame) -> Column:
+        index = share(docs.sparkSession, ItemIndex(some_items.toArrow().sort_by("item_id"), min_words, min_overlap))
+        return chunked_udf(lambda texts: index.value.leaks(texts), _LEAKS)(text_of("row.text"))
+
+    if len(shares) == 1:
+        return rows.withColumn("leaks", leaks_of(items))
+    found = [store(rows.select("doc_id", "version", F.explode(leaks_of(own)).alias("leak"))) for own in shares]
+    leaks = F.sort_array(F.collect_set("leak")).alias("leaks")
+    gathered = reduce(DataFrame.unionByName, found).groupBy("doc_id", "version").agg(leaks)
+    return with_findings(rows, gathered).withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def _shares_that_fit(items: DataFrame) -> list[DataFrame]:
+    """The items, dealt by hash into shares that are each measured to fit an index."""
+    size, count = F.octet_length("question") + F.octet_length("answer") + 8, 1
+    while True:
+        number = F.pmod(F.xxhash64(*items.columns), F.lit(count))
+        sizes = items.groupBy(number).agg(F.sum(size).alias("share"), F.max(size).alias("item"))
+        largest_share, largest_item = sizes.agg(F.max("share"), F.max("item")).fillna(0).first()
+        if largest_item > MAX_INDEX_BYTES:
+            raise ValueError(f"an item takes {largest_item} bytes, and an index holds at most {MAX_INDEX_BYTES}")
+        if largest_share <= MAX_INDEX_BYTES:
+            return [items.where(number == at) for at in range(count)]
+        count = math.ceil(count * largest_share / MAX_INDEX_BYTES)
 
 
 class ItemIndex:
