@@ -65,7 +65,7 @@ class RuleEnsemble:
         for rule in sorted(_boosted_rules(features, is_good, trees, depth), key=lambda rule: len(rule.conditions)):
             covered = rule.covers(features)
             # A rule and its opposite divide the examples alike, so one of them is enough.
-            rules.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule)
+            rules.setdefault(np.packbits(covered ^ covered[0]).tobytes(), rule.simplified())
         design = np.column_stack([rule.covers(features) for rule in (Rule(), *rules.values())])
         intercept, *weights = lasso_logistic(design, is_good, penalty).tolist()
         return cls(intercept, tuple((rule, weight) for rule, weight in zip(rules.values(), weights) if weight))
@@ -173,7 +173,9 @@ def _shrink(values: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     return np.sign(values) * np.maximum(np.abs(values) - amounts, 0)
 
 
-def _coordinate_descent(start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _coordinate_descent(
+    start: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
     weights, gradient = start.copy(), gradient.copy()
     for _ in range(_SWEEPS_PER_STEP):
         for index in np.flatnonzero((weights != 0) | (np.abs(gradient) > penalties)):

@@ -63,7 +63,7 @@ class DecisionList:
             covered = rule.covers(features)
             if not rule.conditions or is_bad[covered].sum() < max(min_covered, min_precision * covered.sum()):
                 break
-            rules.append(rule)
+            rules.append(rule.simplified())
             features, is_bad = features[~covered], is_bad[~covered]
         return cls(tuple(rules))
 

@@ -11,12 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textmood.llm.batches import chunked_udf, lengths_of, struct_array
+from textmood.llm.batches import chunked_udf, lengths_of, ranges, struct_array
 from textmood.llm.rows import SPACES, text_of
 from textmood.llm.words import Words, is_digit, is_upper, scramble, sequence_hashes, starts_character
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+VARIETY_WINDOW = 100
 MAX_EXAMPLES = 20_000
 
 # Each ratio with its numerator and denominator. A ratio with nothing to divide by is 0.
@@ -41,7 +42,8 @@ def text_counts(text: Column) -> Column:
 
     ``word_chars`` counts code points in words. ``n_lines`` counts the lines that have a word, and
     ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words in
-    runs of five that the text has twice or more, the first run included.
+    runs of five that the text has twice or more, the first run included. ``n_distinct_words`` starts
+    afresh every hundred words, or else long texts would all look repetitive.
     """
     return chunked_udf(_count, ", ".join(f"{name} long" for name in COUNTS))(text)
 
@@ -61,7 +63,8 @@ def _count(texts: pa.Array) -> pa.Array:
     row, first = words.windows(REPEAT_WINDOW)
     windows = pd.Series(sequence_hashes(words.hashes, REPEAT_WINDOW)[first] + salts[row])
     repeated = first[windows.duplicated(keep=False).to_numpy()]
-    seen_before = pd.Series(words.hashes + np.repeat(salts, words.counts)).duplicated().to_numpy()
+    stretch = ranges(np.zeros_like(words.counts), words.counts).astype(np.uint64) // VARIETY_WINDOW
+    seen_before = pd.Series(words.hashes + np.repeat(salts, words.counts) + stretch).duplicated().to_numpy()
 
     split = pc.split_pattern(texts, "\n")
     lines = pd.DataFrame({"row": pc.list_parent_indices(split), "line": split.flatten().dictionary_encode().indices})
@@ -115,6 +118,10 @@ class Rule:
         """This rule with one more condition."""
         return Rule((*self.conditions, condition))
 
+    def simplified(self) -> "Rule":
+        """This rule, grown from loose to tight, with only its last bound on each side of a feature."""
+        return Rule(tuple({(part.feature, part.above): part for part in self.conditions}.values()))
+
     def covers(self, features: np.ndarray) -> np.ndarray:
         """Marks the rows of a matrix of ``FEATURES`` for which the rule holds."""
         tests = (part.holds(features[:, FEATURES.index(part.feature)]) for part in self.conditions)
