@@ -28,8 +28,10 @@ def test_an_export_is_read_and_analysed_as_the_options_say(spark, tmp_path, outp
     (tmp_path / "export.csv").write_text('stars;body\n1;"tea,good\n""really"";"\n2;bad tea\n')
     data_dir = write_tables(tmp_path / "tables", sentiment_lexicon=SMALL_LEXICON)
     reading = ["--text-column", "body", "--separator", ";", "--escape", '"', "--multi-line"]
-    settings = "--cleaning tidy --stop-words tea bad --top-words 1 --training-gate 1 --test-fraction 0 --report-format csv"
-    cli.main(["analyze_csv_export", data_dir, "--csv", f"{tmp_path}/export.csv", "--output", output, *reading, *settings.split()])
+    words = ["--cleaning", "tidy", "--stop-words", "tea", "bad", "--top-words", "1", "--report-format", "csv"]
+    training = ["--training-gate", "1", "--test-fraction", "0"]
+    folders = [data_dir, "--csv", f"{tmp_path}/export.csv", "--output", output]
+    cli.main(["analyze_csv_export", *folders, *reading, *words, *training])
     (sheet,), (top,) = (Path(output, name).glob("*.csv") for name in ("summary_sheet", "top_words"))
     assert sheet.read_text() == "Total Rows,Positive Data,Negative Data,Trained Words\n2,50.0,50.0,4\n"
     assert top.read_text().splitlines()[1:] == ['"1","good","1"']

@@ -84,7 +84,8 @@ def test_a_file_of_no_bytes_is_reported_and_quarantined(spark, empty_dir, upload
     Path(upload_dir, "my shop", "no bytes é.csv").touch()
     statuses = validate_csv_files(spark, empty_dir, output, upload_dir).select("dataset", "status")
     assert_same_rows(statuses, [("my shop", "ok"), ("my shop", "malformed"), ("my shop", "empty"), ("1+1%", "ok")])
-    assert_same_rows(spark.read.parquet(f"{output}/quarantined_files").select("file_name"), [("b.csv",), ("no bytes é.csv",)])
+    quarantine = spark.read.parquet(f"{output}/quarantined_files")
+    assert_same_rows(quarantine.select("file_name"), [("b.csv",), ("no bytes é.csv",)])
 
 
 def test_a_very_wide_line_is_read_beside_narrow_ones(spark):

@@ -108,7 +108,8 @@ def test_planted_topics_are_recovered(spark):
 def test_a_topic_of_the_rarest_words_is_found_whatever_the_partitioning(spark):
     rare = [f"rare{letter}" for letter in "abcdefghij"]
     rows = [(at, "long", "Negative", spelled(word)) for at in range(12) for word in range(5100)]
-    rows += [(at, "short", "Negative", lemma) for at in range(20, 30) for lemma in rare] + [(30, "short", "Negative", None)]
+    rows += [(at, "short", "Negative", lemma) for at in range(20, 30) for lemma in rare]
+    rows += [(30, "short", "Negative", None)]
     found = discover_topics(frame(spark, rows, LEMMA_SCHEMA), k=2, passes=3)
     short = found.where("dataset = 'short'").select("lemmas", "records", "share")
     assert_same_rows(short, [(" ".join(rare), 10, 10 / 11), ("", 1, 1 / 11)])

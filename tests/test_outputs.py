@@ -140,7 +140,8 @@ def test_a_failed_save_keeps_the_last_model_and_versions_do_not_pile_up(spark, o
 def test_each_weeks_model_can_be_applied_alone(spark, tmp_path, output):
     arrivals = [MOMENT] * 201 + [MOMENT + timedelta(days=20)] * 3
     posts = [post(at, text, received_at=arrivals[at]) for at, text in enumerate(opinions(204))]
-    weeks = classifier.retrain_model_weekly(spark, write_tables(tmp_path, posts=posts, sentiment_lexicon=SMALL_LEXICON), output)
+    data_dir = write_tables(tmp_path, posts=posts, sentiment_lexicon=SMALL_LEXICON)
+    weeks = classifier.retrain_model_weekly(spark, data_dir, output)
     assert_same_rows(weeks, [(date(2025, 3, 3), 201, 0, 0, None, None), (date(2025, 3, 17), 3, 201, 203, 3, 3)])
 
     new = write_tables(tmp_path / "new", posts=[post(1, "Bad, bad tea"), post(1, "Bad, bad tea"), post(2, "good")])
@@ -219,6 +220,7 @@ def test_updated_scores_equal_a_full_rescoring(spark, odd_dir, tmp_path, output)
 
 
 def test_stored_scores_are_updated_without_the_posts(spark, odd_dir, tmp_path, output):
-    KeyedTable(spark, f"{output}/scores", lexicon.SCORED_SCHEMA, ["post_id"]).replace(scores.score_records(spark, odd_dir))
+    stored = KeyedTable(spark, f"{output}/scores", lexicon.SCORED_SCHEMA, ["post_id"])
+    stored.replace(scores.score_records(spark, odd_dir))
     without_posts = write_tables(tmp_path / "dictionaries", **odd_tables() | {"posts": []})
     assert_same_rows(lexicon.rescore_stored(spark, without_posts, output), stated("rescore_after_edits", odd_dir))

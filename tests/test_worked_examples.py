@@ -123,7 +123,8 @@ def test_languages_tie_by_code_and_unknown_trigrams_do_not_count(run):
 
 
 def test_the_first_usable_sense_is_inserted_and_not_translated_again(run):
-    glossary = [(1, "en", "ab", None), (2, "en", "ab", "Very cd"), (3, "en", "ab", "late"), (4, "en", "cd", "x"), (5, "qaa", "ef", "y")]
+    glossary = [(1, "en", "ab", None), (2, "en", "ab", "Very cd"), (3, "en", "ab", "late")]
+    glossary += [(4, "en", "cd", "x"), (5, "qaa", "ef", "y")]
     found = run("translate_records", posts=posts_of(["AB  cd, Ef", "!"]), glossary=glossary)
     assert_same_rows(found, [(0, "Very cd x Ef", 3, 2), (1, "", 0, 0)])
 

@@ -7,6 +7,7 @@ import json
 import sys
 from contextlib import redirect_stdout
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,9 @@ def analyze_csv_export(
     The summary is also written for spreadsheets, as a single CSV file in ``output/summary_sheet``.
     """
     output = output_folder(spark, output)
-    options = {"sep": separator, "escape": escape, "multiLine": multi_line} | ({"lineSep": line_end} if line_end else {})
+    options = {"sep": separator, "escape": escape, "multiLine": multi_line}
+    if line_end:
+        options["lineSep"] = line_end
     records = read_text_csv(spark, csv, text_column, **options).select(fingerprint("*").alias("record_id"), "text")
     return write_summary_sheet(_analyze_as_one(Corpus(spark, data_dir), records, "record_id", output, settings), output)
 
@@ -130,10 +133,8 @@ def _analyze_as_one(corpus: Corpus, records: DataFrame, id_column: str, output:
     with scratch_scope(spark):
         analysis = analyze(_store_scores(corpus, records, output, settings), corpus.lemmatizer, id_column, (), settings)
         tables, file_format = analysis.reports | analysis.evaluation, settings.report_format or "parquet"
-        run_together(
-            spark,
-            [lambda: _store_model(analysis, output, settings), lambda: write_results(spark, tables, output, file_format)],
-        )
+        store_model = partial(_store_model, analysis, output, settings)
+        run_together(spark, [store_model, partial(write_results, spark, tables, output, file_format)])
         return write_result(analysis.summary, output, "summary")
 
 
