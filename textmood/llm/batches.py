@@ -34,12 +34,14 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
 def chunked_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that calls ``function`` on chunks, sized by its first argument (texts or lists)."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        chunks = bounded_slices(lengths_of(columns[0]), CHUNK_BYTES)
-        return pa.concat_arrays([function(*[column[rows] for column in columns]) for rows in chunks])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for arguments in batches:
+            for rows in bounded_slices(lengths_of(arguments.field(0)), CHUNK_BYTES):
+                yield function(*arguments[rows].flatten())
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
-    return F.arrow_udf(apply, return_type).asNondeterministic()
+    udf = F.arrow_udf(apply, return_type).asNondeterministic()
+    return lambda *columns: udf(F.struct(*columns))
 
 
 def lengths_of(values: pa.Array) -> np.ndarray:

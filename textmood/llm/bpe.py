@@ -6,7 +6,7 @@ encoded anew. The window doubles until its ends agree with the ids on both sides
 only sequence in which all neighbouring tokens fit together, so the result is exact.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.llm.batches import chunked_udf, lengths_of, list_array, offsets_of, share, string_array, text_chunks
+from textmood.llm.batches import chunked_udf, list_array, offsets_of, share, string_array, struct_array, text_chunks
 from textmood.llm.byte_codec import ByteCodec
 from textmood.llm.rows import text_of
 
@@ -31,11 +31,45 @@ def encode_documents(docs: DataFrame, codec: ByteCodec, leaf_length: int = LEAF_
     The ids do not depend on that length. A null or empty text has no ids. Repeated rows and rows
     without an id each keep their own result. Further columns are left out.
     """
+    return _encoded(docs, codec, leaf_length, lambda _, ids: struct_array(token_ids=ids), "token_ids array<int>")
+
+
+def round_trip(docs: DataFrame, codec: ByteCodec, leaf_length: int = LEAF_LENGTH) -> DataFrame:
+    """The rows of :func:`encode_documents`, decoded again while they are at hand.
+
+    Adds ``id_bytes``, the ids as little-endian unsigned 32-bit integers, and the ``decoded`` text.
+    """
+
+    def describe(own: ByteCodec, ids: pa.ListArray) -> pa.Array:
+        packed = string_array(4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4"), pa.binary())
+        return struct_array(token_ids=ids, id_bytes=packed, decoded=own.decode(ids))
+
+    return _encoded(docs, codec, leaf_length, describe, "token_ids array<int>, id_bytes binary, decoded string")
+
+
+def decode_ids(spark: SparkSession, ids: Column, codec: ByteCodec) -> Column:
+    """The text that an array of ids spells, special tokens included. A null array gives an empty text."""
+    shared = share(spark, codec)
+    return chunked_udf(lambda lists: shared.value.decode(lists), "string")(ids)
+
+
+def _encoded(
+    docs: DataFrame,
+    codec: ByteCodec,
+    leaf_length: int,
+    describe: Callable[[ByteCodec, pa.ListArray], pa.Array],
+    columns: str,
+) -> DataFrame:
+    """``doc_id`` and the columns that ``describe`` makes of each text's ids."""
     if leaf_length < 1:
         raise ValueError("a leaf holds at least one character")
     shared = share(docs.sparkSession, codec)
-    encode = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>")
-    concatenate = chunked_udf(lambda ids, sizes: _concatenate_trees(shared.value, ids, sizes), "array<int>")
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return describe(shared.value, shared.value.encode(texts))
+
+    def of_trees(ids: pa.Array, leaf_sizes: pa.Array) -> pa.Array:
+        return describe(shared.value, _concatenate_trees(shared.value, ids, leaf_sizes))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     is_long = F.octet_length("text") > leaf_length
@@ -46,30 +80,16 @@ def encode_documents(docs: DataFrame, codec: ByteCodec, leaf_length: int = LEAF_
         .mapInArrow(cut_up, "doc_id long, digest string, leaf int, text string")
         .groupBy("doc_id", "digest", "leaf", "text")
         .agg(F.count("*").cast("int").alias("copies"))
-        .withColumn("ids", encode("text"))
+        .withColumn("ids", chunked_udf(lambda parts: shared.value.encode(parts), "array<int>")("text"))
     )
     trees = leaves.groupBy("doc_id", "digest", "copies").agg(
         F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves")
     )
-    ids = concatenate(F.flatten("leaves"), F.transform("leaves", lambda leaf: F.size(leaf)))
-    joined = trees.select("doc_id", "copies", ids.alias("token_ids"))
+    whole = chunked_udf(of_trees, columns)(F.flatten("leaves"), F.transform("leaves", lambda leaf: F.size(leaf)))
+    joined = trees.select("doc_id", "copies", whole.alias("result"))
     long_texts = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-    return texts.where(~is_long).select("doc_id", encode("text").alias("token_ids")).unionByName(long_texts)
-
-
-def decode_ids(spark: SparkSession, ids: Column, codec: ByteCodec) -> Column:
-    """The text that an array of ids spells, special tokens included. A null array gives an empty text."""
-    shared = share(spark, codec)
-    return chunked_udf(lambda lists: shared.value.decode(lists), "string")(ids)
-
-
-def id_bytes(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return string_array(4 * offsets_of(lengths_of(lists)), lists.flatten().to_numpy().astype("<u4"), pa.binary())
-
-    return chunked_udf(pack, "binary")(ids)
+    short_texts = texts.where(~is_long).select("doc_id", chunked_udf(of_texts, columns)("text").alias("result"))
+    return short_texts.unionByName(long_texts).select("doc_id", "result.*")
 
 
 def halves(text: str, leaf_length: int) -> list[str]:

@@ -66,7 +66,8 @@ class ByteCodec:
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
-        byte_of, tokens = _byte_of_character(), map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        byte_of = _byte_of_character()
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         return pa.array([bytes(map(byte_of.__getitem__, token)) for token in tokens], pa.binary())
 
     @cached_property
@@ -101,14 +102,17 @@ class ByteCodec:
         sizes, ids = lengths_of(parts), []
         strings = parts.to_numpy(zero_copy_only=False).tolist()
         for rows in bounded_slices(sizes, _LIBRARY_BYTES):
-            ids += self._tokenizer.encode_batch_fast([strings[rows]], is_pretokenized=True, add_special_tokens=False)[0].ids
+            ids += self._library_ids(strings[rows])
         ids = np.array(ids, np.int32)
         return list_array(np.searchsorted(offsets_of(self._token_lengths[ids]), offsets_of(sizes)), ids)
 
+    def _library_ids(self, parts: list[str]) -> list[int]:
+        return self._tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0].ids
+
     def reencode(self, ids: np.ndarray) -> np.ndarray:
         """The ids of the text that these ids spell, which must consist of whole characters."""
         text = string_bytes(self._token_bytes.take(ids))[1].tobytes().decode()
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._library_ids([text]), np.int32)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The texts of lists of ids. Unknown ids are skipped, and broken characters become U+FFFD."""

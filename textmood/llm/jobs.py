@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from textmood.llm.bpe import decode_ids, encode_documents, id_bytes
+from textmood.llm.bpe import round_trip
 from textmood.llm.byte_codec import ByteCodec
 from textmood.llm.decontamination import find_leaks, split_items
 from textmood.llm.jaccard_join import near_duplicate_groups
@@ -37,7 +38,7 @@ _SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The ``documents``, their ``labels`` or the ``benchmark`` items."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(_SCHEMAS[name]))
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -104,13 +105,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with their number and digests of them and of their decoded text."""
-    codec, ids = ByteCodec.from_file(tokenizer_file(BPE_FILE, tokenizer_dir)), F.col("token_ids")
-    return encode_documents(docs, codec).select(
+    return round_trip(docs, ByteCodec.from_file(tokenizer_file(BPE_FILE, tokenizer_dir))).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        _sha256(id_bytes(ids), "ids_sha256"),
-        _sha256(decode_ids(docs.sparkSession, ids, codec), "decoded_sha256"),
-        ids,
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.col("id_bytes"), "ids_sha256"),
+        _sha256(F.col("decoded"), "decoded_sha256"),
+        "token_ids",
     )
 
 
