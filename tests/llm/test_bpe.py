@@ -12,10 +12,8 @@ from textmood.llm.bpe import concatenate_leaves, decode_ids, encode_documents, h
 from textmood.llm.byte_codec import ByteCodec
 from textmood.llm.jobs import tokenizer_file
 
-PIECES = [
-    *["a", "the", "ing", "'s", "'", "ll", "!", "0", "12", "é", "漢字", "😀", "\x00", "\x1c", "<|endoftext|>", "<|end"],
-    *[" ", " ", "\n", "\t", "\r\n", "\x85", " ", " ", " ", " ", "　"],
-]
+PIECES = ["a", "the", "ing", "'s", "'", "ll", "!", "0", "12", "é", "漢字", "😀", "<|endoftext|>", "<|end"]
+PIECES += ["\x00", "\x1c", " ", " ", "\n", "\t", "\r\n", "\x85", "\xa0", *map(chr, (0x1680, 0x2003, 0x205F, 0x3000))]
 
 
 def awkward_texts(count, length):

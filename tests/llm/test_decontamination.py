@@ -77,7 +77,8 @@ def test_words_that_merely_come_in_the_same_order_are_no_leak():
 
 
 def test_the_last_sentence_is_the_answer(spark):
-    benchmark = frame(spark, [(1, "One. Two?\nThree."), (2, "Just 3.5 one. "), (3, None)], "item_id bigint, text string")
+    texts = [(1, "One. Two?\nThree."), (2, "Just 3.5 one. "), (3, None)]
+    benchmark = frame(spark, texts, "item_id bigint, text string")
     assert_same_rows(split_items(benchmark), [(1, "One. Two?", "\nThree."), (2, "Just 3.5 one. ", ""), (3, "", "")])
 
 

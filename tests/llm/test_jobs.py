@@ -124,9 +124,17 @@ def test_every_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, output, l
     assert sorted(os.listdir(f"{output}/bpe")) == files
 
 
-@pytest.mark.parametrize(("name", "lost"), [("quality_rules", 10), ("line_dedup", 0), ("jaccard_join", 3), ("decontamination", 0)])
+@pytest.mark.parametrize(
+    ("name", "lost"), [("quality_rules", 10), ("line_dedup", 0), ("jaccard_join", 3), ("decontamination", 0)]
+)
 def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, name, lost):
-    docs = with_clashing_columns(spark, odd_rows(), "kept", "n_lines", "component_id", "leaks")
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, items=["an item that nobody quotes"]))
+    result_names = ["kept", "n_lines", "component_id", "leaks"]
+    docs = with_clashing_columns(spark, odd_rows(), *result_names)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, items=["quoted by nobody"]))
     assert result.dtypes == docs.dtypes
-    assert passed_through(result, "kept", "n_lines", "component_id", "leaks") == [("own",) * 4] * (len(odd_rows()) - lost)
+    assert passed_through(result, *result_names) == [("own",) * 4] * (len(odd_rows()) - lost)
+
+
+def test_the_last_stage_tokenises_every_odd_row(spark, tmp_path, library_ids):
+    result = corpus_pipeline.tokenize(spark, with_clashing_columns(spark, odd_rows(), "token_ids"), str(tmp_path))
+    assert_same_rows(result.select("doc_id", "token_ids"), [(doc_id, library_ids(text)) for doc_id, text in odd_rows()])

@@ -61,7 +61,9 @@ def test_languages_with_the_same_letters_are_told_apart(spark):
         assert doc_id not in range(120) or lang == samples[doc_id][1]
 
 
-@pytest.mark.parametrize(("samples", "guess"), [([("ab", "y"), ("ab", "x")], ("x", 0.5)), ([("ab", None)], ("und", 0.0))])
+@pytest.mark.parametrize(
+    ("samples", "guess"), [([("ab", "y"), ("ab", "x")], ("x", 0.5)), ([("ab", None)], ("und", 0.0))]
+)
 def test_a_tie_and_a_model_without_languages(spark, samples, guess):
     model = fit_languages(frame(spark, samples, LABELLED), TRIE, passes=1)
     assert_same_rows(identify_languages(documents(spark, [(1, "ab")]), model), [(1, "ab", *guess)])

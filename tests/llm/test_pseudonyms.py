@@ -52,7 +52,7 @@ def shape(text):
 def is_valid(kind, value):
     plain = re.sub(r"\W", "", value)
     checks = {
-        "card": lambda: sum(sum(divmod(int(digit) * (1 + at % 2), 10)) for at, digit in enumerate(plain[::-1])) % 10 == 0,
+        "card": lambda: sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(plain[::-1])) % 10 == 0,
         "iban": lambda: int("".join(str(int(character, 36)) for character in plain[4:] + plain[:4])) % 97 == 1,
         "ssn": lambda: re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", value),
         "ip": lambda: ipaddress.ip_address(value),

@@ -43,7 +43,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     """
     text = text_of()
     question = F.coalesce(F.nullif(F.regexp_extract(text, r"(?s)^(.*[.?!])\s+\S", 1), F.lit("")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_words: int = 13, min_overlap: float = 0.5) -> DataFrame:

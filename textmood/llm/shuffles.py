@@ -40,7 +40,9 @@ def every_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, sizes: DataFrame, by: str, how: str = "inner"
+) -> DataFrame:
     """Join rows to a table with one row per key, dealing out the rows of large keys by the column ``by``.
 
     ``sizes`` gives the number ``n`` of rows per key. A key is large if it holds more than one in
@@ -85,10 +87,12 @@ def repeated_postings(
 
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     plain = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    packed, is_settled = texts.mapInArrow(pack, f"bucket long, {arrays}"), F.col("bucket") < 0
+    # Where a posting goes depends on its neighbours, so a retried task must see its rows in the same order.
+    ordered = texts.sortWithinPartitions(*texts.columns)
+    packed, is_settled = ordered.mapInArrow(pack, f"bucket long, {arrays}"), F.col("bucket") < 0
     for level in range(2, levels + 1):
         stored = store(packed)
-        gathered = stored.where(~is_settled).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        gathered = stored.where(~is_settled).hint("rebalance", "bucket").sortWithinPartitions("bucket", *columns)
         refined = gathered.mapInArrow(partial(repack, finer=fan_out**level), stored.schema)
         packed = refined.unionByName(stored.where(is_settled))
     return packed.groupBy("bucket").applyInArrow(keep_repeated, plain)
