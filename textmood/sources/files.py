@@ -67,6 +67,12 @@ def path_depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(location).depth()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has just written removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, location = _locate(spark, path)

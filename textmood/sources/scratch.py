@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.sources.files import OwnFolders
+from textmood.sources.files import OwnFolders, remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,6 +44,8 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = scratch_folder(spark, "table")
     df.write.parquet(path)
+    if _scope.get() is None:
+        remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -56,8 +58,8 @@ def with_row_ids(df: DataFrame, name: str) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends.
 
-    Results that read from them must be used up inside the block. Outside any scope, scratch folders
-    stay in place, as Spark's own checkpoints do.
+    Results that read from them must be used up inside the block. Outside any scope, intermediate tables
+    stay until the application ends.
     """
     folders = OwnFolders(spark)
     token = _scope.set(folders)
