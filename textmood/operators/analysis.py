@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.functions.numbers import SPLIT_SEED, TEST_FRACTION
+from textmood.functions.sentiment import NEUTRAL
 from textmood.functions.stop_words import STOP_WORDS
-from textmood.operators.clouds import CLOUD_SIZE, class_term_weights
+from textmood.operators.clouds import CLOUD_SIZE, weigh_words
 from textmood.operators.evaluation import confusion_matrix, roc_auc, roc_curve
 from textmood.operators.features import MAX_TERMS, TRAINING_GATE, is_intercept, vocabulary_size
 from textmood.operators.frames import with_totals
@@ -17,7 +18,7 @@ from textmood.operators.lemmas import Lemmatizer
 from textmood.operators.naive_bayes import NaiveBayes
 from textmood.operators.shares import class_distribution, score_points, sentiment_counts, sentiment_shares
 from textmood.operators.training import examples, fit_gated, held_out_side
-from textmood.operators.words import TOP_WORDS, top_words, word_counts
+from textmood.operators.words import TOP_WORDS, count_words_and_tokens, top_words
 from textmood.session import run_together
 from textmood.sources.results import REPORT_FORMATS
 from textmood.sources.scratch import materialize
@@ -62,19 +63,22 @@ def analyze(
 ) -> Analysis:
     """Analyse each group of a scored table. It is read several times, so it should be a stored one."""
     rows = examples(scored, settings.test_fraction, settings.seed)
-    counts, model = run_together(
+    cloud = [*by, "sentiment"]
+    counts, words, model = run_together(
         scored.sparkSession,
         [
             lambda: materialize(sentiment_counts(scored, by)),
+            lambda: materialize(count_words_and_tokens(scored, cloud, settings.stop_words)),
             lambda: fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms),
         ],
     )
-    lemma_counts = lemmatizer.merge_counts(word_counts(scored, by, settings.stop_words), by)
+    lemma_counts = lemmatizer.merge_counts(words.where(F.col("n") > 0), by)
+    opinion_tokens = words.withColumn("n", F.col("as_token")).where((F.col("n") > 0) & (F.col("sentiment") != NEUTRAL))
     reports = {
         "class_shares": class_distribution(counts, by),
         "score_points": score_points(scored, by),
         "top_words": top_words(lemma_counts, by, settings.top_words),
-        "cloud_terms": class_term_weights(scored, by, settings.cloud_size, settings.stop_words),
+        "cloud_terms": weigh_words(opinion_tokens, cloud, settings.cloud_size),
     }
     predictions = materialize(model.predict(held_out_side(rows), [id_column, *by, "target"]))
     return Analysis(reports, model, predictions, evaluation_tables(model, predictions), run_summary(counts, model))

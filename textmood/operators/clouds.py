@@ -29,7 +29,11 @@ def class_term_weights(
     cloud = [*by, "sentiment"]
     words = unnest(with_tokens(drop_neutral(scored)), cloud, F.col("tokens"), "word")
     content = words.where(~is_stop_word(F.col("word"), stop_words))
-    counts = content.groupBy(*cloud, "word").agg(F.count("*").alias("n"))
+    return weigh_words(content.groupBy(*cloud, "word").agg(F.count("*").alias("n")), cloud, k)
+
+
+def weigh_words(counts: DataFrame, cloud: Sequence[str], k: int = CLOUD_SIZE) -> DataFrame:
+    """The result of :func:`class_term_weights` from ready counts ``(*cloud, word, n)``."""
     return _weigh(_with_term(counts, cloud), cloud, ["term"], k)
 
 

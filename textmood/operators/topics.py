@@ -36,7 +36,8 @@ def discover_topics(words: DataFrame, k: int = TOPICS, passes: int = PASSES) ->
     worded = records.where(F.size("bag") > 1)
 
     holders = unnest(worded, [], F.col("bag"), "lemma").groupBy("lemma").count()
-    draws = [(1 + F.pmod(F.xxhash64("lemma", F.lit(topic)), F.lit(1024)) / 1024) for topic in range(k)]
+    # Topics that start nearly alike let the strongest themes of the corpus pull them apart, not chance.
+    draws = [1 + F.pmod(F.xxhash64("lemma", F.lit(topic)), F.lit(256)) / 1024 for topic in range(k)]
     model = _Mixture(holders, [F.col("count") * draw for draw in draws])
     for _ in range(passes):
         model = model.refitted(worded)

@@ -9,7 +9,7 @@ from textmood.functions.stop_words import STOP_WORDS
 from textmood.functions.tokens import is_stop_word, normalize_typed, plain_tokens
 from textmood.operators.frames import unnest, with_totals
 from textmood.operators.ranking import number_rows, top_k
-from textmood.operators.records import tokens_at_hand
+from textmood.operators.records import tokens_at_hand, with_tokens
 from textmood.sources.scratch import materialize
 
 TOP_WORDS = 10
@@ -27,6 +27,23 @@ def word_counts(
     return _token_counts(cleaned, by).where(~is_stop_word(F.col("word"), stop_words))
 
 
+def count_words_and_tokens(cleaned: DataFrame, by: Sequence[str], stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """In one pass, each ``word``'s count ``n`` as in :func:`word_counts` and its count ``as_token``.
+
+    The two differ only in texts with an underscore, which tokens keep and words lose.
+    """
+    text, differs = F.col("clean_text"), F.col("differs")
+    marked = with_tokens(cleaned).withColumns({"differs": text.contains("_"), "token_count": F.size("tokens")})
+    both = F.when(differs, F.concat("tokens", plain_tokens(text))).otherwise(F.col("tokens"))
+    is_token = F.col("pos") < F.col("token_count")
+    return (
+        unnest(marked, [*by, "differs", "token_count"], both, "word")
+        .groupBy(*by, "word")
+        .agg(F.count_if(is_token != differs).alias("n"), F.count_if(is_token).alias("as_token"))
+        .where(~is_stop_word(F.col("word"), stop_words))
+    )
+
+
 def count_stop_words(cleaned: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """The occurrences ``(term, n)`` of every stop word, 0 for those that never occur."""
     found = _token_counts(cleaned, ()).where(is_stop_word(F.col("word"), stop_words))
