@@ -10,7 +10,13 @@ import pytest
 from tests.llm.corpora import documents, lower_ascii, odd_rows, passed_through, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, frame, tuples
 from textmood.llm.components import connected_components
-from textmood.llm.jaccard_join import adaptive_prefixes, drop_near_duplicates, near_duplicate_groups, spanning_links
+from textmood.llm.jaccard_join import (
+    adaptive_prefixes,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+    spanning_links,
+)
 
 SETS = "doc_id long, size long, shingles array<long>"
 
@@ -64,6 +70,18 @@ def test_equals_brute_force_where_every_shingle_is_common(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 1, 0.55), brute_force(rows, 1, 55))
 
 
+def test_the_join_lists_every_link_between_different_sets(spark):
+    rng = random.Random(6)
+    rows = [(at, prose(rng, rng.randint(1, 20), 15)) for at in range(300)]
+    firsts = {frozenset(text.split()): doc_id for doc_id, text in reversed(rows)}
+    ordered = sorted(firsts, key=lambda own: (len(own), firsts[own]))
+    pairs = [(firsts[a], firsts[b], len(a & b) / len(a | b)) for a, b in combinations(ordered, 2)]
+    found = similar_pairs(documents(spark, rows), 1, 0.75)
+    assert_same_rows(found.links, [pair for pair in pairs if pair[2] >= 0.75])
+    classes = [(doc_id, firsts[frozenset(text.split())]) for doc_id, text in rows]
+    assert_same_rows(found.members.select("doc_id", "class_id"), classes)
+
+
 def test_one_row_of_each_group_stays_and_a_tie_links(spark):
     eight = "a b c d e f g h"
     rows = [(5, eight + " i"), (3, eight), (3, eight), (4, "a b c d e f g"), (6, ""), (7, None), (None, eight)]
@@ -87,9 +105,10 @@ def test_a_prefix_grows_only_while_the_next_lists_are_short(spark):
     assert (matches[0], matches[2]) == (8, 2)
 
 
-def test_components_of_a_long_chain_and_a_large_star(spark):
+@pytest.mark.parametrize("links_per_task", [200, 10_000])
+def test_components_of_a_long_chain_and_a_large_star(spark, links_per_task):
     chain = random.Random(6).sample(range(200), 200)
     links = [*pairwise(chain), *[(5000, leaf) for leaf in range(1000, 2000)], (7000, 7000)]
     smallest = smallest_reachable({node for link in links for node in link}, links)
-    found = connected_components(frame(spark, links, "a bigint, b bigint"))
+    found = connected_components(frame(spark, links, "a bigint, b bigint"), links_per_task)
     assert_same_rows(found, [(node, first) for node, first in smallest.items() if node != first])

@@ -1,24 +1,44 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014)."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.llm.shuffles import salted_join, store
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """``(doc_id, component_id)`` for every linked id that is not itself the smallest of its component.
 
-    ``links`` has the id columns ``a`` and ``b``. The number of passes grows with the logarithm of the
-    longest chain, the number of links never grows, and no node's neighbours are gathered in one task.
+    ``links`` is a stored table with the id columns ``a`` and ``b``. Each task first turns its own share
+    into stars. The passes that merge those grow in number with the logarithm of the longest chain, never
+    add links, and never gather a node's neighbours in one task.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = store(edges.where("high > low").distinct())
+    shares = links.select("a", "b").repartition(math.ceil(links.count() / links_per_task) or 1)
+    edges = store(shares.mapInArrow(_local_stars, "high long, low long"))
     while not _only_stars(edges):
         edges = store(_small_star(store(_large_star(edges))))
     return edges.select(F.col("high").alias("doc_id"), F.col("low").alias("component_id"))
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from every node to the smallest that it reaches by the links of this task."""
+    pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    nodes, ends = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs]), return_inverse=True)
+    root = np.arange(len(nodes))
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    moved = nodes != nodes[root]
+    yield pa.record_batch({"high": nodes[moved], "low": nodes[root[moved]]})
+
+
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a smaller one has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))

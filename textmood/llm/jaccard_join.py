@@ -4,13 +4,14 @@ With all shingles ordered from rare to common, two sets that must share ``overla
 least ``k`` among the first ``size - overlap + k`` of each. A larger ``k`` reads more posting lists and
 leaves fewer pairs to verify, so every document picks the ``k`` that it estimates to be cheapest.
 
-Large groups are never expanded into all their pairs. Equal sets are joined as one. The members of a
-long posting list are first compared with a single leader, and after that only pairs that are not yet
-connected are looked for. This leaves out no link that could change a component.
+Equal sets are joined as one. To form groups, large ones need not be expanded into all their pairs: the
+members of a long posting list are first compared with a single leader, and after that only pairs that
+are not yet connected are looked for. This leaves out no link that could change a component.
 """
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from textmood.llm.components import connected_components
 from textmood.llm.rows import one_row_per_id
 from textmood.llm.shingles import at_least, screened_sets
 from textmood.llm.shuffles import every_salt, salted_join, salts_for, store
-from textmood.operators.frames import empty_table
+from textmood.operators.frames import empty_table, with_fields
 
 MAX_MATCHES = 8
 LONG_LIST = 8
@@ -28,7 +29,37 @@ LONG_LIST = 8
 # Verifying a pair costs about as much as reading one posting per so many shingles.
 _SHINGLES_PER_POSTING = 10
 
-_POSTING = ["shingle", "doc_id", "size", "position", "matches", "n"]
+_POSTING = ["shingle", "doc_id", "size", "shared", "position", "matches", "n"]
+_LINKS = "a long, b long, jaccard double"
+
+
+class SimilarPairs(NamedTuple):
+    """Every link ``(a, b, jaccard)`` between classes of equal sets, and each document's ``class_id``."""
+
+    links: DataFrame
+    members: DataFrame
+
+
+class _Classes:
+    """The documents in classes of equal sets, each named after its smallest id."""
+
+    def __init__(self, docs: DataFrame, shingle_words: int, threshold: float) -> None:
+        if not 0 < threshold <= 1 or shingle_words < 1:
+            raise ValueError("the threshold must be above 0 and at most 1, and a shingle has at least one word")
+        self.threshold = Fraction(threshold).limit_denominator(10**6)
+        self._screened = screened_sets(docs, shingle_words, self.threshold)
+        suspects = self._screened.where("may_link")
+        self._classes = store(suspects.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
+        self.sets = store(suspects.select("doc_id", "size", "shingles").join(self._classes, "doc_id", "left_semi"))
+
+    def members(self, components: DataFrame) -> DataFrame:
+        """Every document with the ``component_id`` of its class, or else with the name of that class."""
+        placed = self._classes.join(components, "doc_id", "left")
+        placed = placed.select("digest", F.coalesce("component_id", "doc_id").alias("component_id"))
+        suspects = self._screened.where("may_link").select("doc_id", "size", "digest")
+        members = salted_join(suspects, placed, "digest", self._classes, by="doc_id").drop("digest")
+        alone = self._screened.where("NOT may_link").select("doc_id", "size", F.col("doc_id").alias("component_id"))
+        return alone.unionByName(members).withColumnRenamed("size", "n_shingles")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -41,20 +72,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     Of several rows with the same id, the one whose text sorts last is compared. Rows without an id
     are left out, as are further columns. Shingles are told apart by 64-bit hashes.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle has at least one word")
-    share = Fraction(threshold).limit_denominator(10**6)
-    sets = screened_sets(docs, shingle_words, share)
-    suspects = sets.where(F.size("shingles") > 0)
-    classes = store(suspects.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n")))
-    representatives = classes.select(F.col("class_id").alias("doc_id"))
-    distinct = store(suspects.drop("digest").join(representatives, "doc_id", "left_semi"))
-
-    components = connected_components(spanning_links(distinct, share)).withColumnRenamed("doc_id", "class_id")
-    placed = classes.join(components, "class_id", "left").select("digest", "class_id", "component_id")
-    members = salted_join(sets.where("size > 0").select("doc_id", "digest"), placed, "digest", classes, by="doc_id")
-    component_id = F.coalesce("component_id", "class_id", "doc_id").alias("component_id")
-    return sets.join(members, "doc_id", "left").select("doc_id", F.col("size").alias("n_shingles"), component_id)
+    classes = _Classes(docs, shingle_words, threshold)
+    return classes.members(connected_components(spanning_links(classes.sets, classes.threshold)))
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> SimilarPairs:
+    """The whole join behind :func:`near_duplicate_groups`, by the same rules, with ``a`` the smaller set.
+
+    A group of near copies gives all its pairs, so prefer that function where the groups are enough.
+    """
+    classes = _Classes(docs, shingle_words, threshold)
+    postings = _unconnected(store(adaptive_prefixes(classes.sets, classes.threshold)))
+    members = classes.members(empty_table(docs.sparkSession, "doc_id long, component_id long"))
+    links = _verified(_candidates(postings, classes.threshold), classes.sets, classes.threshold)
+    return SimilarPairs(links, members.withColumnRenamed("component_id", "class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -70,48 +101,47 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Verified links ``(a, b)`` that connect sets ``(doc_id, size, shingles)`` just as all links would."""
-    postings = store(adaptive_prefixes(sets, threshold))
-    unconnected = {"component": F.col("doc_id"), "in_majority": F.lit(False), "minority": F.col("n")}
-    short_lists = postings.where(F.col("n") <= LONG_LIST).withColumns(unconnected)
-    long_lists = postings.where(F.col("n") > LONG_LIST).withColumns(unconnected)
+    postings = _unconnected(store(adaptive_prefixes(sets, threshold)))
+    short_lists, long_lists = postings.where(F.col("n") <= LONG_LIST), postings.where(F.col("n") > LONG_LIST)
 
-    links, affordable, before = empty_table(sets.sparkSession, "a long, b long"), postings.count(), math.inf
+    # Leaders are tried while open pairs outnumber the postings, for as long as each try halves them.
+    links, affordable, before = empty_table(sets.sparkSession, _LINKS), postings.count(), math.inf
     while affordable < (open_pairs := _open_pairs(long_lists)) <= before / 2:
-        links = store(links.unionByName(_verified(_leader_pairs(long_lists, threshold), sets, threshold)))
-        long_lists, before = store(_still_open(long_lists, connected_components(links))), open_pairs
-    return links.unionByName(_verified(_candidates(short_lists.unionByName(long_lists), threshold), sets, threshold))
+        led = _with_leaders(long_lists, threshold)
+        found = _verified(_leader_pairs(led, threshold), sets, threshold)
+        if found.isEmpty():
+            break
+        links, before = links.unionByName(found), open_pairs
+        long_lists = store(_still_open(led, connected_components(links)))
+    candidates = _candidates(short_lists.unionByName(long_lists), threshold)
+    return links.unionByName(_verified(candidates, sets, threshold)).select("a", "b")
 
 
 def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The postings of each set's rarest shingles, with the number of ``matches`` that the set asks for.
 
-    ``n`` is the number of sets with the shingle. Shingles of a single set fill the first positions of
-    its prefix, but need no posting.
+    ``n`` is the number of sets with the shingle. ``shared`` counts the set's shingles that others
+    have too; the rest fill the first positions of its prefix, but need no posting.
     """
     held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counts = store(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     ranked = (
         salted_join(held, counts, "shingle", counts, by="doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("by_rarity"))
         .join(sets.select("doc_id", "size"), "doc_id")
+        .withColumn("shared", F.size("by_rarity"))
     )
-    size, shared = F.col("size"), F.col("shared")
+    size, shared, by_rarity = F.col("size"), F.col("shared"), F.col("by_rarity")
     overlap = at_least(threshold, size)
-    spare = (F.size(shared) - overlap).cast("int")
-    prefixes = ranked.where(spare >= 0).select(
-        "doc_id",
-        "size",
-        (size - F.size(shared)).alias("unique"),
-        _cheapest_matches(shared, spare, F.least(overlap, F.lit(MAX_MATCHES)).cast("int"), size).alias("matches"),
-        F.slice(shared, 1, spare + MAX_MATCHES).alias("prefix"),
-    )
-    exploded = prefixes.select("*", F.posexplode_outer("prefix").alias("rank", "entry"))
-    postings = exploded.select("*", "entry.*", (F.col("unique") + F.col("rank")).alias("position"))
+    spare, most = (shared - overlap).cast("int"), F.least(overlap, F.lit(MAX_MATCHES)).cast("int")
+    prefixes = ranked.where(spare >= 0).withColumn("matches", _cheapest_matches(by_rarity, spare, most, size))
+    entries = F.posexplode_outer(F.slice(by_rarity, 1, spare + MAX_MATCHES)).alias("rank", "entry")
+    postings = prefixes.select("*", entries).select("*", "entry.*", (size - shared + F.col("rank")).alias("position"))
     return postings.where(_probes(threshold) | _is_indexed(threshold)).select(*_POSTING)
 
 
-def _cheapest_matches(shared: Column, spare: Column, most: Column, size: Column) -> Column:
+def _cheapest_matches(by_rarity: Column, spare: Column, most: Column, size: Column) -> Column:
     """The number of matches for which reading lists and verifying candidates is estimated to cost least.
 
     A candidate takes up one posting per match, so the postings read, divided by the matches asked for,
@@ -119,7 +149,7 @@ def _cheapest_matches(shared: Column, spare: Column, most: Column, size: Column)
     """
 
     def postings_in(first: Column | int, length: Column) -> Column:
-        return F.aggregate(F.slice(shared, first, length), F.lit(0.0), lambda total, entry: total + entry["n"] - 1)
+        return F.aggregate(F.slice(by_rarity, first, length), F.lit(0.0), lambda total, entry: total + entry["n"] - 1)
 
     def choose(always_read: Column) -> Column:
         def priced(matches: Column) -> Column:
@@ -139,7 +169,8 @@ def _probes(threshold: Fraction) -> Column:
 
 def _is_indexed(threshold: Fraction) -> Column:
     """Whether a posting is in the shorter prefix by which larger partners find its set."""
-    return F.col("position") < F.col("size") - _overlap(threshold, F.col("size"), F.col("size")) + MAX_MATCHES
+    overlap = _overlap(threshold, F.col("size"), F.col("size"))
+    return (F.col("shared") >= overlap) & (F.col("position") < F.col("size") - overlap + MAX_MATCHES)
 
 
 def _overlap(threshold: Fraction, size: Column, other_size: Column) -> Column:
@@ -151,29 +182,39 @@ def _within_prefixes(a: Column, b: Column, matches: Column | int, threshold: Fra
     """Whether two postings of a shingle come early enough to be among the first matches of a link."""
     overlap = _overlap(threshold, a["size"], b["size"])
     remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
-    return (F.least(a["size"], b["size"]) >= overlap) & (remaining + matches > overlap)
+    return (F.least(a["shared"], b["shared"]) >= overlap) & (remaining + matches > overlap)
+
+
+def _unconnected(postings: DataFrame) -> DataFrame:
+    """Posting lists as they are before any link is known: every set is a component of its own."""
+    return postings.withColumns({"component": F.col("doc_id"), "in_majority": F.lit(False), "minority": F.col("n")})
 
 
 def _open_pairs(lists: DataFrame) -> int:
     return lists.where("NOT in_majority").agg(F.sum("n")).first()[0] or 0
 
 
-def _leader_pairs(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pair the members of each list with one leader from outside its largest component.
+def _posting() -> Column:
+    return F.struct("doc_id", "size", "shared", "position", "matches", "component")
+
+
+def _with_leaders(lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give each list a ``leader`` from outside its largest component.
 
     The leader has the fewest rarer shingles, which in a group of near copies makes it the most central.
+    Members that share too little to link even with the list's smallest set leave it.
     """
-    posting = F.struct("doc_id", "size", "position", "component")
-    rank = F.struct("in_majority", F.col("position") / F.col("size"), posting.alias("posting"))
-    leaders = store(lists.groupBy("shingle").agg(F.min(rank)["posting"].alias("a"), F.count("*").alias("n")))
-    members = lists.select("shingle", "doc_id", posting.alias("b"))
-    a, b = F.col("a"), F.col("b")
-    return (
-        salted_join(members, leaders, "shingle", leaders, by="doc_id")
-        .where((a["component"] != b["component"]) & _within_prefixes(a, b, 1, threshold))
-        .select(a["doc_id"].alias("a"), b["doc_id"].alias("b"))
-        .distinct()
-    )
+    rank = F.struct("in_majority", F.col("position") / F.col("size"), _posting().alias("posting"))
+    summary = [F.min(rank)["posting"].alias("leader"), F.min("size").alias("smallest"), F.count("*").alias("n")]
+    leaders = store(lists.groupBy("shingle").agg(*summary))
+    led = salted_join(lists.drop("n"), leaders, "shingle", leaders, by="doc_id")
+    return led.where(F.col("shared") >= _overlap(threshold, F.col("size"), F.col("smallest")))
+
+
+def _leader_pairs(led: DataFrame, threshold: Fraction) -> DataFrame:
+    leader, member = F.col("leader"), _posting()
+    hopeful = led.where((leader["component"] != member["component"]) & _within_prefixes(leader, member, 1, threshold))
+    return hopeful.select(leader["doc_id"].alias("a"), member["doc_id"].alias("b")).distinct()
 
 
 def _still_open(lists: DataFrame, components: DataFrame) -> DataFrame:
@@ -200,7 +241,6 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
     A list is joined in two parts: its indexed minority meets all probes, and its indexed majority only
     the probes of the minority. Each part is cut into tiles, so that a long list spans many tasks.
     """
-    posting = F.struct("doc_id", "size", "position", "matches", "component")
     n, minority, majority_part = F.col("n"), F.col("minority"), F.col("majority_part")
     rows = salts_for(F.when(majority_part, n - minority).otherwise(minority))
     columns = salts_for(F.when(majority_part, minority).otherwise(n))
@@ -210,13 +250,13 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
         lists.where(_is_indexed(threshold))
         .withColumn("majority_part", F.col("in_majority"))
         .withColumns({"row": F.pmod(F.hash("doc_id"), rows), "column": every_salt(columns)})
-        .select(*tile, posting.alias("a"))
+        .select(*tile, _posting().alias("a"))
     )
     probing = (
         lists.where(_probes(threshold))
         .withColumn("majority_part", F.explode(parts))
         .withColumns({"row": every_salt(rows), "column": F.pmod(F.hash("doc_id"), columns)})
-        .select(*tile, posting.alias("b"))
+        .select(*tile, _posting().alias("b"))
     )
     a, b = F.col("a"), F.col("b")
     smaller_first = F.struct(a["size"], a["doc_id"]) < F.struct(b["size"], b["doc_id"])
@@ -231,10 +271,15 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+    """The pairs whose whole sets are similar enough, as a stored table."""
     joined = pairs = store(pairs)
+    if pairs.isEmpty():
+        return empty_table(sets.sparkSession, _LINKS)
+    partners = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
     for side, other_side in ("ab", "ba"):
         own = sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
-        joined = salted_join(joined, own, side, pairs.groupBy(side).agg(F.count("*").alias("n")), by=other_side)
-    overlap = _overlap(threshold, F.size("a_set").cast("long"), F.size("b_set"))
-    return joined.where(F.size(F.array_intersect("a_set", "b_set")) >= overlap).select("a", "b")
+        joined = salted_join(joined, own, side, partners.withColumnRenamed("doc_id", side), by=other_side)
+    a_size, b_size, both = F.size("a_set").cast("long"), F.size("b_set"), F.col("both")
+    compared = with_fields(joined, F.struct(F.size(F.array_intersect("a_set", "b_set")).alias("both")))
+    linked = compared.where(both >= _overlap(threshold, a_size, b_size))
+    return store(linked.select("a", "b", (both / (a_size + b_size - both)).alias("jaccard")))

@@ -40,15 +40,19 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, with ``results`` added or put in place of those of the same name."""
-    names = rows.schema["row"].dataType.names
-    own = [results.pop(name.lower(), F.col("row").getField(name)).alias(name) for name in names]
-    return rows.select(*own, *[result.alias(name) for name, result in results.items()])
+    # Computed in a step of their own, the results cannot mistake a caller's column for a working one.
+    both = rows.select("row", F.struct(*[result.alias(name) for name, result in results.items()]).alias("results"))
+    added = {name: both["results"].getField(name) for name in results}
+    names = both.schema["row"].dataType.names
+    own = [added.pop(name.lower(), both["row"].getField(name)).alias(name) for name in names]
+    return both.select(*own, *[result.alias(name) for name, result in added.items()])
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have an id. Of several with the same id, the one whose text sorts last stands for all."""
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return unboxed(boxed(docs).where(F.col("doc_id").isNotNull()).withColumn("place", place).where("place = 1"))
+    place = "_" * (1 + max(map(len, docs.columns)))
+    numbered = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+    return numbered.where(F.col("doc_id").isNotNull() & (F.col(place) == 1)).drop(place)
 
 
 def text_bytes(docs: DataFrame) -> int:

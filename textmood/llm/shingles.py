@@ -21,6 +21,7 @@ Count = TypeVar("Count", int, np.ndarray, Column)
 # The screen lengthens every prefix by this share of the set, and asks for about as many matches.
 _SCREEN_SHARE = Fraction(1, 10)
 _BYTES_PER_SHINGLE = 6
+_DESCRIPTION = "size long, digest binary, may_link boolean, shingles array<long>"
 
 
 def at_least(share: Fraction, total: Count) -> Count:
@@ -50,7 +51,7 @@ def shingle_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 
 
 def screened_sets(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
-    """``(doc_id, size, digest, shingles)`` per id; ``shingles`` is left empty where no link is possible.
+    """``(doc_id, size, digest, may_link, shingles)`` per id; ``shingles`` is empty unless it ``may_link``.
 
     Similar sets share many of their smallest hashes. So a document whose smallest hashes are mostly
     found nowhere else has no partner, and that holds for the greater part of a corpus.
@@ -68,7 +69,7 @@ def screened_sets(docs: DataFrame, length: int, threshold: Fraction) -> DataFram
     repeated = repeated_postings(texts, prefixes, {"key": "long", "doc_id": "long"}, expected)
     matched = store(repeated.groupBy("doc_id").count())
     describe = partial(_describe, length=length, threshold=threshold, extra=extra)
-    described = chunked_udf(describe, "size long, digest binary, shingles array<long>")("text", F.zeroifnull("count"))
+    described = chunked_udf(describe, _DESCRIPTION)("text", F.zeroifnull("count"))
     joined = one_row_per_id(texts).join(matched, "doc_id", "left")
     return store(joined.select("doc_id", described.alias("set")).select("doc_id", "set.*"))
 
@@ -76,9 +77,10 @@ def screened_sets(docs: DataFrame, length: int, threshold: Fraction) -> DataFram
 def _describe(texts: pa.Array, matched: pa.Array, length: int, threshold: Fraction, extra: Fraction) -> pa.Array:
     sets = shingle_sets(texts, length)
     sizes = np.array(list(map(len, sets)))
-    passes = matched.to_numpy() >= at_least(extra, at_least(threshold, sizes))
+    passes = (sizes > 0) & (matched.to_numpy() >= at_least(extra, at_least(threshold, sizes)))
     return struct_array(
         size=sizes,
         digest=pa.array([xxhash.xxh3_128_digest(own) for own in sets], pa.binary()),
+        may_link=passes,
         shingles=list_array(offsets_of(sizes * passes), np.concatenate(sets)[np.repeat(passes, sizes)]),
     )
