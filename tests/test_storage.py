@@ -11,10 +11,10 @@ import pytest
 from tests.support import MOMENT, SMALL_LEXICON, assert_same_rows, frame, post, tuples
 from textmood.operators.scoring import Lexicon
 from textmood.session import run_together
-from textmood.sources.files import exists
+from textmood.sources.files import exists, list_names
 from textmood.sources.keyed_table import KeyedTable, TotalsTable
 from textmood.sources.record_store import RecordStore
-from textmood.sources.scratch import checkpoint_root, materialize, scratch_scope
+from textmood.sources.scratch import checkpoint_root, keeping_only_result, materialize, scratch_scope
 
 SCHEMA = "key string, n bigint"
 
@@ -32,6 +32,16 @@ def test_scope_removes_only_its_own_scratch_tables(spark):
     assert outer.count() == 1
 
 
+def test_a_job_can_keep_only_its_result(spark):
+    @keeping_only_result
+    def job(session):
+        return materialize(materialize(session.range(5)).where("id > 2")).groupBy().count()
+
+    before = list_names(spark, checkpoint_root(spark))
+    assert tuples(job(spark)) == [(2,)]
+    assert len(list_names(spark, checkpoint_root(spark))) == len(before) + 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

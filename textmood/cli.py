@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -84,11 +85,11 @@ _OPTION_KINDS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that start with ``(spark, data_dir)``, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -105,35 +106,36 @@ def _options(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of the job's further parameters."""
     parser = argparse.ArgumentParser(prog="textmood", description="Opinion analysis of large text collections.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         for parameter in _options(job):
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
-                help=_OPTION_HELP[parameter.name],
+                help=_OPTION_HELP.get(parameter.name),
                 **_OPTION_KINDS.get(parameter.annotation, {}),
             )
         command.add_argument("--save", help="new folder to write the result to as Parquet, instead of showing it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, then show its first rows or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, save = options.pop("job"), options.pop("save")
     if chosen := {field: options.pop(field) for field in inspect.signature(Settings).parameters if field in options}:
         options["settings"] = Settings(**chosen)
     spark = build_session(f"textmood {name}")
     with scratch_scope(spark):
-        result = jobs()[name](spark, **options)
+        result = jobs(modules)[name](spark, **options)
         if save:
             result.write.parquet(save)
         else:

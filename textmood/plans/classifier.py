@@ -19,7 +19,7 @@ from textmood.plans.ingest import ingest_csv_files
 from textmood.session import run_together
 from textmood.sources.models import load_model, load_or_fit, save_model
 from textmood.sources.results import write_result, write_results
-from textmood.sources.scratch import materialize, output_folder, scratch_scope
+from textmood.sources.scratch import keeping_only_result, materialize, output_folder, scratch_scope
 from textmood.sources.tables import Tables
 
 
@@ -48,6 +48,7 @@ def _training_summary(model: NaiveBayes, predictions: DataFrame) -> DataFrame:
     )
 
 
+@keeping_only_result
 def load_or_fit_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predict the hold-out twice: with the stored model or else a new one, then as after a restart.
 
@@ -168,17 +169,20 @@ def _model_and_neutral_records(corpus: Corpus) -> tuple[NaiveBayes, DataFrame]:
     return model, with_terms(filter_sentiment(scored, NEUTRAL))
 
 
+@keeping_only_result
 def classify_neutral_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's verdict on the records the lexicon left Neutral, to find opinions it missed."""
     model, neutral = _model_and_neutral_records(Corpus(spark, data_dir))
     return model.predict(neutral, ["post_id", "dataset"]).drop("known_terms")
 
 
+@keeping_only_result
 def self_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Neutral records that the classifier adopts as it is refitted on its own surest verdicts."""
     return training.self_train(*_model_and_neutral_records(Corpus(spark, data_dir)))
 
 
+@keeping_only_result
 def per_dataset_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store a classifier per large dataset, and compare each with the corpus-wide one."""
     rows = Corpus(spark, data_dir).examples.select("post_id", "dataset", "terms", "target", "is_test")
@@ -187,6 +191,7 @@ def per_dataset_models(spark: SparkSession, data_dir: str, output: str | None =
     return comparison
 
 
+@keeping_only_result
 def cross_validate_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the smoothing among 0.01, 0.1, 1 and 10 by five-fold cross-validation."""
     rows = training.with_fold(Corpus(spark, data_dir).examples)

@@ -12,7 +12,7 @@ from textmood.operators.topics import PASSES, TOPICS, discover_topics
 from textmood.operators.training import examples, gated, held_out_side, training_side
 from textmood.operators.vectors import tfidf_vectors
 from textmood.plans.corpus import Corpus
-from textmood.sources.scratch import materialize
+from textmood.sources.scratch import keeping_only_result, materialize
 
 _KEY = ["post_id", "target", "is_test"]
 
@@ -43,6 +43,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("post_id", "term", "is_test", "tf", "weight")
 
 
+@keeping_only_result
 def logistic_classifier(spark: SparkSession, data_dir: str, max_iterations: int = logistic.MAX_ITERATIONS) -> DataFrame:
     """Predict the held-out records by logistic regression, which unlike Naive Bayes uses the weights."""
     rows, vocabulary = _examples_and_vocabulary(Corpus(spark, data_dir))
@@ -53,6 +54,7 @@ def logistic_classifier(spark: SparkSession, data_dir: str, max_iterations: int
     return logistic.predict_logistic(held_out_side(vectors), coefficients)
 
 
+@keeping_only_result
 def cluster_negative_records(
     spark: SparkSession, data_dir: str, max_iterations: int = clustering.MAX_ITERATIONS
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def cluster_negative_records(
     return clustering.cluster_vectors(vectors, vocabulary.count(), max_iterations=max_iterations)
 
 
+@keeping_only_result
 def opinion_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS, passes: int = PASSES) -> DataFrame:
     """The topics of the Positive and Negative records, and their share in each dataset and class.
 

@@ -11,7 +11,7 @@ from textmood.plans.scores import score_records
 from textmood.sources.dictionaries import read_sense_lexicon, read_wordnet_exceptions, read_wordnet_nouns
 from textmood.sources.keyed_table import KeyedTable
 from textmood.sources.results import write_result
-from textmood.sources.scratch import materialize, output_folder
+from textmood.sources.scratch import keeping_only_result, materialize, output_folder
 from textmood.sources.tables import Tables
 
 NOTABLE_CHANGE = 1e-6
@@ -55,6 +55,7 @@ def _stored_scores(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/scores", SCORED_SCHEMA, ["post_id"])
 
 
+@keeping_only_result
 def rescore_stored(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Update the scores that ``output/scores`` holds to the edited lexicon, without reading the posts.
 
@@ -72,6 +73,7 @@ def rescore_stored(spark: SparkSession, data_dir: str, output: str) -> DataFrame
     return changes.select("post_id", *[f"{age}_{name}" for name in SCORE_COLUMNS for age in ("old", "new")])
 
 
+@keeping_only_result
 def propagate_word_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest polarities for words the lexicon lacks, from the records they share with known ones."""
     corpus = Corpus(spark, data_dir)

@@ -6,7 +6,7 @@ from textmood.operators import clouds, words
 from textmood.operators.records import with_words
 from textmood.plans.corpus import Corpus
 from textmood.sources.results import publish_reports
-from textmood.sources.scratch import materialize, output_folder
+from textmood.sources.scratch import keeping_only_result, materialize, output_folder
 
 _BY_DATASET = ["dataset"]
 
@@ -57,11 +57,13 @@ def class_cloud_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return clouds.class_term_weights(Corpus(spark, data_dir).scored)
 
 
+@keeping_only_result
 def class_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-word phrases that stand out in Positive and in Negative text."""
     return clouds.collocations(Corpus(spark, data_dir).scored)
 
 
+@keeping_only_result
 def cloud_with_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's full word cloud, in which set phrases compete with single words."""
     return clouds.phrase_cloud(Corpus(spark, data_dir).scored)

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,29 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives lost executors, and later steps read only their own columns.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark, "table")
+    path = scratch_folder(df.sparkSession, "table")
     df.write.parquet(path)
+    return _as_stored(df, path)
+
+
+def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job store its result, and remove the larger tables that it needed on the way."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        path = scratch_folder(spark, "table")
+        with scratch_scope(spark):
+            result = job(spark, *arguments, **options)
+            result.write.parquet(path)
+        return _as_stored(result, path)
+
+    return run
+
+
+def _as_stored(df: DataFrame, path: str) -> DataFrame:
     if _scope.get() is None:
-        remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+        remove_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_row_ids(df: DataFrame, name: str) -> DataFrame:
