@@ -31,7 +31,6 @@ from textmood.llm.batches import (
     lengths_of,
     list_array,
     offsets_of,
-    ranges,
     share,
     string_array,
     struct_array,
@@ -155,8 +154,8 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         heads = np.flatnonzero(changes(row, skipped, first // SHARD_WORDS, owner, section, crowded))
         tails = np.append(heads[1:], len(row)) - 1
         base = words.first[row[heads]]
-        begins = words.starts[base + first[heads]]
-        sizes = words.ends[base + first[tails] + windows[tails] + window - 2] - begins
+        begins = words.starts[base + first[heads]].tolist()
+        ends = words.ends[base + first[tails] + windows[tails] + window - 2].tolist()
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(row[heads]),
@@ -165,7 +164,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
                 "owner": owner[heads],
                 "section": section[heads],
                 "crowded": crowded[heads],
-                "text": string_array(offsets_of(sizes), words.data[ranges(begins, sizes)]),
+                "text": pa.array([words.data[begin:end].tobytes() for begin, end in zip(begins, ends)], pa.string()),
             }
         )
 
@@ -243,11 +242,13 @@ def _without_spans(texts: pa.Array, found: pa.Array) -> pa.Array:
     heads = np.flatnonzero(changes(row, removed - np.arange(len(removed))))
     row, first = row[heads], removed[heads]
     end = first + np.diff(heads, append=len(removed))
-    sizes = np.minimum(np.append(words.starts, len(words.data))[end], words.offsets[row + 1]) - words.starts[first]
+    begins = words.starts[first]
+    ends = np.minimum(np.append(words.starts, len(words.data))[end], words.offsets[row + 1])
+    stretches = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(words.data))
+    kept_bytes = words.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     first_span = np.searchsorted(row, np.arange(len(texts) + 1))
-    kept_bytes = np.delete(words.data, ranges(words.starts[first], sizes))
     return struct_array(
-        text=string_array(words.offsets - offsets_of(sizes)[first_span], kept_bytes),
+        text=string_array(words.offsets - offsets_of(ends - begins)[first_span], kept_bytes),
         n_words=words.counts,
         n_removed=words.count_words(is_removed),
         spans=list_array(first_span, struct_array(first=first - words.first[row], end=end - words.first[row])),

@@ -3,6 +3,8 @@
 Many queries advance in step, one per row of a matrix of cursors, so that the loops run inside NumPy.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from textmood.llm.batches import changes
@@ -10,6 +12,10 @@ from textmood.llm.batches import changes
 NO_TERM = 0
 BLOCK_POSTINGS = 8
 
+_QUERIES_IN_STEP = 8192
+
+Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class BlockMaxIndex:
     """Posting lists in item order, each cut into blocks that know their last item and their largest weight."""
@@ -35,16 +41,21 @@ class BlockMaxIndex:
     def _key(self, terms: np.ndarray, items: np.ndarray | int) -> np.ndarray:
         return terms.astype(np.int64) * (self._end + 1) + items
 
-    def search(self, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, queries: np.ndarray, threshold: float) -> Hits:
         """Query, item and score of every pair whose weights add up to a positive threshold or more.
 
         A query is a row of terms, filled up with ``NO_TERM``. A repeated term counts once.
         """
-        terms = np.sort(queries, axis=1)
+        numbers = np.arange(len(queries))
+        hits = [(numbers[:0], numbers[:0], np.zeros(0))]
+        for query in np.array_split(numbers, len(queries) // _QUERIES_IN_STEP + 1):
+            hits += self._advance(query, np.sort(queries[query], axis=1), threshold)
+        return tuple(np.concatenate(column) for column in zip(*hits))
+
+    def _advance(self, query: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
+        """Move the cursors of the numbered queries, whose terms are sorted, until none can score any more."""
         terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = NO_TERM
         cursors = self._list_start[terms]
-        query = np.arange(len(queries))
-        hits = [(query[:0], query[:0], np.zeros(0))]
         while (hopeful := self._max_ahead[cursors].sum(axis=1) >= threshold).any():
             query, cursors = query[hopeful], cursors[hopeful]
             items, cursors = self._by_item(cursors)
@@ -60,14 +71,13 @@ class BlockMaxIndex:
             promising = np.add.reduceat(self._block_max[blocks], row_starts) >= threshold
             scores = np.bincount(row[promising[row]], self._weights_at(wanted[promising[row]]), len(query))
             found = scores >= threshold
-            hits.append((query[found], pivot[found], scores[found]))
+            yield query[found], pivot[found], scores[found]
 
             # Where the blocks fall short, so does every item until one of them ends or another list joins.
             to_block_end = np.minimum.reduceat(self._block_keys[blocks] - wanted, row_starts) + 1
             to_next_list = np.where(behind, self._end, items).min(axis=1) - pivot
             step = np.where(promising, 1, np.minimum(to_block_end, to_next_list))
             cursors[behind] = np.searchsorted(self._keys, wanted + step[row])
-        return tuple(np.concatenate(column) for column in zip(*hits))
 
     def _by_item(self, cursors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's items and cursors in item order, without the columns in which all lists have ended."""
