@@ -4,7 +4,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from textmood.llm.byte_codec import ByteCodec
-from textmood.llm.jobs import BPE_FILE, tokenizer_file
+from textmood.llm.inputs import BPE_FILE, tokenizer_file
 
 
 @pytest.fixture

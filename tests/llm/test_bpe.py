@@ -10,7 +10,7 @@ from tests.llm.corpora import odd_rows, with_clashing_columns
 from tests.support import assert_same_rows
 from textmood.llm.bpe import concatenate_leaves, decode_ids, encode_documents, halves
 from textmood.llm.byte_codec import ByteCodec
-from textmood.llm.jobs import tokenizer_file
+from textmood.llm.inputs import tokenizer_file
 
 PIECES = ["a", "the", "ing", "'s", "'", "ll", "!", "0", "12", "é", "漢字", "😀", "<|endoftext|>", "<|end"]
 PIECES += ["\x00", "\x1c", " ", " ", "\n", "\t", "\r\n", "\x85", "\xa0", *map(chr, (0x1680, 0x2003, 0x205F, 0x3000))]

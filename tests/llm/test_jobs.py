@@ -14,22 +14,11 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import odd_rows, passed_through, prose, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, tuples
+from textmood import cli
 from textmood.llm import jobs
 from textmood.llm.statements import statement
 
-JOBS = [
-    jobs.line_dedup,
-    jobs.substring_dedup,
-    jobs.quality_rules,
-    jobs.language_id,
-    jobs.pseudonymized_texts,
-    jobs.near_duplicates,
-    jobs.bpe_round_trip,
-    jobs.benchmark_leaks,
-    jobs.token_files,
-    jobs.quality_scores,
-    corpus_pipeline.run,
-]
+JOBS = [*cli.jobs([jobs]).values(), corpus_pipeline.run]
 
 
 def write_corpus(folder, texts=(), labels=(), items=()):

@@ -1,14 +1,12 @@
 """The operators applied to the ``documents`` table of a folder, with the settings used in production."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from textmood.llm.bpe import round_trip
 from textmood.llm.byte_codec import ByteCodec
 from textmood.llm.decontamination import find_leaks, split_items
+from textmood.llm.inputs import BPE_FILE, MULTILINGUAL_PIECES_FILE, read_table, tokenizer_file
 from textmood.llm.jaccard_join import near_duplicate_groups
 from textmood.llm.language_id import fit_languages, identify_languages
 from textmood.llm.lattice import PieceTrie
@@ -22,29 +20,11 @@ from textmood.llm.token_files import read_token_files, write_token_files
 from textmood.operators.frames import spread
 from textmood.sources.scratch import output_folder
 
-BPE_FILE = "byte_bpe_50k.json"
-MULTILINGUAL_PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 
 PSEUDONYM_KEY_SETTING = "spark.textmood.pseudonym.secret"
 TRIAL_KEY = "public key for trial runs"
 
-_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int",
-    "benchmark": "item_id bigint, text string",
-}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``documents``, their ``labels`` or the ``benchmark`` items."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(_SCHEMAS[name]))
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a tokenizer's file. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
