@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.llm.decontamination import drop_contaminated, split_items
+from textmood.llm.inputs import read_table
 from textmood.llm.jaccard_join import drop_near_duplicates
-from textmood.llm.jobs import read_table, tokenized
+from textmood.llm.jobs import tokenized
 from textmood.llm.line_dedup import drop_common_lines
 from textmood.llm.quality_rules import DecisionList
 from textmood.llm.rows import boxed, unboxed
