@@ -98,7 +98,7 @@ def test_a_large_group_is_connected_without_listing_its_pairs(spark):
 
 def test_a_prefix_grows_only_while_the_next_lists_are_short(spark):
     common = list(range(1000, 1070))
-    rare_throughout, soon_common = list(range(100)), [*range(200, 219), *common]
+    rare_throughout, soon_common = list(range(100)), [*range(200, 210), *common]
     members = [rare_throughout] * 2 + [soon_common] * 2 + [common] * 200
     sets = spark.createDataFrame([(at, len(own), own) for at, own in enumerate(members)], SETS)
     matches = dict(tuples(adaptive_prefixes(sets, Fraction(4, 5)).select("doc_id", "matches")))

@@ -3,6 +3,7 @@
 With all shingles ordered from rare to common, two sets that must share ``overlap`` of them share at
 least ``k`` among the first ``size - overlap + k`` of each. A larger ``k`` reads more posting lists and
 leaves fewer pairs to verify, so every document picks the ``k`` that it estimates to be cheapest.
+A pair is held to the smaller ``k`` of its two documents.
 
 Equal sets are joined as one. To form groups, large ones need not be expanded into all their pairs: the
 members of a long posting list are first compared with a single leader, and after that only pairs that
@@ -135,17 +136,20 @@ def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size, shared, by_rarity = F.col("size"), F.col("shared"), F.col("by_rarity")
     overlap = at_least(threshold, size)
     spare, most = (shared - overlap).cast("int"), F.least(overlap, F.lit(MAX_MATCHES)).cast("int")
-    prefixes = ranked.where(spare >= 0).withColumn("matches", _cheapest_matches(by_rarity, spare, most, size))
-    entries = F.posexplode_outer(F.slice(by_rarity, 1, spare + MAX_MATCHES)).alias("rank", "entry")
+    spare_among_equals = F.greatest(shared - _overlap(threshold, size, size), F.lit(0)).cast("int")
+    matches = _cheapest_matches(by_rarity, spare_among_equals, most, size)
+    prefixes = ranked.where(spare >= 0).withColumn("matches", matches)
+    entries = F.posexplode_outer(F.slice(by_rarity, 1, spare + F.col("matches"))).alias("rank", "entry")
     postings = prefixes.select("*", entries).select("*", "entry.*", (size - shared + F.col("rank")).alias("position"))
-    return postings.where(_probes(threshold) | _is_indexed(threshold)).select(*_POSTING)
+    return postings.select(*_POSTING)
 
 
 def _cheapest_matches(by_rarity: Column, spare: Column, most: Column, size: Column) -> Column:
     """The number of matches for which reading lists and verifying candidates is estimated to cost least.
 
     A candidate takes up one posting per match, so the postings read, divided by the matches asked for,
-    bound the candidates.
+    bound the candidates. Near copies are of about equal size, so the estimate is made for such partners:
+    the lists read are those of the ``spare`` shingles that they may lack, and one more per match.
     """
 
     def postings_in(first: Column | int, length: Column) -> Column:
@@ -162,15 +166,10 @@ def _cheapest_matches(by_rarity: Column, spare: Column, most: Column, size: Colu
     return let(postings_in(1, spare), choose)
 
 
-def _probes(threshold: Fraction) -> Column:
-    """Whether a posting is in the prefix with which its set looks for smaller partners."""
-    return F.col("position") < F.col("size") - at_least(threshold, F.col("size")) + F.col("matches")
-
-
 def _is_indexed(threshold: Fraction) -> Column:
     """Whether a posting is in the shorter prefix by which larger partners find its set."""
     overlap = _overlap(threshold, F.col("size"), F.col("size"))
-    return (F.col("shared") >= overlap) & (F.col("position") < F.col("size") - overlap + MAX_MATCHES)
+    return (F.col("shared") >= overlap) & (F.col("position") < F.col("size") - overlap + F.col("matches"))
 
 
 def _overlap(threshold: Fraction, size: Column, other_size: Column) -> Column:
@@ -236,7 +235,7 @@ def _still_open(lists: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
-    """The unconnected pairs whose prefixes share as many shingles as the larger set asks for.
+    """The unconnected pairs whose prefixes share as many shingles as both sets ask for.
 
     A list is joined in two parts: its indexed minority meets all probes, and its indexed majority only
     the probes of the minority. Each part is cut into tiles, so that a long list spans many tasks.
@@ -253,17 +252,17 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
         .select(*tile, _posting().alias("a"))
     )
     probing = (
-        lists.where(_probes(threshold))
-        .withColumn("majority_part", F.explode(parts))
+        lists.withColumn("majority_part", F.explode(parts))
         .withColumns({"row": every_salt(rows), "column": F.pmod(F.hash("doc_id"), columns)})
         .select(*tile, _posting().alias("b"))
     )
     a, b = F.col("a"), F.col("b")
+    matches = F.least(a["matches"], b["matches"])
     smaller_first = F.struct(a["size"], a["doc_id"]) < F.struct(b["size"], b["doc_id"])
     return (
         indexed.join(probing, tile)
-        .where(smaller_first & (a["component"] != b["component"]) & _within_prefixes(a, b, b["matches"], threshold))
-        .groupBy(a["doc_id"].alias("a"), b["doc_id"].alias("b"), b["matches"].alias("matches"))
+        .where(smaller_first & (a["component"] != b["component"]) & _within_prefixes(a, b, matches, threshold))
+        .groupBy(a["doc_id"].alias("a"), b["doc_id"].alias("b"), matches.alias("matches"))
         .count()
         .where("count >= matches")
         .select("a", "b")
