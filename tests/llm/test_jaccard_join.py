@@ -70,6 +70,16 @@ def test_equals_brute_force_where_every_shingle_is_common(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 1, 0.55), brute_force(rows, 1, 55))
 
 
+def test_equals_brute_force_for_variants_that_lack_their_original(spark):
+    rng = random.Random(7)
+    templates = [words_of(prose(rng, length)) for length in (55, 100)]
+    rows = []
+    for at in range(700):
+        places = rng.sample(range(len(templates[at % 2])), rng.randint(1, 2))
+        rows.append((at, " ".join(f"own{at}" if place in places else w for place, w in enumerate(templates[at % 2]))))
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows, 5, 80))
+
+
 def test_the_join_lists_every_link_between_different_sets(spark):
     rng = random.Random(6)
     rows = [(at, prose(rng, rng.randint(1, 20), 15)) for at in range(300)]

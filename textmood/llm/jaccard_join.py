@@ -3,15 +3,19 @@
 With all shingles ordered from rare to common, two sets that must share ``overlap`` of them share at
 least ``k`` among the first ``size - overlap + k`` of each. A larger ``k`` reads more posting lists and
 leaves fewer pairs to verify, so every document picks the ``k`` that it estimates to be cheapest.
-A pair is held to the smaller ``k`` of its two documents.
+A pair is held to the smaller ``k`` of its two documents. Postings also carry a short bitmap of their set,
+which rules out most near misses before whole sets are moved (Sandes, Teodoro and Melo, 2020).
 
-Equal sets are joined as one. To form groups, large ones need not be expanded into all their pairs: the
-members of a long posting list are first compared with a single leader, and after that only pairs that
-are not yet connected are looked for. This leaves out no link that could change a component.
+Equal sets are joined as one. To form groups, large ones need not be expanded into all their pairs. In
+long posting lists, one set stands for all that differ from it only in shingles of their own. The rest
+are first compared with a single leader, and after that only pairs that are not yet connected are looked
+for. This leaves out no link that could change a component.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +34,8 @@ LONG_LIST = 8
 # Verifying a pair costs about as much as reading one posting per so many shingles.
 _SHINGLES_PER_POSTING = 10
 
-_POSTING = ["shingle", "doc_id", "size", "shared", "position", "matches", "n"]
-_LINKS = "a long, b long, jaccard double"
+_BITMAP_WORDS = 4
+_POSTING = ["shingle", "doc_id", "size", "shared", "bitmap", "checksum", "position", "matches", "n"]
 
 
 class SimilarPairs(NamedTuple):
@@ -105,31 +109,39 @@ def spanning_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     postings = _unconnected(store(adaptive_prefixes(sets, threshold)))
     short_lists, long_lists = postings.where(F.col("n") <= LONG_LIST), postings.where(F.col("n") > LONG_LIST)
 
+    links, affordable, before = empty_table(sets.sparkSession, "a long, b long"), postings.count(), math.inf
+    if affordable < _open_pairs(long_lists):
+        links = _twin_links(long_lists, threshold)
+        long_lists = store(long_lists.join(links, F.col("doc_id") == F.col("b"), "left_anti"))
     # Leaders are tried while open pairs outnumber the postings, for as long as each try halves them.
-    links, affordable, before = empty_table(sets.sparkSession, _LINKS), postings.count(), math.inf
     while affordable < (open_pairs := _open_pairs(long_lists)) <= before / 2:
         led = _with_leaders(long_lists, threshold)
         found = _verified(_leader_pairs(led, threshold), sets, threshold)
         if found.isEmpty():
             break
-        links, before = links.unionByName(found), open_pairs
+        links, before = links.unionByName(found.drop("jaccard")), open_pairs
         long_lists = store(_still_open(led, connected_components(links)))
     candidates = _candidates(short_lists.unionByName(long_lists), threshold)
-    return links.unionByName(_verified(candidates, sets, threshold)).select("a", "b")
+    return links.unionByName(_verified(candidates, sets, threshold).drop("jaccard"))
 
 
 def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The postings of each set's rarest shingles, with the number of ``matches`` that the set asks for.
 
     ``n`` is the number of sets with the shingle. ``shared`` counts the set's shingles that others
-    have too; the rest fill the first positions of its prefix, but need no posting.
+    have too, and ``bitmap`` and ``checksum`` sum them up. The rest fill the first positions of its
+    prefix, but need no posting.
     """
     held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     counts = store(held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     ranked = (
         salted_join(held, counts, "shingle", counts, by="doc_id")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("by_rarity"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("by_rarity"),
+            _bitmap(F.col("shingle")).alias("bitmap"),
+            F.bit_xor("shingle").alias("checksum"),
+        )
         .join(sets.select("doc_id", "size"), "doc_id")
         .withColumn("shared", F.size("by_rarity"))
     )
@@ -144,6 +156,13 @@ def adaptive_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return postings.select(*_POSTING)
 
 
+def _bitmap(shingle: Column) -> Column:
+    """An aggregate in which every shingle flips one bit. Two sets differ in at least as many shingles as bits."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(shingle, F.lit(64)).cast("int"))
+    word = F.pmod(F.shiftright(shingle, 6), F.lit(_BITMAP_WORDS))
+    return F.array(*[F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(_BITMAP_WORDS)])
+
+
 def _cheapest_matches(by_rarity: Column, spare: Column, most: Column, size: Column) -> Column:
     """The number of matches for which reading lists and verifying candidates is estimated to cost least.
 
@@ -177,11 +196,13 @@ def _overlap(threshold: Fraction, size: Column, other_size: Column) -> Column:
     return at_least(threshold / (1 + threshold), size + other_size)
 
 
-def _within_prefixes(a: Column, b: Column, matches: Column | int, threshold: Fraction) -> Column:
-    """Whether two postings of a shingle come early enough to be among the first matches of a link."""
+def _may_link(a: Column, b: Column, matches: Column | int, threshold: Fraction) -> Column:
+    """Whether the sets of two postings may link, with this shingle among their first ``matches`` in common."""
     overlap = _overlap(threshold, a["size"], b["size"])
     remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
-    return (F.least(a["shared"], b["shared"]) >= overlap) & (remaining + matches > overlap)
+    differing = reduce(add, [F.bit_count(a["bitmap"][at].bitwiseXOR(b["bitmap"][at])) for at in range(_BITMAP_WORDS)])
+    most_in_common = F.least(a["shared"], b["shared"], (a["shared"] + b["shared"] - differing) / 2)
+    return (remaining + matches > overlap) & (most_in_common >= overlap)
 
 
 def _unconnected(postings: DataFrame) -> DataFrame:
@@ -194,7 +215,19 @@ def _open_pairs(lists: DataFrame) -> int:
 
 
 def _posting() -> Column:
-    return F.struct("doc_id", "size", "shared", "position", "matches", "component")
+    return F.struct("doc_id", "size", "shared", "bitmap", "position", "matches", "component")
+
+
+def _twin_links(lists: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links from the first to the others of linked sets with the same size and the same shared shingles.
+
+    Such twins, as a filled-in template makes them, are equally similar to every other set.
+    """
+    likeness = F.struct("size", "shared", "bitmap", "checksum").alias("likeness")
+    linkable = lists.where(F.col("shared") >= _overlap(threshold, F.col("size"), F.col("size")))
+    members = linkable.select(F.col("doc_id").alias("b"), likeness).distinct()
+    firsts = store(members.groupBy("likeness").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1"))
+    return store(salted_join(members, firsts, "likeness", firsts, by="b").where("a < b").select("a", "b"))
 
 
 def _with_leaders(lists: DataFrame, threshold: Fraction) -> DataFrame:
@@ -212,7 +245,7 @@ def _with_leaders(lists: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _leader_pairs(led: DataFrame, threshold: Fraction) -> DataFrame:
     leader, member = F.col("leader"), _posting()
-    hopeful = led.where((leader["component"] != member["component"]) & _within_prefixes(leader, member, 1, threshold))
+    hopeful = led.where((leader["component"] != member["component"]) & _may_link(leader, member, 1, threshold))
     return hopeful.select(leader["doc_id"].alias("a"), member["doc_id"].alias("b")).distinct()
 
 
@@ -261,7 +294,7 @@ def _candidates(lists: DataFrame, threshold: Fraction) -> DataFrame:
     smaller_first = F.struct(a["size"], a["doc_id"]) < F.struct(b["size"], b["doc_id"])
     return (
         indexed.join(probing, tile)
-        .where(smaller_first & (a["component"] != b["component"]) & _within_prefixes(a, b, matches, threshold))
+        .where(smaller_first & (a["component"] != b["component"]) & _may_link(a, b, matches, threshold))
         .groupBy(a["doc_id"].alias("a"), b["doc_id"].alias("b"), matches.alias("matches"))
         .count()
         .where("count >= matches")
@@ -273,7 +306,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     """The pairs whose whole sets are similar enough, as a stored table."""
     joined = pairs = store(pairs)
     if pairs.isEmpty():
-        return empty_table(sets.sparkSession, _LINKS)
+        return empty_table(sets.sparkSession, "a long, b long, jaccard double")
     partners = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("n"))
     for side, other_side in ("ab", "ba"):
         own = sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"{side}_set"))
