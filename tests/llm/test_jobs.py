@@ -16,6 +16,7 @@ from tests.llm.corpora import odd_rows, passed_through, prose, with_clashing_col
 from tests.support import arrow_table, assert_same_rows, tuples
 from textmood import cli
 from textmood.llm import jobs
+from textmood.llm.inputs import for_python_workers
 from textmood.llm.statements import statement
 
 JOBS = [*cli.jobs([jobs]).values(), corpus_pipeline.run]
@@ -127,3 +128,12 @@ def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, name, lost):
 def test_the_last_stage_tokenises_every_odd_row(spark, tmp_path, library_ids):
     result = corpus_pipeline.tokenize(spark, with_clashing_columns(spark, odd_rows(), "token_ids"), str(tmp_path))
     assert_same_rows(result.select("doc_id", "token_ids"), [(doc_id, library_ids(text)) for doc_id, text in odd_rows()])
+
+
+def test_batches_are_made_small_unless_the_session_says_otherwise(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    for_python_workers(session.range(1))
+    assert session.conf.get(setting) == str(8 * 2**20)
+    session.conf.set(setting, "1g")
+    for_python_workers(session.range(1))
+    assert session.conf.get(setting) == "1g"

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # Working arrays take up to fifty times the text they describe, so this bounds the memory of a worker.
 CHUNK_BYTES = 2 * 2**20
 
+_MEMO_CHUNKS = 256
+
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most. A larger element gets its own slice."""
@@ -38,6 +40,7 @@ def chunked_udf(function: Callable[..., pa.Array], return_type: str) -> Callable
         for arguments in batches:
             for rows in bounded_slices(lengths_of(arguments.field(0)), CHUNK_BYTES):
                 yield function(*arguments[rows].flatten())
+                pa.default_memory_pool().release_unused()
 
     # Spark would copy a deterministic function into every filter on its result, and so run it twice.
     udf = F.arrow_udf(apply, return_type).asNondeterministic()
@@ -101,8 +104,8 @@ class Memo:
 
     def __init__(self, function: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 2**20) -> None:
         self._function, self._max_bytes = function, max_bytes
-        self._keys = pa.array([], pa.string())
-        self._results = function(self._keys)
+        no_keys = pa.array([], pa.string())
+        self._keys, self._results = pa.chunked_array([no_keys]), pa.chunked_array([function(no_keys)])
 
     def __call__(self, strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results for the distinct strings, and the index of each string's result."""
@@ -112,10 +115,10 @@ class Memo:
         unknown = np.delete(np.arange(len(encoded.dictionary)), known)
         new_keys = encoded.dictionary.take(unknown)
         new_results = self._function(new_keys)
-        results = pa.concat_arrays([self._results.filter(found.is_valid()), new_results])
-        if self._keys.nbytes + self._results.nbytes < self._max_bytes:
-            self._keys = pa.concat_arrays([self._keys, new_keys])
-            self._results = pa.concat_arrays([self._results, new_results])
+        results = pa.concat_arrays([*self._results.filter(found.is_valid()).chunks, new_results])
+        if self._keys.num_chunks < _MEMO_CHUNKS and self._keys.nbytes + self._results.nbytes < self._max_bytes:
+            self._keys = pa.chunked_array([*self._keys.chunks, new_keys])
+            self._results = pa.chunked_array([*self._results.chunks, new_results])
         place = np.empty(len(results), np.int32)
         place[np.concatenate([known, unknown])] = np.arange(len(results))
         return results, place[encoded.indices.to_numpy()]

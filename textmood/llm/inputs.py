@@ -5,9 +5,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from textmood.llm.batches import CHUNK_BYTES
+from textmood.operators.frames import spread
+
 BPE_FILE = "byte_bpe_50k.json"
 MULTILINGUAL_PIECES_FILE = "byte_bpe_multi_50k.tiktoken"
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int",
@@ -20,6 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(_SCHEMAS[name]))
 
 
+def for_python_workers(docs: DataFrame) -> DataFrame:
+    """Documents shared among all cores, in a session that hands them to Python a few megabytes at a time.
+
+    Both sides buffer each batch more than once, so Spark's default of 64 MB costs hundreds per core.
+    A batch size that the session has been given stays as it is.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    return spread(docs)
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer's file. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

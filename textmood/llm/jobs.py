@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textmood.llm.bpe import round_trip
 from textmood.llm.byte_codec import ByteCodec
 from textmood.llm.decontamination import find_leaks, split_items
-from textmood.llm.inputs import BPE_FILE, MULTILINGUAL_PIECES_FILE, read_table, tokenizer_file
+from textmood.llm.inputs import BPE_FILE, MULTILINGUAL_PIECES_FILE, for_python_workers, read_table, tokenizer_file
 from textmood.llm.jaccard_join import near_duplicate_groups
 from textmood.llm.language_id import fit_languages, identify_languages
 from textmood.llm.lattice import PieceTrie
@@ -17,7 +17,6 @@ from textmood.llm.quality_rules import REPORTED_COUNTS, DecisionList
 from textmood.llm.rows import fold_of, text_of
 from textmood.llm.substring_dedup import drop_repeated_spans
 from textmood.llm.token_files import read_token_files, write_token_files
-from textmood.operators.frames import spread
 from textmood.sources.scratch import output_folder
 
 END_ID = 2
@@ -27,7 +26,7 @@ TRIAL_KEY = "public key for trial runs"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return for_python_workers(read_table(spark, data_dir, "documents"))
 
 
 def _sha256(value: Column, name: str) -> Column:
