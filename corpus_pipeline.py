@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.llm.decontamination import drop_contaminated, split_items
-from textmood.llm.inputs import read_table
+from textmood.llm.inputs import for_python_workers, read_table
 from textmood.llm.jaccard_join import drop_near_duplicates
 from textmood.llm.jobs import tokenized
 from textmood.llm.line_dedup import drop_common_lines
 from textmood.llm.quality_rules import DecisionList
 from textmood.llm.rows import boxed, unboxed
-from textmood.operators.frames import spread
 from textmood.session import build_session
 from textmood.sources.files import is_complete, write_table
 from textmood.sources.scratch import output_folder, scratch_scope
@@ -26,7 +25,7 @@ from textmood.sources.scratch import output_folder, scratch_scope
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the rules learned from ``labels`` reject, null and empty texts included."""
-    docs = spread(docs)
+    docs = for_python_workers(docs)
     return DecisionList.fit(docs, read_table(spark, sf_dir, "labels")).keep(docs)
 
 
@@ -39,17 +38,17 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of copies. Rows without words or id stay."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_python_workers(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an item of ``benchmark``. Null and empty texts stay."""
-    return drop_contaminated(spread(docs), split_items(read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(for_python_workers(docs), split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its token ids, none for a null or empty text, and digests that prove the round trip."""
-    return tokenized(spread(docs))
+    return tokenized(for_python_workers(docs))
 
 
 STAGES = [
