@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, passed_through, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 from textmood.llm.substring_dedup import drop_repeated_spans
 from textmood.llm.suffix_automaton import SuffixAutomaton
 
@@ -63,6 +63,16 @@ def test_spans_are_cut_out_and_the_rest_keeps_its_spacing(spark):
     assert_same_rows(drop_repeated_spans(documents(spark, rows), window=3), expected)
 
 
+def test_a_new_window_after_overlapping_matches_is_remembered(spark):
+    """In each family, the third text matches both excerpts, and only its last window is new."""
+    rng, rows = random.Random(4), []
+    for family in range(0, 80, 4):
+        words = words_of(prose(rng, 31))
+        rows += enumerate(map(" ".join, [words[:29] + ["x"], ["y"] + words[1:30], words, words]), family)
+    found = tuples(drop_repeated_spans(documents(spark, rows)).select("doc_id", "n_removed"))
+    assert sorted(found) == [(doc_id, [0, 28, 30, 31][doc_id % 4]) for doc_id in range(80)]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1500, 2**20])
 def test_equals_brute_force_however_much_is_broadcast(spark, broadcast_bytes):
     rows = repetitive_corpus()

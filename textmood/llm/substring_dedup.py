@@ -204,13 +204,23 @@ def _match_at_shards(passages: DataFrame, window: int) -> DataFrame:
                     automaton.add(news.pop())
                 for passage in of_document:
                     matches = automaton.maximal_matches(passage.words, window)
-                    if sum(end - first - window + 1 for first, end in matches) <= len(passage.words) - window:
+                    if _has_new_window(len(passage.words), matches, window):
                         news.add(tuple(passage.words))
                     yield passage, matches
 
     return _spans(passages.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "doc_id"), match)
 
 
+def _has_new_window(length: int, matches: list[tuple[int, int]], window: int) -> bool:
+    """Whether some window of a passage lies in none of its maximal matches, which may overlap."""
+    next_window = 0
+    for first, end in matches:
+        if first > next_window:
+            return True
+        next_window = end - window + 1
+    return next_window <= length - window
+
+
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Passage]:
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
