@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, frame, post, stated, tuples, write_tables
+from tests.support import assert_same_rows, frame, post, spelled, stated, tuples, write_tables
 from textmood.cli import jobs
-from textmood.operators import dictionary, frames
+from textmood.operators import dictionary, frames, propagation
+from textmood.operators.clouds import phrase_cloud
+from textmood.operators.propagation import propagate_polarity
 from textmood.operators.training import held_out_side
 from textmood.plans.corpus import Corpus
 from textmood.session import session_settings
+from textmood.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -96,6 +99,35 @@ def test_a_very_long_text_takes_linear_time(spark, tmp_path, name):
         watchdog.cancel()
 
 
+@pytest.mark.parametrize(
+    ("operator", "keys"),
+    [
+        pytest.param(lambda corpus: phrase_cloud(corpus.scored), {"word", "next"}, id="phrases"),
+        pytest.param(lambda corpus: propagate_polarity(corpus.cleaned, corpus.lexicon, 2), {"word"}, id="propagation"),
+    ],
+)
+def test_a_word_in_every_record_is_split_among_tasks(spark, tmp_path, monkeypatch, capsys, operator, keys):
+    def explained(df):
+        df.collect()
+        df.explain()
+        return df
+
+    posts = [post(at, f"good hot {spelled(at)} hot") for at in range(4000)]
+    data_dir = write_tables(tmp_path, **odd_tables() | {"posts": posts})
+    monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(propagation, "materialize", lambda df: materialize(explained(df)))
+    in_miniature = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, in_miniature):
+        explained(operator(Corpus(spark, data_dir)))
+    assert keys <= set(re.findall(r"Join\(skew=true\) \[[^]]*?(\w+)#\d+\]", capsys.readouterr().out))
+
+
 def test_broadcast_is_decided_by_measured_bytes(spark, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_LIMIT_BYTES", 1000)
     assert frames.fits_broadcast(frame(spark, [("x" * 900,), (None,)], "word string"))
