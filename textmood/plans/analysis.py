@@ -22,8 +22,9 @@ from textmood.operators.scoring import SCORE_COLUMNS, score_documents
 from textmood.operators.uploads import ingest
 from textmood.plans.corpus import Corpus
 from textmood.session import run_together
-from textmood.sources.csv_files import load_uploads, read_text_csv
+from textmood.sources.csv_files import load_uploads, read_text_csv, text_records
 from textmood.sources.models import save_model
+from textmood.sources.multi_line_csv import Dialect, read_multi_line_csv
 from textmood.sources.results import publish_reports, write_result, write_results, write_summary_sheet
 from textmood.sources.scratch import materialize, output_folder, scratch_scope
 
@@ -59,16 +60,23 @@ def analyze_csv_export(
     multi_line: bool = False,
     line_end: str | None = None,
     settings: Settings = Settings(),
+    split_files: bool = False,
 ) -> DataFrame:
     """Analyse one headed CSV export of any size as a corpus; ``data_dir`` need only hold the dictionaries.
 
     The summary is also written for spreadsheets, as a single CSV file in ``output/summary_sheet``.
+    With ``multi_line``, Spark reads each file in one task. ``split_files`` shares it among many for several
+    times the work, which pays where there are far more cores than files.
     """
     output = output_folder(spark, output)
-    options = {"sep": separator, "escape": escape, "multiLine": multi_line}
-    if line_end:
-        options["lineSep"] = line_end
-    records = read_text_csv(spark, csv, text_column, **options).select(fingerprint("*").alias("record_id"), "text")
+    if multi_line and split_files:
+        table = text_records(read_multi_line_csv(spark, csv, Dialect(separator, escape, line_end or "\n")), text_column)
+    else:
+        options = {"sep": separator, "escape": escape, "multiLine": multi_line}
+        if line_end:
+            options["lineSep"] = line_end
+        table = read_text_csv(spark, csv, text_column, **options)
+    records = table.select(fingerprint("*").alias("record_id"), "text")
     return write_summary_sheet(_analyze_as_one(Corpus(spark, data_dir), records, "record_id", output, settings), output)
 
 

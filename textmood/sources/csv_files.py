@@ -18,11 +18,17 @@ _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 def read_text_csv(spark: SparkSession, path: str, column: str | None = None, **options: object) -> DataFrame:
     """The distinct records of CSV files that share one header, all columns as strings.
 
-    The first column, or the one named, becomes ``text``; rows where it is null or repeats the header
-    are dropped. ``options`` go to Spark's CSV reader: pass ``multiLine=True, escape='"'`` for quoted line
-    breaks and doubled quotes. A file is then streamed by one task, and otherwise split among many.
+    ``options`` go to Spark's CSV reader. With ``multiLine`` it streams a whole file through one task, so
+    read large files of that kind with :func:`~textmood.sources.multi_line_csv.read_multi_line_csv`.
+    """
+    return text_records(spark.read.options(header=True, **options).csv(path), column)
+
+
+def text_records(table: DataFrame, column: str | None = None) -> DataFrame:
+    """The distinct rows of a CSV table, with its first column, or the one named, as ``text``.
+
+    Rows where that is null or repeats the header are dropped.
     """
-    table = spark.read.options(header=True, **options).csv(path)
     if not table.columns:
         return table.select(F.lit(None).cast("string").alias("text"))
     header = table.columns[0] if column is None else column
