@@ -3,17 +3,22 @@
 MLlib's estimator rescales every feature to unit variance internally. On sparse text that makes the
 penalty so ill-conditioned that a thousand iterations still miss the optimum. L-BFGS (Liu and
 Nocedal, 1989) scaled by the diagonal of the Hessian reaches it in a few dozen passes.
+
+The coefficients, their gradient and their history stay on the executors, in slices. A step is a weighted
+sum of those vectors, and its weights follow from their inner products (Chen, Wang and Zhou, NIPS 2014).
+So a pass collects a small matrix, whatever the number of terms and rows.
 """
 
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmood.operators.vectors import Block, SparseMatrix, map_blocks
+from textmood.operators.vectors import Block, SparseMatrix, from_slices, map_blocks, to_slices
+from textmood.sources.scratch import scratch_folder, scratch_scope
 
 # Fitting ends once the loss per row could fall by about this much more. That leaves probabilities
 # within roughly 0.001 of their optimum.
@@ -22,13 +27,36 @@ MAX_ITERATIONS = 300
 HISTORY = 20
 SUFFICIENT_DECREASE = 1e-4
 
+# The search is stored after every so many steps, which is the most that a lost executor can cost.
+STEPS_PER_CHECKPOINT = 15
+
+
+class _Slice(NamedTuple):
+    """A range of coordinates of the search. ``curvature`` is the diagonal of the Hessian.
 
-class Objective(NamedTuple):
-    """A function's value at one point, with its gradient and the diagonal of its Hessian."""
+    ``steps`` has a row for each earlier step, and ``changes`` the change in gradient that it caused.
+    """
 
+    point: np.ndarray
     loss: float
     gradient: np.ndarray
     curvature: np.ndarray
+    steps: np.ndarray
+    changes: np.ndarray
+
+    def directions(self) -> np.ndarray:
+        """The rows that a step is mixed from: the gradient and its changes over the curvature, and the steps."""
+        return np.vstack([self.gradient / self.curvature, self.changes / self.curvature, self.steps])
+
+    def products(self) -> np.ndarray:
+        """The inner products of the gradient, then of each of its changes, with every direction."""
+        return np.vstack([self.gradient, self.changes]) @ self.directions().T
+
+    def moved(self, mix: np.ndarray, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> "_Slice":
+        """The slice after a step, given what the function is like there."""
+        step = mix @ self.directions()
+        steps, changes = np.vstack([self.steps, step]), np.vstack([self.changes, gradient - self.gradient])
+        return _Slice(self.point + step, loss, gradient, curvature, steps[-HISTORY:], changes[-HISTORY:])
 
 
 def fit_logistic(
@@ -39,15 +67,24 @@ def fit_logistic(
     The penalty is ``penalty / 2`` times the sum of the squared term weights. A fit that has not
     converged after ``max_iterations`` raises an error.
     """
-    penalties = np.append(np.full(dimension, penalty), 0.0)
+    spark, start = vectors.sparkSession, to_slices(np.zeros(dimension + 1))
+    count = len(start)
+
+    def penalized(pair: tuple[int, tuple[np.ndarray, np.ndarray]]) -> tuple[int, tuple]:
+        number, (coefficients, (loss, gradient, curvature)) = pair
+        pull = penalty * coefficients
+        if number == count - 1:
+            pull[-1] = 0.0
+        return number, (loss[0] + pull @ coefficients / 2, gradient + pull, curvature + penalty)
+
     with SparseMatrix(vectors.select("target", "indices", "weights")) as matrix:
 
-        def objective(coefficients: np.ndarray) -> Objective:
-            loss, gradient, curvature = matrix.total(_add_loss, coefficients, (3, dimension + 1))
-            pull = penalties * coefficients
-            return Objective(loss[0] + pull @ coefficients / 2, gradient + pull, curvature + penalty)
+        def objective(coefficients: RDD) -> RDD:
+            totals = matrix.sliced_total(_add_loss, coefficients, (3, dimension + 1))
+            return _paired(coefficients, totals).map(penalized, preservesPartitioning=True)
 
-        return minimize(objective, np.zeros(dimension + 1), TOLERANCE * vectors.count(), max_iterations)
+        zeros = spark.sparkContext.parallelize(start, 1).partitionBy(count)
+        return minimize(spark, objective, zeros, TOLERANCE * vectors.count(), max_iterations)
 
 
 def predict_logistic(vectors: DataFrame, coefficients: np.ndarray) -> DataFrame:
@@ -63,40 +100,82 @@ def predict_logistic(vectors: DataFrame, coefficients: np.ndarray) -> DataFrame:
 
 
 def minimize(
-    objective: Callable[[np.ndarray], Objective], start: np.ndarray, tolerance: float, max_iterations: int
+    spark: SparkSession, objective: Callable[[RDD], RDD], start: RDD, tolerance: float, max_iterations: int
 ) -> np.ndarray:
-    """Descend a smooth convex function until a step promises a gain below ``tolerance``."""
-    point, here = start, objective(start)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=HISTORY)
-    for _ in range(max_iterations):
-        step = -_inverse_hessian_times_gradient(here, history)
-        if -(here.gradient @ step) < tolerance:
-            return point
-        there = objective(point + step)
-        while there.loss > here.loss + SUFFICIENT_DECREASE * (here.gradient @ step) + tolerance:
-            step /= 2
-            there = objective(point + step)
-        history.append((step, there.gradient - here.gradient))
-        point, here = point + step, there
+    """Descend a smooth convex function until a step promises a gain below ``tolerance``.
+
+    ``objective`` turns the numbered slices of a point into their ``(loss, gradient, curvature)``.
+    The losses of the slices add up to the function's value.
+    """
+    here = there = _paired(start, objective(start)).mapValues(lambda pair: _first_slice(pair[0], *pair[1]))
+    with scratch_scope(spark):
+        try:
+            loss, products = _cache_and_measure(here)
+            for done in range(1, max_iterations + 1):
+                mix = -_inverse_hessian_times_gradient(products)
+                if -(products[0] @ mix) < tolerance:
+                    return from_slices(here.mapValues(lambda part: part.point).collect())
+                while True:
+                    there = _stepped(here, mix, objective)
+                    next_loss, next_products = _cache_and_measure(there)
+                    if not next_loss > loss + SUFFICIENT_DECREASE * (products[0] @ mix) + tolerance:
+                        break
+                    there.unpersist()
+                    mix = mix / 2
+                here.unpersist()
+                here, loss, products = there, next_loss, next_products
+                if done % STEPS_PER_CHECKPOINT == 0:
+                    here = _stored(spark, there)
+                    there.unpersist()
+        finally:
+            here.unpersist()
+            there.unpersist()
     raise RuntimeError(f"no convergence within {max_iterations} iterations")
 
 
-def _inverse_hessian_times_gradient(
-    here: Objective, history: Sequence[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """The two-loop recursion over earlier steps and the changes in gradient that they caused."""
-    direction = here.gradient.copy()
-    factors = []
-    for step, change in reversed(history):
-        factors.append(step @ direction / (step @ change))
-        direction -= factors[-1] * change
-    direction /= here.curvature
+def _first_slice(point: np.ndarray, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> _Slice:
+    no_history = np.empty((0, len(point)))
+    return _Slice(point, loss, gradient, curvature, no_history, no_history)
+
+
+def _paired(left: RDD, right: RDD) -> RDD:
+    """Join slices by number. They are partitioned alike, so nothing is shuffled."""
+    return left.join(right, left.getNumPartitions())
+
+
+def _stepped(slices: RDD, mix: np.ndarray, objective: Callable[[RDD], RDD]) -> RDD:
+    found = objective(slices.mapValues(lambda part: part.point + mix @ part.directions()))
+    return _paired(slices, found).mapValues(lambda pair: pair[0].moved(mix, *pair[1]))
+
+
+def _cache_and_measure(slices: RDD) -> tuple[float, np.ndarray]:
+    """The loss and the inner products over all coordinates."""
+    parts = slices.persist(StorageLevel.MEMORY_AND_DISK).values()
+    losses, products = zip(*parts.map(lambda part: (part.loss, part.products())).collect())
+    return sum(losses), sum(products)
+
+
+def _stored(spark: SparkSession, slices: RDD) -> RDD:
+    path = scratch_folder(spark, "search")
+    slices.saveAsPickleFile(path)
+    return spark.sparkContext.pickleFile(path, 1).partitionBy(slices.getNumPartitions())
+
+
+def _inverse_hessian_times_gradient(products: np.ndarray) -> np.ndarray:
+    """The two-loop recursion, carried out on the weights of the directions instead of on the vectors."""
+    size = len(products)
+    with_steps, history = products[:, size:], range(size - 1)
+    bends = np.diagonal(with_steps, -1)
+    mix, factors = np.zeros(products.shape[1]), []
+    mix[0] = 1.0
+    for at in reversed(history):
+        factors.append(mix[:size] @ with_steps[:, at] / bends[at])
+        mix[at + 1] -= factors[-1]
     if history:
-        step, change = history[-1]
-        direction *= step @ change / (change @ (change / here.curvature))
-    for step, change in history:
-        direction += step * (factors.pop() - change @ direction / (step @ change))
-    return direction
+        mix *= bends[-1] / products[-1, size - 1]
+    for at in history:
+        mix[size + at] += factors.pop() - products[at + 1] @ mix / bends[at]
+    return mix
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -6,20 +6,27 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmood.operators.features import index_terms, tfidf
 from textmood.sources.scratch import materialize
 
-# How many partial results one task combines.
+# How many whole partial results one task combines, or as much in slices.
 FAN_IN = 8
 
+# Arrays as wide as the vocabulary are shared among tasks in slices of so many columns.
+SLICE_COLUMNS = 2**15
+
+# So many blocks are cached as one element, and share one reading of the parameters.
+_BLOCKS_PER_BUNDLE = 16
+
 # An array on its way between machines: its shape, and the flat positions and values of its non-zeros.
 Packed = tuple[tuple[int, ...], np.ndarray, np.ndarray]
 
@@ -51,6 +58,9 @@ class Block:
         return np.bincount(self.row, self.value * dense[self.column], self.size)
 
 
+Kernel = Callable[[Block, np.ndarray, np.ndarray], None]
+
+
 def tfidf_vectors(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stored ``(*keep, indices, weights)`` for every row; both arrays are empty without known terms."""
     entries = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
@@ -84,55 +94,91 @@ def map_blocks(
 class SparseMatrix:
     """Vectors cached on the executors as NumPy blocks for the length of a ``with`` block.
 
-    This is the one place that uses an RDD: a pass over cached blocks needs no planning and no row
-    conversion, and its partial results are combined in a tree. Lost blocks are rebuilt from the
-    stored vectors. Parameters and results have the size of the vocabulary, which is capped.
+    They are an RDD because a pass over cached blocks needs no planning and no row conversion. Its partial
+    results are added up in a tree on the executors. Lost blocks are rebuilt from the stored vectors.
+    Parameters and results have the size of the vocabulary, which is capped.
     """
 
     def __init__(self, vectors: DataFrame) -> None:
         packed = map_blocks(vectors, lambda block, _: {"block": [pickle.dumps(vars(block))]}, None, "block binary")
-        self._blocks = packed.rdd.map(lambda row: pickle.loads(row["block"]))
+        self._bundles = packed.rdd.map(lambda row: pickle.loads(row["block"])).mapPartitions(_bundled)
 
     def __enter__(self) -> "SparseMatrix":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._bundles.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._bundles.unpersist()
 
-    def total(
-        self, kernel: Callable[[Block, np.ndarray, np.ndarray], None], parameters: np.ndarray, shape: tuple[int, ...]
-    ) -> np.ndarray:
-        """The array that ``kernel(block, parameters, totals)`` adds up over all blocks."""
+    def total(self, kernel: Kernel, parameters: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        """The array that ``kernel(block, parameters, totals)`` adds up over all blocks. Only that is collected."""
+        shared = self._bundles.context.broadcast(_pack(parameters))
 
-        def of_partition(blocks: Iterable[Block], values: np.ndarray) -> Packed:
-            totals = np.zeros(shape)
-            for block in blocks:
-                kernel(block, values, totals)
-            return _pack(totals)
+        def with_parameters(bundles: Iterable[list]) -> Iterator[tuple[list, np.ndarray]]:
+            values = _unpack(shared.value)
+            return ((bundle, values) for bundle in bundles)
 
-        return _unpack(self._reduce(of_partition, parameters, _add_packed))
+        try:
+            sums = _sum_in_slices(self._bundles.mapPartitions(with_parameters), kernel, shape).collect()
+        finally:
+            shared.destroy()
+        return from_slices((number, _unpack(packed)) for number, packed in sums)
+
+    def sliced_total(self, kernel: Kernel, parameters: RDD, shape: tuple[int, ...]) -> RDD:
+        """Like :meth:`total`, but parameters and result are numbered slices that never leave the executors."""
+        whole = parameters.partitionBy(1).mapPartitions(lambda slices: [from_slices(slices)])
+        return _sum_in_slices(self._bundles.cartesian(whole), kernel, shape).mapValues(_unpack)
 
     def highest(self, kernel: Callable[[Block, np.ndarray], tuple], parameters: np.ndarray) -> tuple:
         """The largest tuple that ``kernel(block, parameters)`` returns for any block."""
+        shared = self._bundles.context.broadcast(_pack(parameters))
 
-        def of_partition(blocks: Iterable[Block], values: np.ndarray) -> tuple:
-            return max((kernel(block, values) for block in blocks), default=())
-
-        return self._reduce(of_partition, parameters, max)
+        def of_partition(bundles: Iterable[list]) -> list[tuple]:
+            values = _unpack(shared.value)
+            return [max((kernel(Block(**block), values) for bundle in bundles for block in bundle), default=())]
 
-    def _reduce(self, of_partition: Callable, parameters: np.ndarray, combine: Callable) -> Any:
-        shared = self._blocks.context.broadcast(_pack(parameters))
-        partials = self._blocks.mapPartitions(
-            lambda blocks: [of_partition((Block(**block) for block in blocks), _unpack(shared.value))]
-        )
-        depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), FAN_IN))
+        depth = math.ceil(math.log(max(self._bundles.getNumPartitions(), 2), FAN_IN))
         try:
-            return partials.treeReduce(combine, depth)
+            return self._bundles.mapPartitions(of_partition).treeReduce(max, depth)
         finally:
             shared.destroy()
 
 
+def to_slices(array: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The columns of an array in slices, numbered from 0."""
+    return list(enumerate(np.split(array, range(SLICE_COLUMNS, array.shape[-1], SLICE_COLUMNS), axis=-1)))
+
+
+def from_slices(slices: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    """The reverse of :func:`to_slices`, for slices in any order."""
+    return np.concatenate([columns for _, columns in sorted(slices)], axis=-1)
+
+
+def _bundled(blocks: Iterator[dict]) -> Iterator[list]:
+    while bundle := list(islice(blocks, _BLOCKS_PER_BUNDLE)):
+        yield bundle
+
+
+def _sum_in_slices(work: RDD, kernel: Kernel, shape: tuple[int, ...]) -> RDD:
+    """From ``(bundle, parameters)`` pairs to the packed slices of their total, one in each partition."""
+    count = math.ceil(shape[-1] / SLICE_COLUMNS)
+
+    def of_partition(partition: int, pairs: Iterable[tuple[list, np.ndarray]]) -> list[tuple[int, Packed]]:
+        totals = np.zeros(shape)
+        for bundle, values in pairs:
+            for block in bundle:
+                kernel(Block(**block), values, totals)
+        return [(partition * count + number, _pack(columns)) for number, columns in to_slices(totals)]
+
+    def folded(sums: RDD, keys: int) -> RDD:
+        return sums.map(lambda pair: (pair[0] % keys, pair[1])).reduceByKey(_add_packed, keys)
+
+    sums, branches = work.mapPartitionsWithIndex(of_partition), work.getNumPartitions()
+    while (branches := math.ceil(branches / (FAN_IN * count))) > 1:
+        sums = folded(sums, branches * count)
+    return folded(sums, count)
+
+
 def _pack(array: np.ndarray) -> Packed:
     positions = np.flatnonzero(array != 0).astype(np.int32)
     return array.shape, positions, array.ravel()[positions]
