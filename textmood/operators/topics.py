@@ -1,18 +1,23 @@
 """Topics of opinionated records, as a mixture of unigram models (Nigam et al., Machine Learning 2000).
 
 Short texts are mostly about one thing, so each record belongs to one topic. The weights are a table
-with a row per lemma, and a pass of expectation-maximisation is a join and two aggregations. So every
-lemma and every record takes part in every pass, and only a few totals per topic are ever collected.
+with a row per lemma, and the records are packed once into blocks that number their own lemmas. A pass of
+expectation-maximisation joins the weights to each block's lemmas, scores the block's records in one task
+and sums the new weights by lemma. So a lemma costs one row per block, not one per record that holds it.
+Every lemma and every record takes part in every pass, and only a few totals per topic are ever collected.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from textmood.operators.features import INTERCEPT
-from textmood.operators.frames import lookup_join, row_bytes, stack_rows, unnest, with_totals, within_broadcast_limit
+from textmood.operators.frames import stack_rows, unnest, with_totals
 from textmood.operators.ranking import top_k
 from textmood.sources.scratch import materialize
 
@@ -21,7 +26,12 @@ PASSES = 12
 LEADING_LEMMAS = 10
 SMOOTHING = 0.1
 
+# The bags of a block's records hold about so many lemmas together, which bounds the memory of a task.
+BLOCK_ENTRIES = 2_000_000
+
 _GROUP = ["dataset", "sentiment"]
+_GRID = 2**16
+_BLOCK = "block long, lemmas array<string>, entries array<int>, post_starts array<int>, record_starts array<int>"
 
 
 def discover_topics(words: DataFrame, k: int = TOPICS, passes: int = PASSES) -> DataFrame:
@@ -34,16 +44,17 @@ def discover_topics(words: DataFrame, k: int = TOPICS, passes: int = PASSES) ->
     bag = F.array_append(F.collect_set("lemma"), INTERCEPT).alias("bag")
     records = materialize(words.groupBy("post_id", *_GROUP).agg(bag))
     worded = records.where(F.size("bag") > 1)
+    blocks = _in_blocks(worded)
 
     holders = unnest(worded, [], F.col("bag"), "lemma").groupBy("lemma").count()
     # Topics that start nearly alike let the strongest themes of the corpus pull them apart, not chance.
     draws = [1 + F.pmod(F.xxhash64("lemma", F.lit(topic)), F.lit(256)) / 1024 for topic in range(k)]
     model = _Mixture(holders, [F.col("count") * draw for draw in draws])
     for _ in range(passes):
-        model = model.refitted(worded)
+        model = model.refitted(blocks)
 
     unassigned = records.where(F.size("bag") == 1).select(*_GROUP)
-    assigned = model.assign(worded).unionByName(unassigned, allowMissingColumns=True)
+    assigned = model.assign(blocks).unionByName(unassigned, allowMissingColumns=True)
     counts = materialize(assigned.groupBy(*_GROUP, "topic").agg(F.count("*").alias("records")))
     totals = counts.groupBy(*_GROUP).agg(F.sum("records").alias("total"))
     described = with_totals(counts, totals, _GROUP).join(model.captions(), "topic", "left").fillna("", "lemmas")
@@ -52,7 +63,60 @@ def discover_topics(words: DataFrame, k: int = TOPICS, passes: int = PASSES) ->
 
 def _on_grid(value: Column) -> Column:
     """A multiple of a power of two. Sums of these are exact, and so the same under any partitioning."""
-    return F.rint(value * 2**16) / 2**16
+    return F.rint(value * _GRID) / _GRID
+
+
+def _in_blocks(records: DataFrame) -> DataFrame:
+    """Stored blocks of records, a row each.
+
+    ``entries`` are the bags one after the other, as positions in ``lemmas``. Each record and each post id
+    starts at one of them, and ``groups`` has every record's dataset and class.
+    """
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("post_id")
+        bags = rows["bag"].combine_chunks()
+        entries, starts = bags.flatten().dictionary_encode(), bags.offsets[:-1]
+        posts = rows["post_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        columns = {
+            "lemmas": entries.dictionary,
+            "entries": entries.indices,
+            "post_starts": starts.filter(np.diff(posts, prepend=-1) != 0),
+            "record_starts": starts,
+            "groups": rows["group"].combine_chunks(),
+        }
+        lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in columns.items()}
+        return pa.table({"block": rows["block"][:1], **lists})
+
+    total = records.agg(F.sum(F.size("bag"))).first()[0] or 0
+    count = max(records.sparkSession.sparkContext.defaultParallelism, math.ceil(total / BLOCK_ENTRIES))
+    block = F.pmod(F.xxhash64("post_id"), F.lit(count)).alias("block")
+    dealt = records.select(block, "post_id", F.struct(*_GROUP).alias("group"), "bag")
+    schema = StructType.fromDDL(_BLOCK).add("groups", ArrayType(dealt.schema["group"].dataType))
+    return materialize(dealt.groupBy("block").applyInArrow(pack, schema))
+
+
+def _values(block: pa.Table, name: str) -> pa.Array:
+    return block[name][0].values
+
+
+def _scores(block: pa.Table, logs: Sequence[np.ndarray], starts: str) -> np.ndarray:
+    """The log of each bag's joint chance with every topic, a row per topic."""
+    entries = _values(block, "entries").to_numpy().astype(np.intp)
+    return np.stack([np.add.reduceat(of_topic[entries], _values(block, starts).to_numpy()) for of_topic in logs])
+
+
+def _expected_holders(block: pa.Table, lemmas: pa.ChunkedArray, logs: Sequence[np.ndarray]) -> list:
+    scores = _scores(block, logs, "post_starts")
+    odds = np.exp(scores - scores.max(axis=0))
+    shares = np.rint(odds / sum(odds) * _GRID) / _GRID
+    entries = _values(block, "entries").to_numpy().astype(np.intp)
+    sizes = np.diff(_values(block, "post_starts").to_numpy(), append=len(entries))
+    return [lemmas, *[np.bincount(entries, np.repeat(of_topic, sizes)) for of_topic in shares]]
+
+
+def _likeliest_topics(block: pa.Table, _: pa.ChunkedArray, logs: Sequence[np.ndarray]) -> list:
+    return [*_values(block, "groups").flatten(), _scores(block, logs, "record_starts").argmax(axis=0).astype(np.int32)]
 
 
 class _Mixture:
@@ -62,25 +126,20 @@ class _Mixture:
         self._names = [f"topic_{topic}" for topic in range(len(weights))]
         self._table = materialize(lemmas.select("lemma", *weights).toDF("lemma", *self._names))
         self._is_word = F.col("lemma") != INTERCEPT
-        sums = [F.zeroifnull(F.sum(value)) for value in (row_bytes(self._table), *self._names)]
-        size, total_bytes, *totals = self._table.where(self._is_word).agg(F.count("*"), *sums).first()
+        sums = [F.zeroifnull(F.sum(name)) for name in self._names]
+        size, *totals = self._table.where(self._is_word).agg(F.count("*"), *sums).first()
         self._masses = [total + SMOOTHING * max(size, 1) for total in totals]
-        self._fits = within_broadcast_limit(total_bytes)
 
-    def refitted(self, records: DataFrame) -> "_Mixture":
+    def refitted(self, blocks: DataFrame) -> "_Mixture":
         """The model after one pass, in which each record is shared among the topics by their chances."""
-        scored = self._scores(records, ["post_id"], F.collect_list("lemma").alias("bag"))
-        odds = scored.withColumns({name: F.exp(F.col(name) - F.col("best")) for name in self._names})
-        summed = odds.withColumn("all", sum(map(F.col, self._names)))
-        shares = summed.withColumns({name: _on_grid(F.col(name) / F.col("all")) for name in self._names})
-        held = unnest(shares, self._names, F.col("bag"), "lemma")
+        held = self._apply(_expected_holders, blocks, ["entries", "post_starts"], self._table.schema)
         counts = held.groupBy("lemma").agg(*[F.sum(name).alias(name) for name in self._names])
         return _Mixture(counts, list(map(F.col, self._names)))
 
-    def assign(self, records: DataFrame) -> DataFrame:
+    def assign(self, blocks: DataFrame) -> DataFrame:
         """Each record's group with its likeliest ``topic``; ties go to the lower number."""
-        topic = F.array_position(F.array(*self._names), F.col("best")) - 1
-        return self._scores(records, ["post_id", *_GROUP]).select(*_GROUP, topic.cast("int").alias("topic"))
+        schema = StructType([*blocks.schema["groups"].dataType.elementType]).add("topic", "integer")
+        return self._apply(_likeliest_topics, blocks, ["entries", "record_starts", "groups"], schema)
 
     def captions(self) -> DataFrame:
         """Each topic's leading ``lemmas``: likely in it, and likelier than in the others, so no mere filler."""
@@ -92,13 +151,19 @@ class _Mixture:
         in_order = F.sort_array(F.collect_list(F.struct("place", "lemma")))["lemma"]
         return leading.groupBy("topic").agg(F.array_join(in_order, " ").alias("lemmas"))
 
-    def _scores(self, records: DataFrame, keep: Sequence[str], *more: Column) -> DataFrame:
-        """The log of each record's joint chance with every topic, and the ``best`` of them."""
+    def _apply(self, kernel: Callable, blocks: DataFrame, needed: Sequence[str], schema: StructType) -> DataFrame:
+        """The columns that ``kernel(block, lemmas, logs)`` computes from each block and its lemmas' log weights."""
+        names, results = self._names, schema.names
+
+        def of_block(block: pa.Table, weights: pa.Table) -> pa.Table:
+            weights = weights.sort_by("pos")
+            return pa.table(kernel(block, weights["lemma"], [weights[name].to_numpy() for name in names]), results)
+
         logs = {
             name: _on_grid(F.log(F.col(name) + SMOOTHING) - F.when(self._is_word, math.log(mass)).otherwise(0))
             for name, mass in zip(self._names, self._masses)
         }
-        held = unnest(records, keep, F.col("bag"), "lemma")
-        weighed = lookup_join(held, self._table.withColumns(logs), ["lemma"], self._fits)
-        scores = weighed.groupBy(*keep).agg(*[F.sum(name).alias(name) for name in self._names], *more)
-        return scores.withColumn("best", F.array_max(F.array(*self._names)))
+        # Both sides come from the same table, so one needs a key of its own name.
+        held = unnest(blocks.withColumnRenamed("block", "holder"), ["holder"], F.col("lemmas"), "lemma")
+        weights = held.join(self._table.withColumns(logs), "lemma").groupBy("holder")
+        return blocks.select("block", *needed).groupBy("block").cogroup(weights).applyInArrow(of_block, schema)
