@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import tuples
 from textmood.llm import shuffles
-from textmood.llm.shuffles import repeated_postings, salted_join
+from textmood.llm.shuffles import buckets_for, repeated_postings, salted_join
 from textmood.session import session_settings
 
 
@@ -40,3 +40,8 @@ def test_only_postings_with_repeated_keys_are_kept(spark, monkeypatch, fan_out):
     found = repeated_postings(texts, postings_of, {"key": "long", "id": "long"}, len(keys))
     counts = Counter(keys.tolist())
     assert sorted(tuples(found)) == sorted((key, at) for at, key in enumerate(keys.tolist()) if counts[key] > 1)
+
+
+def test_many_tasks_do_not_cut_few_postings_into_tiny_arrays(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert [buckets_for(spark, postings) for postings in (0, 10**6, 10**10)] == [1, 125, 20_000]

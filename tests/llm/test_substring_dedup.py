@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, passed_through, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, tuples
+from textmood.llm import shuffles, substring_dedup
 from textmood.llm.substring_dedup import drop_repeated_spans
 from textmood.llm.suffix_automaton import SuffixAutomaton
+from textmood.session import session_settings
 
 STRINGS = st.text("abc", max_size=14).map(str.encode)
 
@@ -80,3 +82,26 @@ def test_equals_brute_force_however_much_is_broadcast(spark, broadcast_bytes):
     found = passed_through(result, "doc_id", "text", "n_words", "n_removed")
     assert_same_rows([(row[0], words_of(row[1]), *row[2:]) for row in found], list(brute_force(rows, 13)))
     assert [row[1] for row in found].count(None) == 2
+
+
+def test_copied_text_costs_rows_per_passage_not_per_anchor(spark, monkeypatch):
+    stored = []
+
+    def remembering_store(df):
+        stored.append(shuffles.store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(substring_dedup, "store", remembering_store)
+    rng = random.Random(5)
+    rows = list(enumerate([prose(rng, 1000) for _ in range(10)] * 4))
+    found = tuples(drop_repeated_spans(documents(spark, rows)).select("doc_id", "n_removed"))
+    assert sorted(found) == [(doc_id, 0 if doc_id < 10 else 1000) for doc_id in range(40)]
+    assert max(table.count() for table in stored) == len(rows)
+
+
+def test_equals_brute_force_when_lots_span_batches_and_take_several_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "MAX_FAN_OUT", 5)
+    rows = repetitive_corpus()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = tuples(drop_repeated_spans(documents(spark, rows)).select("doc_id", "text", "n_words", "n_removed"))
+    assert_same_rows([(row[0], words_of(row[1]), *row[2:]) for row in found], list(brute_force(rows, 13)))

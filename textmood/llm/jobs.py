@@ -41,7 +41,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words in runs of 13 that an earlier one has, and a digest of the other words."""
-    kept_words = F.trim(F.regexp_replace(text_of(), r"\s{2,}|[\t-\r]", " "))
+    # Every run of white space but a lone space. Starting with one character class makes the search faster.
+    kept_words = F.trim(F.regexp_replace(text_of(), r"\s(?:\s+|(?<! ))", " "))
     cleaned = drop_repeated_spans(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept_words, "kept_sha256"))
 

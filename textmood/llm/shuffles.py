@@ -3,10 +3,11 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmood.llm.batches import changes, list_array, text_chunks
@@ -20,6 +21,7 @@ MAX_SALTED_KEYS = 100_000
 # More buckets than this are reached in several shuffles, so that the arrays stay long.
 MAX_FAN_OUT = 4096
 
+_MIN_ARRAY_LENGTH = 64
 _POSTINGS_PER_BUCKET = 500_000
 _POSTINGS_PER_FLUSH = 1_000_000
 
@@ -69,57 +71,103 @@ def repeated_postings(
     """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * tasks, expected // _POSTINGS_PER_BUCKET)
-    levels = math.ceil(math.log(buckets, MAX_FAN_OUT))
-    fan_out = math.ceil(buckets ** (1 / levels))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_all(map(postings_of, text_chunks(batches)), fan_out)
-
-    def repack(batches: Iterator[pa.RecordBatch], finer: int) -> Iterator[pa.RecordBatch]:
-        return _pack_all((pa.record_batch({name: rows[name].flatten() for name in columns}) for rows in batches), finer)
 
     def keep_repeated(blocks: pa.Table) -> pa.Table:
-        postings = pa.table({name: blocks[name].combine_chunks().flatten() for name in columns})
+        postings = unpacked(blocks)
         if blocks["bucket"][0].as_py() < 0:
             return postings
         codes = postings["key"].combine_chunks().dictionary_encode().indices.to_numpy()
         return postings.filter(np.bincount(codes)[codes] > 1)
 
-    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
     plain = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     # Where a posting goes depends on its neighbours, so a retried task must see its rows in the same order.
     ordered = texts.sortWithinPartitions(*texts.columns)
-    packed, is_settled = ordered.mapInArrow(pack, f"bucket long, {arrays}"), F.col("bucket") < 0
+    packed = packed_postings(
+        ordered, lambda batches: map(postings_of, text_chunks(batches)), columns, "key", buckets, divert_surplus=True
+    )
+    return packed.groupBy("bucket").applyInArrow(keep_repeated, plain)
+
+
+def buckets_for(spark: SparkSession, postings: int) -> int:
+    """Enough buckets for each to fit in memory, and a few for every task as long as the arrays stay long.
+
+    Postings that move from buckets to buckets are cut into as many arrays as the square of their number.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(4 * tasks, math.isqrt(postings // _MIN_ARRAY_LENGTH)), postings // _POSTINGS_PER_BUCKET, 1)
+
+
+def packed_postings(
+    rows: DataFrame,
+    postings_of: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    columns: dict[str, str],
+    by: str,
+    buckets: int,
+    divert_surplus: bool = False,
+) -> DataFrame:
+    """The postings that ``postings_of`` lists for each partition, as rows of a ``bucket`` and an array per column.
+
+    The bucket is the column ``by`` modulo a number no smaller than ``buckets``. With ``divert_surplus``, most
+    postings of a frequent value go to negative buckets instead, but at least two stay.
+    """
+    levels = max(math.ceil(math.log(buckets, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(buckets ** (1 / levels))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_packed(postings, by, fan_out, divert_surplus) for postings in _gathered(postings_of(batches)))
+
+    def repack(batches: Iterator[pa.RecordBatch], finer: int) -> Iterator[pa.RecordBatch]:
+        flat = (pa.record_batch({name: batch[name].flatten() for name in columns}) for batch in batches)
+        return (_packed(postings, by, finer, divert_surplus) for postings in _gathered(flat))
+
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in columns.items())
+    packed, is_settled = rows.mapInArrow(pack, f"bucket long, {arrays}"), F.col("bucket") < 0
     for level in range(2, levels + 1):
         stored = store(packed)
         gathered = stored.where(~is_settled).hint("rebalance", "bucket").sortWithinPartitions("bucket", *columns)
         refined = gathered.mapInArrow(partial(repack, finer=fan_out**level), stored.schema)
         packed = refined.unionByName(stored.where(is_settled))
-    return packed.groupBy("bucket").applyInArrow(keep_repeated, plain)
+    return packed
+
+
+def unpacked(blocks: pa.Table) -> pa.Table:
+    """The postings in rows of :func:`packed_postings`."""
+    return pa.table({name: blocks[name].combine_chunks().flatten() for name in blocks.column_names if name != "bucket"})
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.Table]:
+    """One table for each value of an integer column by which the batches are sorted."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(changes(batch[by].to_numpy())), len(batch)])
+    )
+    for _, same in groupby(pieces, lambda piece: piece[by][0].as_py()):
+        yield pa.Table.from_batches(same)
 
 
-def _pack_all(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for postings in batches:
         pending.append(postings)
         if sum(map(len, pending)) >= _POSTINGS_PER_FLUSH:
-            yield _packed(pa.concat_batches(pending), buckets)
+            yield pa.concat_batches(pending)
             pending = []
     if any(map(len, pending)):
-        yield _packed(pa.concat_batches(pending), buckets)
+        yield pa.concat_batches(pending)
 
 
-def _packed(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _packed(postings: pa.RecordBatch, by: str, buckets: int, divert_surplus: bool) -> pa.RecordBatch:
     """One row of arrays per bucket.
 
-    Two postings of a key are enough to show its bucket that it repeats. The others go to a negative
-    bucket of this chunk's own, which passes them through, so that a very frequent key floods no task.
+    Two postings of a key are enough to show its bucket that it repeats. The others can be diverted to a
+    negative bucket of this chunk's own, which passes them through, so that a very frequent key floods no task.
     """
-    keys = postings["key"].to_numpy()
-    by_key = np.argsort(keys)
-    surplus = by_key[2:][keys[by_key[2:]] == keys[by_key[:-2]]]
+    keys = postings[by].to_numpy()
     bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-    bucket[surplus] = buckets
+    if divert_surplus:
+        by_key = np.argsort(keys)
+        bucket[by_key[2:][keys[by_key[2:]] == keys[by_key[:-2]]]] = buckets
     order = np.argsort(bucket, kind="stable")
     starts = np.flatnonzero(changes(bucket[order]))
     names = bucket[order[starts]].astype(np.int64)

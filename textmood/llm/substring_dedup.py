@@ -15,13 +15,14 @@ So each window of words is first routed to the one shard that can hold an earlie
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import groupby
+from functools import lru_cache, partial
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from textmood.llm.batches import (
     text_chunks,
 )
 from textmood.llm.rows import boxed, text_bytes, text_of, unboxed, with_findings
-from textmood.llm.shuffles import repeated_postings, salted_join, store
+from textmood.llm.shuffles import buckets_for, packed_postings, sorted_groups, store, unpacked
 from textmood.llm.suffix_automaton import SuffixAutomaton
 from textmood.llm.words import Words, sequence_hashes
 
@@ -49,11 +50,13 @@ MAX_BROADCAST_SHARDS = 4096
 
 _PLACE = ["doc_id", "version", "start"]
 _SHARD = ["owner", "section"]
-_ANCHORS = {"key": "long", "doc_id": "long", "version": "int", "start": "int", "first": "int", "windows": "short"}
+_ANCHORS = {"key": "long", "lot": "int", "owner": "long", "section": "int", "n": "byte", "shared": "boolean"}
+_ROUTES = {"key": "long", "lot": "int", "owner": "long", "section": "int", "crowded": "boolean"}
 _PASSAGES = "doc_id long, version int, start int, owner long, section int, crowded boolean, text string"
 _SPANS = pa.schema({"doc_id": pa.int64(), "version": pa.int32(), "first": pa.int32(), "end": pa.int32()})
 _RESULT = "text string, n_words long, n_removed long, spans array<struct<first: long, end: long>>"
 _BYTES_PER_WORD = 6
+_REMEMBERED_PASSAGES = 1024
 
 
 class _Passage(NamedTuple):
@@ -62,7 +65,17 @@ class _Passage(NamedTuple):
     start: int
     owner: int
     section: int
-    words: list[int]
+    words: np.ndarray
+
+
+class _Runs(NamedTuple):
+    """The runs of consecutive windows with the same anchor in a chunk of passages."""
+
+    words: Words
+    key: np.ndarray
+    row: np.ndarray
+    first: np.ndarray
+    windows: np.ndarray
 
 
 _Matches = Iterator[tuple[_Passage, list[tuple[int, int]]]]
@@ -83,9 +96,9 @@ def drop_repeated_spans(docs: DataFrame, window: int = 13, broadcast_bytes: int
     if window < 1:
         raise ValueError("a window has at least one word")
     rows = boxed(docs)
-    whole = rows.where("doc_id IS NOT NULL").select(
-        "doc_id", "version", F.lit(0).alias("start"), text_of("row.text").alias("text")
-    )
+    # A literal 0 would be folded into only one of the two readers of the lots, and each would get its own shuffle.
+    start = F.col("version").bitwiseAND(0).alias("start")
+    whole = rows.where("doc_id IS NOT NULL").select("doc_id", "version", start, text_of("row.text").alias("text"))
     routed = _route(whole, window, anchor_words=window // 2 + 1)
     crowded = _route(routed.where("crowded").select(*_PLACE, "text"), window, anchor_words=window)
     busiest = F.broadcast(_busiest_shards(crowded, broadcast_bytes))
@@ -103,70 +116,112 @@ def drop_repeated_spans(docs: DataFrame, window: int = 13, broadcast_bytes: int
 
 
 def _route(passages: DataFrame, window: int, anchor_words: int) -> DataFrame:
-    """Cut out the stretches of passages whose anchors several documents share, each with its shard."""
+    """Cut out the stretches of passages whose anchors several documents share, each with its shard.
+
+    Passages are dealt into *lots* of some megabytes. A lot reports each of its anchors once, and gets back
+    the routes of the shared ones. Both travel packed in arrays: however much text repeats, no anchor ever
+    becomes a row of its own, and the most frequent one costs a single entry per lot.
+    """
     expected = 2 * text_bytes(passages) // _BYTES_PER_WORD // (window - anchor_words + 2)
-    anchors_of = partial(_anchors, window=window, anchor_words=anchor_words)
-    anchors = store(repeated_postings(passages, anchors_of, _ANCHORS, expected))
-    shared = store(
-        anchors.groupBy("key")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("doc_id").alias("owner"),
-            F.max("doc_id").alias("latest"),
-            (F.min_by(F.col("start") + F.col("first"), "doc_id") / SHARD_WORDS).cast("int").alias("section"),
-        )
-        .where("owner < latest")
-    )
-    crowded = (F.col("n") > CROWD).alias("crowded")
-    routes = store(
-        salted_join(anchors, shared.select("key", *_SHARD, crowded), "key", sizes=shared, by="doc_id")
-        .groupBy(*_PLACE)
-        .agg(F.sort_array(F.collect_set(F.struct("first", "windows", *_SHARD, "crowded"))).alias("routes"))
-    )
-    return store(passages.join(routes, _PLACE).mapInArrow(partial(_cut_passages, window=window), _PASSAGES))
+    count = buckets_for(passages.sparkSession, expected)
+    lots = passages.withColumn("lot", F.pmod(F.xxhash64(*_PLACE), F.lit(count))).repartition("lot")
 
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_distinct_anchors(lot, window, anchor_words) for lot in sorted_groups(batches, "lot"))
 
-def _anchors(passages: pa.RecordBatch, window: int, anchor_words: int) -> pa.RecordBatch:
-    """One posting for each run of consecutive windows with the same anchor."""
-    words = Words.of(passages["text"])
-    row, first_word = words.windows(window)
-    hashes = sequence_hashes(words.hashes, anchor_words).view(np.int64)
-    keys = np.minimum.reduce([hashes[shift:][first_word] for shift in range(window - anchor_words + 1)])
-    position = first_word - words.first[row]
-    runs = np.flatnonzero(changes(row, keys, position // SHARD_WORDS))
-    return pa.record_batch(
-        {
-            "key": keys[runs],
-            **{name: passages[name].take(row[runs]) for name in _PLACE},
-            "first": position[runs].astype(np.int32),
-            "windows": np.diff(runs, append=len(keys)).astype(np.int16),
-        }
-    )
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_routes(unpacked(bucket)) for bucket in sorted_groups(batches, "bucket"))
+
+    def cut(lot: pa.Table, answers: pa.Table) -> pa.Table:
+        return _cut_passages(lot, unpacked(answers), window, anchor_words) if len(answers) else pa.table({})
 
+    anchors = packed_postings(lots.sortWithinPartitions("lot"), report, _ANCHORS, "key", count)
+    buckets = anchors.repartition("bucket").sortWithinPartitions("bucket")
+    routes = packed_postings(buckets, answer, _ROUTES, "lot", count)
+    return store(lots.groupBy("lot").cogroup(routes.groupBy("bucket")).applyInArrow(cut, _PASSAGES))
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+
+def _anchor_runs(passages: pa.RecordBatch, window: int, anchor_words: int) -> _Runs:
+    words = Words.of(passages["text"])
+    row, first_word = words.windows(window)
+    smallest = sequence_hashes(words.hashes, anchor_words).view(np.int64)
+    for _ in range(window - anchor_words):
+        smallest = np.minimum(smallest[:-1], smallest[1:])
+    keys, position = smallest[first_word], first_word - words.first[row]
+    heads = np.flatnonzero(changes(row, keys, position // SHARD_WORDS))
+    return _Runs(words, keys[heads], row[heads], position[heads].astype(np.int32), np.diff(heads, append=len(keys)))
+
+
+def _distinct_anchors(lot: pa.Table, window: int, anchor_words: int) -> pa.RecordBatch:
+    """One entry for each anchor in the passages of a lot."""
+    found = []
+    for chunk in text_chunks(lot.to_batches()):
+        _, key, row, first, _ = _anchor_runs(chunk, window, anchor_words)
+        found.append((key, chunk["doc_id"].to_numpy()[row], (chunk["start"].to_numpy()[row] + first) // SHARD_WORDS))
+    key, owner, section = map(np.concatenate, zip(*found))
+    _, merged = _merge(key, owner, section, n=np.ones(len(key)), shared=np.zeros(len(key), bool))
+    merged["lot"] = np.full(len(merged["key"]), lot["lot"][0].as_py(), np.int32)
+    return pa.record_batch(merged).select(list(_ANCHORS))
+
+
+def _routes(anchors: pa.Table) -> pa.RecordBatch:
+    """The route of each shared anchor, once for every lot that reported it."""
+    code, merged = _merge(**{name: anchors[name].to_numpy() for name in _ANCHORS if name != "lot"})
+    is_shared = merged["shared"][code]
+    code, lot = code[is_shared], anchors["lot"].to_numpy()[is_shared]
+    shard = {name: merged[name][code] for name in _SHARD}
+    return pa.record_batch({"key": merged["key"][code], "lot": lot, **shard, "crowded": merged["n"][code] > CROWD})
+
+
+def _merge(
+    key: np.ndarray, owner: np.ndarray, section: np.ndarray, n: np.ndarray, shared: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Each entry's index among the distinct anchors, and one entry for each of those.
+
+    It has the anchor's first shard, its occurrences ``n``, counted until they make a crowd, and whether it
+    is ``shared`` by several documents. The order of the entries plays no part.
+    """
+    distinct, code = np.unique(key, return_inverse=True)
+    first_owner = np.full(len(distinct), np.iinfo(np.int64).max)
+    np.minimum.at(first_owner, code, owner)
+    is_first = owner == first_owner[code]
+    first_section = np.full(len(distinct), np.iinfo(np.int32).max, np.int32)
+    np.minimum.at(first_section, code[is_first], section[is_first])
+    return code, {
+        "key": distinct,
+        "owner": first_owner,
+        "section": first_section,
+        "n": np.minimum(np.bincount(code, n), CROWD + 1).astype(np.int8),
+        "shared": np.bincount(code[shared | ~is_first], minlength=len(distinct)) > 0,
+    }
+
+
+def _cut_passages(lot: pa.Table, routes: pa.Table, window: int, anchor_words: int) -> pa.Table:
     """One passage for each run of consecutive windows that are routed alike."""
-    for chunk in text_chunks(batches):
-        words, routes = Words.of(chunk["text"]), chunk["routes"].flatten()
-        first, windows, owner, section, crowded = (field.to_numpy(zero_copy_only=False) for field in routes.flatten())
-        row = np.repeat(np.arange(len(chunk)), lengths_of(chunk["routes"]))
+    passages = []
+    for chunk in text_chunks(lot.to_batches()):
+        words, key, *places = _anchor_runs(chunk, window, anchor_words)
+        route = pc.index_in(key, value_set=routes["key"])
+        is_routed, taken = route.is_valid().to_numpy(zero_copy_only=False), routes.take(route.drop_null())
+        row, first, windows = (values[is_routed] for values in places)
+        owner, section, crowded = (taken[name].to_numpy() for name in (*_SHARD, "crowded"))
         skipped = first - offsets_of(windows)[:-1]
         heads = np.flatnonzero(changes(row, skipped, first // SHARD_WORDS, owner, section, crowded))
-        tails = np.append(heads[1:], len(row)) - 1
+        tails = np.append(heads, len(row))[1:] - 1
         base = words.first[row[heads]]
         begins = words.starts[base + first[heads]].tolist()
         ends = words.ends[base + first[tails] + windows[tails] + window - 2].tolist()
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(row[heads]),
-                "version": chunk["version"].take(row[heads]),
-                "start": chunk["start"].to_numpy()[row[heads]] + first[heads],
-                "owner": owner[heads],
-                "section": section[heads],
-                "crowded": crowded[heads],
-                "text": pa.array([words.data[begin:end].tobytes() for begin, end in zip(begins, ends)], pa.string()),
-            }
-        )
+        columns = {
+            "doc_id": chunk["doc_id"].take(row[heads]),
+            "version": chunk["version"].take(row[heads]),
+            "start": chunk["start"].to_numpy()[row[heads]] + first[heads],
+            "owner": owner[heads],
+            "section": section[heads],
+            "crowded": crowded[heads],
+            "text": pa.array([words.data[begin:end].tobytes() for begin, end in zip(begins, ends)], pa.string()),
+        }
+        passages.append(pa.record_batch(columns))
+    return pa.Table.from_batches(passages)
 
 
 def _busiest_shards(crowded: DataFrame, budget: int) -> DataFrame:
@@ -183,34 +238,51 @@ def _match_by_broadcast(passages: DataFrame, window: int) -> DataFrame:
     """Match passages that were routed window by window, and whose shard's owner so has all their windows."""
     automata = defaultdict(SuffixAutomaton)
     for reference in _read_passages(passages.where("doc_id = owner").toArrow().to_batches()):
-        automata[reference.owner, reference.section].add(reference.words)
+        automata[reference.owner, reference.section].add(reference.words.tolist())
     shared = share(passages.sparkSession, automata)
 
     def match(later: Iterable[_Passage]) -> _Matches:
+        @lru_cache(_REMEMBERED_PASSAGES)
+        def matches_of(owner: int, section: int, words: bytes) -> list[tuple[int, int]]:
+            return shared.value[owner, section].maximal_matches(_symbols(words), window)
+
         for passage in later:
-            yield passage, shared.value[passage.owner, passage.section].maximal_matches(passage.words, window)
+            yield passage, matches_of(passage.owner, passage.section, passage.words.tobytes())
 
     return _spans(passages.where("doc_id > owner"), match)
 
 
 def _match_at_shards(passages: DataFrame, window: int) -> DataFrame:
-    """Match each shard's passages in id order. What a document brings that is new joins the automaton."""
+    """Match each shard's passages in id order. What a document brings that is new joins the automaton.
+
+    The automaton's answers are remembered until it changes, so copies of a passage are streamed once.
+    """
 
     def match(ordered: Iterable[_Passage]) -> _Matches:
+        @lru_cache(_REMEMBERED_PASSAGES)
+        def matches_of(words: bytes) -> list[tuple[int, int]]:
+            return automaton.maximal_matches(_symbols(words), window)
+
         for _, of_shard in groupby(ordered, attrgetter(*_SHARD)):
             automaton, news = SuffixAutomaton(), set()
-            for _, of_document in groupby(of_shard, attrgetter("doc_id")):
+            for earlier, (_, of_document) in enumerate(groupby(of_shard, attrgetter("doc_id"))):
                 while news:
-                    automaton.add(news.pop())
+                    automaton.add(_symbols(news.pop()))
+                    matches_of.cache_clear()
                 for passage in of_document:
-                    matches = automaton.maximal_matches(passage.words, window)
+                    words = passage.words.tobytes()
+                    matches = matches_of(words) if earlier else []
                     if _has_new_window(len(passage.words), matches, window):
-                        news.add(tuple(passage.words))
+                        news.add(words)
                     yield passage, matches
 
     return _spans(passages.repartition(*_SHARD).sortWithinPartitions(*_SHARD, "doc_id"), match)
 
 
+def _symbols(word_hashes: bytes) -> list[int]:
+    return np.frombuffer(word_hashes, np.uint64).tolist()
+
+
 def _has_new_window(length: int, matches: list[tuple[int, int]], window: int) -> bool:
     """Whether some window of a passage lies in none of its maximal matches, which may overlap."""
     next_window = 0
@@ -224,7 +296,7 @@ def _has_new_window(length: int, matches: list[tuple[int, int]], window: int) ->
 def _read_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[_Passage]:
     for chunk in text_chunks(batches):
         words = Words.of(chunk["text"])
-        sequences = (part.tolist() for part in np.split(words.hashes, words.first[1:-1]))
+        sequences = (words.hashes[first:end] for first, end in pairwise(words.first.tolist()))
         yield from map(_Passage, *[chunk[name].to_pylist() for name in (*_PLACE, *_SHARD)], sequences)
 
 
