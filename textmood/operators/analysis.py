@@ -64,12 +64,13 @@ def analyze(
     """Analyse each group of a scored table. It is read several times, so it should be a stored one."""
     rows = examples(scored, settings.test_fraction, settings.seed)
     cloud = [*by, "sentiment"]
-    counts, words, model = run_together(
+    counts = materialize(sentiment_counts(scored, by))
+    sizes = counts.select(*by, (F.col("positive") + F.col("negative")).alias("count"))
+    words, model = run_together(
         scored.sparkSession,
         [
-            lambda: materialize(sentiment_counts(scored, by)),
             lambda: materialize(count_words_and_tokens(scored, cloud, settings.stop_words)),
-            lambda: fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms),
+            lambda: fit_gated(rows, by, settings.training_gate, settings.alpha, settings.max_terms, sizes),
         ],
     )
     lemma_counts = lemmatizer.merge_counts(words.where(F.col("n") > 0), by)

@@ -18,6 +18,7 @@ from textmood.operators.frames import (
 from textmood.operators.ranking import number_rows
 from textmood.operators.records import tokens_at_hand
 from textmood.operators.scoring import drop_neutral
+from textmood.sources.scratch import materialize
 
 # A classifier is only trained on more labelled records than this.
 TRAINING_GATE = 200
@@ -86,11 +87,15 @@ def add_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def limit_vocabulary(counts: DataFrame, by: Sequence[str] = (), max_terms: int = MAX_TERMS) -> DataFrame:
-    """Keep the intercept and the most frequent terms of stored counts, ties in code point order."""
+    """Keep the intercept and the most frequent terms of stored counts, ties in code point order.
+
+    Ranks within groups come from a join, so that result is stored instead of being joined again for each use.
+    """
     if vocabulary_size(counts, by).where(F.col("trained_words") > max_terms).isEmpty():
         return counts
     ranked = number_rows(counts, [is_intercept().desc(), F.desc("n"), "term"], "rank", by)
-    return ranked.where(F.col("rank") <= max_terms).drop("rank")
+    kept = ranked.where(F.col("rank") <= max_terms).drop("rank")
+    return materialize(kept) if by else kept
 
 
 def vocabulary_size(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -45,6 +45,6 @@ def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ())
     numbered = ordered.select(*df.columns, number.alias(name))
     if not by:
         return numbered
-    starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
+    starts = materialize(numbered.groupBy(*by).agg(F.min(name).alias("_start")))
     in_group = F.col(name) - F.col("_start")
     return with_totals(numbered, starts, by).select(*df.columns, in_group.alias(name))

@@ -56,12 +56,22 @@ def gated(rows: DataFrame, gate: int = TRAINING_GATE) -> DataFrame:
 
 
 def fit_gated(
-    rows: DataFrame, by: Sequence[str] = (), gate: int = TRAINING_GATE, alpha: float = 1.0, max_terms: int = MAX_TERMS
+    rows: DataFrame,
+    by: Sequence[str] = (),
+    gate: int = TRAINING_GATE,
+    alpha: float = 1.0,
+    max_terms: int = MAX_TERMS,
+    sizes: DataFrame | None = None,
 ) -> NaiveBayes:
-    """Fit on the training side of each group that has more than ``gate`` examples on both together."""
+    """Fit on the training side of each group that has more than ``gate`` examples on both together.
+
+    Passing the groups' stored ``sizes`` as ``(*by, count)``, if they are at hand, saves counting them again.
+    """
     if by:
-        large = materialize(rows.groupBy(*by).count().where(F.col("count") > gate).select(*by))
-        return NaiveBayes.fit(with_totals(training_side(rows), large, by), by, alpha=alpha, max_terms=max_terms)
+        sizes = materialize(rows.groupBy(*by).count()) if sizes is None else sizes
+        large = sizes.where(F.col("count") > gate).select(*by)
+        model = NaiveBayes.fit(with_totals(training_side(rows), large, by), by, alpha=alpha, max_terms=max_terms)
+        return NaiveBayes(materialize(model.table), model.by)
     model = NaiveBayes.fit(training_side(rows), alpha=alpha, max_terms=max_terms)
     # The training side alone settles the matter for all but tiny corpora, which spares a pass.
     if sum(model.class_sizes) > gate or rows.count() > gate:
