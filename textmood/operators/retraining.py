retrain_model_weekly: stop tasks from holding every week's vocabulary

Symptom: Task memory grew with weeks times vocabulary, and once the models outgrew a broadcast, sorting every term of every record for the join spilled to disk.
Evidence: On one million posts the join with all models held 108 MB in a task with a 101 MB broadcast, and passing counts on to later weeks held 63 MB.
Fix: Apply the models in turns of at most one full vocabulary, from rows and counts stored by week, and sum all weeks of a term in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1772 -> 1878 s, shuffle 3.33 -> 1.37 GB, spill 0.20 -> 0.00 GB, read 2.38 -> 1.74 GB, longest task 40 -> 54 s, peak JVM execution memory of a task 810 -> 235 MB; at 6 GB of input CPU 6507 -> 5436 s, shuffle 18.97 -> 7.77 GB, spill 2.69 -> 0.00 GB, read 12.34 -> 8.99 GB, longest task 43 -> 40 s, peak JVM execution memory of a task 1141 -> 302 MB; with hot keys, at 1 GB of input CPU 1875 -> 1805 s, shuffle 3.40 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 1.75 GB, longest task 43 -> 52 s, peak JVM execution memory of a task 810 -> 235 MB.

@@ -1,22 +1,32 @@
-"""Replaying a weekly retraining of the classifier, with all weeks in the same few Spark jobs."""
+"""Replaying a weekly retraining of the classifier, with all weeks fitted in the same few Spark jobs."""
 
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textmood.functions.literals import constant
 from textmood.operators.evaluation import is_correct
-from textmood.operators.features import TRAINING_GATE, add_counts, count_terms, limit_vocabulary, vocabulary_size
+from textmood.operators.features import (
+    MAX_TERMS,
+    TRAINING_GATE,
+    add_counts,
+    count_terms,
+    limit_vocabulary,
+    vocabulary_size,
+)
 from textmood.operators.naive_bayes import NaiveBayes
-from textmood.sources.scratch import materialize
+from textmood.sources.scratch import materialize, materialize_by
 
 
 class WeeklyModels:
     """For each week of stored ``(post_id, week, terms, target)`` rows, the model of all earlier weeks.
 
     The texts are counted once, by week, and each model adds up the counts before it. Only the ``weeks``
-    with more than ``gate`` earlier rows have one.
+    with more than ``gate`` earlier rows have one. The rows are judged a few weeks at a time, so they are
+    best stored in a folder per week.
     """
 
     def __init__(self, rows: DataFrame, gate: int = TRAINING_GATE) -> None:
@@ -26,21 +36,45 @@ class WeeklyModels:
         self._sizes = materialize(sizes.withColumn("train_rows", train_rows))
         self.weeks: list[date] = sorted(row["week"] for row in self._sizes.where(F.col("train_rows") > gate).collect())
 
+        # With all weeks of a term in one task, no other task holds its sums. The number of partitions is stated,
+        # since Spark would merge them by their size before each count is passed on to all later weeks.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        weekly = count_terms(rows, ["week"]).repartition(partitions, "term")
         later = F.filter(constant(list(map(str, self.weeks)), "array<date>"), lambda week: week > F.col("week"))
-        passed_on = count_terms(rows, ["week"]).withColumn("week", F.explode(later))
-        counts = limit_vocabulary(materialize(add_counts(passed_on, ["week"])), ["week"])
+        passed_on = weekly.withColumn("week", F.explode(later))
+        counts = limit_vocabulary(materialize_by(add_counts(passed_on, ["week"]), "week"), ["week"])
+        self._words = materialize(vocabulary_size(counts, ["week"]))
         self._models = NaiveBayes.from_counts(counts, ["week"])
 
     def model_of(self, week: date | None) -> NaiveBayes:
         """One week's model; untrained if it has none."""
         return NaiveBayes(self._models.table.where(F.col("week") == F.lit(week)).drop("week"))
 
-    def comparison(self) -> DataFrame:
-        """Per week, how many of its records its own model gets ``correct``, and the first one ``stale_correct``."""
-        words = vocabulary_size(self._models.counts, ["week"])
-        table = self._sizes.join(words, "week", "left").fillna(0, "trained_words")
-        judged = self._rows.where(F.col("week").isin(self.weeks))
-        for name, model in (("correct", self._models), ("stale_correct", self.model_of(min(self.weeks, default=None)))):
-            predictions = model.predict(judged, ["post_id", "week", "target"])
-            table = table.join(predictions.groupBy("week").agg(F.count_if(is_correct()).alias(name)), "week", "left")
-        return table
+    def comparison(self, terms_at_once: int = MAX_TERMS) -> DataFrame:
+        """Per week, how many of its records its own model gets ``correct``, and the first one ``stale_correct``.
+
+        All models together soon outgrow a broadcast, and every term of every record would then be shuffled
+        and sorted. So they are applied in turns of up to ``terms_at_once`` terms, or of one model if it has more.
+        """
+        own = []
+        for weeks in self._turns(terms_at_once):
+            models = NaiveBayes(self._models.table.where(F.col("week").isin(weeks)), self._models.by)
+            own.append(materialize(self._count_correct(models, weeks, "correct")))
+        stale = self._count_correct(self.model_of(min(self.weeks, default=None)), self.weeks, "stale_correct")
+        table = self._sizes.join(self._words, "week", "left").fillna(0, "trained_words")
+        return table.join(reduce(DataFrame.union, own), "week", "left").join(stale, "week", "left")
+
+    def _turns(self, terms_at_once: int) -> Iterator[list[date]]:
+        """The weeks whose models are applied together. Without any model there is one empty turn."""
+        weeks, terms = [], 0
+        for week, size in sorted(self._words.collect()):
+            if weeks and terms + size > terms_at_once:
+                yield weeks
+                weeks, terms = [], 0
+            weeks.append(week)
+            terms += size
+        yield weeks
+
+    def _count_correct(self, model: NaiveBayes, weeks: Sequence[date], name: str) -> DataFrame:
+        predictions = model.predict(self._rows.where(F.col("week").isin(*weeks)), ["post_id", "week", "target"])
+        return predictions.groupBy("week").agg(F.count_if(is_correct()).alias(name))

@@ -19,7 +19,7 @@ from textmood.plans.ingest import ingest_csv_files
 from textmood.session import run_together
 from textmood.sources.models import load_model, load_or_fit, save_model
 from textmood.sources.results import write_result, write_results
-from textmood.sources.scratch import keeping_only_result, materialize, output_folder, scratch_scope
+from textmood.sources.scratch import keeping_only_result, materialize, materialize_by, output_folder, scratch_scope
 from textmood.sources.tables import Tables
 
 
@@ -114,7 +114,8 @@ def retrain_model_weekly(spark: SparkSession, data_dir: str, output: str | None
     arrival = [F.min("post_id").alias("post_id"), utc_week(F.min("received_at")).alias("week")]
     with scratch_scope(spark):
         scored = score_documents(corpus.posts.groupBy("dataset", "text").agg(*arrival), corpus.lexicon, "words")
-        models = WeeklyModels(materialize(with_terms(weak_labels(scored)).select("post_id", "week", "terms", "target")))
+        rows = with_terms(weak_labels(scored)).select("post_id", "week", "terms", "target")
+        models = WeeklyModels(materialize_by(rows, "week"))
         saves = [partial(save_model, models.model_of(week), f"{output}/weeks/{week}") for week in models.weeks]
         run_together(spark, saves)
         return write_result(models.comparison(), output, "weekly_accuracy")

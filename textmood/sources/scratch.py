@@ -10,9 +10,11 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from textmood.session import session_settings
 from textmood.sources.files import OwnFolders, remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_OPEN_FILES = 32
 
 _scope: ContextVar[OwnFolders | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,6 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return _as_stored(df, path)
 
 
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, with a folder per value of ``column``, so that a filter on it skips the others."""
+    path = scratch_folder(df.sparkSession, "table")
+    # With only one file open at a time, each task would first have to hold and sort all its rows.
+    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+        df.write.parquet(path, partitionBy=column)
+    return _as_stored(df, path).select(*df.columns)
+
+
 def keeping_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job store its result, and remove the larger tables that it needed on the way."""
 
